@@ -5,8 +5,9 @@ from pyspark.sql import functions as F
 
 from innmart.functions.csv_lines import is_blank
 from innmart.model.fields import FIELD_NAMES
+from innmart.operators.lookup import lookup
 from innmart.sources.datasets import read_export_lines
-from innmart.sources.scratch import scratch_folder
+from innmart.sources.scratch import materialize, scratch_folder
 
 # About 300 MB of booking lines.
 LINES_PER_PART = 2_000_000
@@ -22,13 +23,15 @@ def land_exports(
     name, and a delivery without one gets the standard header unless `skip_headerless` leaves it out.
     """
     is_header = F.col("line_no") == 1
+    if skip_headerless:
+        lines = lookup(lines, materialize(lines.where(is_header).select("file_id")), ["file_id"], "left_semi")
     parted = lines.withColumn("part", F.floor(F.col("line_no") / lines_per_part))
     first_lines = lines.where(is_header).groupBy("file_id").agg(F.min_by("raw_line", "line_id").alias("header"))
     header = F.coalesce("header", F.lit(",".join(FIELD_NAMES)))
     headers = (
         parted.select("file_id", "part")
         .distinct()
-        .join(first_lines, "file_id", "inner" if skip_headerless else "left")
+        .join(first_lines, "file_id", "left")
         .select("file_id", "part", F.when(is_blank(header), '""').otherwise(header).alias("raw_line"))
     )
     (
