@@ -8,7 +8,7 @@ Spark's CSV parser cannot count fields, nor tell a missing field from an empty o
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from innmart.functions.text import keyword
+from innmart.functions.text import keyword, sql_literal
 
 # What exports write for a missing value, quoted or not.
 NULL_MARKERS = ("NULL", "\\N")
@@ -43,12 +43,7 @@ def header_names(line: Column) -> Column:
     return F.transform(split_fields(F.regexp_replace(line, "^\ufeff", "")), keyword)
 
 
-def field_at(fields: Column, index: Column | int) -> Column:
-    """The field at a zero-based index; empty if the line ends before it."""
-    return F.coalesce(F.get(fields, index), F.lit(""))
-
-
-def value_at(fields: Column, index: Column | int) -> Column:
-    """`field_at`, with null for a null marker."""
-    field = field_at(fields, index)
-    return F.when(~field.isin(*NULL_MARKERS), field)
+def value_at_sql(fields: str, index: str | int) -> str:
+    """The field at a zero-based index: null for a null marker, and empty if the line ends before it."""
+    field = f"get({fields}, {index})"
+    return f"IF({field} IN ({', '.join(map(sql_literal, NULL_MARKERS))}), NULL, coalesce({field}, ''))"

@@ -7,9 +7,8 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from innmart.insights.features import DEFAULT_CUTOFF, feature_hasher, with_features
+from innmart.insights.features import DEFAULT_CUTOFF, model_input, store_features
 from innmart.model.tables import Table
-from innmart.operators.frames import use_all_cores
 from innmart.sources.datasets import read_staged
 from innmart.sources.folders import unique_name
 from innmart.sources.scratch import scratch_warehouse
@@ -62,9 +61,9 @@ def assess_cancellation_risk(warehouse: Warehouse, staged: DataFrame, cutoff: da
 
     A history that lacks one of the outcomes teaches nothing, and every booking gets its smoothed cancelled share.
     """
-    bookings = with_features(use_all_cores(staged).where("is_canceled IN (0, 1)"))
-    hashed = feature_hasher(bookings).transform(bookings)
-    history, upcoming = hashed.where(F.col("arrival_date") < cutoff), hashed.where(F.col("arrival_date") >= cutoff)
+    decided = model_input(staged).where("is_canceled IN (0, 1)")
+    bookings = store_features(decided, keep=["psa_row_id", "is_canceled", "arrival_date"])
+    history, upcoming = bookings.where(F.col("arrival_date") < cutoff), bookings.where(F.col("arrival_date") >= cutoff)
     rows, canceled = history.agg(F.count("*"), F.count_if(F.col("is_canceled") == 1)).first()
     if 0 < canceled < rows:
         folder = f"{warehouse.folder}/models/{RISK_SCORES.name}/{unique_name()}"

@@ -1,60 +1,69 @@
-"""What the models know about a booking: only facts that are settled when it is made."""
+"""What the models know about a booking: only facts that are settled when it is made.
+
+Each feature is a category with a fixed number of slots of its own. A model therefore neither grows
+with the data nor needs a vocabulary, and nulls and unseen values are handled like any other.
+"""
 
 import datetime
+from collections.abc import Sequence
 
-from pyspark.ml.feature import FeatureHasher
+from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType
 
-from innmart.functions.measures import is_account, or_zero
-from innmart.functions.text import keyword
 from innmart.operators.bookings import with_arrival_date, with_total_nights
+from innmart.operators.frames import use_all_cores
+from innmart.sources.scratch import materialize
 
 # Models learn from arrivals before this day and are judged on those from it on.
 DEFAULT_CUTOFF = datetime.date(2024, 1, 1)
 
-# Categories are hashed into a fixed number of slots, so a model neither grows with the data nor needs a
-# vocabulary, and a value that it never saw simply has no effect.
-FEATURE_SLOTS = 1 << 14
-
-_NAMED_CATEGORIES = (
-    "hotel",
-    "meal",
-    "country",
-    "market_segment",
-    "distribution_channel",
-    "reserved_room_type",
-    "deposit_type",
-    "customer_type",
-)
-
-# Counts used as categories, with the value from which on they are alike; this also tames counts of 255.
-_COUNT_CAPS = {
-    "adults": 4,
-    "children": 3,
-    "is_repeated_guest": 1,
-    "previous_cancellations": 1,
-    "required_car_parking_spaces": 1,
-    "total_of_special_requests": 4,
+# Texts, and the number of slots that each is hashed into.
+CATEGORIES = {
+    "hotel": 4096,
+    "country": 1024,
+    "meal": 256,
+    "market_segment": 256,
+    "distribution_channel": 256,
+    "reserved_room_type": 256,
+    "deposit_type": 256,
+    "customer_type": 256,
+}
+
+# Small whole numbers and their slots. Null takes the first, and all large values share the last.
+LEVELS = {
+    "arrival_date_month": 13,
+    "floor(log2(lead_time + 1)) + 1": 12,
+    "floor(log2(total_nights + 1))": 6,
+    "adults": 5,
+    "children": 4,
+    "is_repeated_guest": 2,
+    "previous_cancellations": 2,
+    "required_car_parking_spaces": 2,
+    "total_of_special_requests": 5,
+    "agent": 2,
+    "company": 2,
 }
 
 
-def with_features(staged: DataFrame) -> DataFrame:
-    """Staged bookings with their `arrival_date` and one `x_` column per feature. Texts are categories."""
-    features = {
-        **{name: keyword(F.col(name)) for name in _NAMED_CATEGORIES},
-        **{name: F.least(or_zero(name), F.lit(cap)).cast("string") for name, cap in _COUNT_CAPS.items()},
-        "month": F.col("arrival_date_month").cast("string"),
-        "lead_time": F.floor(F.log2(F.col("lead_time") + 1)).cast("string"),
-        "nights": F.floor(F.log2(F.col("total_nights") + 1)).cast("string"),
-        "agent": is_account("agent").cast("string"),
-        "company": is_account("company").cast("string"),
-    }
-    named = {f"x_{name}": F.coalesce(value, F.lit("?")) for name, value in features.items()}
-    return with_total_nights(with_arrival_date(staged)).withColumns(named)
-
-
-def feature_hasher(bookings: DataFrame) -> FeatureHasher:
-    """The pipeline stage that turns the `x_` columns into the `features` vector."""
-    columns = [name for name in bookings.columns if name.startswith("x_")]
-    return FeatureHasher(inputCols=columns, outputCol="features", numFeatures=FEATURE_SLOTS)
+def model_input(staged: DataFrame) -> DataFrame:
+    """Staged bookings with the derived columns that features and cutoffs need."""
+    return with_total_nights(with_arrival_date(use_all_cores(staged)))
+
+
+def store_features(bookings: DataFrame, keep: Sequence[str], numbers: Sequence[str] = ()) -> DataFrame:
+    """The `keep` columns and a `features` vector, which ends with the SQL expressions `numbers` as they are.
+
+    The vectors are assembled by built-in expressions in the form Spark stores them in, and read back as
+    vectors. That is many times faster than a feature transformer, and it is done once for all of training.
+    """
+    slots = [(f"pmod(xxhash64({name}), {width})", width) for name, width in CATEGORIES.items()]
+    slots += [(f"least(greatest({level}, 0), {width - 1})", width) for level, width in LEVELS.items()]
+    values = ["1"] * len(slots) + list(numbers)
+    indices, size = [], 0
+    for slot, width in slots + [("0", 1)] * len(numbers):
+        indices.append(f"{size} + {slot}")
+        size += width
+    sparse = f"struct(0, {size}, array({', '.join(indices)}), array({', '.join(values)}))"
+    stored = bookings.selectExpr(*keep, f"CAST({sparse} AS {VectorUDT.sqlType().simpleString()}) AS features")
+    return materialize(stored, StructType([*stored.schema[:-1], StructField("features", VectorUDT())]))

@@ -2,7 +2,7 @@
 
 from collections import Counter
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from innmart.functions.measures import sum_or_zero
@@ -49,7 +49,7 @@ def forecast_arrivals(staged: DataFrame, year: int = DEFAULT_CUTOFF.year) -> Dat
     history = {(past, month): arrivals for past, month, arrivals in totals}
     group_weight = sum(arrivals * YEARLY_DECAY ** (year - past) for (past, _), arrivals in history.items()) or 1
 
-    def actual(month: int):
+    def actual(month: int) -> Column:
         return sum_or_zero(F.when((F.col("year") == year) & (F.col("month") == month), F.col("arrivals")))
 
     weight = F.when(is_past, F.col("arrivals") * F.pow(YEARLY_DECAY, year - F.col("year")))

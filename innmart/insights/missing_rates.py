@@ -4,13 +4,12 @@ import datetime
 import math
 
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from innmart.functions.measures import or_zero
-from innmart.insights.features import DEFAULT_CUTOFF, feature_hasher, with_features
+from innmart.insights.features import DEFAULT_CUTOFF, model_input, store_features
 from innmart.model.tables import Table
-from innmart.operators.frames import use_all_cores
 from innmart.sources.datasets import read_staged
 from innmart.sources.scratch import scratch_warehouse
 from innmart.sources.warehouse import Warehouse
@@ -28,7 +27,7 @@ TREND_YEARS = 5
 FALLBACK_RATE = 1.0
 
 
-def _clamp(value, low: float, high: float):
+def _clamp(value: Column, low: float, high: float) -> Column:
     return F.least(F.greatest(value, F.lit(low)), F.lit(high))
 
 
@@ -49,12 +48,12 @@ def estimate_rates(warehouse: Warehouse, staged: DataFrame, cutoff: datetime.dat
     It learns from arrivals before `cutoff` only.
     """
     years = _clamp(or_zero(F.datediff("arrival_date", F.lit(cutoff))) / 365.25, -TREND_YEARS, TREND_YEARS)
-    bookings = with_features(use_all_cores(staged)).withColumn("x_years", years)
-    hashed = feature_hasher(bookings).transform(bookings)
+    timed = model_input(staged).withColumn("years", years)
+    bookings = store_features(timed, keep=["psa_row_id", "adr", "arrival_date"], numbers=["years"])
     rate, is_past = F.col("adr").cast("double"), F.col("arrival_date") < cutoff
-    history = hashed.where((rate > 0) & is_past)
+    history = bookings.where((rate > 0) & is_past)
     role = F.when(rate.isNull(), "missing").when((rate > 0) & ~is_past, "holdout")
-    wanted = hashed.withColumn("row_role", role).where(F.col("row_role").isNotNull())
+    wanted = bookings.withColumn("row_role", role).where(F.col("row_role").isNotNull())
 
     low, high, median = history.agg(F.percentile_approx(rate, [*PLAUSIBLE_SHARES, 0.5])).first()[0] or [FALLBACK_RATE] * 3
     if low < high:

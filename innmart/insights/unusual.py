@@ -64,18 +64,24 @@ def _traits(staged: DataFrame) -> DataFrame:
     return conform(staged).select("psa_row_id", "is_canceled", "is_repeated_guest", *columns)
 
 
-def _cell(trait: str) -> Column:
-    """Identifies a trait's value together with those it is judged against."""
-    return F.xxhash64(F.lit(trait), row_hash([*EXPECTATIONS[trait], trait]))
+def observe(staged: DataFrame) -> DataFrame:
+    """Each booking reduced to one hash per trait."""
+    traits = _traits(staged)
+    return traits.select("psa_row_id", *(F.xxhash64(name).alias(name) for name in traits.columns[1:]))
 
 
-def learn_surprises(staged: DataFrame) -> DataFrame:
-    """For each `cell`, the bits of surprise in meeting its value where its context is given."""
-    observations = (
-        F.struct(F.lit(trait).alias("trait"), row_hash(given).alias("context"), _cell(trait).alias("cell"))
-        for trait, given in EXPECTATIONS.items()
+def _cell_sql(trait: str) -> str:
+    """Identifies a trait's value together with those that it is judged against."""
+    return f"xxhash64({', '.join(EXPECTATIONS[trait])}, {trait})"
+
+
+def learn_surprises(observed: DataFrame) -> DataFrame:
+    """For each `trait` and `cell`, the bits of surprise in meeting that value given its context."""
+    entries = ", ".join(
+        f"'{trait}', xxhash64({', '.join(given)}), {_cell_sql(trait)}" for trait, given in EXPECTATIONS.items()
     )
-    cells = materialize(_traits(staged).select(F.inline(F.array(*observations))).groupBy("trait", "context", "cell").count())
+    stacked = observed.selectExpr(f"stack({len(EXPECTATIONS)}, {entries}) AS (trait, context, cell)")
+    cells = materialize(stacked.groupBy("trait", "context", "cell").count())
     contexts = cells.groupBy("trait", "context").agg(F.sum("count").alias("seen"))
     surprise = F.log2((F.col("seen") + 1) / F.col("count"))
     return lookup(cells, contexts, ["trait", "context"]).select("trait", "cell", surprise.alias("surprise"))
@@ -83,16 +89,15 @@ def learn_surprises(staged: DataFrame) -> DataFrame:
 
 def rank_unusual(staged: DataFrame) -> DataFrame:
     """Every booking's `place` from the most unusual down, its `score` and the trait that adds most to it."""
-    staged = use_all_cores(staged)
-    surprises = materialize(learn_surprises(staged))
-    rows = _traits(staged).select("psa_row_id", *(_cell(trait).alias(f"{trait}_cell") for trait in EXPECTATIONS))
+    rows = materialize(observe(use_all_cores(staged)))
+    surprises = materialize(learn_surprises(rows))
+    bits = {trait: F.col(f"{trait}_bits") for trait in EXPECTATIONS}
     for trait in EXPECTATIONS:
-        learned = surprises.where(F.col("trait") == trait).selectExpr(f"cell AS {trait}_cell", f"surprise AS {trait}")
-        rows = lookup(rows, learned, [f"{trait}_cell"])
-    worst = F.greatest(*(F.struct(F.col(trait).alias("bits"), F.lit(trait).alias("trait")) for trait in EXPECTATIONS))
-    scored = materialize(
-        rows.select("psa_row_id", reduce(add, map(F.col, EXPECTATIONS)).alias("score"), worst["trait"].alias("main_reason"))
-    )
+        learned = surprises.where(F.col("trait") == trait).selectExpr("cell", f"surprise AS {trait}_bits")
+        rows = lookup(rows.withColumn("cell", F.expr(_cell_sql(trait))), learned, ["cell"]).drop("cell")
+    most = F.greatest(*bits.values())
+    main_reason = F.coalesce(*(F.when(surprise == most, trait) for trait, surprise in bits.items()))
+    scored = materialize(rows.select("psa_row_id", reduce(add, bits.values()).alias("score"), main_reason.alias("main_reason")))
     return with_position(scored, [F.desc("score"), "psa_row_id"], "place").select("place", *scored.columns)
 
 

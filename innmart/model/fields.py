@@ -89,6 +89,9 @@ BOOKING_FIELDS = (
     text("reservation_status_date", 10),
 )
 
+# The one count that hotels enter as free text.
+FREE_TEXT_COUNT = "children"
+
 FIELD_BY_NAME = {field.name: field for field in BOOKING_FIELDS}
 FIELD_NAMES = tuple(FIELD_BY_NAME)
 LOAD_TS = Field("load_ts", "timestamp")

@@ -3,7 +3,7 @@
 See Bögeholz, Brand and Todor, "In-database connected component analysis" (ICDE 2020).
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from innmart.operators.lookup import lookup
@@ -19,7 +19,7 @@ def _relabel(rows: DataFrame, column: str, leaders: DataFrame) -> DataFrame:
 def _elect(edges: DataFrame, step: int) -> DataFrame:
     """Each node's leader: the first among itself and its neighbours in an order that changes with every step."""
 
-    def ranked(node: str):
+    def ranked(node: str) -> Column:
         return F.struct(F.xxhash64(node, F.lit(step)).alias("rank"), F.col(node).alias("node"))
 
     neighbours = edges.selectExpr("stack(2, a, b, b, a) AS (node, neighbour)")

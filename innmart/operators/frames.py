@@ -20,10 +20,10 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, frames)
 
 
-def use_all_cores(rows: DataFrame) -> DataFrame:
+def use_all_cores(rows: DataFrame, bytes_per_core: int = THIN_SCAN_BYTES_PER_CORE) -> DataFrame:
     """Spread a thin scan over the cores ahead of costly per-row work. A large scan is left as it is."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores) if estimated_bytes(rows) < cores * THIN_SCAN_BYTES_PER_CORE else rows
+    return rows.repartition(cores) if estimated_bytes(rows) < cores * bytes_per_core else rows
 
 
 def run_together(spark: SparkSession, steps: Iterable[Callable[[], Result]]) -> list[Result]:

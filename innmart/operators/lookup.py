@@ -58,6 +58,15 @@ def lookup(
     return rows.join(table.withColumnsRenamed(theirs), matches, how).drop("_salt", *theirs.values())
 
 
+def narrow_to(table: DataFrame, rows: DataFrame, on: Sequence[str]) -> DataFrame:
+    """A large table cut down to the keys of a small batch of rows, so that joining the two shuffles little.
+
+    With any other sizes the table is returned whole. Null matches null.
+    """
+    keys = rows.select(*on)
+    return lookup(table, keys, on, "left_semi", on) if is_small(keys) and not is_small(table) else table
+
+
 def _hot_keys(rows: DataFrame, on: Sequence[str]) -> dict[int, int]:
     """By key hash, the number of tasks needed by each key that would overfill a single one."""
     counts = (

@@ -10,11 +10,12 @@ from innmart.model.rules import CLASSIC, LOSSLESS, Rules
 from innmart.model.tables import Table
 from innmart.operators.bookings import conform, natural_form
 from innmart.operators.frames import run_together
+from innmart.operators.lookup import is_small, narrow_to
 from innmart.operators.members import days_to_cover, natural_keys, new_members, not_yet_members, with_attributes
 from innmart.operators.spellings import spelling_map
 from innmart.operators.star import Members
 from innmart.sources.datasets import read_mart, read_staged
-from innmart.sources.scratch import scratch_warehouse
+from innmart.sources.scratch import materialize, scratch_warehouse
 from innmart.sources.warehouse import BASE_BATCH, BATCH, Warehouse, new_batch_name
 
 SPELLINGS = Table("dimension_spellings")
@@ -41,15 +42,19 @@ def import_dimension(warehouse: Warehouse, dimension: Dimension, members: DataFr
     return warehouse.replace(dimension.table, with_attributes(members, dimension, LOSSLESS))
 
 
-def insert_missing_members(warehouse: Warehouse, dimension: Dimension, bookings: DataFrame, above: int = 0) -> None:
-    """Append the members that the bookings need and the dimension lacks; the calendar is kept free of gaps.
+def insert_missing_members(warehouse: Warehouse, dimension: Dimension, bookings: DataFrame, above: int = 0) -> DataFrame:
+    """Append the members that the bookings need and the dimension lacks; return members that cover the bookings.
 
-    New keys exceed every stored key and `above`. Running it again adds nothing.
+    New keys exceed every stored key and `above`, the calendar is kept free of gaps, and a second run adds
+    nothing. For a small batch a large dimension is only scanned, not shuffled.
     """
     stored = warehouse.read(dimension.table)
     needed = days_to_cover(bookings, stored) if dimension == DATE else natural_keys(bookings, dimension, LOSSLESS)
-    additions = new_members(not_yet_members(needed, stored, dimension), dimension, LOSSLESS)
-    warehouse.append(dimension.table, additions, new_batch_name(), keys_above=above)
+    if not is_small(stored):
+        needed = materialize(needed)
+    missing = not_yet_members(needed, narrow_to(stored, needed, dimension.natural), dimension)
+    warehouse.append(dimension.table, new_members(missing, dimension, LOSSLESS), new_batch_name(), keys_above=above)
+    return narrow_to(warehouse.read(dimension.table), needed, dimension.natural)
 
 
 def _staged_in_natural_form(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,7 +14,7 @@ from innmart.operators.bookings import conform, natural_form
 from innmart.operators.frames import run_together
 from innmart.operators.members import attach_keys, first_members
 from innmart.operators.star import Star
-from innmart.plans.dimensions import import_dimension, insert_missing_members, stored_members
+from innmart.plans.dimensions import import_dimension, insert_missing_members
 from innmart.plans.facts import stored_star
 from innmart.sources.datasets import read_mart, read_staged
 from innmart.sources.scratch import scratch_warehouse
@@ -39,11 +39,11 @@ def append_bookings(warehouse: Warehouse, staged: DataFrame, batch: str, keys_ma
         return
     used = warehouse.read(FACT).agg(*map(F.max, FACT_KEYS)).first() if keys_may_dangle else [0] * len(FACT_KEYS)
     bookings = natural_form(conform(staged))
-    run_together(
+    covering = run_together(
         warehouse.spark,
         (partial(insert_missing_members, warehouse, each, bookings, key or 0) for each, key in zip(DIMENSIONS, used)),
     )
-    firsts = {each: first_members(members, each, LOSSLESS) for each, members in stored_members(warehouse).items()}
+    firsts = {each: first_members(members, each, LOSSLESS) for each, members in zip(DIMENSIONS, covering)}
     warehouse.append(GROWING_FACT, attach_keys(bookings, firsts, LOSSLESS), batch)
 
 

@@ -3,10 +3,10 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from innmart.functions.coercion import is_digit, number_warning
-from innmart.functions.csv_lines import NULL_MARKERS, field_at, header_names, is_blank, split_fields, without_line_end
-from innmart.functions.text import keyword
-from innmart.model.fields import BOOKING_FIELDS, FIELD_NAMES, Field
+from innmart.functions.coercion import number_warning
+from innmart.functions.csv_lines import NULL_MARKERS, header_names, is_blank, split_fields, without_line_end
+from innmart.functions.text import keyword, sql_literal
+from innmart.model.fields import BOOKING_FIELDS, FIELD_NAMES, FREE_TEXT_COUNT, Field
 from innmart.model.tables import Table
 from innmart.operators.frames import use_all_cores
 from innmart.operators.lookup import lookup
@@ -27,7 +27,7 @@ def _is_data_line() -> Column:
 def diagnose_lines(lines: DataFrame) -> DataFrame:
     """Every line but the headers, with its `field_count` and the `reason` it is broken, if it is."""
     line, fields, count = F.col("raw_line"), F.col("fields"), F.col("field_count")
-    first, second = (keyword(field_at(fields, place)) == FIELD_NAMES[place] for place in (0, 1))
+    first, second = (keyword(F.get(fields, place)) == FIELD_NAMES[place] for place in (0, 1))
     reason = (
         F.when(count == 0, "blank")
         .when(second & first, "repeated_header")
@@ -52,19 +52,26 @@ def screen_lines(warehouse: Warehouse, lines: DataFrame) -> DataFrame:
     return warehouse.relation(QUARANTINED_LINES)
 
 
-def _judged_fields(spark: SparkSession) -> DataFrame:
-    """The domain of each field by its place in a line. `children` is free text, so no value of it is wrong."""
-
-    def row(place: int, field: Field) -> str:
-        low, high = field.bounds or ("NULL", "NULL")
-        return f"({place}, '{field.name}', {field.required}, {field.length or 'NULL'}, {field.scale}, {low}, {high})"
-
-    rows = ", ".join(row(place, field) for place, field in enumerate(BOOKING_FIELDS) if field.name != "children")
-    return spark.sql(f"VALUES {rows}").toDF("place", "column_name", "required", "max_length", "scale", "low", "high")
+def _suspect_sql(place: int, field: Field) -> str:
+    """A line's field with its column's domain, or null where a glance shows that it loads unchanged."""
+    text, (low, high) = f"get(fields, {place})", field.bounds or ("NULL", "NULL")
+    if field.is_text:
+        harmless = f"octet_length({text}) <= {field.length}"
+    else:
+        fraction = f"([.][0-9]{{1,{field.scale}}})?" if field.scale else ""
+        short_number = f"^[0-9]{{1,{len(str(int(high))) - 1}}}{fraction}\\z"
+        harmless = f"{text} RLIKE {sql_literal(short_number)}"
+    return (
+        f"IF({harmless}, NULL, named_struct('text', {text}, 'column_name', '{field.name}', 'required', {field.required},"
+        f" 'max_length', {field.length or 'NULL'}, 'scale', {field.scale}, 'low', {low}, 'high', {high}))"
+    )
 
 
 def coercion_warnings(lines: DataFrame) -> DataFrame:
-    """Per column and kind of change, how many fields the lenient load would alter and the first line that has one."""
+    """Per column and kind of change, how many fields the lenient load would alter and the first line that has one.
+
+    The count of children is free text by design, so no value of it is wrong.
+    """
     text = F.col("text")
     warning = (
         F.when(text.isNull(), "missing")
@@ -73,13 +80,11 @@ def coercion_warnings(lines: DataFrame) -> DataFrame:
     )
     for scale in sorted({field.scale for field in BOOKING_FIELDS}):
         warning = warning.when(F.col("scale") == scale, number_warning(text, scale, F.col("low"), F.col("high")))
-    padding = F.array_repeat(F.lit(None).cast("string"), len(FIELD_NAMES) - F.size("fields"))
+    suspects = (_suspect_sql(place, field) for place, field in enumerate(BOOKING_FIELDS) if field.name != FREE_TEXT_COUNT)
     return (
         lines.where(_is_data_line())
         .select("line_id", split_fields(F.col("raw_line")).alias("fields"))
-        .select("line_id", F.posexplode(F.concat("fields", padding)).alias("place", "text"))
-        .where(text.isNull() | ~is_digit(text))
-        .join(F.broadcast(_judged_fields(lines.sparkSession)), "place")
+        .selectExpr("line_id", f"inline(array_compact(array({', '.join(suspects)})))")
         .groupBy("column_name", warning.alias("warning"))
         .agg(F.count("*").alias("fields"), F.min("line_id").alias("first_line_id"))
         .where(F.col("warning").isNotNull())

@@ -9,8 +9,8 @@ from innmart.operators.lookup import lookup
 from innmart.sources.datasets import read_export_lines
 from innmart.sources.scratch import materialize, scratch_folder
 
-# About 300 MB of booking lines.
-LINES_PER_PART = 2_000_000
+# About 40 MB of booking lines.
+LINES_PER_PART = 250_000
 
 
 def land_exports(

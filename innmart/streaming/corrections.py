@@ -16,7 +16,7 @@ from innmart.functions.dates import micros_between, utc_date
 from innmart.model.fields import LOAD_TS, Field, booking_fields, key, totals
 from innmart.model.tables import CORRECTED_COLUMNS, CORRECTIONS, Table
 from innmart.operators.frames import run_together
-from innmart.operators.lookup import lookup
+from innmart.operators.lookup import lookup, narrow_to
 from innmart.plans.corrections import latest_corrections
 from innmart.sources.datasets import read_corrections, read_staged
 from innmart.sources.scratch import scratch_warehouse
@@ -110,7 +110,7 @@ def start_daily_counts(
         )
         hotels = staged.where(_within_range_of(new, "psa_row_id")).select("psa_row_id", "hotel")
         per_hotel = (
-            per_booking.join(hotels, "psa_row_id", "left")
+            per_booking.join(narrow_to(hotels, new, ["psa_row_id"]), "psa_row_id", "left")
             .groupBy("hotel", "change_day")
             .agg(*(F.sum(name).alias(name) for name in ("on_time", "withdrawals", "late")))
         )

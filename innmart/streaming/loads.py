@@ -26,12 +26,12 @@ def start_export_load(warehouse: Warehouse, landing_folder: str, every: str | No
     warehouse.create_empty(STAGING)
     warehouse.create_empty(SILVER)
 
-    def load(bookings: DataFrame, batch: str) -> None:
-        warehouse.append(STAGING, bookings, batch)
+    def load(arrived: DataFrame, batch: str) -> None:
+        warehouse.append(STAGING, bind_by_position(arrived), batch)
         warehouse.append(SILVER, conform(warehouse.read(STAGING, batch)), batch)
 
     lines = read_data_lines(warehouse.spark.readStream.option("maxBytesPerTrigger", MAX_BATCH_BYTES), landing_folder)
-    return start_job(warehouse, "exports", bind_by_position(lines), load, every)
+    return start_job(warehouse, "exports", lines, load, every)
 
 
 def start_star_load(warehouse: Warehouse, staged: DataFrame, every: str | None = None) -> StreamingQuery:

@@ -13,6 +13,7 @@ from innmart.functions.dates import utc_date, year_month
 from innmart.functions.measures import day_bucket_sql, ratio
 from innmart.model.dimensions import DATE, MARKET
 from innmart.model.fields import Field, totals
+from innmart.model.rules import CLASSIC_REQUIRED_COLUMNS
 from innmart.model.tables import Table
 from innmart.operators.lookup import broadcast_if_small
 from innmart.operators.star import Members, Star
@@ -102,6 +103,7 @@ def stream_resort_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_load_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the staged bookings, across restarts, and return the sanity checks of each day of loading."""
     warehouse = scratch_warehouse(spark)
-    feed, staged = as_stream(read_staged(spark, data_dir), "load_ts")
+    checked = read_staged(spark, data_dir).select("load_ts", "children", "agent", "company", *CLASSIC_REQUIRED_COLUMNS)
+    feed, staged = as_stream(checked, "load_ts")
     replay(partial(start_load_monitor, warehouse, staged), feed)
     return warehouse.read(LOAD_QUALITY)

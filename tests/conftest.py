@@ -1,9 +1,12 @@
 import os
+from contextlib import contextmanager
 from pathlib import Path
+from unittest.mock import patch
 
 import pytest
 from pyspark.sql import SparkSession
 
+from innmart.model.tables import Table
 from innmart.operators import lookup
 from innmart.sources.scratch import scratch_warehouse
 
@@ -60,3 +63,23 @@ def as_if_large(configure, monkeypatch):
     monkeypatch.setattr(lookup, "SAMPLE_FRACTION", 1.0)
     configure("spark.sql.autoBroadcastJoinThreshold", -1)
     configure("spark.sql.adaptive.coalescePartitions.enabled", False)
+
+
+@pytest.fixture
+def stop_before():
+    """Makes a block fail at a warehouse's first write to a table, and yields the rows that went unwritten."""
+
+    @contextmanager
+    def stopping(warehouse, method: str, doomed: Table):
+        write, unwritten = getattr(warehouse, method), []
+
+        def write_unless_doomed(table, rows, *args, **kwargs):
+            if table.name == doomed.name:
+                unwritten.append(rows)
+                raise RuntimeError("stopped by the test")
+            return write(table, rows, *args, **kwargs)
+
+        with patch.object(warehouse, method, write_unless_doomed), pytest.raises(Exception, match="stopped by the test"):
+            yield unwritten
+
+    return stopping
