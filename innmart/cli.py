@@ -10,6 +10,7 @@ from innmart.catalog import all_queries
 from innmart.model.tables import EXPORT_LINES
 from innmart.plans.rebuild import LAYERS, RebuildOptions, rebuild
 from innmart.plans.staging import append_new_deliveries
+from innmart.plans.upkeep import LAYER_TABLES, compact, unused_folders
 from innmart.quality.constraints import LoadRefused
 from innmart.reports.dashboard import RESORT
 from innmart.session import build_session
@@ -50,6 +51,15 @@ def _sql(args: argparse.Namespace) -> None:
         catalog.setCurrentDatabase(previous)
 
 
+def _tidy(args: argparse.Namespace) -> None:
+    """Merge the layers' appended batches, then list the folders that no table needs any more."""
+    warehouse = _open(args)
+    for table in LAYER_TABLES:
+        if len(warehouse.batches(table)) > 1:
+            compact(warehouse, table)
+    print(*unused_folders(warehouse), sep="\n")
+
+
 def _archive(args: argparse.Namespace) -> None:
     """Store a folder of CSV exports as a dataset's export_lines table, for the delivery checks."""
     archive_exports(build_session(), args.folder).write.parquet(f"{args.data_dir}/{EXPORT_LINES.name}.parquet")
@@ -102,6 +112,7 @@ def _parser() -> argparse.ArgumentParser:
     command("append", _append, "folder", "database", "--root")
     command("watch", _watch, "folder", "database", "--root", "--every")
     command("sql", _sql, "database", "statement", "--root", "--rows")
+    command("tidy", _tidy, "database", "--root")
     command("archive", _archive, "folder", "data_dir")
     command("list", _list)
     command("run", _run, "query", "data_dir", "--output", "--rows")

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.types import StructField, StructType
 
 from innmart.operators.bookings import with_arrival_date, with_total_nights
-from innmart.operators.frames import use_all_cores
+from innmart.operators.sizes import use_all_cores
 from innmart.sources.scratch import materialize
 
 # Models learn from arrivals before this day and are judged on those from it on.

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from innmart.functions.measures import party_size
 from innmart.model.tables import Table
 from innmart.operators.bookings import with_total_nights
-from innmart.operators.frames import use_all_cores
+from innmart.operators.sizes import use_all_cores
 from innmart.sources.datasets import read_staged
 from innmart.sources.scratch import scratch_warehouse
 from innmart.sources.warehouse import Warehouse

@@ -11,13 +11,12 @@ from operator import add
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from innmart.functions.hashing import row_hash
 from innmart.functions.measures import is_account
 from innmart.functions.text import keyword
 from innmart.operators.bookings import conform
-from innmart.operators.frames import use_all_cores
 from innmart.operators.lookup import lookup
 from innmart.operators.numbering import with_position
+from innmart.operators.sizes import use_all_cores
 from innmart.sources.datasets import read_staged
 from innmart.sources.scratch import materialize
 

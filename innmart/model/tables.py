@@ -13,6 +13,7 @@ class Table:
 
     The layout does the work of indexes. A filter on one of the `folders` columns skips whole folders.
     Rows are spread over files in ranges of the `order` expressions, so filters on those skip row groups.
+    With less data than `folders_from_bytes` the folders are left out, as they would hold only tiny files.
     """
 
     name: str
@@ -20,6 +21,7 @@ class Table:
     key: str | None = None
     folders: tuple[str, ...] = ()
     order: tuple[str, ...] = ()
+    folders_from_bytes: int = 0
 
     @property
     def columns(self) -> list[str]:
@@ -94,12 +96,9 @@ FACT = Table(
     (key("booking_key"), *map(key, FACT_KEYS), *MEASURE_FIELDS, LOAD_TS),
     key="booking_key",
     folders=("hotel_key",),
-    order=("is_canceled", "arrival_date_key"),
+    order=("hotel_key", "is_canceled", "arrival_date_key"),
+    folders_from_bytes=1 << 30,
 )
 
 # The fact with each row's staging id, for loads that must be traceable.
 TRACED_FACT = replace(FACT, fields=(*FACT.fields, Field("psa_row_id", "bigint")))
-
-# A fact that grows by many modest batches clusters hotels inside files: a folder per batch and hotel
-# would shatter it into small files.
-GROWING_FACT = replace(TRACED_FACT, folders=(), order=("hotel_key", *FACT.order))

@@ -8,24 +8,13 @@ from typing import TypeVar
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
-from innmart.operators.lookup import estimated_bytes
-
 Result = TypeVar("Result")
 
-# Below this much Parquet per core, a scan has fewer row groups than there are cores to read them.
-THIN_SCAN_BYTES_PER_CORE = 4 << 20
-
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, frames)
 
 
-def use_all_cores(rows: DataFrame, bytes_per_core: int = THIN_SCAN_BYTES_PER_CORE) -> DataFrame:
-    """Spread a thin scan over the cores ahead of costly per-row work. A large scan is left as it is."""
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores) if estimated_bytes(rows) < cores * bytes_per_core else rows
-
-
 def run_together(spark: SparkSession, steps: Iterable[Callable[[], Result]]) -> list[Result]:
     """Run independent Spark actions side by side and return their results in order.
 

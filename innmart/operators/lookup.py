@@ -7,8 +7,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# A table this small is broadcast even where the session turns automatic broadcasts off.
-ALWAYS_BROADCAST_BYTES = 1 << 20
+from innmart.operators.sizes import is_small
 
 # Hot keys are spotted in a sample. It steers only how rows are spread, never which rows match.
 SAMPLE_FRACTION = 0.01
@@ -16,21 +15,6 @@ MIN_SAMPLED_ROWS = 20
 MAX_HOT_KEYS = 1_000
 
 
-def estimated_bytes(rows: DataFrame) -> int:
-    """Spark's estimate from the size of the underlying files; it starts no job."""
-    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
-
-
-def is_small(rows: DataFrame) -> bool:
-    """Whether the rows are within the session's broadcast threshold."""
-    threshold = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return estimated_bytes(rows) <= max(threshold, ALWAYS_BROADCAST_BYTES)
-
-
-def broadcast_if_small(rows: DataFrame) -> DataFrame:
-    return F.broadcast(rows) if is_small(rows) else rows
-
-
 def lookup(
     rows: DataFrame,
     table: DataFrame,
@@ -46,7 +30,7 @@ def lookup(
     keys = list(on)
     if is_small(table):
         table = F.broadcast(table)
-    elif hot := _hot_keys(rows, on):
+    elif not rows.isStreaming and (hot := _hot_keys(rows, on)):
         rows = _with_salt(rows, on, hot, F.spark_partition_id() % F.col("_ways"))
         table = _with_salt(table, on, hot, F.explode(F.sequence(F.lit(0), F.col("_ways") - 1)))
         keys.append("_salt")

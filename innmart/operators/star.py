@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from innmart.functions.dates import UNKNOWN_DATE
 from innmart.model.dimensions import DATE, DIMENSIONS, Dimension
-from innmart.model.tables import FACT
+from innmart.model.tables import FACT, TRACED_FACT, Table
 from innmart.operators.lookup import lookup
 
 Members = Mapping[Dimension, DataFrame]
@@ -19,6 +19,11 @@ def has_member(dimension: Dimension) -> Column:
     return F.col(f"has_{dimension.subject}").isNotNull()
 
 
+def fact_table_for(fact: DataFrame) -> Table:
+    """The fact's declaration with or without staging ids, whichever fits these rows."""
+    return TRACED_FACT if "psa_row_id" in fact.columns else FACT
+
+
 def unknown_date_key(calendar: DataFrame) -> int | None:
     """The smallest key of the unknown date, if the calendar holds it."""
     return calendar.where(F.col("full_date") == UNKNOWN_DATE).agg(F.min(DATE.key)).first()[0]

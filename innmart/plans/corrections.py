@@ -2,11 +2,11 @@
 
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from innmart.functions.dates import UNKNOWN_DATE, year_month
-from innmart.functions.measures import sum_money
+from innmart.functions.measures import MONEY_TOTAL, or_zero, sum_money
 from innmart.model.fields import Field
 from innmart.model.tables import CORRECTED_COLUMNS, STAGING, Table
 from innmart.operators.bookings import with_arrival_date, with_revenue, with_total_nights
@@ -20,7 +20,19 @@ from innmart.sources.warehouse import Warehouse
 CORRECTED_STAGING = Table("corrected_bookings", (*STAGING.fields, Field("correction_id", "bigint")))
 UNKNOWN_BOOKINGS = Table("quarantine_unknown_bookings")
 VERSION_HISTORY = Table("booking_history")
-MONTHLY_REVENUE = Table("monthly_revenue", folders=("ym",))
+MONTHLY_REVENUE = Table(
+    "monthly_revenue",
+    (
+        Field("hotel", "string"),
+        Field("ym", "string"),
+        Field("bookings_before", "bigint"),
+        Field("revenue_before", MONEY_TOTAL),
+        Field("bookings_after", "bigint"),
+        Field("revenue_after", MONEY_TOTAL),
+        Field("restated", "boolean"),
+    ),
+    folders=("ym",),
+)
 
 # The order in which a booking's corrections take effect. When they were delivered plays no part.
 EFFECTIVE_ORDER = ("changed_ts", "correction_id")
@@ -36,19 +48,21 @@ def latest_corrections(corrections: DataFrame) -> DataFrame:
     return corrections.withColumn("age", F.row_number().over(newest_first)).where("age = 1").drop("age")
 
 
+def _latest_values(corrections: DataFrame) -> DataFrame:
+    renamed = (f"{name} AS new_{name}" for name in CORRECTED_COLUMNS)
+    return latest_corrections(corrections).selectExpr("psa_row_id", "correction_id", "is_deleted", *renamed)
+
+
 def apply_corrections(staged: DataFrame, corrections: DataFrame) -> DataFrame:
-    """Every staged row with the values of its latest correction, that `correction_id`, and `is_deleted`."""
-    latest = latest_corrections(corrections).select(
-        "psa_row_id", "correction_id", "is_deleted", *(F.col(name).alias(f"new_{name}") for name in CORRECTED_COLUMNS)
-    )
+    """The staged rows that are not withdrawn, with the values and the `correction_id` of their latest correction."""
     untouched = F.col("correction_id").isNull()
     values = {name: F.when(untouched, F.col(name)).otherwise(F.col(f"new_{name}")) for name in CORRECTED_COLUMNS}
     return (
         staged.drop("correction_id")
-        .join(latest, "psa_row_id", "left")
+        .join(_latest_values(corrections), "psa_row_id", "left")
+        .where(untouched | ~F.col("is_deleted"))
         .withColumns(values)
-        .fillna({"is_deleted": False})
-        .drop(*(f"new_{name}" for name in CORRECTED_COLUMNS))
+        .selectExpr(*CORRECTED_STAGING.columns)
     )
 
 
@@ -57,7 +71,7 @@ def merge_feed(warehouse: Warehouse, staged: DataFrame, corrections: DataFrame)
 
     The staged rows themselves stay as delivered, because a later correction can revive a withdrawn booking.
     """
-    standing = apply_corrections(staged, corrections).where(~F.col("is_deleted"))
+    standing = apply_corrections(staged, corrections)
     strays = lookup(corrections, staged.select("psa_row_id"), ["psa_row_id"], "left_anti").distinct()
     merged, _ = run_together(
         warehouse.spark,
@@ -89,18 +103,13 @@ def version_history(staged: DataFrame, corrections: DataFrame) -> DataFrame:
     )
 
 
-def monthly_revenue(bookings: DataFrame) -> DataFrame:
-    """Standing bookings and revenue per hotel and arrival month, from the rows of `apply_corrections`."""
-    stands = ~F.col("is_deleted")
+def _monthly_totals(bookings: DataFrame, weight: Column) -> DataFrame:
+    """Bookings and revenue per hotel and arrival month, each booking counting `weight` times."""
     month = F.trunc(F.coalesce("arrival_date", F.lit(UNKNOWN_DATE)), "month")
     return (
         with_revenue(with_total_nights(with_arrival_date(bookings)))
         .groupBy("hotel", month.alias("ym"))
-        .agg(
-            F.count_if(stands).alias("bookings"),
-            sum_money(F.when(stands, F.col("est_room_revenue"))).alias("revenue"),
-            F.bool_or(F.col("correction_id").isNotNull()).alias("restated"),
-        )
+        .agg(F.sum(weight).alias("bookings"), sum_money(weight * F.col("est_room_revenue")).alias("revenue"))
         .withColumn("ym", year_month("ym"))
     )
 
@@ -111,16 +120,27 @@ def _store_months(warehouse: Warehouse, months: DataFrame) -> DataFrame:
 
 
 def state_months(warehouse: Warehouse, staged: DataFrame) -> DataFrame:
-    """Store the monthly revenue of the bookings as they were staged."""
-    uncorrected = staged.withColumns({"is_deleted": F.lit(False), "correction_id": F.lit(None)})
-    return _store_months(warehouse, monthly_revenue(uncorrected))
+    """Store each hotel's monthly figures as staged, which until a restatement are also those after corrections."""
+    figures = (f"{name} AS {name}_{when}" for when in ("before", "after") for name in ("bookings", "revenue"))
+    return _store_months(warehouse, _monthly_totals(staged, F.lit(1)).selectExpr("*", *figures, "false AS restated"))
 
 
 def restate_months(warehouse: Warehouse, staged: DataFrame, corrections: DataFrame) -> DataFrame:
-    """Rewrite the stored months that hold a corrected booking. The files of all other months stay as they are."""
-    months = monthly_revenue(apply_corrections(staged, corrections))
-    marked = months.withColumn("touched", F.bool_or("restated").over(Window.partitionBy("ym")))
-    return _store_months(warehouse, marked.where("touched").drop("touched"))
+    """Rewrite the stored months that hold a corrected booking. The files of all other months stay as they are.
+
+    Only corrected bookings are totalled: each takes back its staged values and adds its latest ones. That
+    difference is applied to the figures as staged, so restating twice changes nothing.
+    """
+    values = ", ".join(CORRECTED_COLUMNS)
+    latest_values = ", ".join(f"new_{name}" for name in CORRECTED_COLUMNS)
+    versions = staged.join(_latest_values(corrections), "psa_row_id").selectExpr(
+        f"* EXCEPT ({values})", f"stack(2, -1, {values}, int(NOT is_deleted), {latest_values}) AS (weight, {values})"
+    )
+    differences = materialize(_monthly_totals(versions, F.col("weight")))
+    touched = lookup(warehouse.read(MONTHLY_REVENUE), differences.select("ym"), ["ym"], "left_semi")
+    after = {f"{name}_after": F.col(f"{name}_before") + or_zero(name) for name in ("bookings", "revenue")}
+    restated = lookup(touched, differences, ["hotel", "ym"], null_safe=["hotel"])
+    return _store_months(warehouse, restated.withColumns({**after, "restated": F.col("bookings").isNotNull()}))
 
 
 def merge_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -138,14 +158,5 @@ def booking_version_history(spark: SparkSession, data_dir: str) -> DataFrame:
 def restate_corrected_months(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store monthly revenue, restate the months that corrections touch, and show each figure before and after."""
     warehouse, staged = scratch_warehouse(spark), read_staged(spark, data_dir)
-    before = materialize(state_months(warehouse, staged)).alias("before")
-    after = restate_months(warehouse, staged, read_corrections(spark, data_dir)).alias("after")
-    return before.join(after, F.expr("before.hotel <=> after.hotel AND before.ym = after.ym")).selectExpr(
-        "before.hotel",
-        "before.ym",
-        "before.bookings AS bookings_before",
-        "before.revenue AS revenue_before",
-        "after.bookings AS bookings_after",
-        "after.revenue AS revenue_after",
-        "after.restated",
-    )
+    state_months(warehouse, staged)
+    return restate_months(warehouse, staged, read_corrections(spark, data_dir))

@@ -10,8 +10,9 @@ from innmart.model.rules import CLASSIC, LOSSLESS, Rules
 from innmart.model.tables import Table
 from innmart.operators.bookings import conform, natural_form
 from innmart.operators.frames import run_together
-from innmart.operators.lookup import is_small, narrow_to
+from innmart.operators.lookup import narrow_to
 from innmart.operators.members import days_to_cover, natural_keys, new_members, not_yet_members, with_attributes
+from innmart.operators.sizes import is_small
 from innmart.operators.spellings import spelling_map
 from innmart.operators.star import Members
 from innmart.sources.datasets import read_mart, read_staged

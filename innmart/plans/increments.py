@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from innmart.functions.measures import sum_money
 from innmart.model.dimensions import BOOKING_ATTR, DATE, DIMENSIONS, HOTEL
 from innmart.model.rules import LOSSLESS
-from innmart.model.tables import FACT, FACT_KEYS, GROWING_FACT
+from innmart.model.tables import FACT, FACT_KEYS, TRACED_FACT
 from innmart.operators.bookings import conform, natural_form
 from innmart.operators.frames import run_together
 from innmart.operators.members import attach_keys, first_members
@@ -25,7 +25,7 @@ def import_star(warehouse: Warehouse, star: Star) -> None:
     """Copy a star into the warehouse as it is, keys included, so that batches can be added to it."""
     fact = star.fact.withColumn("psa_row_id", F.lit(None))
     steps = [partial(import_dimension, warehouse, dimension, members) for dimension, members in star.members.items()]
-    run_together(warehouse.spark, [partial(warehouse.replace, replace(GROWING_FACT, order=()), fact), *steps])
+    run_together(warehouse.spark, [partial(warehouse.replace, replace(TRACED_FACT, order=()), fact), *steps])
 
 
 def append_bookings(warehouse: Warehouse, staged: DataFrame, batch: str, keys_may_dangle: bool = True) -> None:
@@ -44,7 +44,7 @@ def append_bookings(warehouse: Warehouse, staged: DataFrame, batch: str, keys_ma
         (partial(insert_missing_members, warehouse, each, bookings, key or 0) for each, key in zip(DIMENSIONS, used)),
     )
     firsts = {each: first_members(members, each, LOSSLESS) for each, members in zip(DIMENSIONS, covering)}
-    warehouse.append(GROWING_FACT, attach_keys(bookings, firsts, LOSSLESS), batch)
+    warehouse.append(FACT, attach_keys(bookings, firsts, LOSSLESS), batch)
 
 
 def append_bookings_to_mart(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -53,7 +53,7 @@ def append_bookings_to_mart(spark: SparkSession, data_dir: str) -> DataFrame:
     import_star(warehouse, read_mart(spark, data_dir))
     append_bookings(warehouse, read_staged(spark, data_dir), "staged")
     return (
-        stored_star(warehouse, GROWING_FACT)
+        stored_star(warehouse)
         .resolve(HOTEL, DATE, BOOKING_ATTR, how="left")
         .groupBy("hotel_code", F.year("full_date").alias("year"), "deposit_type")
         .agg(

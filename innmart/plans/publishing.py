@@ -1,5 +1,6 @@
 """Puts a star in front of its readers: the stored fact, the dashboard views and the wide extract."""
 
+from dataclasses import replace
 from functools import partial, reduce
 from operator import and_
 
@@ -11,7 +12,7 @@ from innmart.model.dimensions import DATE, DIMENSIONS, HOTEL, MARKET
 from innmart.model.fields import Field, key
 from innmart.model.tables import FACT, MEASURE_FIELDS, Table
 from innmart.operators.frames import run_together, union_all
-from innmart.operators.star import Members, Star, has_member
+from innmart.operators.star import Members, Star, fact_table_for, has_member
 from innmart.plans.dimensions import import_dimension
 from innmart.quality.constraints import require_sound_keys
 from innmart.reports.dashboard import VIEWS, Dashboard
@@ -19,6 +20,9 @@ from innmart.sources.datasets import read_mart
 from innmart.sources.scratch import scratch_warehouse
 from innmart.sources.warehouse import Warehouse, new_batch_name
 
+# The fact with a folder per hotel whatever its size.
+FACT_BY_HOTEL = replace(FACT, folders_from_bytes=0)
+
 WIDE_BOOKINGS = Table(
     "wide_bookings",
     (
@@ -42,7 +46,7 @@ def reload_fact(warehouse: Warehouse, rows: DataFrame, members: Members) -> Data
 
     If the write or the check fails, readers keep the fact that they had.
     """
-    return warehouse.replace(FACT, rows, partial(require_sound_keys, members=members))
+    return warehouse.replace(fact_table_for(rows), rows, partial(require_sound_keys, members=members))
 
 
 def export_wide(warehouse: Warehouse, star: Star) -> DataFrame:
@@ -53,7 +57,7 @@ def export_wide(warehouse: Warehouse, star: Star) -> DataFrame:
 
 def write_fact_layout(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the mart's fact so that hotel, flag and date filters skip data; summarise what reads back."""
-    stored = scratch_warehouse(spark).replace(FACT, read_mart(spark, data_dir).fact)
+    stored = scratch_warehouse(spark).replace(FACT_BY_HOTEL, read_mart(spark, data_dir).fact)
     return stored.groupBy("hotel_key", "is_canceled").agg(
         F.count("*").alias("bookings"),
         F.min("arrival_date_key").alias("min_date_key"),

@@ -8,10 +8,10 @@ from pyspark.sql import functions as F
 
 from innmart.functions.dates import UNKNOWN_DATE
 from innmart.model.dimensions import DATE, DIMENSIONS, Dimension
-from innmart.model.tables import FACT, FACT_KEYS, Table
+from innmart.model.tables import FACT_KEYS, Table
 from innmart.operators.frames import run_together, union_all
 from innmart.operators.lookup import lookup
-from innmart.operators.star import Members, Star, has_member, unknown_date_key
+from innmart.operators.star import Members, Star, fact_table_for, has_member, unknown_date_key
 from innmart.plans.dimensions import import_dimension
 from innmart.sources.datasets import read_mart
 from innmart.sources.scratch import scratch_warehouse
@@ -65,13 +65,13 @@ def repoint(fact: DataFrame, retired: DataFrame) -> DataFrame:
 
 
 def merge_members(warehouse: Warehouse, star: Star) -> DataFrame:
-    """Store the star with one member per natural key, and return its repointed bookings.
+    """Store the star with one member per natural key, and return its repointed fact rows.
 
     The fact is switched before the dimensions lose members, so no reader ever meets a dangling key.
     """
     retired = warehouse.replace(RETIRED_KEYS, retired_keys(star.members))
-    repointed = repoint(star.without_copies().fact, retired)
-    warehouse.replace(FACT, repointed)
+    repointed = repoint(star.fact, retired)
+    warehouse.rewrite(fact_table_for(star.fact), repointed)
 
     def keep_survivors(dimension: Dimension) -> None:
         gone = _retired_as(retired, dimension, dimension.key)
@@ -112,14 +112,14 @@ def repair_orphans(warehouse: Warehouse, star: Star) -> DataFrame:
 
     run_together(warehouse.spark, (partial(complete, dimension) for dimension in DIMENSIONS))
     mended = {d.fact_key: F.when(has_member(d), F.col(d.fact_key)).otherwise(fallback[d]) for d in DIMENSIONS}
-    warehouse.replace(FACT, marked.withColumns(mended))
+    warehouse.rewrite(fact_table_for(star.fact), marked.withColumns(mended))
     return broken.withColumns(mended).select("booking_key", *FACT_KEYS, "repaired_keys").distinct()
 
 
 def merge_duplicate_members(spark: SparkSession, data_dir: str) -> DataFrame:
     """Collapse the mart's members that share a natural key; list each booking's keys after repointing."""
     repointed = merge_members(scratch_warehouse(spark), read_mart(spark, data_dir))
-    return repointed.select("booking_key", *FACT_KEYS, "changed_keys")
+    return repointed.select("booking_key", *FACT_KEYS, "changed_keys").distinct()
 
 
 def repair_orphan_keys(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,10 +8,10 @@ from pyspark.sql import functions as F
 from innmart.functions.measures import sum_or_zero
 from innmart.model.dimensions import DATE, DIMENSIONS, Dimension
 from innmart.model.fields import Field
-from innmart.model.tables import FACT
+from innmart.model.tables import FACT, STAGING
 from innmart.operators.frames import run_together, union_all
 from innmart.operators.star import Members, Star, has_member
-from innmart.sources.datasets import read_mart
+from innmart.sources.datasets import read_mart, read_staged
 
 
 class LoadRefused(Exception):
@@ -94,6 +94,13 @@ def star_domain_violations(star: Star) -> DataFrame:
     return union_all(checks)
 
 
+def staging_violations(staged: DataFrame) -> DataFrame:
+    """Domain checks of every staged field, and the rows that repeat another's id."""
+    repeats = repeated_keys(staged.dropna(subset=STAGING.key), [STAGING.key], STAGING.key)
+    uniqueness = repeats.select(F.lit(STAGING.key), F.lit("unique"), sum_or_zero(F.col("copies") - 1))
+    return domain_violations(staged, STAGING.name, STAGING.fields).drop("table_name").union(uniqueness)
+
+
 def require_sound_keys(fact: DataFrame, members: Members, unique: str = FACT.key, expected_rows: int | None = None) -> None:
     """Raise `LoadRefused` if `unique` repeats, a key lacks its member, or the row count is not the expected one."""
     identity = fact.agg(F.count("*"), F.count_distinct(unique))
@@ -121,3 +128,8 @@ def check_foreign_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 def check_column_domains(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the mart's values that break a declared not-null, range or length rule."""
     return star_domain_violations(read_mart(spark, data_dir))
+
+
+def check_staging_constraints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Verify the primary key and declared domains of staged bookings, which every later job relies on."""
+    return staging_violations(read_staged(spark, data_dir))

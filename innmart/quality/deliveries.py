@@ -8,8 +8,8 @@ from innmart.functions.csv_lines import NULL_MARKERS, header_names, is_blank, sp
 from innmart.functions.text import keyword, sql_literal
 from innmart.model.fields import BOOKING_FIELDS, FIELD_NAMES, FREE_TEXT_COUNT, Field
 from innmart.model.tables import Table
-from innmart.operators.frames import use_all_cores
 from innmart.operators.lookup import lookup
+from innmart.operators.sizes import use_all_cores
 from innmart.sources.datasets import read_export_lines
 from innmart.sources.scratch import materialize, scratch_warehouse
 from innmart.sources.warehouse import Warehouse

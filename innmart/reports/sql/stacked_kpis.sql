@@ -1,17 +1,17 @@
--- The three KPIs of `resort`: its fact rows with `full_date`, `distribution_channel`, `has_market` and `days` of lead.
-SELECT kpi, label, (
+-- Each hotel's three KPIs from `described`: fact rows with their members' values, `has_market` and `days` of lead.
+SELECT hotel_code, kpi, label, (
            -- include reports/exact_ratio
        )::DECIMAL(18,2) AS kpi_value, bookings
 FROM (
-    SELECT 'adr_month' AS kpi, strftime(full_date, '%Y-%m') AS label,
+    SELECT hotel_code, 'adr_month' AS kpi, strftime(full_date, '%Y-%m') AS label,
            sum(adr::DECIMAL(28,4) * total_nights) AS numerator, sum(total_nights) AS denominator, NULL::BIGINT AS bookings
-    FROM resort WHERE is_canceled = 0 AND full_date IS NOT NULL GROUP BY label
+    FROM described WHERE is_canceled = 0 AND full_date IS NOT NULL GROUP BY hotel_code, label
     UNION ALL
-    SELECT 'cancel_by_channel', distribution_channel, (100 * sum(is_canceled))::BIGINT, count(is_canceled), count(*)
-    FROM resort WHERE has_market GROUP BY distribution_channel
+    SELECT hotel_code, 'cancel_by_channel', distribution_channel, (100 * sum(is_canceled))::BIGINT, count(is_canceled), count(*)
+    FROM described WHERE has_market GROUP BY hotel_code, distribution_channel
     UNION ALL
-    SELECT 'leadtime_buckets',
+    SELECT hotel_code, 'leadtime_buckets',
            -- include reports/day_bucket
            AS bucket, NULL, NULL, count(*)
-    FROM resort WHERE is_canceled = 0 GROUP BY bucket
+    FROM described WHERE is_canceled = 0 GROUP BY hotel_code, bucket
 )

@@ -1,9 +1,9 @@
 """Restores archived export lines to CSV files, so that past deliveries can be loaded again."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from innmart.functions.csv_lines import is_blank
+from innmart.functions.csv_lines import is_blank, without_line_end
 from innmart.model.fields import FIELD_NAMES
 from innmart.operators.lookup import lookup
 from innmart.sources.datasets import read_export_lines
@@ -13,16 +13,20 @@ from innmart.sources.scratch import materialize, scratch_folder
 LINES_PER_PART = 250_000
 
 
+def _unskippable(line: Column) -> Column:
+    """Spark's reader passes over a line without a visible character. In quotes it is the same record, and is read."""
+    return F.when(line.rlike(r"[^\x00-\x20]"), line).otherwise(F.format_string('"%s"', without_line_end(line)))
+
+
 def land_exports(
     lines: DataFrame, folder: str, skip_headerless: bool = False, lines_per_part: int = LINES_PER_PART
 ) -> None:
-    """Add one CSV file per `file_id` to the folder, under `file_id=<id>/part=0`, with its lines unchanged.
+    """Add one CSV file per `file_id` to the folder, under `file_id=<id>/part=0`.
 
     A delivery too long for one task continues in further parts, each under its own copy of the header.
-    Readers take the first line that is not blank for the header, so a blank header is written as an empty
-    name, and a delivery without one gets the standard header unless `skip_headerless` leaves it out.
+    A delivery without a header gets the standard one, unless `skip_headerless` leaves it out.
     """
-    is_header = F.col("line_no") == 1
+    line, is_header = F.col("raw_line"), F.col("line_no") == 1
     if skip_headerless:
         lines = lookup(lines, materialize(lines.where(is_header).select("file_id")), ["file_id"], "left_semi")
     parted = lines.withColumn("part", F.floor(F.col("line_no") / lines_per_part))
@@ -32,10 +36,11 @@ def land_exports(
         parted.select("file_id", "part")
         .distinct()
         .join(first_lines, "file_id", "left")
-        .select("file_id", "part", F.when(is_blank(header), '""').otherwise(header).alias("raw_line"))
+        .select("file_id", "part", _unskippable(header).alias("raw_line"))
     )
     (
         parted.where(~is_header)
+        .withColumn("raw_line", F.when(is_blank(line), line).otherwise(_unskippable(line)))
         .unionByName(headers, allowMissingColumns=True)
         .repartition("file_id", "part")
         .sortWithinPartitions("file_id", "part", F.asc_nulls_first("line_no"), "line_id")

@@ -1,17 +1,26 @@
 """Writes rows as Parquet with a table's declared types, defaults and layout."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from innmart.model.tables import Table
+from innmart.operators.sizes import source_bytes
 
 # A few hundred megabytes of the widest table.
 MAX_ROWS_PER_FILE = 10_000_000
 
 
+def sized_for(table: Table, rows: DataFrame) -> Table:
+    """The table, without its folders if these rows are too few to fill them."""
+    too_small = table.folders_from_bytes and source_bytes(rows) < table.folders_from_bytes
+    return replace(table, folders=()) if too_small else table
+
+
 def _in_sorted_ranges(rows: DataFrame, table: Table) -> DataFrame:
     """The partition a row came from breaks the last tie, so even a flood of equal rows is split up."""
-    order = [F.expr(expression) for expression in dict.fromkeys(table.folders + table.order)]
+    order = [F.expr(expression) for expression in table.order]
     spread = rows.withColumn("_origin", F.spark_partition_id()).repartitionByRange(*order, "_origin")
     return spread.drop("_origin").sortWithinPartitions(*order)
 

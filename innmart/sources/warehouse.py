@@ -10,7 +10,8 @@ Files of earlier runs are never removed. One job at a time may write to a table.
 import json
 import re
 from collections import defaultdict
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from dataclasses import replace
 from functools import cached_property
 from urllib.parse import unquote
@@ -22,7 +23,7 @@ from innmart.functions.text import sql_literal
 from innmart.model.fields import Field
 from innmart.model.tables import Table
 from innmart.sources.folders import Folders, unique_name
-from innmart.sources.layout import write_table
+from innmart.sources.layout import sized_for, write_table
 
 # The folder column that tells which load brought a row; a full load is the base batch.
 BATCH = "load_batch"
@@ -49,13 +50,6 @@ def _declared(table: Table, rows: DataFrame) -> Table:
     return table if table.fields else replace(table, fields=_fields_of(rows))
 
 
-def _catalog_form(table: Table) -> Table:
-    """The table as SQL users see it: file columns first, then the batch and the other folder columns."""
-    by_name = {field.name: field for field in table.fields}
-    folders = [by_name.pop(name) for name in table.folders]
-    return replace(table, fields=(*by_name.values(), Field(BATCH, "string"), *folders))
-
-
 class Warehouse:
     """The database `database`, with its files under `root` (by default Spark's warehouse directory).
 
@@ -68,14 +62,16 @@ class Warehouse:
         self.database = _plain_name(database).lower()
         self.folders = Folders(spark, root or spark.conf.get("spark.sql.warehouse.dir"))
         self._home = f"{self.folders.root}/{self.database}"
+        self._catalog_folder = f"{self._home}/catalog"
+        if spark.catalog.databaseExists(self.database) and not self.folders.exists(self._catalog_folder):
+            raise ValueError(f"the database {self.database} exists, but is no warehouse under {self.folders.root}")
         self._published: dict[str, list[str]] = defaultdict(list)
         builds = self.folders.names(f"{self._home}/builds")
         self._enter_build(builds[-1] if builds else unique_name())
 
     def reset(self) -> None:
-        """Drop the database and start an empty one in a new folder."""
-        catalog_folder = self.spark.catalog.getDatabase(self.database).locationUri
-        if Folders(self.spark, catalog_folder).names(catalog_folder):
+        """Drop the database and start an empty one in a new folder. The old tables' files stay."""
+        if self.folders.names(self._catalog_folder):
             raise ValueError(f"{self.database} holds managed tables, whose files a reset would destroy")
         self.spark.sql(f"DROP DATABASE IF EXISTS `{self.database}` CASCADE")
         self._published.clear()
@@ -91,44 +87,56 @@ class Warehouse:
         """A table or view as SQL users see it."""
         return self.spark.table(self.qualified(name))
 
-    def read(self, table: Table, batch: str | None = None) -> DataFrame:
-        """The table's rows, or those of one batch, with the declared columns."""
+    def read(self, table: Table) -> DataFrame:
+        """The table's rows, with the declared columns."""
         rows = self.relation(table.name)
-        if batch is not None:
-            rows = rows.where(F.col(BATCH) == batch)
         return rows.selectExpr(*table.columns) if table.fields else rows.drop(BATCH)
 
+    def read_batch(self, table: Table, batch: str) -> DataFrame:
+        """The rows that one batch added to a table with declared columns."""
+        return self._read_folder(table, self._batch_folder(table, batch))
+
     def replace(self, table: Table, rows: DataFrame, validate: Validator | None = None) -> DataFrame:
         """Make `rows` the whole table and return them as stored.
 
         `validate` sees the written rows before any reader can, and keeps them unpublished by raising.
         """
-        self._publish_version(_declared(table, rows), rows, BASE_BATCH, validate=validate)
+        table = _declared(table, rows)
+        with self._new_version(table) as version:
+            base = f"{version}/{BATCH}={BASE_BATCH}"
+            write_table(sized_for(table, rows), rows, base)
+            if validate:
+                validate(self._read_folder(table, base))
+        return self.read(table)
+
+    def rewrite(self, table: Table, rows: DataFrame) -> DataFrame:
+        """Like `replace`, for rows that stand for the table's present ones: its batches still count as loaded."""
+        table = _declared(table, rows)
+        with self._new_version(table) as version:
+            write_table(sized_for(table, rows), rows, f"{version}/{BATCH}={BASE_BATCH}")
+            for batch in self.batches(table):
+                self.folders.make(f"{version}/{BATCH}={batch}")
         return self.read(table)
 
     def create_empty(self, table: Table) -> None:
         """Declare the table unless it exists."""
         if not self.exists(table):
-            with self.folders.attempt(self._table_folder(table)) as version:
+            with self._new_version(table) as version:
                 self.folders.make(version)
-            self._point_at(table, version)
 
     def has_batch(self, table: Table, batch: str) -> bool:
-        return self.exists(table) and self.folders.exists(self._batch_folder(table, batch))
+        return self.folders.exists(self._batch_folder(table, batch))
 
     def batches(self, table: Table) -> list[str]:
-        """The names of the batches that the table holds, sorted."""
-        return [name.removeprefix(f"{BATCH}=") for name in self.folders.names(self.location(table))]
+        """The sorted names of the batches that have been loaded into the table."""
+        names = self.folders.names(self.location(table)) if self.exists(table) else []
+        return [name.removeprefix(f"{BATCH}=") for name in names]
 
     def append(self, table: Table, rows: DataFrame, batch: str, keys_above: int = 0) -> None:
-        """Add `rows` as the named batch. A batch that the table already holds is not added again.
+        """Add `rows` to an existing table as the named batch, unless that batch has been loaded.
 
-        Generated keys exceed the stored ones and `keys_above`. An existing table keeps the columns and
-        folders that it was created with.
+        The rows take the stored table's columns and folders. Generated keys exceed the stored ones and `keys_above`.
         """
-        if not self.exists(table):
-            self._publish_version(_declared(table, rows), rows, _plain_name(batch), keys_above)
-            return
         target = self._batch_folder(table, batch)
         if self.folders.exists(target):
             return
@@ -196,44 +204,45 @@ class Warehouse:
         return reader.parquet(self.location(table)).agg(F.max(table.key)).first()[0] or 0
 
     def _table_folder(self, table: Table) -> str:
-        return f"{self.folder}/tables/{_plain_name(table.name)}"
+        return f"{self.tables_folder}/{_plain_name(table.name)}"
 
     def _batch_folder(self, table: Table, batch: str) -> str:
         return f"{self.location(table)}/{BATCH}={_plain_name(batch)}"
 
     def _enter_build(self, build: str) -> None:
+        """Use the build's folder, and restore its database if the catalog lacks it."""
         self.folder = f"{self._home}/builds/{build}"
-        saved = f"{self.folder}/statements"
-        self.folders.make(saved)
+        self.tables_folder, self.streams_folder = f"{self.folder}/tables", f"{self.folder}/streams"
+        self._statements = f"{self.folder}/statements"
+        self.folders.make(self._statements)
         if not self.spark.catalog.databaseExists(self.database):
-            self.spark.sql(f"CREATE DATABASE `{self.database}` LOCATION {sql_literal(f'{self._home}/catalog')}")
-            for name in self.folders.names(saved):
-                for statement in json.loads(self.folders.read_text(f"{saved}/{name}")):
+            self.spark.sql(f"CREATE DATABASE `{self.database}` LOCATION {sql_literal(self._catalog_folder)}")
+            for name in self.folders.names(self._statements):
+                for statement in json.loads(self.folders.read_text(f"{self._statements}/{name}")):
                     self.spark.sql(statement)
 
     def _change_catalog(self, *statements: str) -> None:
         for statement in statements:
             self.spark.sql(statement)
         if statements:
-            self.folders.write_text(f"{self.folder}/statements", f"{unique_name()}.json", json.dumps(statements))
+            self.folders.write_text(self._statements, f"{unique_name()}.json", json.dumps(statements))
 
-    def _publish_version(
-        self, table: Table, rows: DataFrame, batch: str, keys_above: int = 0, validate: Validator | None = None
-    ) -> None:
-        with self.folders.attempt(self._table_folder(table)) as version:
-            write_table(table, rows, f"{version}/{BATCH}={batch}", keys_above)
-            if validate:
-                validate(self.spark.read.schema(table.schema).parquet(f"{version}/{BATCH}={batch}"))
-        self._point_at(table, version)
+    def _read_folder(self, table: Table, folder: str) -> DataFrame:
+        return self.spark.read.schema(table.schema).parquet(folder).selectExpr(*table.columns)
 
-    def _point_at(self, table: Table, version: str) -> None:
-        name, form = self.qualified(table.name), _catalog_form(table)
-        if not self.exists(table):
-            self._change_catalog(f"CREATE TABLE {name} ({form.schema}) USING parquet LOCATION {sql_literal(version)}")
-        elif self.spark.table(name).dtypes == [(field.name, field.dtype) for field in form.fields]:
-            self._change_catalog(f"ALTER TABLE {name} SET LOCATION {sql_literal(version)}")
-        else:
+    @contextmanager
+    def _new_version(self, table: Table) -> Iterator[str]:
+        """A new folder to fill. If the block succeeds, the table is pointed at it.
+
+        The catalog is told of no partitions, which it could not switch in one step; Spark finds the folders.
+        """
+        name, existed = self.qualified(table.name), self.exists(table)
+        if existed and dict(self.relation(table.name).drop(BATCH).dtypes) != {f.name: f.dtype for f in table.fields}:
             raise ValueError(f"{name} exists with other columns; reset the warehouse to change them")
+        with self.folders.attempt(self._table_folder(table)) as version:
+            yield version
+        create = f"CREATE TABLE {name} ({table.schema}, {BATCH} string) USING parquet"
+        self._change_catalog(f"{f'ALTER TABLE {name} SET' if existed else create} LOCATION {sql_literal(version)}")
         self._retire_older(table.name, version)
 
     def _retire_older(self, subject: str, folder: str) -> None:

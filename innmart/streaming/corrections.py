@@ -68,7 +68,7 @@ def _record_unseen(warehouse: Warehouse, table: Table, messages: DataFrame, batc
     dated = messages.withColumn("day", utc_date("changed_ts"))
     earlier = warehouse.read(table).where(_within_range_of(dated, "day"))
     warehouse.append(table, dated.distinct().join(earlier, "correction_id", "left_anti"), batch)
-    return warehouse.read(table, batch)
+    return warehouse.read_batch(table, batch)
 
 
 def start_state_upsert(warehouse: Warehouse, corrections: DataFrame, every: str | None = None) -> StreamingQuery:
@@ -149,7 +149,7 @@ def start_early_matching(
                 partial(_record_unseen, warehouse, SEEN_MESSAGES, messages, batch),
             ],
         )
-        new_bookings, days = warehouse.read(SEEN_BOOKINGS, batch), EARLY_WITHIN.days
+        new_bookings, days = warehouse.read_batch(SEEN_BOOKINGS, batch), EARLY_WITHIN.days
         any_bookings = warehouse.read(SEEN_BOOKINGS).where(_within_range_of(new_messages, "day", before=days))
         waiting = warehouse.relation(SEEN_MESSAGES.name).where(F.col(BATCH) != batch)
         old_messages = waiting.where(_within_range_of(new_bookings, "day", after=days))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from innmart.model.dimensions import DIMENSIONS, NATURAL_COLUMNS
-from innmart.model.tables import GROWING_FACT, SILVER, STAGING
+from innmart.model.tables import SILVER, STAGING, TRACED_FACT
 from innmart.operators.bookings import conform
 from innmart.plans.facts import stored_star
 from innmart.plans.increments import append_bookings
@@ -17,8 +17,8 @@ from innmart.sources.scratch import scratch_warehouse
 from innmart.sources.warehouse import Warehouse
 from innmart.streaming.runner import Feed, as_stream, replay, start_job
 
-# A backlog of files is worked off in micro-batches of at most this size.
-MAX_BATCH_BYTES = 1 << 40
+# A backlog is worked off a terabyte at a time, and a file is loaded however old its time stamp is.
+WATCH_OPTIONS = {"maxBytesPerTrigger": 1 << 40, "maxFileAge": "36500d"}
 
 
 def start_export_load(warehouse: Warehouse, landing_folder: str, every: str | None = None) -> StreamingQuery:
@@ -28,15 +28,15 @@ def start_export_load(warehouse: Warehouse, landing_folder: str, every: str | No
 
     def load(arrived: DataFrame, batch: str) -> None:
         warehouse.append(STAGING, bind_by_position(arrived), batch)
-        warehouse.append(SILVER, conform(warehouse.read(STAGING, batch)), batch)
+        warehouse.append(SILVER, conform(warehouse.read_batch(STAGING, batch)), batch)
 
-    lines = read_data_lines(warehouse.spark.readStream.option("maxBytesPerTrigger", MAX_BATCH_BYTES), landing_folder)
+    lines = read_data_lines(warehouse.spark.readStream.options(**WATCH_OPTIONS), landing_folder)
     return start_job(warehouse, "exports", lines, load, every)
 
 
 def start_star_load(warehouse: Warehouse, staged: DataFrame, every: str | None = None) -> StreamingQuery:
     """Add a stream of staged bookings to a star whose keys all have members, inserting members as they appear."""
-    for table in (GROWING_FACT, *(dimension.table for dimension in DIMENSIONS)):
+    for table in (TRACED_FACT, *(dimension.table for dimension in DIMENSIONS)):
         warehouse.create_empty(table)
     return start_job(warehouse, "star", staged, partial(append_bookings, warehouse, keys_may_dangle=False), every)
 
@@ -53,5 +53,5 @@ def stream_star_load(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse = scratch_warehouse(spark)
     feed, staged = as_stream(read_staged(spark, data_dir), "load_ts")
     replay(partial(start_star_load, warehouse, staged), feed)
-    resolved = stored_star(warehouse, GROWING_FACT).resolve(*DIMENSIONS)
+    resolved = stored_star(warehouse).resolve(*DIMENSIONS)
     return resolved.select("psa_row_id", *NATURAL_COLUMNS, "est_room_revenue")

@@ -9,17 +9,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from innmart.functions.dates import utc_date, year_month
-from innmart.functions.measures import day_bucket_sql, ratio
-from innmart.model.dimensions import DATE, MARKET
+from innmart.functions.dates import utc_date
+from innmart.model.dimensions import HOTEL
 from innmart.model.fields import Field, totals
 from innmart.model.rules import CLASSIC_REQUIRED_COLUMNS
 from innmart.model.tables import Table
-from innmart.operators.lookup import broadcast_if_small
 from innmart.operators.star import Members, Star
 from innmart.quality.profiles import missing_value_counts
 from innmart.quality.reconciliation import is_dropped
-from innmart.reports.dashboard import BOOKINGS_VIEW, RESORT, Dashboard
+from innmart.reports.dashboard import RESORT
+from innmart.reports.kpis import kpis_by_hotel
 from innmart.sources.datasets import read_mart, read_staged
 from innmart.sources.scratch import scratch_warehouse
 from innmart.sources.warehouse import Warehouse
@@ -34,40 +33,6 @@ LOAD_QUALITY = Table(
     (Field("load_day", "date"), *totals("psa_rows", "null_children", "null_agent", "null_company", "unloadable")),
 )
 
-# What a booking adds to each KPI: whether it counts, under which label, and to the two sides of the ratio.
-_CONTRIBUTIONS = f"""
-    inline(array(
-        named_struct('counts', is_canceled = 0 AND ym IS NOT NULL, 'kpi', 'adr_month',
-                     'label', ym, 'amount', adr * total_nights, 'weight', total_nights),
-        named_struct('counts', has_market, 'kpi', 'cancel_by_channel',
-                     'label', distribution_channel, 'amount', is_canceled * 100, 'weight', int(is_canceled IS NOT NULL)),
-        named_struct('counts', is_canceled = 0, 'kpi', 'leadtime_buckets',
-                     'label', {day_bucket_sql("lead_time", label_unknown=True)}, 'amount', NULL, 'weight', NULL)
-    ))
-"""
-
-
-def running_kpis(fact: DataFrame, members: Members, hotel: str = RESORT) -> DataFrame:
-    """The hotel's three dashboard KPIs, stacked, from the single aggregation that a stream allows."""
-    months = members[DATE].select(F.col(DATE.key).alias(DATE.fact_key), year_month("full_date").alias("ym"))
-    channels = members[MARKET].select(MARKET.key, "distribution_channel", F.lit(True).alias("has_market"))
-    return (
-        Dashboard(hotel)
-        .evaluate(Star(fact, members), BOOKINGS_VIEW)
-        .join(broadcast_if_small(months), DATE.fact_key, "left")
-        .join(broadcast_if_small(channels), MARKET.fact_key, "left")
-        .selectExpr(_CONTRIBUTIONS)
-        .where("counts")
-        .groupBy("kpi", "label")
-        .agg(F.sum("amount").alias("amount"), F.sum("weight").alias("weight"), F.count("*").alias("bookings"))
-        .select(
-            "kpi",
-            "label",
-            ratio("amount", "weight").alias("kpi_value"),
-            F.when(F.col("kpi") != "adr_month", F.col("bookings")).alias("bookings"),
-        )
-    )
-
 
 def daily_load_quality(staged: DataFrame) -> DataFrame:
     """The staging checks per UTC day of loading, with the rows that the classic lookups would drop."""
@@ -83,8 +48,9 @@ def _keep_current(warehouse: Warehouse, table: Table, figures: DataFrame, every:
 def start_kpi_monitor(
     warehouse: Warehouse, fact: DataFrame, members: Members, hotel: str = RESORT, every: str | None = None
 ) -> StreamingQuery:
-    """Refresh the stored KPI table after each batch of a stream of fact rows."""
-    return _keep_current(warehouse, LIVE_KPIS, running_kpis(fact, members, hotel), every)
+    """Refresh the stored KPIs of one hotel after each batch of a stream of fact rows."""
+    one_hotel = {**members, HOTEL: members[HOTEL].where(F.col("hotel_code") == hotel)}
+    return _keep_current(warehouse, LIVE_KPIS, kpis_by_hotel(Star(fact, one_hotel)), every)
 
 
 def start_load_monitor(warehouse: Warehouse, staged: DataFrame, every: str | None = None) -> StreamingQuery:

@@ -36,7 +36,7 @@ def start_job(
     return (
         rows.writeStream.foreachBatch(handle_numbered)
         .outputMode(output_mode)
-        .option("checkpointLocation", f"{warehouse.folder}/streams/{name}")
+        .option("checkpointLocation", f"{warehouse.streams_folder}/{name}")
         .trigger(**({"processingTime": every} if every else {"availableNow": True}))
         .start()
     )

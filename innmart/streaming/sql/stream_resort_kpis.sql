@@ -1,6 +1,4 @@
-WITH flat AS (
-    -- include reports/flat_mart
-), resort AS (
-    SELECT *, coalesce(lead_time, 180) AS days FROM flat WHERE hotel_code = 'Resort Hotel'
+SELECT * EXCLUDE (hotel_code) FROM (
+    -- include reports/all_hotel_kpis
 )
--- include reports/stacked_kpis
+WHERE hotel_code = 'Resort Hotel'

@@ -7,7 +7,8 @@ import pytest
 from pyspark.sql import SparkSession
 
 from innmart.model.tables import Table
-from innmart.operators import lookup
+from innmart.operators import lookup, sizes
+from innmart.sources import layout
 from innmart.sources.scratch import scratch_warehouse
 
 pytest.register_assert_rewrite("tests.compare")
@@ -57,9 +58,15 @@ def configure(spark):
 
 
 @pytest.fixture
-def as_if_large(configure, monkeypatch):
-    """Makes small tables take the paths of large ones: no lookup is broadcast and no shuffle is coalesced."""
-    monkeypatch.setattr(lookup, "ALWAYS_BROADCAST_BYTES", -1)
+def full_layouts(monkeypatch):
+    """Gives small tables the folders of large ones."""
+    monkeypatch.setattr(layout, "source_bytes", lambda rows: 1 << 50)
+
+
+@pytest.fixture
+def as_if_large(configure, monkeypatch, full_layouts):
+    """Makes small tables take the paths of large ones: full layouts, no broadcasts and no coalesced shuffles."""
+    monkeypatch.setattr(sizes, "ALWAYS_BROADCAST_BYTES", -1)
     monkeypatch.setattr(lookup, "SAMPLE_FRACTION", 1.0)
     configure("spark.sql.autoBroadcastJoinThreshold", -1)
     configure("spark.sql.adaptive.coalescePartitions.enabled", False)

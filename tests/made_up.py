@@ -149,7 +149,8 @@ def _odd_export_lines(rng: random.Random) -> list[dict]:
         return csv_line(**booking | quoted | {name: rng.choice(_ODD_FIELDS) for name in FIELD_NAMES if rng.random() < 0.1})
 
     lines = [line(booking) for booking in _odd_bookings(rng, 300, 0.08)]
-    broken = ["", " \t", "\r", ",", '"', 'x,"open, to the end', "end of export", HEADER, ' Hotel ,"IS_CANCELED"', lines[0] + ","]
+    broken = ["", " \t", "\r", "\x1a\r", "\0a\0b", "#1", "\ufeffx", "x\r\r", ",", '"', 'x,"open, to the end', "end of export"]
+    broken += [HEADER, ' Hotel ,"IS_CANCELED"', lines[0] + ","]
     swapped = ",".join([*reversed(FIELD_NAMES[:20]), "hotel", "unknown"])
     rows = export_rows(
         {

@@ -11,9 +11,9 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from innmart.operators import lookup as lookups
+from innmart.operators import sizes
 from innmart.operators.components import connected_components
-from innmart.operators.lookup import estimated_bytes, lookup, narrow_to
+from innmart.operators.lookup import lookup, narrow_to
 from innmart.operators.numbering import with_position, with_succession
 from innmart.operators.quantiles import exact_quantiles
 from tests.compare import plan_of, rows_of
@@ -52,7 +52,7 @@ def test_a_salted_lookup_spreads_hot_keys_over_tasks(as_if_large, skewed, names)
 def test_only_a_large_table_is_narrowed_to_a_small_batch(spark, as_if_large, monkeypatch, names):
     batch = spark.range(3).selectExpr("nullif(id, 0) AS key")
     assert narrow_to(names, batch, ["key"]) is names
-    monkeypatch.setattr(lookups, "ALWAYS_BROADCAST_BYTES", estimated_bytes(batch))
+    monkeypatch.setattr(sizes, "ALWAYS_BROADCAST_BYTES", sizes.estimated_bytes(batch))
     assert rows_of(narrow_to(names, batch, ["key"])) == {(None, "0"): 1, (1, "1"): 1, (2, "2"): 1}
 
 

@@ -86,9 +86,9 @@ def test_the_published_kpis(classic):
     assert classic.relation(LEAD_TIME_VIEW).collect() == buckets
 
 
-def test_views_read_one_hotels_folders_and_only_active_rows(classic, configure):
+def test_views_read_one_hotels_folders_and_only_active_rows(spark, exports, configure, full_layouts):
     configure("spark.sql.maxMetadataStringLength", 1000)
-    plan = plan_of(classic.relation(RATE_VIEW))
+    plan = plan_of(rebuilt(spark, exports).relation(RATE_VIEW))
     assert "dynamicpruningexpression(hotel_key" in plan
     assert "EqualTo(is_canceled,0)" in plan
 

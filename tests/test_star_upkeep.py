@@ -52,14 +52,14 @@ def test_appending_keeps_old_rows_and_dangling_keys_and_happens_once(spark, ware
     once = contents(star)
     append_bookings(warehouse, bookings, "june")
     assert contents(stored_star(warehouse)) == once
-    assert rows_of(mart.fact) <= once[0]
+    assert rows_of(mart.fact.withColumn("psa_row_id", F.lit(None))) <= once[0]
     assert rows_of(foreign_key_violations(star)) == rows_of(foreign_key_violations(mart))
     added = star.fact.join(mart.fact, "booking_key", "left_anti")
     require_sound_keys(added, star.members, expected_rows=bookings.count())
     assert all(duplicate_members(star, d).first()[1:] == duplicate_members(mart, d).first()[1:] for d in DIMENSIONS)
 
 
-def test_a_rebuilt_star_takes_batches_in_its_own_layout(spark, warehouse):
+def test_a_rebuilt_star_takes_batches_in_its_own_layout(spark, warehouse, full_layouts):
     load_star(warehouse, conform(staged(spark, {})))
     append_bookings(warehouse, staged(spark, {}, {"hotel": None, "arrival_date_day_of_month": 9}), "july")
     star = stored_star(warehouse)
@@ -120,7 +120,9 @@ def test_merging_the_feed_twice_changes_nothing_and_strays_are_kept(spark, wareh
 def test_only_corrected_months_are_rewritten(spark, warehouse):
     bookings = staged(spark, {}, {"arrival_date_month": "May"})
     before = set(state_months(warehouse, bookings).inputFiles())
-    restate_months(warehouse, bookings, frame(spark, CORRECTIONS, [correction(1, 1, is_deleted=True), correction(2, 99)]))
+    feed = frame(spark, CORRECTIONS, [correction(1, 1, is_deleted=True), correction(2, 99)])
+    for _ in range(2):
+        restate_months(warehouse, bookings, feed)
     after = warehouse.read(MONTHLY_REVENUE)
     assert ["ym=2023-05" in name for name in before & set(after.inputFiles())] == [True]
-    assert set(rows_of(after, "ym", "bookings", "revenue")) == {("2023-05", 1, 100), ("2023-07", 0, 0)}
+    assert set(rows_of(after, "ym", "bookings_after", "revenue_after")) == {("2023-05", 1, 100), ("2023-07", 0, 0)}

@@ -1,5 +1,6 @@
 """Streams give the batch result for shuffled input, also when they are stopped in the middle of a micro-batch."""
 
+import os
 import random
 from contextlib import nullcontext
 
@@ -8,9 +9,10 @@ import pytest
 
 from innmart.expected_sql import expected_sql
 from innmart.model.dimensions import DIMENSIONS
-from innmart.model.tables import CORRECTIONS, GROWING_FACT, SILVER, STAGING
+from innmart.model.tables import CORRECTIONS, FACT, SILVER, STAGING
 from innmart.plans.facts import stored_star
-from innmart.quality.constraints import require_sound_keys
+from innmart.plans.upkeep import compact
+from innmart.quality.constraints import LoadRefused, require_sound_keys
 from innmart.quality.star_checks import calendar_use, duplicate_members
 from innmart.sources.datasets import MART_FACT, STAGED_BOOKINGS, read_mart, read_staged
 from innmart.streaming import corrections, loads, monitors
@@ -50,9 +52,10 @@ def assert_matches(result, query, dataset):
     assert_same_rows(result.select(expected.column_names).toArrow(), expected)
 
 
-def test_each_file_reaches_staging_and_silver_once(warehouse, tmp_path, stop_before):
+def test_each_file_reaches_staging_and_silver_once_however_old(warehouse, tmp_path, stop_before):
     for batch in range(BATCHES):
         write_csv(tmp_path, csv_line(lead_time=batch), csv_line(lead_time=batch), name=f"{batch}.csv")
+        os.utime(tmp_path / f"{batch}.csv", (10**9 // (batch + 1),) * 2)
         with stop_before(warehouse, "append", SILVER) if batch == 1 else nullcontext():
             loads.start_export_load(warehouse, str(tmp_path)).awaitTermination()
     for table in (STAGING, SILVER):
@@ -61,9 +64,19 @@ def test_each_file_reaches_staging_and_silver_once(warehouse, tmp_path, stop_bef
     assert rows_of(warehouse.read(SILVER), "load_ts") == rows_of(warehouse.read(STAGING), "load_ts")
 
 
+def test_an_interrupted_batch_blocks_compaction_until_it_is_finished(warehouse, tmp_path, stop_before):
+    folder = write_csv(tmp_path, csv_line())
+    with stop_before(warehouse, "append", SILVER):
+        loads.start_export_load(warehouse, folder).awaitTermination()
+    with pytest.raises(LoadRefused, match="exports"):
+        compact(warehouse, STAGING)
+    loads.start_export_load(warehouse, folder).awaitTermination()
+    assert compact(warehouse, STAGING).count() == compact(warehouse, SILVER).count() == 1
+
+
 def test_the_star_grows_without_repeated_members_or_calendar_gaps(stream, warehouse, dataset):
-    stream(loads.start_star_load, [STAGED_BOOKINGS], "append", GROWING_FACT)
-    star = stored_star(warehouse, GROWING_FACT)
+    stream(loads.start_star_load, [STAGED_BOOKINGS], "append", FACT)
+    star = stored_star(warehouse)
     assert_matches(star.resolve(*DIMENSIONS), loads.stream_star_load, dataset)
     require_sound_keys(star.fact, star.members)
     assert all(duplicate_members(star, dimension).first().duplicate_keys == 0 for dimension in DIMENSIONS)

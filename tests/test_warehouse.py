@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from innmart.model.fields import LOAD_TS, Field, key
 from innmart.model.tables import FACT, Table
+from innmart.plans.upkeep import compact, unused_folders
 from innmart.sources.datasets import read_mart
 from innmart.sources.folders import Folders
 from innmart.sources.scratch import materialize, scratch_database
@@ -50,6 +51,17 @@ def test_a_batch_is_taken_once_and_gets_keys_above_all_stored(spark, warehouse):
     assert warehouse.batches(NUMBERS) == ["a", "b", "none"]
 
 
+def test_compacting_merges_files_and_remembers_the_batches(spark, warehouse):
+    warehouse.create_empty(NUMBERS)
+    for batch in ("a", "b"):
+        warehouse.append(NUMBERS, spark.range(20), batch)
+    before, superseded = rows_of(warehouse.read(NUMBERS)), warehouse.location(NUMBERS)
+    assert len(files_of(compact(warehouse, NUMBERS))) == 1
+    warehouse.append(NUMBERS, spark.range(20), "a")
+    assert rows_of(warehouse.read(NUMBERS)) == before
+    assert unused_folders(warehouse) == [superseded]
+
+
 def test_swapping_partitions_leaves_the_others_files_alone(spark, warehouse):
     table = Table("by_parity", folders=("parity",))
     warehouse.swap_partitions(table, spark.range(4).selectExpr("id", "string(id % 2) AS parity"))
@@ -57,6 +69,7 @@ def test_swapping_partitions_leaves_the_others_files_alone(spark, warehouse):
     warehouse.swap_partitions(table, spark.range(1, 3).selectExpr("id + 10 AS id", "string(id) AS parity"))
     assert set(rows_of(warehouse.read(table))) == {(0, "0"), (2, "0"), (11, "1"), (12, "2")}
     assert even_files and even_files < files_of(warehouse.read(table))
+    assert unused_folders(warehouse) == []
 
 
 def test_a_new_catalog_gets_tables_and_views_back(spark, tmp_path):
@@ -95,6 +108,8 @@ def test_folders_remove_only_what_they_handed_out(spark, tmp_path):
 def test_unsafe_names_and_changed_columns_are_refused(spark, warehouse, tmp_path):
     with pytest.raises(ValueError, match="only letters"):
         Warehouse(spark, "../other", str(tmp_path))
+    with pytest.raises(ValueError, match="is no warehouse"):
+        Warehouse(spark, "default", str(tmp_path))
     warehouse.create_empty(NUMBERS)
     with pytest.raises(ValueError, match="other columns"):
         warehouse.replace(replace(NUMBERS, fields=NUMBERS.fields[:2]), spark.range(1))
