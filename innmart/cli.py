@@ -26,7 +26,9 @@ def _open(args: argparse.Namespace) -> Warehouse:
 def _rebuild(args: argparse.Namespace) -> None:
     """Drop the database and rebuild it from a folder of CSV exports."""
     options = RebuildOptions(args.hotel, args.corrected, args.strict_dates, args.fold_spellings)
-    rebuild(build_session(), args.folder, args.database, args.through, root=args.root, options=options, resume=args.resume)
+    rebuild(
+        build_session(), args.folder, args.database, args.through, root=args.root, options=options, resume=args.resume
+    )
 
 
 def _append(args: argparse.Namespace) -> None:

@@ -43,7 +43,9 @@ def risk_quality(scores: DataFrame) -> DataFrame:
     The area is taken from a histogram of `RISK_STEPS` risks, so the window below sees no more rows than that.
     """
     histogram = scores.groupBy(F.floor(F.col("risk") * RISK_STEPS).alias("step")).agg(
-        F.sum("is_canceled").alias("canceled"), F.sum(1 - F.col("is_canceled")).alias("kept"), F.sum("risk").alias("risk")
+        F.sum("is_canceled").alias("canceled"),
+        F.sum(1 - F.col("is_canceled")).alias("kept"),
+        F.sum("risk").alias("risk"),
     )
     outranked = F.sum("kept").over(Window.orderBy("step")) - F.col("kept") / 2
     bookings = F.sum(F.col("canceled") + F.col("kept"))
@@ -56,7 +58,9 @@ def risk_quality(scores: DataFrame) -> DataFrame:
     )
 
 
-def assess_cancellation_risk(warehouse: Warehouse, staged: DataFrame, cutoff: datetime.date = DEFAULT_CUTOFF) -> DataFrame:
+def assess_cancellation_risk(
+    warehouse: Warehouse, staged: DataFrame, cutoff: datetime.date = DEFAULT_CUTOFF
+) -> DataFrame:
     """Learn from arrivals before `cutoff`, then store the risks of later ones and the quality of those risks.
 
     A history that lacks one of the outcomes teaches nothing, and every booking gets its smoothed cancelled share.

@@ -55,7 +55,8 @@ def estimate_rates(warehouse: Warehouse, staged: DataFrame, cutoff: datetime.dat
     role = F.when(rate.isNull(), "missing").when((rate > 0) & ~is_past, "holdout")
     wanted = bookings.withColumn("row_role", role).where(F.col("row_role").isNotNull())
 
-    low, high, median = history.agg(F.percentile_approx(rate, [*PLAUSIBLE_SHARES, 0.5])).first()[0] or [FALLBACK_RATE] * 3
+    (quantiles,) = history.agg(F.percentile_approx(rate, [*PLAUSIBLE_SHARES, 0.5])).first()
+    low, high, median = quantiles or [FALLBACK_RATE] * 3
     if low < high:
         regression = LinearRegression(solver="l-bfgs", regParam=1e-5, standardization=False, maxIter=30, tol=1e-4)
         model = regression.fit(history.withColumn("label", F.log(_clamp(rate, low, high))))

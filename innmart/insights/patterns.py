@@ -38,7 +38,9 @@ def risky_patterns(
     """
     totals = [sum_or_zero("bookings").alias("bookings"), sum_or_zero("canceled").alias("canceled")]
     decided = staged.where("is_canceled IN (0, 1)")
-    cells = materialize(decided.groupBy(ATTRIBUTES).agg(F.count("*").alias("bookings"), count_canceled().alias("canceled")))
+    cells = materialize(
+        decided.groupBy(ATTRIBUTES).agg(F.count("*").alias("bookings"), count_canceled().alias("canceled"))
+    )
     all_bookings, all_canceled = cells.agg(*totals).first()
     support = math.ceil(all_bookings * min_share)
     open_attributes = F.expr(" + ".join(f"int({name} IS NULL)" for name in ATTRIBUTES))

@@ -44,7 +44,9 @@ def quantile_estimates(staged: DataFrame, measures: tuple[str, ...] = ("adr", "l
 
     def summary(measure: str) -> Column:
         estimates = F.percentile_approx(F.col(measure).cast("double"), shares, QUANTILE_ACCURACY)
-        return F.struct(F.lit(measure).alias("measure"), F.count(measure).alias("value_count"), estimates.alias("values"))
+        return F.struct(
+            F.lit(measure).alias("measure"), F.count(measure).alias("value_count"), estimates.alias("values")
+        )
 
     by_percentile = F.map_from_arrays(F.lit(list(PERCENTILES)), "values")
     return (

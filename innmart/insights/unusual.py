@@ -96,7 +96,9 @@ def rank_unusual(staged: DataFrame) -> DataFrame:
         rows = lookup(rows.withColumn("cell", F.expr(_cell_sql(trait))), learned, ["cell"]).drop("cell")
     most = F.greatest(*bits.values())
     main_reason = F.coalesce(*(F.when(surprise == most, trait) for trait, surprise in bits.items()))
-    scored = materialize(rows.select("psa_row_id", reduce(add, bits.values()).alias("score"), main_reason.alias("main_reason")))
+    scored = materialize(
+        rows.select("psa_row_id", reduce(add, bits.values()).alias("score"), main_reason.alias("main_reason"))
+    )
     return with_position(scored, [F.desc("score"), "psa_row_id"], "place").select("place", *scored.columns)
 
 

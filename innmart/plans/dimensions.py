@@ -43,7 +43,9 @@ def import_dimension(warehouse: Warehouse, dimension: Dimension, members: DataFr
     return warehouse.replace(dimension.table, with_attributes(members, dimension, LOSSLESS))
 
 
-def insert_missing_members(warehouse: Warehouse, dimension: Dimension, bookings: DataFrame, above: int = 0) -> DataFrame:
+def insert_missing_members(
+    warehouse: Warehouse, dimension: Dimension, bookings: DataFrame, above: int = 0
+) -> DataFrame:
     """Append the members that the bookings need and the dimension lacks; return members that cover the bookings.
 
     New keys exceed every stored key and `above`, the calendar is kept free of gaps, and a second run adds

@@ -42,7 +42,7 @@ def retired_keys(members: Members) -> DataFrame:
         )
         return (
             lookup(stored, repeated, natural, "inner", null_safe=natural)
-            .select(F.col(dimension.key).alias("retired_key"), "surviving_key", F.lit(dimension.subject).alias("dimension"))
+            .selectExpr(f"{dimension.key} AS retired_key", "surviving_key", f"'{dimension.subject}' AS dimension")
             .where("retired_key <> surviving_key")
         )
 
@@ -50,7 +50,7 @@ def retired_keys(members: Members) -> DataFrame:
 
 
 def _retired_as(retired: DataFrame, dimension: Dimension, key: str) -> DataFrame:
-    return retired.where(F.col("dimension") == dimension.subject).select(F.col("retired_key").alias(key), "surviving_key")
+    return retired.where(F.col("dimension") == dimension.subject).selectExpr(f"retired_key AS {key}", "surviving_key")
 
 
 def repoint(fact: DataFrame, retired: DataFrame) -> DataFrame:
@@ -59,8 +59,11 @@ def repoint(fact: DataFrame, retired: DataFrame) -> DataFrame:
     for dimension in DIMENSIONS:
         key = dimension.fact_key
         changed = F.col("changed_keys") + F.col("surviving_key").isNotNull().cast("int")
-        matched = lookup(rows, _retired_as(retired, dimension, key), [key])
-        rows = matched.withColumns({key: F.coalesce("surviving_key", key), "changed_keys": changed}).drop("surviving_key")
+        rows = (
+            lookup(rows, _retired_as(retired, dimension, key), [key])
+            .withColumns({key: F.coalesce("surviving_key", key), "changed_keys": changed})
+            .drop("surviving_key")
+        )
     return rows
 
 
@@ -85,7 +88,10 @@ def with_unknown_member(members: DataFrame, dimension: Dimension) -> DataFrame:
     """The members and, unless one of them has its key, the unknown member."""
     unknown = members.sparkSession.range(1).select(
         F.lit(UNKNOWN_KEY).alias(dimension.key),
-        *(F.lit(UNKNOWN_VALUES.get(field.name)).cast(field.dtype).alias(field.name) for field in dimension.natural_fields),
+        *(
+            F.lit(UNKNOWN_VALUES.get(field.name)).cast(field.dtype).alias(field.name)
+            for field in dimension.natural_fields
+        ),
         F.current_timestamp().alias("load_ts"),
     )
     taken = members.where(F.col(dimension.key) == UNKNOWN_KEY)

@@ -60,8 +60,9 @@ def outlying_rates(staged: DataFrame, spreads: int = 3, min_group_size: int = 20
     rated = staged.where(F.col("adr").isNotNull()).select("psa_row_id", *group, "adr")
     quartiles = materialize(exact_quantiles(rated, group, "adr", QUARTILES).where(F.col("size") >= min_group_size))
     margin = (F.col("q3") - F.col("q1")) * spreads
+    fences = quartiles.withColumns({"low": F.col("q1") - margin, "high": F.col("q3") + margin})
     return (
-        lookup(rated, quartiles.withColumns({"low": F.col("q1") - margin, "high": F.col("q3") + margin}), group, "inner", group)
+        lookup(rated, fences, group, "inner", null_safe=group)
         .where("adr < low OR adr > high")
         .select(*rated.columns, *QUARTILES)
     )

@@ -77,7 +77,9 @@ def _breaches(field: Field) -> dict[str, Column]:
 def domain_violations(rows: DataFrame, table_name: str, fields: Iterable[Field]) -> DataFrame:
     """The number of rows that break each declared rule of the fields, in one pass."""
     counts = [
-        F.struct(F.lit(field.name).alias("column_name"), F.lit(rule).alias("rule"), F.count_if(breach).alias("violations"))
+        F.struct(
+            F.lit(field.name).alias("column_name"), F.lit(rule).alias("rule"), F.count_if(breach).alias("violations")
+        )
         for field in fields
         for rule, breach in _breaches(field).items()
     ]
@@ -101,7 +103,9 @@ def staging_violations(staged: DataFrame) -> DataFrame:
     return domain_violations(staged, STAGING.name, STAGING.fields).drop("table_name").union(uniqueness)
 
 
-def require_sound_keys(fact: DataFrame, members: Members, unique: str = FACT.key, expected_rows: int | None = None) -> None:
+def require_sound_keys(
+    fact: DataFrame, members: Members, unique: str = FACT.key, expected_rows: int | None = None
+) -> None:
     """Raise `LoadRefused` if `unique` repeats, a key lacks its member, or the row count is not the expected one."""
     identity = fact.agg(F.count("*"), F.count_distinct(unique))
     breaks = Star(fact, members).with_membership().agg(*(F.count_if(~has_member(d)) for d in DIMENSIONS))

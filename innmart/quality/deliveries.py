@@ -48,7 +48,9 @@ def screen_lines(warehouse: Warehouse, lines: DataFrame) -> DataFrame:
     verdict = F.when(F.col("reason").isNull(), "accepted").otherwise("quarantined")
     warehouse.replace(SCREENED_LINES, diagnose_lines(lines).withColumn("verdict", verdict))
     with_verdict = f"SELECT * FROM {warehouse.qualified(SCREENED_LINES.name)} WHERE verdict ="
-    warehouse.publish_views({ACCEPTED_LINES: f"{with_verdict} 'accepted'", QUARANTINED_LINES: f"{with_verdict} 'quarantined'"})
+    warehouse.publish_views(
+        {ACCEPTED_LINES: f"{with_verdict} 'accepted'", QUARANTINED_LINES: f"{with_verdict} 'quarantined'"}
+    )
     return warehouse.relation(QUARANTINED_LINES)
 
 
@@ -62,8 +64,9 @@ def _suspect_sql(place: int, field: Field) -> str:
         short_number = f"^[0-9]{{1,{len(str(int(high))) - 1}}}{fraction}\\z"
         harmless = f"{text} RLIKE {sql_literal(short_number)}"
     return (
-        f"IF({harmless}, NULL, named_struct('text', {text}, 'column_name', '{field.name}', 'required', {field.required},"
-        f" 'max_length', {field.length or 'NULL'}, 'scale', {field.scale}, 'low', {low}, 'high', {high}))"
+        f"IF({harmless}, NULL, named_struct('text', {text}, 'column_name', '{field.name}',"
+        f" 'required', {field.required}, 'max_length', {field.length or 'NULL'},"
+        f" 'scale', {field.scale}, 'low', {low}, 'high', {high}))"
     )
 
 
@@ -80,7 +83,9 @@ def coercion_warnings(lines: DataFrame) -> DataFrame:
     )
     for scale in sorted({field.scale for field in BOOKING_FIELDS}):
         warning = warning.when(F.col("scale") == scale, number_warning(text, scale, F.col("low"), F.col("high")))
-    suspects = (_suspect_sql(place, field) for place, field in enumerate(BOOKING_FIELDS) if field.name != FREE_TEXT_COUNT)
+    suspects = (
+        _suspect_sql(place, field) for place, field in enumerate(BOOKING_FIELDS) if field.name != FREE_TEXT_COUNT
+    )
     return (
         lines.where(_is_data_line())
         .select("line_id", split_fields(F.col("raw_line")).alias("fields"))

@@ -61,7 +61,11 @@ def slice_cube(star: Star) -> DataFrame:
     return (
         star.resolve(MARKET, CUSTOMER)
         .groupBy(attributes)
-        .agg(F.count("*").alias("bookings"), count_canceled().alias("canceled"), F.sum("est_room_revenue").alias("revenue"))
+        .agg(
+            F.count("*").alias("bookings"),
+            count_canceled().alias("canceled"),
+            F.sum("est_room_revenue").alias("revenue"),
+        )
         .cube(attributes)
         .agg(
             F.grouping_id().cast("int").alias("rolled_up"),

@@ -33,7 +33,10 @@ STATE_BUCKETS = 1_024
 
 DAY = Field("day", "date")
 
-BOOKING_STATE = Table("booking_state", (*CORRECTIONS.fields, Field("bucket", "int")), folders=("bucket",), order=("psa_row_id",))
+BOOKING_STATE = Table(
+    "booking_state", (*CORRECTIONS.fields, Field("bucket", "int")), folders=("bucket",), order=("psa_row_id",)
+)
+
 COUNTED_MESSAGES = Table("counted_corrections", (*CORRECTIONS.fields, DAY), order=("day",))
 LATE_MESSAGES = Table("late_corrections", CORRECTIONS.fields)
 DAILY_INCREMENTS = Table(
@@ -41,8 +44,12 @@ DAILY_INCREMENTS = Table(
     (*booking_fields("hotel"), Field("change_day", "date"), *totals("on_time", "withdrawals", "late")),
 )
 DAILY_VIEW = "daily_corrections"
+
+MATCHED_COLUMNS = ["psa_row_id", "hotel", "adr", "load_ts"]
 SEEN_MESSAGES = Table("seen_corrections", COUNTED_MESSAGES.fields, order=("day",))
-SEEN_BOOKINGS = Table("seen_bookings", (key("psa_row_id"), *booking_fields("hotel", "adr"), LOAD_TS, DAY), order=("day",))
+SEEN_BOOKINGS = Table(
+    "seen_bookings", (key("psa_row_id"), *booking_fields("hotel", "adr"), LOAD_TS, DAY), order=("day",)
+)
 EARLY_CORRECTIONS = Table(
     "early_corrections",
     (
@@ -156,7 +163,7 @@ def start_early_matching(
         matches = early_matches(new_messages, any_bookings).unionByName(early_matches(old_messages, new_bookings))
         warehouse.append(EARLY_CORRECTIONS, matches, batch)
 
-    both = staged.select("psa_row_id", "hotel", "adr", "load_ts").unionByName(corrections, allowMissingColumns=True)
+    both = staged.select(MATCHED_COLUMNS).unionByName(corrections, allowMissingColumns=True)
     return start_job(warehouse, EARLY_CORRECTIONS.name, both, match, every)
 
 
@@ -165,7 +172,9 @@ def stream_upsert_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse = scratch_warehouse(spark)
     feed, corrections = as_stream(read_corrections(spark, data_dir), "received_ts")
     replay(partial(start_state_upsert, warehouse, corrections), feed)
-    return warehouse.read(BOOKING_STATE).select("psa_row_id", "correction_id", "changed_ts", "is_deleted", *CORRECTED_COLUMNS)
+    return warehouse.read(BOOKING_STATE).select(
+        "psa_row_id", "correction_id", "changed_ts", "is_deleted", *CORRECTED_COLUMNS
+    )
 
 
 def stream_daily_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -179,7 +188,7 @@ def stream_daily_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_early_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream bookings and corrections, across restarts, and flag bookings restated within two days of loading."""
     warehouse = scratch_warehouse(spark)
-    booking_feed, staged = as_stream(read_staged(spark, data_dir).select("psa_row_id", "hotel", "adr", "load_ts"), "load_ts")
+    booking_feed, staged = as_stream(read_staged(spark, data_dir).select(MATCHED_COLUMNS), "load_ts")
     correction_feed, corrections = as_stream(read_corrections(spark, data_dir), "received_ts")
     replay(partial(start_early_matching, warehouse, staged, corrections), booking_feed, correction_feed)
     return warehouse.read(EARLY_CORRECTIONS)

@@ -33,7 +33,7 @@ def assert_same_rows(actual: pa.Table, expected: pa.Table) -> None:
     assert [column.type for column in ours] == [column.type for column in theirs]
     got, wanted = (Counter(zip(*(column.to_pylist() for column in columns))) for columns in (ours, theirs))
     surplus, missing = list(got - wanted), list(wanted - got)
-    assert not (surplus or missing), f"{len(surplus)} surplus, as {surplus[:3]}; {len(missing)} missing, as {missing[:3]}"
+    assert not (surplus or missing), f"surplus rows such as {surplus[:3]}, missing rows such as {missing[:3]}"
 
 
 def rows_of(frame: DataFrame, *columns: str) -> Counter:

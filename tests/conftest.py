@@ -86,7 +86,10 @@ def stop_before():
                 raise RuntimeError("stopped by the test")
             return write(table, rows, *args, **kwargs)
 
-        with patch.object(warehouse, method, write_unless_doomed), pytest.raises(Exception, match="stopped by the test"):
+        with (
+            patch.object(warehouse, method, write_unless_doomed),
+            pytest.raises(Exception, match="stopped by the test"),
+        ):
             yield unwritten
 
     return stopping

@@ -59,7 +59,9 @@ _ARROW_TYPES = {
 
 
 def as_arrow(table: Table, rows: Iterable[dict]) -> pa.Table:
-    return pa.Table.from_pylist(list(rows), pa.schema((field.name, _ARROW_TYPES[field.dtype]) for field in table.fields))
+    return pa.Table.from_pylist(
+        list(rows), pa.schema((field.name, _ARROW_TYPES[field.dtype]) for field in table.fields)
+    )
 
 
 def frame(spark: SparkSession, table: Table, rows: Iterable[dict]) -> DataFrame:
@@ -111,7 +113,17 @@ def write_dataset(folder: Path, rows: dict[Table, list[dict]]) -> str:
 
 _ODD_COUNTS = [None, 0, 1, 2, 7, 255]
 _ODD_VALUES = {
-    "hotel": [None, "", "resort hotel", "Resort Hotel ", "Hôtel Øst", "Ho\u0302tel Øst", "HOTEL ØST", 'A "B", C', "🌴" * 30],
+    "hotel": [
+        None,
+        "",
+        "resort hotel",
+        "Resort Hotel ",
+        "Hôtel Øst",
+        "Ho\u0302tel Øst",
+        "HOTEL ØST",
+        'A "B", C',
+        "🌴" * 30,
+    ],
     "is_canceled": [1, 1, 1, 2],
     "lead_time": [None, 0, 6, 7, 29, 30, 89, 90, 179, 180, 65535],
     "arrival_date_year": [None, 0, 999, 10000, 2020, 2021, 2022, 2024, 2024],
@@ -121,11 +133,21 @@ _ODD_VALUES = {
     "agent": [0, 1, 2, 3, 4, 4294967295],
     "company": [0, 1, 2, 9, 4294967295],
     "adr": [None, *map(Decimal, ("0", "-6.38", "10.005", "99.9999", "100.0001", "999999.9999", "-999999.9999"))],
-    "reservation_status_date": [None, "", "2023-7-5", " 2023-6-6 ", "2023-02-30", "0999-01-01", "2023-7-5\n", "5/7/2023"],
+    "reservation_status_date": [
+        None,
+        "",
+        "2023-7-5",
+        " 2023-6-6 ",
+        "2023-02-30",
+        "0999-01-01",
+        "2023-7-5\n",
+        "5/7/2023",
+    ],
 }
 _ODD_FIELDS = [
     *("", " ", "NULL", '"NULL"', "\\N", "null", " n/a ", "NaN", "2.0", "2.5", "-0.4", "-0.5", "-3", "+80", ".5", "5."),
-    *("14d", "1e3", " 7 ", "\t7", "€120", '"95,50"', "255.5", "0.00005", "1.00000001", "9" * 40, "0" * 40 + "7", "-", "."),
+    *("14d", "1e3", " 7 ", "\t7", "€120", '"95,50"', "255.5", "0.00005", "1.00000001", "-", "."),
+    *("9" * 40, "0" * 40 + "7"),
     *('"a ""b"" c"', 'a"b', ' "a"', '""', '""""', "a\\", "a\rb", "🌴" * 60, "x" * 5000, "65536", "999999.99995", "٣"),
 ]
 
@@ -146,16 +168,34 @@ def _odd_export_lines(rng: random.Random) -> list[dict]:
     def line(booking: dict) -> str:
         texts = {field.name: booking[field.name] for field in BOOKING_FIELDS if field.is_text and booking[field.name]}
         quoted = {name: '"' + text.replace('"', '""').replace("\n", "") + '"' for name, text in texts.items()}
-        return csv_line(**booking | quoted | {name: rng.choice(_ODD_FIELDS) for name in FIELD_NAMES if rng.random() < 0.1})
+        return csv_line(
+            **booking | quoted | {name: rng.choice(_ODD_FIELDS) for name in FIELD_NAMES if rng.random() < 0.1}
+        )
 
     lines = [line(booking) for booking in _odd_bookings(rng, 300, 0.08)]
-    broken = ["", " \t", "\r", "\x1a\r", "\0a\0b", "#1", "\ufeffx", "x\r\r", ",", '"', 'x,"open, to the end', "end of export"]
+    broken = [
+        "",
+        " \t",
+        "\r",
+        "\x1a\r",
+        "\0a\0b",
+        "#1",
+        "\ufeffx",
+        "x\r\r",
+        ",",
+        '"',
+        'x,"open, to the end',
+        "end of export",
+    ]
     broken += [HEADER, ' Hotel ,"IS_CANCELED"', lines[0] + ","]
     swapped = ",".join([*reversed(FIELD_NAMES[:20]), "hotel", "unknown"])
     rows = export_rows(
         {
             -4: [HEADER, *lines[:200], *broken, lines[0]],
-            0: ["\ufeff" + ",".join(f'" {name.upper()} "' for name in FIELD_NAMES) + "\r", *(x + "\r" for x in lines[200:240])],
+            0: [
+                "\ufeff" + ",".join(f'" {name.upper()} "' for name in FIELD_NAMES) + "\r",
+                *(x + "\r" for x in lines[200:240]),
+            ],
             2: [HEADER + ",", *reversed(lines[200:240]), ""],
             3: [HEADER, *lines[200:240], lines[200]],
             5: [HEADER],
@@ -182,9 +222,13 @@ def _odd_mart(rng: random.Random) -> dict[Table, list[dict]]:
     for dimension, members in naturals.items():
         numbers = rng.sample(range(-3, len(members)), len(members))
         keys[dimension.fact_key] = numbers * 4 + [None, len(members) + 1, len(members) + 2]
-        tables[MART_DIMENSIONS[dimension]] = [{**m, dimension.key: n, "load_ts": MIDNIGHT} for m, n in zip(members, numbers)]
+        tables[MART_DIMENSIONS[dimension]] = [
+            {**m, dimension.key: n, "load_ts": MIDNIGHT} for m, n in zip(members, numbers)
+        ]
     choices = {
-        **dict.fromkeys(("stays_weekend_nights", "stays_week_nights", "adults", "children", "babies"), [*_ODD_COUNTS, -1, 32767]),
+        **dict.fromkeys(
+            ("stays_weekend_nights", "stays_week_nights", "adults", "children", "babies"), [*_ODD_COUNTS, -1, 32767]
+        ),
         **keys,
         "is_canceled": [0, 0, 0, 0, 1, 1, 2, None],
         "lead_time": [-1, 70000, *_ODD_VALUES["lead_time"]],
@@ -193,7 +237,9 @@ def _odd_mart(rng: random.Random) -> dict[Table, list[dict]]:
         "est_room_revenue": [None, *map(Decimal, ("0", "0.0001", "-12.76", "20.01", "100.005", "9999999999.9999"))],
         "load_ts": [MIDNIGHT + hours * HOUR for hours in range(9)],
     }
-    fact = [{"booking_key": 3 * n - 9, **{name: rng.choice(pool) for name, pool in choices.items()}} for n in range(600)]
+    fact = [
+        {"booking_key": 3 * n - 9, **{name: rng.choice(pool) for name, pool in choices.items()}} for n in range(600)
+    ]
     return {**tables, MART_FACT: fact + fact[:20] + fact[:5]}
 
 

@@ -34,8 +34,14 @@ def having(rows: pd.DataFrame, column: str, value) -> pd.DataFrame:
 
 
 def test_dimension_sizes_are_close(bookings, exact):
-    keys = {"bookings": list(FIELD_NAMES), **{each.table.name: each.natural for each in (MARKET, CUSTOMER, BOOKING_ATTR)}}
-    sizes = {"dim_hotel": exact.hotel.nunique(), **{name: len(exact[key].drop_duplicates()) for name, key in keys.items()}}
+    keys = {
+        "bookings": list(FIELD_NAMES),
+        **{each.table.name: each.natural for each in (MARKET, CUSTOMER, BOOKING_ATTR)},
+    }
+    sizes = {
+        "dim_hotel": exact.hotel.nunique(),
+        **{name: len(exact[key].drop_duplicates()) for name, key in keys.items()},
+    }
     assert dict(sketches.dimension_size_estimates(bookings).collect()) == pytest.approx(sizes, rel=0.05, abs=2)
 
 
@@ -62,7 +68,8 @@ def test_hot_values_are_found_and_cold_ones_are_not(bookings, exact):
     for column in sketches.SKEW_COLUMNS:
         counts = exact[column].dropna().convert_dtypes().astype(str).value_counts()
         found = {row.key_value: row.estimate for row in reported if row.column_name == column}
-        assert set(counts[counts >= 0.01 * len(exact)].index) <= set(found) <= set(counts[counts >= 0.005 * len(exact)].index)
+        required, allowed = (set(counts[counts >= share * len(exact)].index) for share in (0.01, 0.005))
+        assert required <= set(found) <= allowed
         assert found == pytest.approx(counts[list(found)].to_dict(), abs=0.005 * len(exact))
 
 

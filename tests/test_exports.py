@@ -19,12 +19,46 @@ from tests.compare import column_of, plan_of, rows_of
 from tests.made_up import HEADER, csv_line, export_rows, frame, write_csv
 
 CONVERSIONS = {
-    "adults": {"2": 2, "": 0, "NULL": None, '"NULL"': None, "\\N": None, "null": 0, "300": 255, "-3": 0, "2.5": 3, ".5": 1},
+    "adults": {
+        "2": 2,
+        "": 0,
+        "NULL": None,
+        '"NULL"': None,
+        "\\N": None,
+        "null": 0,
+        "300": 255,
+        "-3": 0,
+        "2.5": 3,
+        ".5": 1,
+    },
     "agent": {"14d": 14, " +80 ": 80, "\t7": 0, "1e3": 1, "€120": 0, "9" * 400: 4294967295, "0" * 400 + "7": 7},
     "is_canceled": {"NULL": 0, "2": 2, "yes": 0},
-    "children": {"": None, " n/a ": None, "NaN": None, "null": None, " 2 ": 2, "2.9": 2, "-1": 255, "-0.5": 0, "two": 0},
-    "adr": {"10.00005": Decimal("10.0001"), "-10.00005": Decimal("-10.0001"), '"95,50"': 95, "-" + "9" * 30: Decimal("-999999.9999")},
-    "country": {"": "", " x ": " x ", "🌴" * 11: "🌴" * 10, '"a,""b"""': 'a,"b"', 'a"b\\': 'a"b\\', "a\rb": "a\rb", "\0x": "\0x"},
+    "children": {
+        "": None,
+        " n/a ": None,
+        "NaN": None,
+        "null": None,
+        " 2 ": 2,
+        "2.9": 2,
+        "-1": 255,
+        "-0.5": 0,
+        "two": 0,
+    },
+    "adr": {
+        "10.00005": Decimal("10.0001"),
+        "-10.00005": Decimal("-10.0001"),
+        '"95,50"': 95,
+        "-" + "9" * 30: Decimal("-999999.9999"),
+    },
+    "country": {
+        "": "",
+        " x ": " x ",
+        "🌴" * 11: "🌴" * 10,
+        '"a,""b"""': 'a,"b"',
+        'a"b\\': 'a"b\\',
+        "a\rb": "a\rb",
+        "\0x": "\0x",
+    },
 }
 
 
@@ -49,7 +83,10 @@ def test_splitting_agrees_with_the_standard_library(spark):
         must_quote = "," in text or text.startswith('"')
         return '"' + text.replace('"', '""') + '"' if must_quote or rng.random() < 0.3 else text
 
-    lines = [",".join(field() for _ in range(rng.randint(2, 5))) + rng.choice(("", "", ',"open, "" end')) for _ in range(3000)]
+    lines = [
+        ",".join(field() for _ in range(rng.randint(2, 5))) + rng.choice(("", "", ',"open, "" end'))
+        for _ in range(3000)
+    ]
     split = lines_of(spark, {1: lines}).withColumn("fields", split_fields(F.col("raw_line")))
     assert column_of(split, "fields", "line_no") == [next(csv.reader([line])) for line in lines]
 
@@ -74,10 +111,14 @@ def test_landing_and_archiving_are_inverses(spark, tmp_path, configure):
 
 
 def test_a_long_delivery_lands_in_parts_under_its_own_header(spark, tmp_path):
-    land_exports(lines_of(spark, {7: ["adults,lead_time", *(f"1,{n}" for n in range(25))]}), str(tmp_path), lines_per_part=10)
+    land_exports(
+        lines_of(spark, {7: ["adults,lead_time", *(f"1,{n}" for n in range(25))]}), str(tmp_path), lines_per_part=10
+    )
     bookings = bind_by_header(read_deliveries(spark, str(tmp_path)), read_headers(spark, str(tmp_path)))
     assert len(list(tmp_path.glob("*/*/part-*"))) == 3
-    assert rows_of(bookings, "file_id", "lead_time", "is_canceled", "hotel") == Counter((7, n, 0, None) for n in range(25))
+    assert rows_of(bookings, "file_id", "lead_time", "is_canceled", "hotel") == Counter(
+        (7, n, 0, None) for n in range(25)
+    )
 
 
 def test_reloading_staging_doubles_nothing(warehouse, tmp_path):
@@ -110,5 +151,10 @@ def test_screening_puts_each_line_in_exactly_one_output(spark, warehouse):
     broken = ["", HEADER, "a,b", csv_line() + ","]
     quarantined = screen_lines(warehouse, lines_of(spark, {1: [HEADER, csv_line(adults="x"), *broken]}))
     assert column_of(quarantined, "raw_line", "line_no") == broken
-    assert column_of(quarantined, "reason", "line_no") == ["blank", "repeated_header", "too_few_fields", "too_many_fields"]
+    assert column_of(quarantined, "reason", "line_no") == [
+        "blank",
+        "repeated_header",
+        "too_few_fields",
+        "too_many_fields",
+    ]
     assert rows_of(warehouse.relation(ACCEPTED_LINES), "line_no") == {(2,): 1}

@@ -29,7 +29,13 @@ def bookings(request, spark, test_data):
 
 
 def as_pandas(bookings) -> pd.DataFrame:
-    columns = ["hotel", "reserved_room_type", "is_canceled", "double(adr)", "date_format(arrival_date, 'yyyy-MM') AS ym"]
+    columns = [
+        "hotel",
+        "reserved_room_type",
+        "is_canceled",
+        "double(adr)",
+        "date_format(arrival_date, 'yyyy-MM') AS ym",
+    ]
     return conform(bookings).where("arrival_date IS NOT NULL").selectExpr(*columns).toArrow().to_pandas()
 
 
@@ -48,7 +54,9 @@ def test_risk_ignores_outcomes_of_scored_rows_and_copes_with_unseen_values(spark
     outcome = {"is_canceled": 1, "reservation_status": "Canceled", "assigned_room_type": "Z", "booking_changes": 9}
     strange = {"hotel": "New", "deposit_type": None, "lead_time": None, "adults": 255}
     scored = [LATER, LATER | outcome, LATER | {"deposit_type": "Prepaid"}, LATER | strange]
-    plain, known, prepaid, unseen = column_of(assess_cancellation_risk(warehouse, staged(spark, *history, *scored)), "risk", "psa_row_id")
+    plain, known, prepaid, unseen = column_of(
+        assess_cancellation_risk(warehouse, staged(spark, *history, *scored)), "risk", "psa_row_id"
+    )
     assert plain == known
     assert 0 < prepaid < unseen < plain < 1
 
@@ -71,8 +79,14 @@ def test_rate_estimates_beat_the_median_on_later_arrivals(warehouse, bookings):
 
 def test_rate_estimates_ignore_held_out_rates(spark, warehouse):
     history = [{"adr": Decimal(50)}, {"adr": Decimal(200), "reserved_room_type": "SUITE"}] * 20
-    asked = [LATER | {"adr": Decimal(9000)}, {"adr": None, "reserved_room_type": "SUITE"}, {"adr": None, "arrival_date_year": 0}]
-    holdout, suite, undated = column_of(estimate_rates(warehouse, staged(spark, *history, *asked)), "predicted_adr", "psa_row_id")
+    asked = [
+        LATER | {"adr": Decimal(9000)},
+        {"adr": None, "reserved_room_type": "SUITE"},
+        {"adr": None, "arrival_date_year": 0},
+    ]
+    holdout, suite, undated = column_of(
+        estimate_rates(warehouse, staged(spark, *history, *asked)), "predicted_adr", "psa_row_id"
+    )
     assert (holdout, suite, undated) == pytest.approx((50, 200, 50), rel=0.02)
 
 
@@ -111,7 +125,9 @@ def test_forecast_beats_a_flat_year(bookings):
 def test_forecast_depends_on_history_alone(spark):
     history = [{}, {}, {"hotel": ""}, {"hotel": "Ancient", "arrival_date_year": 1000}, {"hotel": None}]
     future = [LATER] * 9 + [LATER | {"hotel": "New"}]
-    without, beside = (forecast_arrivals(staged(spark, *rows)).orderBy("hotel", "ym").collect() for rows in (history, history + future))
+    without, beside = (
+        forecast_arrivals(staged(spark, *rows)).orderBy("hotel", "ym").collect() for rows in (history, history + future)
+    )
     assert [row.forecast for row in beside] == pytest.approx([row.forecast for row in without])
     assert len(beside) == 36 and all(0 <= row.forecast < 4 for row in beside)
 
@@ -133,7 +149,8 @@ def test_common_values_in_the_wrong_company_rank_as_most_unusual(spark):
     dear = {"hotel": "Palace", "adr": Decimal(900)}
     canceled = {"is_canceled": 1, "reservation_status": "Canceled"}
     misfits = [{"adr": Decimal(900)}, {"is_canceled": 1}]
-    ranked = rank_unusual(staged(spark, *misfits, *[{}, dear, canceled, {"children": None}] * 40)).orderBy("place").collect()
+    usual = [{}, dear, canceled, {"children": None}] * 40
+    ranked = rank_unusual(staged(spark, *misfits, *usual)).orderBy("place").collect()
     assert [row.place for row in ranked] == list(range(1, 163))
     assert [row.score for row in ranked] == sorted((row.score for row in ranked), reverse=True)
     assert {row.psa_row_id: row.main_reason for row in ranked[:2]} == {1: "rate", 2: "status"}

@@ -22,7 +22,9 @@ from tests.compare import plan_of, rows_of
 @pytest.fixture
 def skewed(spark):
     """A third of the rows have the key 7 and another third have none."""
-    return spark.range(0, 6000, numPartitions=16).selectExpr("id", "CASE id % 3 WHEN 0 THEN 7 WHEN 1 THEN id END AS key")
+    return spark.range(0, 6000, numPartitions=16).selectExpr(
+        "id", "CASE id % 3 WHEN 0 THEN 7 WHEN 1 THEN id END AS key"
+    )
 
 
 @pytest.fixture
@@ -72,11 +74,14 @@ def test_succession_is_stitched_across_the_pieces_of_a_hot_group(as_if_large, sk
 def test_exact_quantiles_equal_sorting(spark, as_if_large):
     rng = random.Random(0)
     groups = {None: 500, "hot": 3000, "": 3, "single": 1}
-    values = {name: sorted(Decimal(rng.randrange(-300, 900)) / 100 for _ in range(size)) for name, size in groups.items()}
+    values = {
+        name: sorted(Decimal(rng.randrange(-300, 900)) / 100 for _ in range(size)) for name, size in groups.items()
+    }
     rows = spark.createDataFrame(pa.Table.from_pylist([{"g": name, "v": v} for name in groups for v in values[name]]))
     shares = {"low": Fraction(1, 4), "near_low": Fraction(26, 100), "top": Fraction(1)}
     expected = [
-        (name, size, *(values[name][math.ceil(size * share) - 1] for share in shares.values())) for name, size in groups.items()
+        (name, size, *(values[name][math.ceil(size * share) - 1] for share in shares.values()))
+        for name, size in groups.items()
     ]
     assert rows_of(exact_quantiles(rows, ["g"], "v", shares)) == Counter(expected)
 
@@ -92,4 +97,6 @@ def test_components_of_a_long_chain_a_hub_a_ring_and_a_pair(spark):
     found = defaultdict(list)
     for node, component in connected_components(edges).collect():
         found[component].append(node)
-    assert sorted(map(sorted, found.values())) == sorted(sorted({node for edge in shape for node in edge}) for shape in shapes)
+    assert sorted(map(sorted, found.values())) == sorted(
+        sorted({node for edge in shape for node in edge}) for shape in shapes
+    )

@@ -26,7 +26,9 @@ EDGE_CASES = [
     csv_line(lead_time=7, arrival_date_month=" JULY ", stays_in_week_nights=3, children="NA", agent=9, adr=50),
     csv_line(**AGENCY, is_canceled=1, company="\\N", adr=80),
     csv_line(**AGENCY, lead_time=30, stays_in_weekend_nights=None, children="", agent="", adr=None),
-    csv_line(lead_time=89, arrival_date_month="August", arrival_date_day_of_month=1, stays_in_week_nights=0, company=40),
+    csv_line(
+        lead_time=89, arrival_date_month="August", arrival_date_day_of_month=1, stays_in_week_nights=0, company=40
+    ),
     csv_line(lead_time=90, arrival_date_month="Smarch", adr=60),
     csv_line(**AGENCY, lead_time=None, adr="-6.38"),
     csv_line(lead_time=179, is_repeated_guest=1, adr="10.005"),
@@ -41,7 +43,9 @@ EDGE_CASES = [
 
 
 def rebuilt(spark, folder, through="gold", **options):
-    return rebuild(spark, folder, scratch_database(), through, root=scratch_root(spark), options=RebuildOptions(**options))
+    return rebuild(
+        spark, folder, scratch_database(), through, root=scratch_root(spark), options=RebuildOptions(**options)
+    )
 
 
 def names_in(warehouse):
@@ -122,7 +126,9 @@ def test_a_second_rebuild_starts_afresh_and_stops_at_the_layer_asked_for(spark,
     assert second.read(STAGING).count() == 15
 
 
-def test_a_stopped_rebuild_resumes_in_a_new_catalog_without_redoing_tables(spark, warehouse, exports, classic, stop_before):
+def test_a_stopped_rebuild_resumes_in_a_new_catalog_without_redoing_tables(
+    spark, warehouse, exports, classic, stop_before
+):
     with stop_before(warehouse, "replace", FACT):
         build_missing_tables(warehouse, exports)
     finished = [STAGING, SILVER, *(dimension.table for dimension in DIMENSIONS)]
@@ -136,7 +142,9 @@ def test_a_stopped_rebuild_resumes_in_a_new_catalog_without_redoing_tables(spark
 
 
 def test_the_strict_gate_loads_clean_rows_and_leaves_silver_alone_otherwise(spark, warehouse):
-    load_silver_strictly(warehouse, staged(spark, {}, {"arrival_date_month": "Smarch", "reservation_status_date": None}))
+    load_silver_strictly(
+        warehouse, staged(spark, {}, {"arrival_date_month": "Smarch", "reservation_status_date": None})
+    )
     with pytest.raises(LoadRefused, match="2 bad dates"):
         load_silver_strictly(warehouse, staged(spark, {"arrival_date_day_of_month": 32, "reservation_status_date": ""}))
     assert set(rows_of(warehouse.read(BAD_DATES), "bad_value")) == {("2023-7-32",), ("",)}

@@ -42,7 +42,9 @@ def test_the_unknown_date_is_in_the_calendar_once(spark):
     assert rows_of(days) == {(datetime.date(1900, 1, 1),): 1}
 
 
-def test_appending_keeps_old_rows_and_dangling_keys_and_happens_once(spark, warehouse, odd, mart, stop_before, as_if_large):
+def test_appending_keeps_old_rows_and_dangling_keys_and_happens_once(
+    spark, warehouse, odd, mart, stop_before, as_if_large
+):
     bookings = read_staged(spark, odd)
     import_star(warehouse, mart)
     with stop_before(warehouse, "append", FACT):
@@ -95,7 +97,9 @@ def test_merging_members_keeps_every_bookings_values_and_settles(warehouse, mart
 def test_after_a_repair_every_key_has_a_member(warehouse, mart):
     mended = repair_orphans(warehouse, mart)
     repaired = stored_star(warehouse)
-    assert rows_of(repaired.resolve(*DIMENSIONS), "booking_key", *MEASURES) == rows_of(mart.fact, "booking_key", *MEASURES)
+    assert rows_of(repaired.resolve(*DIMENSIONS), "booking_key", *MEASURES) == rows_of(
+        mart.fact, "booking_key", *MEASURES
+    )
     originals = mart.fact.join(mended, "booking_key", "left_semi")
     assert rows_of(warehouse.read(BROKEN_BOOKINGS), *FACT.columns) == rows_of(originals)
     assert repair_orphans(warehouse, repaired).isEmpty()

@@ -102,10 +102,17 @@ def test_upserts_over_several_buckets(stream, warehouse, dataset, monkeypatch):
 
 def test_daily_counts_and_each_late_message_once(spark, stream, warehouse, dataset):
     bookings = read_staged(spark, dataset)
-    stream(lambda *args: corrections.start_daily_counts(*args, bookings), [CORRECTIONS], "append", corrections.DAILY_INCREMENTS)
+    stream(
+        lambda *args: corrections.start_daily_counts(*args, bookings),
+        [CORRECTIONS],
+        "append",
+        corrections.DAILY_INCREMENTS,
+    )
     assert_matches(warehouse.relation(corrections.DAILY_VIEW), corrections.stream_daily_corrections, dataset)
     late = (m for m in TABLES[CORRECTIONS] if m["received_ts"] - m["changed_ts"] > corrections.LATE_AFTER)
-    assert rows_of(warehouse.read(corrections.LATE_MESSAGES), "correction_id") == {(m["correction_id"],): 1 for m in late}
+    assert rows_of(warehouse.read(corrections.LATE_MESSAGES), "correction_id") == {
+        (m["correction_id"],): 1 for m in late
+    }
 
 
 def test_early_corrections_whichever_side_comes_first(stream, warehouse, dataset):

@@ -44,7 +44,9 @@ def test_a_table_can_be_replaced_by_a_query_of_itself(spark, warehouse):
 
 def test_a_batch_is_taken_once_and_gets_keys_above_all_stored(spark, warehouse):
     warehouse.create_empty(NUMBERS)
-    for batch, rows in (("a", spark.range(20)), ("none", spark.range(0)), ("b", spark.range(20, 40)), ("a", spark.range(9))):
+    for batch, rows in (
+        ("a", spark.range(20)), ("none", spark.range(0)), ("b", spark.range(20, 40)), ("a", spark.range(9))
+    ):
         warehouse.append(NUMBERS, rows, batch)
     assert column_of(warehouse.read(NUMBERS), "id", "row_key") == list(range(40))
     assert len(rows_of(warehouse.read(NUMBERS).where("row_key > 0"), "row_key")) == 40
