@@ -17,17 +17,15 @@ from innmart.sources.warehouse import Warehouse
 RISK_SCORES = Table("cancellation_risk")
 RISK_QUALITY = Table("cancellation_risk_quality")
 
-# The pull of each weight towards 0, in rows: rare categories stay modest and frequent ones are unaffected.
-PRIOR_ROWS = 5
+# The pull of the weights towards 0 is worth this many rows, so it fades as the history grows.
+PRIOR_ROWS = 100
 
 RISK_STEPS = 10_000
 
 
 def train_risk_model(history: DataFrame, rows: int, folder: str) -> None:
     """Fit a logistic regression to `rows` bookings that have their `features`, and save it in a new folder."""
-    regression = LogisticRegression(
-        labelCol="is_canceled", regParam=PRIOR_ROWS / rows, standardization=False, maxIter=30, tol=1e-4
-    )
+    regression = LogisticRegression(labelCol="is_canceled", regParam=PRIOR_ROWS / rows, maxIter=30, tol=1e-3)
     regression.fit(history).save(folder)
 
 

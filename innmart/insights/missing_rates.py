@@ -58,7 +58,7 @@ def estimate_rates(warehouse: Warehouse, staged: DataFrame, cutoff: datetime.dat
     (quantiles,) = history.agg(F.percentile_approx(rate, [*PLAUSIBLE_SHARES, 0.5])).first()
     low, high, median = quantiles or [FALLBACK_RATE] * 3
     if low < high:
-        regression = LinearRegression(solver="l-bfgs", regParam=1e-5, standardization=False, maxIter=30, tol=1e-4)
+        regression = LinearRegression(solver="l-bfgs", regParam=1e-3, maxIter=30, tol=1e-2)
         model = regression.fit(history.withColumn("label", F.log(_clamp(rate, low, high))))
         predicted = F.exp(_clamp(F.col("prediction"), math.log(low), math.log(high)))
         wanted = model.transform(wanted).withColumn("predicted_adr", predicted)

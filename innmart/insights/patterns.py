@@ -43,16 +43,18 @@ def risky_patterns(
     )
     all_bookings, all_canceled = cells.agg(*totals).first()
     support = math.ceil(all_bookings * min_share)
-    open_attributes = F.expr(" + ".join(f"int({name} IS NULL)" for name in ATTRIBUTES))
+    in_subset = {name: F.getbit("subset", F.lit(bit)) == 1 for bit, name in enumerate(ATTRIBUTES)}
     observed = F.col("canceled").cast("decimal(18,0)") * all_bookings
     expected = F.col("bookings").cast("decimal(18,0)") * all_canceled
     return (
         _without_rare_values(cells, support)
         .groupBy(ATTRIBUTES)
         .agg(*totals)
-        .cube(ATTRIBUTES)
-        .agg(*totals, F.bit_count(F.grouping_id()).alias("rolled_up"))
-        .where((F.col("rolled_up") == open_attributes) & (F.col("rolled_up") < len(ATTRIBUTES)))
+        .withColumn("subset", F.explode(F.sequence(F.lit(1), F.lit(2 ** len(ATTRIBUTES) - 1))))
+        .withColumns({name: F.when(chosen, F.col(name)) for name, chosen in in_subset.items()})
+        .where(F.size(F.array_compact(F.array(*ATTRIBUTES))) == F.bit_count("subset"))
+        .groupBy(ATTRIBUTES)
+        .agg(*totals)
         .where((F.col("bookings") >= support) & (F.col("canceled") > 0))
         .where(observed * min_lift.denominator >= expected * min_lift.numerator)
         .select(*ATTRIBUTES, "bookings", "canceled", (observed.cast("double") / expected.cast("double")).alias("lift"))

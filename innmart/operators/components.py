@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from innmart.operators.lookup import lookup
+from innmart.operators.sizes import is_small
 from innmart.sources.scratch import materialize
 
 
@@ -26,6 +27,19 @@ def _elect(edges: DataFrame, step: int) -> DataFrame:
     return neighbours.groupBy("node").agg(F.least(F.min(ranked("neighbour")), ranked("node"))["node"].alias("leader"))
 
 
+def _follow(steps: list[DataFrame]) -> DataFrame:
+    """The first step's nodes with their leaders after all steps.
+
+    Small steps are applied in one pass. Large ones are resolved from the last back, so each is shuffled once.
+    """
+    first, *later = steps
+    if not all(map(is_small, later)):
+        later = [_follow(later)]
+    for leaders in later:
+        first = _relabel(first, "leader", leaders)
+    return materialize(first)
+
+
 def connected_components(edges: DataFrame) -> DataFrame:
     """Each `node` of the edges `a`-`b` with its `component`, which is one of the nodes connected to it.
 
@@ -38,7 +52,4 @@ def connected_components(edges: DataFrame) -> DataFrame:
         steps.append(leaders)
         merged = _relabel(_relabel(edges, "a", leaders), "b", leaders).where("a <> b")
         edges = materialize(merged.selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct())
-    final = steps.pop()
-    while steps:
-        final = materialize(_relabel(steps.pop(), "leader", final))
-    return final.withColumnRenamed("leader", "component")
+    return _follow(steps).withColumnRenamed("leader", "component")

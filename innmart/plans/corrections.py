@@ -115,7 +115,7 @@ def _monthly_totals(bookings: DataFrame, weight: Column) -> DataFrame:
 
 
 def _store_months(warehouse: Warehouse, months: DataFrame) -> DataFrame:
-    warehouse.swap_partitions(MONTHLY_REVENUE, months.repartition("ym"))
+    warehouse.swap_partitions(MONTHLY_REVENUE, months.repartition(warehouse.spark.sparkContext.defaultParallelism, "ym"))
     return warehouse.read(MONTHLY_REVENUE)
 
 

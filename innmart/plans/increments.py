@@ -48,10 +48,11 @@ def append_bookings(warehouse: Warehouse, staged: DataFrame, batch: str, keys_ma
 
 
 def append_bookings_to_mart(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Append the staged bookings to a copy of the mart; total old and new rows by hotel, year and deposit."""
+    """Offer the staged bookings twice to a copy of the mart; total old and new rows by hotel, year and deposit."""
     warehouse = scratch_warehouse(spark)
     import_star(warehouse, read_mart(spark, data_dir))
-    append_bookings(warehouse, read_staged(spark, data_dir), "staged")
+    for _ in range(2):
+        append_bookings(warehouse, read_staged(spark, data_dir), "staged")
     return (
         stored_star(warehouse)
         .resolve(HOTEL, DATE, BOOKING_ATTR, how="left")

@@ -38,7 +38,17 @@ def start_star_load(warehouse: Warehouse, staged: DataFrame, every: str | None =
     """Add a stream of staged bookings to a star whose keys all have members, inserting members as they appear."""
     for table in (TRACED_FACT, *(dimension.table for dimension in DIMENSIONS)):
         warehouse.create_empty(table)
-    return start_job(warehouse, "star", staged, partial(append_bookings, warehouse, keys_may_dangle=False), every)
+
+    def load(arrived: DataFrame, batch: str) -> None:
+        # Spark cannot prune a micro-batch's columns, so uncached it would be read whole for every dimension.
+        arrived.persist()
+        try:
+            append_bookings(warehouse, arrived, batch, keys_may_dangle=False)
+        finally:
+            arrived.unpersist()
+
+    needed = [name for name in STAGING.columns if name in (STAGING.key, *SILVER.columns)]
+    return start_job(warehouse, "star", staged.select(needed), load, every)
 
 
 def stream_exports_to_silver(spark: SparkSession, data_dir: str) -> DataFrame:
