@@ -2,16 +2,21 @@
 
 from pyspark.sql import SparkSession
 
+SETTINGS = {
+    "spark.app.name": "innmart",
+    "spark.ui.enabled": "false",
+    # A load generates more classes than the default cache holds, and would compile them again for every batch.
+    "spark.sql.codegen.cache.maxEntries": "1000",
+    # Recording the Python call site of each column expression slows down building plans.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
 
 def build_session(settings: dict[str, str] | None = None) -> SparkSession:
-    """A session without a web page, in which `settings` and those of spark-submit decide all sizes."""
-    spark = (
-        SparkSession.builder.appName("innmart")
-        .config("spark.ui.enabled", "false")
-        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
-        .config(map=settings or {})
-        .getOrCreate()
-    )
+    """The active session, or a new one in which `settings` and those of spark-submit decide all sizes."""
+    if active := SparkSession.getActiveSession():
+        return active
+    spark = SparkSession.builder.config(map=SETTINGS | (settings or {})).getOrCreate()
     # Left alone, Spark starts a task for every folder that it lists, and the fact has a folder per hotel.
     spark.conf.set("spark.sql.sources.parallelPartitionDiscovery.parallelism", spark.sparkContext.defaultParallelism)
     return spark
