@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from innmart.insights.features import DEFAULT_CUTOFF, model_input, store_features
 from innmart.model.tables import Table
+from innmart.quality.run_report import store_summary
 from innmart.sources.datasets import read_staged
 from innmart.sources.folders import unique_name
 from innmart.sources.scratch import scratch_warehouse
@@ -74,7 +75,7 @@ def assess_cancellation_risk(
     else:
         scored = upcoming.withColumn("risk", F.lit((canceled + 1) / (rows + 2)))
     scores = warehouse.replace(RISK_SCORES, scored.select("psa_row_id", "is_canceled", "risk"))
-    warehouse.replace(RISK_QUALITY, risk_quality(scores))
+    store_summary(warehouse, RISK_QUALITY, risk_quality(scores))
     return scores
 
 

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from innmart.functions.measures import or_zero
 from innmart.insights.features import DEFAULT_CUTOFF, model_input, store_features
 from innmart.model.tables import Table
+from innmart.quality.run_report import store_summary
 from innmart.sources.datasets import read_staged
 from innmart.sources.scratch import scratch_warehouse
 from innmart.sources.warehouse import Warehouse
@@ -65,7 +66,7 @@ def estimate_rates(warehouse: Warehouse, staged: DataFrame, cutoff: datetime.dat
     else:
         wanted = wanted.withColumn("predicted_adr", F.lit(median))
     estimates = warehouse.replace(RATE_ESTIMATES, wanted.select("psa_row_id", "row_role", "adr", "predicted_adr"))
-    warehouse.replace(RATE_QUALITY, rate_quality(estimates, median))
+    store_summary(warehouse, RATE_QUALITY, rate_quality(estimates, median))
     return estimates
 
 

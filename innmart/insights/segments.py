@@ -9,6 +9,7 @@ from innmart.functions.measures import party_size
 from innmart.model.tables import Table
 from innmart.operators.bookings import with_total_nights
 from innmart.operators.sizes import use_all_cores
+from innmart.quality.run_report import store_summary
 from innmart.sources.datasets import read_staged
 from innmart.sources.scratch import scratch_warehouse
 from innmart.sources.warehouse import Warehouse
@@ -44,7 +45,7 @@ def segment_profiles(segmented: DataFrame) -> DataFrame:
 def segment_stays(warehouse: Warehouse, staged: DataFrame) -> DataFrame:
     """Store every stay's segment and a profile of each segment."""
     segmented = warehouse.replace(SEGMENTED_STAYS, cluster_stays(staged))
-    warehouse.replace(SEGMENT_PROFILES, segment_profiles(segmented))
+    store_summary(warehouse, SEGMENT_PROFILES, segment_profiles(segmented))
     return segmented
 
 

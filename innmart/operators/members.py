@@ -28,9 +28,14 @@ def days_to_cover(bookings: DataFrame, calendar: DataFrame) -> DataFrame:
     return calendar_days(days, F.nullif("full_date", F.lit(UNKNOWN_DATE)), (UNKNOWN_DATE, UNKNOWN_DATE))
 
 
-def with_attributes(members: DataFrame, dimension: Dimension, rules: Rules) -> DataFrame:
-    """Add the columns that a dimension derives from its natural key. Only the calendar has any."""
-    if dimension != DATE:
+def has_true_weekdays(calendar: DataFrame) -> bool:
+    """Whether a stored calendar's `day_of_week` holds weekdays, and not the classic week numbers."""
+    return calendar.where(F.col("day_of_week") != iso_weekday(F.col("full_date"))).isEmpty()
+
+
+def with_attributes(members: DataFrame, dimension: Dimension, true_weekdays: bool = True) -> DataFrame:
+    """Add, unless they are there, the columns derived from the natural key. Only the calendar has any."""
+    if all(field.name in members.columns for field in dimension.attributes):
         return members
     day = F.col("full_date")
     return members.withColumns(
@@ -39,7 +44,7 @@ def with_attributes(members: DataFrame, dimension: Dimension, rules: Rules) -> D
             "month_num": F.month(day),
             "month_name": F.monthname(day),
             "day_of_month": F.dayofmonth(day),
-            "day_of_week": iso_weekday(day) if rules.true_weekdays else week_within_year(day),
+            "day_of_week": iso_weekday(day) if true_weekdays else week_within_year(day),
             "week_of_year": F.weekofyear(day),
             "quarter_num": F.quarter(day),
         }
@@ -62,9 +67,9 @@ def not_yet_members(keys: DataFrame, members: DataFrame, dimension: Dimension) -
     return keys.subtract(members.select(dimension.natural).distinct())
 
 
-def new_members(keys: DataFrame, dimension: Dimension, rules: Rules) -> DataFrame:
+def new_members(keys: DataFrame, dimension: Dimension, true_weekdays: bool) -> DataFrame:
     """Dimension rows for distinct natural keys, sorted so that the keys given on writing follow their order."""
-    return with_attributes(keys, dimension, rules).sortWithinPartitions(dimension.natural)
+    return with_attributes(keys, dimension, true_weekdays).sortWithinPartitions(dimension.natural)
 
 
 def _comparable(name: str, rules: Rules) -> Column:

@@ -115,7 +115,8 @@ def _monthly_totals(bookings: DataFrame, weight: Column) -> DataFrame:
 
 
 def _store_months(warehouse: Warehouse, months: DataFrame) -> DataFrame:
-    warehouse.swap_partitions(MONTHLY_REVENUE, months.repartition(warehouse.spark.sparkContext.defaultParallelism, "ym"))
+    cores = warehouse.spark.sparkContext.defaultParallelism
+    warehouse.swap_partitions(MONTHLY_REVENUE, months.repartition(cores, "ym"))
     return warehouse.read(MONTHLY_REVENUE)
 
 

@@ -11,7 +11,14 @@ from innmart.model.tables import Table
 from innmart.operators.bookings import conform, natural_form
 from innmart.operators.frames import run_together
 from innmart.operators.lookup import narrow_to
-from innmart.operators.members import days_to_cover, natural_keys, new_members, not_yet_members, with_attributes
+from innmart.operators.members import (
+    days_to_cover,
+    has_true_weekdays,
+    natural_keys,
+    new_members,
+    not_yet_members,
+    with_attributes,
+)
 from innmart.operators.sizes import is_small
 from innmart.operators.spellings import spelling_map
 from innmart.operators.star import Members
@@ -24,7 +31,8 @@ SPELLINGS = Table("dimension_spellings")
 
 def build_dimension(warehouse: Warehouse, dimension: Dimension, bookings: DataFrame, rules: Rules) -> DataFrame:
     """Replace a dimension with the members of these bookings, which are in natural form."""
-    return warehouse.replace(dimension.table, new_members(natural_keys(bookings, dimension, rules), dimension, rules))
+    keys = natural_keys(bookings, dimension, rules)
+    return warehouse.replace(dimension.table, new_members(keys, dimension, rules.true_weekdays))
 
 
 def build_dimensions(
@@ -40,7 +48,7 @@ def stored_members(warehouse: Warehouse) -> Members:
 
 def import_dimension(warehouse: Warehouse, dimension: Dimension, members: DataFrame) -> DataFrame:
     """Replace a dimension with members that already have keys."""
-    return warehouse.replace(dimension.table, with_attributes(members, dimension, LOSSLESS))
+    return warehouse.replace(dimension.table, with_attributes(members, dimension))
 
 
 def insert_missing_members(
@@ -56,7 +64,8 @@ def insert_missing_members(
     if not is_small(stored):
         needed = materialize(needed)
     missing = not_yet_members(needed, narrow_to(stored, needed, dimension.natural), dimension)
-    warehouse.append(dimension.table, new_members(missing, dimension, LOSSLESS), new_batch_name(), keys_above=above)
+    additions = new_members(missing, dimension, true_weekdays=dimension == DATE and has_true_weekdays(stored))
+    warehouse.append(dimension.table, additions, new_batch_name(), keys_above=above)
     return narrow_to(warehouse.read(dimension.table), needed, dimension.natural)
 
 

@@ -11,6 +11,7 @@ from innmart.model.dimensions import DATE, DIMENSIONS, Dimension
 from innmart.model.tables import FACT_KEYS, Table
 from innmart.operators.frames import run_together, union_all
 from innmart.operators.lookup import lookup
+from innmart.operators.members import with_attributes
 from innmart.operators.star import Members, Star, fact_table_for, has_member, unknown_date_key
 from innmart.plans.dimensions import import_dimension
 from innmart.sources.datasets import read_mart
@@ -72,7 +73,7 @@ def merge_members(warehouse: Warehouse, star: Star) -> DataFrame:
 
     The fact is switched before the dimensions lose members, so no reader ever meets a dangling key.
     """
-    retired = warehouse.replace(RETIRED_KEYS, retired_keys(star.members))
+    retired = warehouse.record(RETIRED_KEYS, retired_keys(star.members))
     repointed = repoint(star.fact, retired)
     warehouse.rewrite(fact_table_for(star.fact), repointed)
 
@@ -86,16 +87,11 @@ def merge_members(warehouse: Warehouse, star: Star) -> DataFrame:
 
 def with_unknown_member(members: DataFrame, dimension: Dimension) -> DataFrame:
     """The members and, unless one of them has its key, the unknown member."""
-    unknown = members.sparkSession.range(1).select(
-        F.lit(UNKNOWN_KEY).alias(dimension.key),
-        *(
-            F.lit(UNKNOWN_VALUES.get(field.name)).cast(field.dtype).alias(field.name)
-            for field in dimension.natural_fields
-        ),
-        F.current_timestamp().alias("load_ts"),
-    )
+    values = {field.name: F.lit(UNKNOWN_VALUES.get(field.name)).cast(field.dtype) for field in dimension.natural_fields}
+    values |= {dimension.key: F.lit(UNKNOWN_KEY), "load_ts": F.current_timestamp()}
+    unknown = with_attributes(members.sparkSession.range(1).withColumns(values), dimension).select(members.columns)
     taken = members.where(F.col(dimension.key) == UNKNOWN_KEY)
-    return members.select(unknown.columns).unionByName(unknown.join(taken, dimension.key, "left_anti"))
+    return members.unionByName(unknown.join(taken, dimension.key, "left_anti"))
 
 
 def repair_orphans(warehouse: Warehouse, star: Star) -> DataFrame:
@@ -104,7 +100,7 @@ def repair_orphans(warehouse: Warehouse, star: Star) -> DataFrame:
     The broken rows are quarantined first and the dimensions completed next, so the fact is switched last.
     """
     marked = star.with_membership().withColumn("repaired_keys", _count_true([~has_member(d) for d in DIMENSIONS]))
-    broken = warehouse.replace(BROKEN_BOOKINGS, marked.where("repaired_keys > 0"))
+    broken = warehouse.record(BROKEN_BOOKINGS, marked.where("repaired_keys > 0"))
     fallback = dict.fromkeys(DIMENSIONS, UNKNOWN_KEY)
     if (undated := unknown_date_key(star.members[DATE])) is not None:
         fallback[DATE] = undated

@@ -33,6 +33,9 @@ class Folders:
         names = (status.getPath().getName() for status in self._fs.listStatus(self._path(folder)))
         return sorted(name for name in names if not name.startswith(("_", ".")))
 
+    def is_empty(self, folder: str) -> bool:
+        return not self._fs.listStatusIterator(self._path(folder)).hasNext()
+
     def make(self, folder: str) -> None:
         self._fs.mkdirs(self._path(folder))
 

@@ -18,6 +18,13 @@ def _unskippable(line: Column) -> Column:
     return F.when(line.rlike(r"[^\x00-\x20]"), line).otherwise(F.format_string('"%s"', without_line_end(line)))
 
 
+def _deliveries(lines: DataFrame, lines_per_part: int) -> DataFrame:
+    """Each file's `header`, if it has one, and the `stride` of line numbers that holds a part's worth of its lines."""
+    headers = lines.where("line_no = 1").groupBy("file_id").agg(F.min_by("raw_line", "line_id").alias("header"))
+    stride = F.ceil(F.greatest(F.max("line_no"), F.lit(1)) / F.ceil(F.count("*") / lines_per_part))
+    return lines.groupBy("file_id").agg(stride.alias("stride")).join(headers, "file_id", "left")
+
+
 def land_exports(
     lines: DataFrame, folder: str, skip_headerless: bool = False, lines_per_part: int = LINES_PER_PART
 ) -> None:
@@ -26,20 +33,18 @@ def land_exports(
     A delivery too long for one task continues in further parts, each under its own copy of the header.
     A delivery without a header gets the standard one, unless `skip_headerless` leaves it out.
     """
-    line, is_header = F.col("raw_line"), F.col("line_no") == 1
-    if skip_headerless:
-        lines = lookup(lines, materialize(lines.where(is_header).select("file_id")), ["file_id"], "left_semi")
-    parted = lines.withColumn("part", F.floor(F.col("line_no") / lines_per_part))
-    first_lines = lines.where(is_header).groupBy("file_id").agg(F.min_by("raw_line", "line_id").alias("header"))
-    header = F.coalesce("header", F.lit(",".join(FIELD_NAMES)))
+    deliveries, line = materialize(_deliveries(lines, lines_per_part)), F.col("raw_line")
+    deliveries = deliveries.dropna() if skip_headerless else deliveries.fillna({"header": ",".join(FIELD_NAMES)})
+    part = F.expr("greatest(line_no - 1, 0) DIV stride")
+    parted = lookup(lines, deliveries.drop("header"), ["file_id"], "inner").withColumn("part", part)
     headers = (
         parted.select("file_id", "part")
         .distinct()
-        .join(first_lines, "file_id", "left")
-        .select("file_id", "part", _unskippable(header).alias("raw_line"))
+        .join(deliveries, "file_id")
+        .select("file_id", "part", _unskippable(F.col("header")).alias("raw_line"))
     )
     (
-        parted.where(~is_header)
+        parted.where("line_no <> 1")
         .withColumn("raw_line", F.when(is_blank(line), line).otherwise(_unskippable(line)))
         .unionByName(headers, allowMissingColumns=True)
         .repartition("file_id", "part")

@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from innmart.functions.text import sql_literal
 from innmart.model.fields import Field
 from innmart.model.tables import Table
+from innmart.operators.sizes import source_bytes
 from innmart.sources.folders import Folders, unique_name
 from innmart.sources.layout import sized_for, write_table
 
@@ -71,7 +72,7 @@ class Warehouse:
 
     def reset(self) -> None:
         """Drop the database and start an empty one in a new folder. The old tables' files stay."""
-        if self.folders.names(self._catalog_folder):
+        if not self.folders.is_empty(self._catalog_folder):
             raise ValueError(f"{self.database} holds managed tables, whose files a reset would destroy")
         self.spark.sql(f"DROP DATABASE IF EXISTS `{self.database}` CASCADE")
         self._published.clear()
@@ -135,7 +136,8 @@ class Warehouse:
     def append(self, table: Table, rows: DataFrame, batch: str, keys_above: int = 0) -> None:
         """Add `rows` to an existing table as the named batch, unless that batch has been loaded.
 
-        The rows take the stored table's columns and folders. Generated keys exceed the stored ones and `keys_above`.
+        The rows take the table's columns, and the folders of its stored rows if it has any. Generated keys exceed
+        the stored ones and `keys_above`.
         """
         target = self._batch_folder(table, batch)
         if self.folders.exists(target):
@@ -143,12 +145,20 @@ class Warehouse:
         if table.key and table.key not in rows.columns:
             keys_above = max(keys_above, self._largest_key(table))
         stored = self.relation(table.name)
-        folders = tuple(stored.columns[stored.columns.index(BATCH) + 1 :])
+        stored_folders = tuple(stored.columns[stored.columns.index(BATCH) + 1 :])
+        folders = stored_folders if source_bytes(stored) else sized_for(table, rows).folders
         with self.folders.attempt(self._table_folder(table)) as draft:
             write_table(replace(table, fields=_fields_of(stored), folders=folders), rows, draft, keys_above)
             self.folders.move(draft, target)
         self.spark.catalog.refreshTable(self.qualified(table.name))
 
+    def record(self, table: Table, rows: DataFrame) -> DataFrame:
+        """Add this run's rows to a table that keeps those of earlier runs, and return them as stored."""
+        table, batch = _declared(table, rows), new_batch_name()
+        self.create_empty(table)
+        self.append(table, rows, batch)
+        return self.read_batch(table, batch)
+
     def create_swappable(self, table: Table) -> None:
         """Declare, unless it exists, a table for `swap_partitions`. It has one folder column, never null."""
         if not self.exists(table):

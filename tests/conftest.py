@@ -4,10 +4,10 @@ from pathlib import Path
 from unittest.mock import patch
 
 import pytest
-from pyspark.sql import SparkSession
 
 from innmart.model.tables import Table
 from innmart.operators import lookup, sizes
+from innmart.session import build_session
 from innmart.sources import layout
 from innmart.sources.scratch import scratch_warehouse
 
@@ -18,17 +18,17 @@ pytest.register_assert_rewrite("tests.compare")
 def spark(tmp_path_factory):
     """A session far from UTC, so that any reliance on the time zone shows."""
     folder = tmp_path_factory.mktemp("spark")
-    return (
-        SparkSession.builder.master("local[*]")
-        .config("spark.driver.memory", "4g")
-        .config("spark.ui.enabled", "false")
-        .config("spark.ui.showConsoleProgress", "false")
-        .config("spark.log.level", "FATAL")
-        .config("spark.sql.shuffle.partitions", "8")
-        .config("spark.sql.sources.parallelPartitionDiscovery.parallelism", "8")
-        .config("spark.sql.session.timeZone", "Pacific/Auckland")
-        .config("spark.sql.warehouse.dir", str(folder / "warehouse"))
-        .getOrCreate()
+    return build_session(
+        {
+            "spark.master": "local[*]",
+            "spark.driver.memory": "4g",
+            "spark.ui.showConsoleProgress": "false",
+            "spark.log.level": "FATAL",
+            "spark.sql.artifact.isolation.enabled": "false",
+            "spark.sql.shuffle.partitions": "8",
+            "spark.sql.session.timeZone": "Pacific/Auckland",
+            "spark.sql.warehouse.dir": str(folder / "warehouse"),
+        }
     )
 
 

@@ -10,6 +10,7 @@ from innmart.model.rules import CLASSIC
 from innmart.model.tables import CORRECTIONS, FACT, MEASURES
 from innmart.operators.bookings import conform, natural_form
 from innmart.operators.members import natural_keys
+from innmart.operators.star import Star
 from innmart.plans.corrections import MONTHLY_REVENUE, UNKNOWN_BOOKINGS, merge_feed, restate_months, state_months
 from innmart.plans.facts import load_star, stored_star
 from innmart.plans.increments import append_bookings, import_star
@@ -61,12 +62,12 @@ def test_appending_keeps_old_rows_and_dangling_keys_and_happens_once(
     assert all(duplicate_members(star, d).first()[1:] == duplicate_members(mart, d).first()[1:] for d in DIMENSIONS)
 
 
-def test_a_rebuilt_star_takes_batches_in_its_own_layout(spark, warehouse, full_layouts):
+def test_a_rebuilt_star_takes_batches_in_its_own_layout_and_calendar_style(spark, warehouse, full_layouts):
     load_star(warehouse, conform(staged(spark, {})))
     append_bookings(warehouse, staged(spark, {}, {"hotel": None, "arrival_date_day_of_month": 9}), "july")
     star = stored_star(warehouse)
     assert rows_of(star.resolve(HOTEL), "hotel_code") == {("Resort Hotel",): 2, (None,): 1}
-    assert star.members[DATE].count() == 5
+    assert rows_of(star.members[DATE], "day_of_week") == {(1,): 1, (27,): 4}
     assert all("hotel_key=" in name for name in star.fact.inputFiles())
 
 
@@ -101,8 +102,15 @@ def test_after_a_repair_every_key_has_a_member(warehouse, mart):
         mart.fact, "booking_key", *MEASURES
     )
     originals = mart.fact.join(mended, "booking_key", "left_semi")
-    assert rows_of(warehouse.read(BROKEN_BOOKINGS), *FACT.columns) == rows_of(originals)
     assert repair_orphans(warehouse, repaired).isEmpty()
+    assert rows_of(warehouse.read(BROKEN_BOOKINGS), *FACT.columns) == rows_of(originals)
+
+
+def test_a_calendar_without_the_unknown_date_gets_it_in_a_repair(warehouse, mart):
+    calendar = mart.dated().members[DATE].where("date_key <> -1")
+    repair_orphans(warehouse, Star(mart.fact, {**mart.members, DATE: calendar}))
+    assert (-1, datetime.date(1900, 1, 1), 1900) in rows_of(warehouse.read(DATE.table), "date_key", "full_date", "year")
+    assert stored_star(warehouse).resolve(DATE).count() == mart.fact.count()
 
 
 def test_the_extract_has_a_folder_per_year_and_replaces_the_last(warehouse, mart):
