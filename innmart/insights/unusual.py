@@ -104,4 +104,4 @@ def rank_unusual(staged: DataFrame) -> DataFrame:
 
 def unusual_booking_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn what normal bookings look like and rank all staged rows by how unusual they are."""
-    return rank_unusual(read_staged(spark, data_dir))
+    return rank_unusual(read_staged(spark, data_dir)).orderBy("place")

@@ -7,7 +7,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from innmart.operators.sizes import is_small
+from innmart.operators.sizes import is_small, shuffle_partitions
 
 # Hot keys are spotted in a sample. It steers only how rows are spread, never which rows match.
 SAMPLE_FRACTION = 0.01
@@ -61,7 +61,7 @@ def _hot_keys(rows: DataFrame, on: Sequence[str]) -> dict[int, int]:
         .where(F.col("count") >= MIN_SAMPLED_ROWS)
     )
     sampled = dict(counts.orderBy(F.desc("count")).limit(MAX_HOT_KEYS + 1).collect())
-    per_task = sampled.pop(None, 0) / int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    per_task = sampled.pop(None, 0) / shuffle_partitions(rows.sparkSession)
     return {key_hash: math.ceil(4 * count / per_task) for key_hash, count in sampled.items() if 2 * count > per_task}
 
 

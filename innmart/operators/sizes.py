@@ -1,6 +1,6 @@
 """Sizes of DataFrames from the optimizer's file statistics. Asking starts no job."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 # A table this small is broadcast even where the session turns automatic broadcasts off.
@@ -10,6 +10,11 @@ ALWAYS_BROADCAST_BYTES = 1 << 20
 THIN_SCAN_BYTES_PER_CORE = 4 << 20
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The session's number of tasks per shuffle. Naming it keeps a write of many small files from being coalesced."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def estimated_bytes(rows: DataFrame) -> int:
     """The estimate by which Spark itself decides on broadcasts. After a join it is far too high."""
     return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())

@@ -13,6 +13,7 @@ from innmart.operators.bookings import with_arrival_date, with_revenue, with_tot
 from innmart.operators.frames import run_together
 from innmart.operators.lookup import lookup
 from innmart.operators.numbering import with_succession
+from innmart.operators.sizes import shuffle_partitions
 from innmart.sources.datasets import read_corrections, read_staged
 from innmart.sources.scratch import materialize, scratch_warehouse
 from innmart.sources.warehouse import Warehouse
@@ -115,8 +116,7 @@ def _monthly_totals(bookings: DataFrame, weight: Column) -> DataFrame:
 
 
 def _store_months(warehouse: Warehouse, months: DataFrame) -> DataFrame:
-    cores = warehouse.spark.sparkContext.defaultParallelism
-    warehouse.swap_partitions(MONTHLY_REVENUE, months.repartition(cores, "ym"))
+    warehouse.swap_partitions(MONTHLY_REVENUE, months.repartition(shuffle_partitions(warehouse.spark), "ym"))
     return warehouse.read(MONTHLY_REVENUE)
 
 

@@ -11,6 +11,9 @@ SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# Exports are read as whole lines, so this logger would warn for every file that the header is not the schema.
+HEADER_LOGGER = "org.apache.spark.sql.catalyst.csv.CSVHeaderChecker"
+
 
 def build_session(settings: dict[str, str] | None = None) -> SparkSession:
     """The active session, or a new one in which `settings` and those of spark-submit decide all sizes."""
@@ -19,4 +22,6 @@ def build_session(settings: dict[str, str] | None = None) -> SparkSession:
     spark = SparkSession.builder.config(map=SETTINGS | (settings or {})).getOrCreate()
     # Left alone, Spark starts a task for every folder that it lists, and the fact has a folder per hotel.
     spark.conf.set("spark.sql.sources.parallelPartitionDiscovery.parallelism", spark.sparkContext.defaultParallelism)
+    log4j = spark.sparkContext._jvm.org.apache.logging.log4j
+    log4j.core.config.Configurator.setLevel(HEADER_LOGGER, log4j.Level.ERROR)
     return spark

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from innmart.functions.csv_lines import is_blank, without_line_end
 from innmart.model.fields import FIELD_NAMES
 from innmart.operators.lookup import lookup
+from innmart.operators.sizes import shuffle_partitions
 from innmart.sources.datasets import read_export_lines
 from innmart.sources.scratch import materialize, scratch_folder
 
@@ -19,10 +20,12 @@ def _unskippable(line: Column) -> Column:
 
 
 def _deliveries(lines: DataFrame, lines_per_part: int) -> DataFrame:
-    """Each file's `header`, if it has one, and the `stride` of line numbers that holds a part's worth of its lines."""
+    """Each file's `header`, if it has one, its `last_line` number and how many `parts` it needs."""
     headers = lines.where("line_no = 1").groupBy("file_id").agg(F.min_by("raw_line", "line_id").alias("header"))
-    stride = F.ceil(F.greatest(F.max("line_no"), F.lit(1)) / F.ceil(F.count("*") / lines_per_part))
-    return lines.groupBy("file_id").agg(stride.alias("stride")).join(headers, "file_id", "left")
+    sizes = lines.groupBy("file_id").agg(
+        F.greatest(F.max("line_no"), F.lit(1)).alias("last_line"), F.ceil(F.count("*") / lines_per_part).alias("parts")
+    )
+    return sizes.join(headers, "file_id", "left")
 
 
 def land_exports(
@@ -35,19 +38,15 @@ def land_exports(
     """
     deliveries, line = materialize(_deliveries(lines, lines_per_part)), F.col("raw_line")
     deliveries = deliveries.dropna() if skip_headerless else deliveries.fillna({"header": ",".join(FIELD_NAMES)})
-    part = F.expr("greatest(line_no - 1, 0) DIV stride")
-    parted = lookup(lines, deliveries.drop("header"), ["file_id"], "inner").withColumn("part", part)
-    headers = (
-        parted.select("file_id", "part")
-        .distinct()
-        .join(deliveries, "file_id")
-        .select("file_id", "part", _unskippable(F.col("header")).alias("raw_line"))
+    headers = deliveries.select(
+        "file_id", F.expr("explode(sequence(0, parts - 1)) AS part"), _unskippable(F.col("header")).alias("raw_line")
     )
     (
-        parted.where("line_no <> 1")
+        lookup(lines.where("line_no <> 1"), deliveries.drop("header"), ["file_id"], "inner")
+        .withColumn("part", F.expr("greatest(line_no - 1, 0) * parts DIV last_line"))
         .withColumn("raw_line", F.when(is_blank(line), line).otherwise(_unskippable(line)))
         .unionByName(headers, allowMissingColumns=True)
-        .repartition("file_id", "part")
+        .repartition(shuffle_partitions(lines.sparkSession), "file_id", "part")
         .sortWithinPartitions("file_id", "part", F.asc_nulls_first("line_no"), "line_id")
         .select("file_id", "part", "raw_line")
         .write.mode("append")
