@@ -9,6 +9,7 @@ from collections.abc import Callable, Sequence
 from innmart.catalog import all_queries
 from innmart.model.tables import EXPORT_LINES
 from innmart.plans.rebuild import LAYERS, RebuildOptions, rebuild
+from innmart.plans.refresh import refresh
 from innmart.plans.staging import append_new_deliveries
 from innmart.plans.upkeep import LAYER_TABLES, compact, unused_folders
 from innmart.quality.constraints import LoadRefused
@@ -41,6 +42,11 @@ def _watch(args: argparse.Namespace) -> None:
     start_export_load(_open(args), args.folder, args.every).awaitTermination()
 
 
+def _refresh(args: argparse.Namespace) -> None:
+    """Carry what was staged since the last rebuild or refresh into silver and the star."""
+    print(f"{refresh(_open(args))} new batches")
+
+
 def _sql(args: argparse.Namespace) -> None:
     """Run a SQL statement in a warehouse's database."""
     warehouse = _open(args)
@@ -113,6 +119,7 @@ def _parser() -> argparse.ArgumentParser:
     command("rebuild", _rebuild, "folder", "database", "--root", "--through", "--resume", *variants)
     command("append", _append, "folder", "database", "--root")
     command("watch", _watch, "folder", "database", "--root", "--every")
+    command("refresh", _refresh, "database", "--root")
     command("sql", _sql, "database", "statement", "--root", "--rows")
     command("tidy", _tidy, "database", "--root")
     command("archive", _archive, "folder", "data_dir")

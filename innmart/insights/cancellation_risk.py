@@ -7,17 +7,29 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from innmart.insights.features import DEFAULT_CUTOFF, model_input, store_features
+from innmart.functions.measures import sum_or_zero
+from innmart.insights.features import DEFAULT_CUTOFF, with_features, with_predictors
 from innmart.model.tables import Table
 from innmart.quality.run_report import store_summary
 from innmart.sources.datasets import read_staged
 from innmart.sources.folders import unique_name
-from innmart.sources.scratch import scratch_warehouse
+from innmart.sources.scratch import materialized, scratch_warehouse
 from innmart.sources.warehouse import Warehouse
 
 RISK_SCORES = Table("cancellation_risk")
 RISK_QUALITY = Table("cancellation_risk_quality")
 
+PREDICTORS = (
+    "hotel",
+    "market_segment",
+    "deposit_type",
+    "lead_band",
+    "is_repeated_guest",
+    "canceled_before",
+    "needs_parking",
+    "requests",
+)
+
 # The pull of the weights towards 0 is worth this many rows, so it fades as the history grows.
 PRIOR_ROWS = 100
 
@@ -25,14 +37,16 @@ RISK_STEPS = 10_000
 
 
 def train_risk_model(history: DataFrame, rows: int, folder: str) -> None:
-    """Fit a logistic regression to `rows` bookings that have their `features`, and save it in a new folder."""
-    regression = LogisticRegression(labelCol="is_canceled", regParam=PRIOR_ROWS / rows, maxIter=30, tol=1e-3)
-    regression.fit(history).save(folder)
+    """Fit a logistic regression to the `count` of each kind of booking and outcome, and save it in a new folder."""
+    regression = LogisticRegression(
+        labelCol="is_canceled", weightCol="count", regParam=PRIOR_ROWS / rows, maxIter=30, tol=1e-3
+    )
+    regression.fit(with_features(history, PREDICTORS)).save(folder)
 
 
 def score_with_saved_model(bookings: DataFrame, folder: str) -> DataFrame:
     """Add each booking's `risk`, from 0 to 1."""
-    scored = LogisticRegressionModel.load(folder).transform(bookings)
+    scored = LogisticRegressionModel.load(folder).transform(with_features(bookings, PREDICTORS))
     return scored.withColumn("risk", vector_to_array(F.col("probability"))[1])
 
 
@@ -64,16 +78,16 @@ def assess_cancellation_risk(
 
     A history that lacks one of the outcomes teaches nothing, and every booking gets its smoothed cancelled share.
     """
-    decided = model_input(staged).where("is_canceled IN (0, 1)")
-    bookings = store_features(decided, keep=["psa_row_id", "is_canceled", "arrival_date"])
-    history, upcoming = bookings.where(F.col("arrival_date") < cutoff), bookings.where(F.col("arrival_date") >= cutoff)
-    rows, canceled = history.agg(F.count("*"), F.count_if(F.col("is_canceled") == 1)).first()
-    if 0 < canceled < rows:
-        folder = f"{warehouse.folder}/models/{RISK_SCORES.name}/{unique_name()}"
-        train_risk_model(history, rows, folder)
-        scored = score_with_saved_model(upcoming, folder)
-    else:
-        scored = upcoming.withColumn("risk", F.lit((canceled + 1) / (rows + 2)))
+    decided = with_predictors(staged).where("is_canceled IN (0, 1)")
+    past, upcoming = decided.where(F.col("arrival_date") < cutoff), decided.where(F.col("arrival_date") >= cutoff)
+    with materialized(past.groupBy(*PREDICTORS, "is_canceled").count()) as history:
+        rows, canceled = history.agg(sum_or_zero("count"), sum_or_zero(F.expr("count * is_canceled"))).first()
+        if 0 < canceled < rows:
+            folder = f"{warehouse.folder}/models/{RISK_SCORES.name}/{unique_name()}"
+            train_risk_model(history, rows, folder)
+            scored = score_with_saved_model(upcoming, folder)
+        else:
+            scored = upcoming.withColumn("risk", F.lit((canceled + 1) / (rows + 2)))
     scores = warehouse.replace(RISK_SCORES, scored.select("psa_row_id", "is_canceled", "risk"))
     store_summary(warehouse, RISK_QUALITY, risk_quality(scores))
     return scores

@@ -1,69 +1,42 @@
 """What the models know about a booking: only facts that are settled when it is made.
 
-Each feature is a category with a fixed number of slots of its own. A model therefore neither grows
-with the data nor needs a vocabulary, and nulls and unseen values are handled like any other.
+The predictors are categories, so bookings that look alike are counted together first. Training then iterates
+over one weighted row per combination, and their number depends on the categories and not on the bookings.
 """
 
 import datetime
 from collections.abc import Sequence
 
-from pyspark.ml.linalg import VectorUDT
+from pyspark.ml.feature import FeatureHasher
 from pyspark.sql import DataFrame
-from pyspark.sql.types import StructField, StructType
+from pyspark.sql import functions as F
 
-from innmart.operators.bookings import with_arrival_date, with_total_nights
-from innmart.operators.sizes import use_all_cores
-from innmart.sources.scratch import materialize
+from innmart.functions.measures import add_counts, or_zero
+from innmart.operators.bookings import with_arrival_date
 
 # Models learn from arrivals before this day and are judged on those from it on.
 DEFAULT_CUTOFF = datetime.date(2024, 1, 1)
 
-# Texts, and the number of slots that each is hashed into.
-CATEGORIES = {
-    "hotel": 4096,
-    "country": 1024,
-    "meal": 256,
-    "market_segment": 256,
-    "distribution_channel": 256,
-    "reserved_room_type": 256,
-    "deposit_type": 256,
-    "customer_type": 256,
-}
-
-# Small whole numbers and their slots. Null takes the first, and all large values share the last.
-LEVELS = {
-    "arrival_date_month": 13,
-    "floor(log2(lead_time + 1)) + 1": 12,
-    "floor(log2(total_nights + 1))": 6,
-    "adults": 5,
-    "children": 4,
-    "is_repeated_guest": 2,
-    "previous_cancellations": 2,
-    "required_car_parking_spaces": 2,
-    "total_of_special_requests": 5,
-    "agent": 2,
-    "company": 2,
-}
-
-
-def model_input(staged: DataFrame) -> DataFrame:
-    """Staged bookings with the derived columns that features and cutoffs need."""
-    return with_total_nights(with_arrival_date(use_all_cores(staged)))
-
-
-def store_features(bookings: DataFrame, keep: Sequence[str], numbers: Sequence[str] = ()) -> DataFrame:
-    """The `keep` columns and a `features` vector, which ends with the SQL expressions `numbers` as they are.
-
-    The vectors are assembled by built-in expressions in the form Spark stores them in, and read back as
-    vectors. That is many times faster than a feature transformer, and it is done once for all of training.
-    """
-    slots = [(f"pmod(xxhash64({name}), {width})", width) for name, width in CATEGORIES.items()]
-    slots += [(f"least(greatest({level}, 0), {width - 1})", width) for level, width in LEVELS.items()]
-    values = ["1"] * len(slots) + list(numbers)
-    indices, size = [], 0
-    for slot, width in slots + [("0", 1)] * len(numbers):
-        indices.append(f"{size} + {slot}")
-        size += width
-    sparse = f"struct(0, {size}, array({', '.join(indices)}), array({', '.join(values)}))"
-    stored = bookings.selectExpr(*keep, f"CAST({sparse} AS {VectorUDT.sqlType().simpleString()}) AS features")
-    return materialize(stored, StructType([*stored.schema[:-1], StructField("features", VectorUDT())]))
+# Hashing fixes a model's size and needs no vocabulary. A few hundred values rarely collide in this many slots.
+FEATURE_SLOTS = 1 << 16
+
+
+def with_predictors(staged: DataFrame) -> DataFrame:
+    """Staged bookings with their arrival date and their counts as a few bands each."""
+    return with_arrival_date(staged).withColumns(
+        {
+            "lead_band": F.floor(F.log2(F.col("lead_time") + 1)),
+            "party": F.least(add_counts("adults", "children"), F.lit(5)),
+            "requests": F.least(or_zero("total_of_special_requests"), F.lit(4)),
+            "canceled_before": F.col("previous_cancellations") > 0,
+            "needs_parking": F.col("required_car_parking_spaces") > 0,
+        }
+    )
+
+
+def with_features(rows: DataFrame, categories: Sequence[str], numbers: Sequence[str] = ()) -> DataFrame:
+    """Add the `features` vector. A null or a value unseen in training adds nothing to a prediction."""
+    hasher = FeatureHasher(
+        inputCols=[*categories, *numbers], categoricalCols=categories, outputCol="features", numFeatures=FEATURE_SLOTS
+    )
+    return hasher.transform(rows)

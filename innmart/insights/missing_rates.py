@@ -3,21 +3,23 @@
 import datetime
 import math
 
-from pyspark.ml.regression import LinearRegression
+from pyspark.ml.regression import LinearRegression, LinearRegressionModel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from innmart.functions.measures import or_zero
-from innmart.insights.features import DEFAULT_CUTOFF, model_input, store_features
+from innmart.insights.features import DEFAULT_CUTOFF, with_features, with_predictors
 from innmart.model.tables import Table
 from innmart.quality.run_report import store_summary
 from innmart.sources.datasets import read_staged
-from innmart.sources.scratch import scratch_warehouse
+from innmart.sources.scratch import materialized, scratch_warehouse
 from innmart.sources.warehouse import Warehouse
 
 RATE_ESTIMATES = Table("rate_estimates")
 RATE_QUALITY = Table("rate_estimate_quality")
 
+PREDICTORS = ("hotel", "reserved_room_type", "arrival_date_month", "meal", "market_segment", "party")
+
 # Rates are held between these quantiles of the history, so typing errors neither teach nor get predicted.
 PLAUSIBLE_SHARES = (0.002, 0.998)
 
@@ -32,6 +34,14 @@ def _clamp(value: Column, low: float, high: float) -> Column:
     return F.least(F.greatest(value, F.lit(low)), F.lit(high))
 
 
+def _fit_log_rates(history: DataFrame, rate: Column) -> LinearRegressionModel:
+    """Least squares on the weighted mean of each kind of booking, which is the same fit as on the bookings."""
+    kinds = history.groupBy(*PREDICTORS, "years").agg(F.count("*").alias("count"), F.avg(F.log(rate)).alias("label"))
+    regression = LinearRegression(weightCol="count", solver="l-bfgs", regParam=1e-3, maxIter=30, tol=1e-2)
+    with materialized(kinds) as stored:
+        return regression.fit(with_features(stored, PREDICTORS, ["years"]))
+
+
 def rate_quality(estimates: DataFrame, baseline: float) -> DataFrame:
     """The median absolute error on held-out rates, beside that of always predicting `baseline`."""
     rate = F.col("adr").cast("double")
@@ -48,9 +58,8 @@ def estimate_rates(warehouse: Warehouse, staged: DataFrame, cutoff: datetime.dat
     Hotel, room, season and the like each scale a price, so the model is linear in the logarithm of the rate.
     It learns from arrivals before `cutoff` only.
     """
-    years = _clamp(or_zero(F.datediff("arrival_date", F.lit(cutoff))) / 365.25, -TREND_YEARS, TREND_YEARS)
-    timed = model_input(staged).withColumn("years", years)
-    bookings = store_features(timed, keep=["psa_row_id", "adr", "arrival_date"], numbers=["years"])
+    years = _clamp(or_zero(F.year("arrival_date") - cutoff.year), -TREND_YEARS, TREND_YEARS)
+    bookings = with_predictors(staged).withColumn("years", years)
     rate, is_past = F.col("adr").cast("double"), F.col("arrival_date") < cutoff
     history = bookings.where((rate > 0) & is_past)
     role = F.when(rate.isNull(), "missing").when((rate > 0) & ~is_past, "holdout")
@@ -59,10 +68,9 @@ def estimate_rates(warehouse: Warehouse, staged: DataFrame, cutoff: datetime.dat
     (quantiles,) = history.agg(F.percentile_approx(rate, [*PLAUSIBLE_SHARES, 0.5])).first()
     low, high, median = quantiles or [FALLBACK_RATE] * 3
     if low < high:
-        regression = LinearRegression(solver="l-bfgs", regParam=1e-3, maxIter=30, tol=1e-2)
-        model = regression.fit(history.withColumn("label", F.log(_clamp(rate, low, high))))
+        model = _fit_log_rates(history, _clamp(rate, low, high))
         predicted = F.exp(_clamp(F.col("prediction"), math.log(low), math.log(high)))
-        wanted = model.transform(wanted).withColumn("predicted_adr", predicted)
+        wanted = model.transform(with_features(wanted, PREDICTORS, ["years"])).withColumn("predicted_adr", predicted)
     else:
         wanted = wanted.withColumn("predicted_adr", F.lit(median))
     estimates = warehouse.replace(RATE_ESTIMATES, wanted.select("psa_row_id", "row_role", "adr", "predicted_adr"))

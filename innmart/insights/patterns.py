@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from innmart.functions.measures import count_canceled, sum_or_zero
+from innmart.operators.sizes import shuffle_partitions
 from innmart.sources.datasets import read_staged
 from innmart.sources.scratch import materialize
 
@@ -44,15 +45,17 @@ def risky_patterns(
     all_bookings, all_canceled = cells.agg(*totals).first()
     support = math.ceil(all_bookings * min_share)
     in_subset = {name: F.getbit("subset", F.lit(bit)) == 1 for bit, name in enumerate(ATTRIBUTES)}
+    blanks = sum(F.col(name).isNull().cast("int") * 2**bit for bit, name in enumerate(ATTRIBUTES))
     observed = F.col("canceled").cast("decimal(18,0)") * all_bookings
     expected = F.col("bookings").cast("decimal(18,0)") * all_canceled
     return (
         _without_rare_values(cells, support)
         .groupBy(ATTRIBUTES)
         .agg(*totals)
+        .repartition(shuffle_partitions(staged.sparkSession))
         .withColumn("subset", F.explode(F.sequence(F.lit(1), F.lit(2 ** len(ATTRIBUTES) - 1))))
+        .where(F.col("subset").bitwiseAND(blanks) == 0)
         .withColumns({name: F.when(chosen, F.col(name)) for name, chosen in in_subset.items()})
-        .where(F.size(F.array_compact(F.array(*ATTRIBUTES))) == F.bit_count("subset"))
         .groupBy(ATTRIBUTES)
         .agg(*totals)
         .where((F.col("bookings") >= support) & (F.col("canceled") > 0))

@@ -1,17 +1,17 @@
 """Behavioural segments of stays, by lead time, length, party size and rate."""
 
+import numpy as np
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from innmart.functions.measures import party_size
 from innmart.model.tables import Table
 from innmart.operators.bookings import with_total_nights
-from innmart.operators.sizes import use_all_cores
 from innmart.quality.run_report import store_summary
 from innmart.sources.datasets import read_staged
-from innmart.sources.scratch import scratch_warehouse
+from innmart.sources.scratch import materialized, scratch_warehouse
 from innmart.sources.warehouse import Warehouse
 
 SEGMENTED_STAYS = Table("segmented_stays")
@@ -19,6 +19,31 @@ SEGMENT_PROFILES = Table("segment_profiles")
 
 TRAITS = ("lead_time", "total_nights", "guests", "adr")
 
+# The grid on which stays are counted, in standard deviations: the width of a cell, and how far out cells go.
+CELL_WIDTH = 0.125
+GRID_REACH = 4
+
+
+def _centres(points: DataFrame, segments: int, seed: int) -> list[np.ndarray]:
+    """The k-means centres of the points, found from their counts per grid cell so that they are read only once.
+
+    A point beyond the grid counts at its edge, which keeps a few typing errors from taking a centre.
+    """
+    on_grid = {name: F.least(F.greatest(name, F.lit(-GRID_REACH)), F.lit(GRID_REACH)) for name in points.columns}
+    cells = points.groupBy(*(F.floor(place / CELL_WIDTH) for place in on_grid.values())).agg(
+        F.count("*").alias("count"), F.array(*map(F.avg, on_grid.values())).alias("mean")
+    )
+    clustering = KMeans(k=segments, seed=seed, maxIter=50, tol=0.01, weightCol="count")
+    with materialized(cells.select("count", "mean")) as stored:
+        return clustering.fit(stored.withColumn("features", array_to_vector(F.col("mean")))).clusterCenters()
+
+
+def _nearest(axes: list[str], centres: list[np.ndarray]) -> Column:
+    """The index of the centre closest to a row."""
+    offsets = ([F.col(axis) - place for axis, place in zip(axes, centre.tolist())] for centre in centres)
+    distances = F.array(*(sum(offset * offset for offset in each) for each in offsets))
+    return F.array_position(distances, F.array_min(distances)).cast("int") - 1
+
 
 def cluster_stays(staged: DataFrame, segments: int = 6, seed: int = 0) -> DataFrame:
     """Each active, priced stay with its traits and its k-means `segment`.
@@ -28,12 +53,12 @@ def cluster_stays(staged: DataFrame, segments: int = 6, seed: int = 0) -> DataFr
     usable = with_total_nights(staged.where("is_canceled = 0 AND lead_time IS NOT NULL AND adr > 0"))
     stays = usable.withColumn("guests", party_size()).select("psa_row_id", *TRAITS)
     moments = stays.agg(*(F.struct(F.avg(F.log1p(name)), F.stddev_pop(F.log1p(name))) for name in TRAITS)).first()
-    varying = [(F.log1p(name) - mean) / spread for name, (mean, spread) in zip(TRAITS, moments) if spread]
-    if not varying:
+    axes = {f"{name}_axis": (F.log1p(name) - mean) / spread for name, (mean, spread) in zip(TRAITS, moments) if spread}
+    if not axes:
         return stays.withColumn("segment", F.lit(0))
-    points = use_all_cores(stays).withColumn("features", array_to_vector(F.array(*varying)))
-    model = KMeans(k=segments, seed=seed, maxIter=50, tol=0.01, predictionCol="segment").fit(points)
-    return model.transform(points).drop("features")
+    points = stays.withColumns(axes)
+    centres = _centres(points.select(*axes), segments, seed)
+    return points.withColumn("segment", _nearest(list(axes), centres)).drop(*axes)
 
 
 def segment_profiles(segmented: DataFrame) -> DataFrame:

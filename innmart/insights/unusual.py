@@ -5,20 +5,18 @@ a few others, and counting the staged rows tells how often it does. A booking's
 in bits, so a common rate at the wrong hotel stands out as much as a rate that is rare anywhere.
 """
 
-from functools import reduce
-from operator import add
+import math
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from innmart.functions.measures import is_account
-from innmart.functions.text import keyword
 from innmart.operators.bookings import conform
 from innmart.operators.lookup import lookup
 from innmart.operators.numbering import with_position
 from innmart.operators.sizes import use_all_cores
 from innmart.sources.datasets import read_staged
-from innmart.sources.scratch import materialize
+from innmart.sources.scratch import materialize, materialized
 
 # Each trait, and the traits that it is judged against.
 EXPECTATIONS = {
@@ -35,38 +33,36 @@ EXPECTATIONS = {
 }
 
 
-def _band(value: Column | str, per_doubling: int = 1) -> Column:
+def _band(name: str, per_doubling: int = 1) -> Column:
     """A signed logarithmic band, so that 2 and 3 are alike and 2 and 200 are not."""
-    return (F.sign(value) * F.ceil(F.log2(F.abs(value) + 1) * per_doubling)).cast("int")
+    value = F.col(name).cast("double")
+    return (F.sign(value) * F.ceil(F.log1p(F.abs(value)) * (per_doubling / math.log(2)))).cast("int")
 
 
-def _traits(staged: DataFrame) -> DataFrame:
-    def bands(*names: str) -> Column:
-        return F.array(*(F.coalesce(_band(name), F.lit(-1)) for name in names))
+def observe(staged: DataFrame) -> DataFrame:
+    """Each booking reduced to one hash per trait."""
+
+    def bands(*names: str) -> list[Column]:
+        return [F.coalesce(_band(name), F.lit(-1)) for name in names]
 
     traits = {
-        "hotel": keyword(F.col("hotel")),
-        "room": F.col("reserved_room_type"),
-        "room_given": F.col("assigned_room_type"),
-        "segment": F.col("market_segment"),
-        "channel": F.col("distribution_channel"),
-        "rate": _band("adr", per_doubling=2),
-        "nights": _band("total_nights"),
-        "lead_time": _band("lead_time"),
+        "hotel": ["hotel"],
+        "is_canceled": ["is_canceled"],
+        "is_repeated_guest": ["is_repeated_guest"],
+        "room": ["reserved_room_type"],
+        "room_given": ["assigned_room_type"],
+        "segment": ["market_segment"],
+        "channel": ["distribution_channel"],
+        "rate": [_band("adr", per_doubling=2)],
+        "nights": bands("total_nights"),
+        "lead_time": bands("lead_time"),
         "party": bands("adults", "children", "babies"),
-        "payment": F.struct("deposit_type", is_account("agent"), is_account("company")),
-        "status": F.struct("reservation_status", F.sign(F.datediff("reservation_status_date", "arrival_date"))),
+        "payment": ["deposit_type", is_account("agent"), is_account("company")],
+        "status": ["reservation_status", F.sign(F.datediff("reservation_status_date", "arrival_date"))],
         "guest_history": bands("previous_cancellations", "previous_bookings_not_canceled"),
         "extras": bands("required_car_parking_spaces", "total_of_special_requests", "booking_changes"),
     }
-    columns = (value.alias(name) for name, value in traits.items())
-    return conform(staged).select("psa_row_id", "is_canceled", "is_repeated_guest", *columns)
-
-
-def observe(staged: DataFrame) -> DataFrame:
-    """Each booking reduced to one hash per trait."""
-    traits = _traits(staged)
-    return traits.select("psa_row_id", *(F.xxhash64(name).alias(name) for name in traits.columns[1:]))
+    return conform(staged).select("psa_row_id", *(F.xxhash64(*parts).alias(name) for name, parts in traits.items()))
 
 
 def _cell_sql(trait: str) -> str:
@@ -86,22 +82,28 @@ def learn_surprises(observed: DataFrame) -> DataFrame:
     return lookup(cells, contexts, ["trait", "context"]).select("trait", "cell", surprise.alias("surprise"))
 
 
-def rank_unusual(staged: DataFrame) -> DataFrame:
-    """Every booking's `place` from the most unusual down, its `score` and the trait that adds most to it."""
-    rows = materialize(observe(use_all_cores(staged)))
-    surprises = materialize(learn_surprises(rows))
-    bits = {trait: F.col(f"{trait}_bits") for trait in EXPECTATIONS}
+def score_bookings(observed: DataFrame, surprises: DataFrame) -> DataFrame:
+    """Each observed booking's `score` and the trait that adds most to it."""
+    rows, bits = observed, {trait: F.col(f"{trait}_bits") for trait in EXPECTATIONS}
     for trait in EXPECTATIONS:
+        cell = F.expr(_cell_sql(trait)).alias("cell")
         learned = surprises.where(F.col("trait") == trait).selectExpr("cell", f"surprise AS {trait}_bits")
-        rows = lookup(rows.withColumn("cell", F.expr(_cell_sql(trait))), learned, ["cell"]).drop("cell")
+        rows = lookup(rows.select("*", cell), learned, ["cell"], sample_from=observed.select(cell)).drop("cell")
     most = F.greatest(*bits.values())
     main_reason = F.coalesce(*(F.when(surprise == most, trait) for trait, surprise in bits.items()))
-    scored = materialize(
-        rows.select("psa_row_id", reduce(add, bits.values()).alias("score"), main_reason.alias("main_reason"))
-    )
-    return with_position(scored, [F.desc("score"), "psa_row_id"], "place").select("place", *scored.columns)
+    return rows.select("psa_row_id", sum(bits.values()).alias("score"), main_reason.alias("main_reason"))
+
+
+def rank_unusual(staged: DataFrame) -> DataFrame:
+    """Every booking's `place` from the most unusual down, with its score and the main reason for it."""
+    with (
+        materialized(observe(use_all_cores(staged))) as observed,
+        materialized(learn_surprises(observed)) as surprises,
+        materialized(score_bookings(observed, surprises)) as scored,
+    ):
+        return with_position(scored, [F.desc("score"), "psa_row_id"], "place").select("place", *scored.columns)
 
 
 def unusual_booking_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn what normal bookings look like and rank all staged rows by how unusual they are."""
-    return rank_unusual(read_staged(spark, data_dir)).orderBy("place")
+    return rank_unusual(read_staged(spark, data_dir))

@@ -12,7 +12,7 @@ class Table:
     Rows that come without the table's `key` are given one when they are written.
 
     The layout does the work of indexes. A filter on one of the `folders` columns skips whole folders.
-    Rows are spread over files in ranges of the `order` expressions, so filters on those skip row groups.
+    Rows are sorted by the `order` expressions, so filters on those skip files, row groups and pages.
     With less data than `folders_from_bytes` the folders are left out, as they would hold only tiny files.
     """
 

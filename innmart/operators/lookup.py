@@ -21,25 +21,30 @@ def lookup(
     on: Sequence[str],
     how: str = "left",
     null_safe: Collection[str] = (),
+    sample_from: DataFrame | None = None,
 ) -> DataFrame:
-    """Join `rows` to `table` on columns that both have. In `null_safe` columns null matches null.
+    """Join `rows` to `table` on columns that both have, with the same types. In `null_safe` ones null matches null.
 
     A small table is broadcast. A large one is shuffled, and the rows of hot keys are salted over as many
-    tasks as their share calls for. `how` is "left", "inner", "left_semi" or "left_anti".
+    tasks as their share calls for. Where `rows` are costly to compute, `sample_from` gives cheaper ones with
+    much the same keys to find those in. `how` is "left", "inner", "left_semi" or "left_anti".
     """
     keys = list(on)
     if is_small(table):
         table = F.broadcast(table)
-    elif not rows.isStreaming and (hot := _hot_keys(rows, on)):
+    elif not rows.isStreaming:
+        if rows.select(keys).dtypes != table.select(keys).dtypes:
+            raise TypeError(f"the columns {', '.join(keys)} must have the same types on both sides")
+        hot = _hot_keys(rows if sample_from is None else sample_from, on)
         rows = _with_salt(rows, on, hot, F.spark_partition_id() % F.col("_ways"))
         table = _with_salt(table, on, hot, F.explode(F.sequence(F.lit(0), F.col("_ways") - 1)))
-        keys.append("_salt")
+        keys.insert(0, "_salted_hash")
     theirs = {key: f"_their_{key}" for key in keys}
     matches = [
         F.col(key).eqNullSafe(F.col(theirs[key])) if key in null_safe else F.col(key) == F.col(theirs[key])
         for key in keys
     ]
-    return rows.join(table.withColumnsRenamed(theirs), matches, how).drop("_salt", *theirs.values())
+    return rows.join(table.withColumnsRenamed(theirs), matches, how).drop("_salted_hash", *theirs.values())
 
 
 def narrow_to(table: DataFrame, rows: DataFrame, on: Sequence[str]) -> DataFrame:
@@ -66,10 +71,15 @@ def _hot_keys(rows: DataFrame, on: Sequence[str]) -> dict[int, int]:
 
 
 def _with_salt(rows: DataFrame, on: Sequence[str], hot: dict[int, int], salt: Column) -> DataFrame:
+    """Add the key's hash, varied by `salt` for hot keys. As the first join key it also spares sorting by texts."""
+    if not hot:
+        return rows.withColumn("_salted_hash", F.xxhash64(*on))
     ways = rows.sparkSession.createDataFrame(pa.table({"_key_hash": list(hot), "_ways": list(hot.values())}))
     return (
-        rows.join(F.broadcast(ways), F.xxhash64(*on) == F.col("_key_hash"), "left")
+        rows.withColumn("_key_hash", F.xxhash64(*on))
+        .join(F.broadcast(ways), "_key_hash", "left")
         .fillna({"_ways": 1})
         .withColumn("_salt", salt)
-        .drop("_key_hash", "_ways")
+        .withColumn("_salted_hash", F.col("_key_hash").bitwiseXOR(F.col("_salt")))
+        .drop("_key_hash", "_ways", "_salt")
     )

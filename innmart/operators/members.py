@@ -88,8 +88,10 @@ def attach_keys(bookings: DataFrame, members: Members, rules: Rules, how: str =
     A booking comes once per match. One without a match is dropped, or has a null key if `how` is "left".
     """
     null_safe = {f"_{name}" for name in rules.null_matches_null}
+    rows = bookings
     for dimension, stored in members.items():
         compared = {f"_{name}": _comparable(name, rules) for name in dimension.natural}
         keyed = stored.withColumns(compared).select(F.col(dimension.key).alias(dimension.fact_key), *compared)
-        bookings = lookup(bookings.withColumns(compared), keyed, list(compared), how, null_safe).drop(*compared)
-    return bookings
+        unjoined = bookings.withColumns(compared)
+        rows = lookup(rows.withColumns(compared), keyed, list(compared), how, null_safe, unjoined).drop(*compared)
+    return rows

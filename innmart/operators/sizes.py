@@ -27,9 +27,12 @@ def source_bytes(rows: DataFrame) -> int:
 
 
 def is_small(rows: DataFrame) -> bool:
-    """Whether the rows are within the session's broadcast threshold."""
+    """Whether the rows are within the session's broadcast threshold.
+
+    The files that they come from must be within it too, since a few columns of a large table are underestimated.
+    """
     threshold = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return estimated_bytes(rows) <= max(threshold, ALWAYS_BROADCAST_BYTES)
+    return max(estimated_bytes(rows), source_bytes(rows)) <= max(threshold, ALWAYS_BROADCAST_BYTES)
 
 
 def broadcast_if_small(rows: DataFrame) -> DataFrame:

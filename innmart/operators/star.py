@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from innmart.functions.dates import UNKNOWN_DATE
-from innmart.model.dimensions import DATE, DIMENSIONS, Dimension
+from innmart.model.dimensions import BOOKING_ATTR, DATE, DIMENSIONS, Dimension
 from innmart.model.tables import FACT, TRACED_FACT, Table
 from innmart.operators.lookup import lookup
 
@@ -57,18 +57,17 @@ class Star:
 
     def resolve(self, *dimensions: Dimension, how: str = "inner") -> DataFrame:
         """Fact rows with the natural columns of their members; "inner" leaves out rows that lack one."""
-        rows = self.fact
-        for dimension in dimensions:
-            members = self.members[dimension].select(F.col(dimension.key).alias(dimension.fact_key), *dimension.natural)
-            rows = lookup(rows, members, [dimension.fact_key], how)
-        return rows
+        return self._joined({each: self.members[each].select(each.key, *each.natural) for each in dimensions}, how)
 
     def with_membership(self) -> DataFrame:
         """All fact rows, marked so that `has_member` can be asked of each."""
+        marks = {each: self.members[each].selectExpr(each.key, f"true AS has_{each.subject}") for each in DIMENSIONS}
+        return self._joined(marks, "left")
+
+    def _joined(self, members: Members, how: str) -> DataFrame:
+        """The dimension that may be too large to broadcast goes first, so that the fact is shuffled while narrow."""
         rows = self.fact
-        for dimension in DIMENSIONS:
-            keys = self.members[dimension].select(
-                F.col(dimension.key).alias(dimension.fact_key), F.lit(True).alias(f"has_{dimension.subject}")
-            )
-            rows = lookup(rows, keys, [dimension.fact_key])
+        for dimension in sorted(members, key=lambda each: each != BOOKING_ATTR):
+            keyed = members[dimension].withColumnRenamed(dimension.key, dimension.fact_key)
+            rows = lookup(rows, keyed, [dimension.fact_key], how, sample_from=self.fact)
         return rows

@@ -28,6 +28,12 @@ def import_star(warehouse: Warehouse, star: Star) -> None:
     run_together(warehouse.spark, [partial(warehouse.replace, replace(TRACED_FACT, order=()), fact), *steps])
 
 
+def create_empty_star(warehouse: Warehouse) -> None:
+    """Declare those of the star's tables that do not exist yet."""
+    for table in (*(dimension.table for dimension in DIMENSIONS), TRACED_FACT):
+        warehouse.create_empty(table)
+
+
 def append_bookings(warehouse: Warehouse, staged: DataFrame, batch: str, keys_may_dangle: bool = True) -> None:
     """Insert the members that the staged bookings lack, then append one fact row for each, once per `batch`.
 

@@ -8,14 +8,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from innmart.functions.measures import sum_money
-from innmart.model.dimensions import DATE, DIMENSIONS, HOTEL, MARKET
+from innmart.model.dimensions import DIMENSIONS
 from innmart.model.fields import Field, key
 from innmart.model.tables import FACT, MEASURE_FIELDS, Table
 from innmart.operators.frames import run_together, union_all
 from innmart.operators.star import Members, Star, fact_table_for, has_member
 from innmart.plans.dimensions import import_dimension
 from innmart.quality.constraints import require_sound_keys
-from innmart.reports.dashboard import VIEWS, Dashboard
+from innmart.reports.dashboard import DASHBOARD_DIMENSIONS, VIEWS, Dashboard
 from innmart.sources.datasets import read_mart
 from innmart.sources.scratch import scratch_warehouse
 from innmart.sources.warehouse import Warehouse, new_batch_name
@@ -69,7 +69,7 @@ def write_fact_layout(spark: SparkSession, data_dir: str) -> DataFrame:
 def publish_dashboard_views(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the dashboard views over an empty fact, load the mart's rows and count what each view then shows."""
     warehouse, mart = scratch_warehouse(spark), read_mart(spark, data_dir)
-    run_together(spark, (partial(import_dimension, warehouse, d, mart.members[d]) for d in (HOTEL, DATE, MARKET)))
+    run_together(spark, (partial(import_dimension, warehouse, d, mart.members[d]) for d in DASHBOARD_DIMENSIONS))
     warehouse.create_empty(FACT)
     Dashboard().publish(warehouse)
     warehouse.append(FACT, mart.fact, new_batch_name())

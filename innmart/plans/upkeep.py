@@ -23,13 +23,22 @@ def _interrupted_streams(warehouse: Warehouse) -> list[str]:
     return [stream for stream in streams if last_batch(stream, "offsets") > last_batch(stream, "commits")]
 
 
+def _lagging_layers(warehouse: Warehouse) -> list[str]:
+    """The tables that have taken some of staging's batches and not all."""
+    staged = set(warehouse.batches(STAGING))
+    return [table.name for table in (SILVER, FACT) if set() < staged.intersection(warehouse.batches(table)) < staged]
+
+
 def compact(warehouse: Warehouse, table: Table) -> DataFrame:
     """Merge a table's batches into well-sized files in its layout. The batches still count as loaded.
 
-    A stream that was interrupted needs its last batch apart from the others, so it has to be resumed first.
+    An interrupted stream, or a layer that lags behind staging, needs its next batch apart from the others
+    and has to catch up first.
     """
     if streams := _interrupted_streams(warehouse):
         raise LoadRefused(f"finish the current batch of {', '.join(streams)} before compacting")
+    if table.name == STAGING.name and (layers := _lagging_layers(warehouse)):
+        raise LoadRefused(f"refresh {', '.join(layers)} before compacting staging")
     as_stored = replace(table, fields=())
     rows = warehouse.read(as_stored)
     return warehouse.rewrite(as_stored, rows if table.order else rows.hint("rebalance"))

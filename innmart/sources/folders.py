@@ -2,6 +2,7 @@
 
 import time
 import uuid
+from collections import defaultdict
 from collections.abc import Iterator
 from contextlib import contextmanager
 
@@ -17,10 +18,10 @@ class Folders:
     """The file system that holds `root`. It can remove only what it has handed out itself."""
 
     def __init__(self, spark: SparkSession, root: str):
-        self._jvm = spark.sparkContext._jvm
-        self._path = self._jvm.org.apache.hadoop.fs.Path
+        self._path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
         self._fs = self._path(root).getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
         self._own: set[str] = set()
+        self._versions: dict[str, list[str]] = defaultdict(list)
         self.root = self._fs.makeQualified(self._path(root)).toString()
 
     def exists(self, path: str) -> bool:
@@ -44,15 +45,16 @@ class Folders:
         if self.exists(target) or not self._fs.rename(self._path(source), self._path(target)):
             raise OSError(f"cannot move {source} to {target}")
 
-    def write_text(self, folder: str, name: str, text: str) -> None:
-        """Write a small file that appears whole or not at all."""
-        draft = f"{folder}/_{name}"
+    def write_text(self, folder: str, text: str) -> str:
+        """Write a small new file, which appears whole or not at all, and return its path."""
+        draft, path = f"{folder}/_{unique_name()}", self.claim(folder)
         stream = self._fs.create(self._path(draft), False)
         try:
             stream.write(text.encode())
         finally:
             stream.close()
-        self.move(draft, f"{folder}/{name}")
+        self.move(draft, path)
+        return path
 
     def read_text(self, path: str) -> str:
         stream = self._fs.open(self._path(path))
@@ -61,20 +63,32 @@ class Folders:
         finally:
             stream.close()
 
+    def claim(self, parent: str) -> str:
+        """Hand out an unused path under `parent`."""
+        path = f"{parent}/{unique_name()}"
+        self._own.add(path)
+        return path
+
     @contextmanager
     def attempt(self, parent: str) -> Iterator[str]:
         """A new folder under `parent` to write into, discarded again if the block fails."""
-        folder = f"{parent}/{unique_name()}"
-        self._own.add(folder)
+        folder = self.claim(parent)
         try:
             yield folder
         except BaseException:
             self.discard(folder)
             raise
 
-    def discard(self, folder: str) -> None:
-        """Remove a folder that `attempt` handed out, or one directly inside it."""
-        if self._own.isdisjoint({folder, folder.rpartition("/")[0]}):
-            raise ValueError(f"{folder} was not made by this run")
-        self._fs.delete(self._path(folder), True)
-        self._own.discard(folder)
+    def supersede(self, subject: str, path: str) -> None:
+        """Note the newest version of `subject`. Of this run's earlier ones, one stays for readers under way."""
+        versions = self._versions[subject]
+        versions.append(path)
+        if len(versions) > 2:
+            self.discard(versions.pop(0))
+
+    def discard(self, path: str) -> None:
+        """Remove a path that `claim` handed out, or one directly inside it."""
+        if self._own.isdisjoint({path, path.rpartition("/")[0]}):
+            raise ValueError(f"{path} was not made by this run")
+        self._fs.delete(self._path(path), True)
+        self._own.discard(path)

@@ -1,5 +1,8 @@
 """Restores archived export lines to CSV files, so that past deliveries can be loaded again."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -8,7 +11,7 @@ from innmart.model.fields import FIELD_NAMES
 from innmart.operators.lookup import lookup
 from innmart.operators.sizes import shuffle_partitions
 from innmart.sources.datasets import read_export_lines
-from innmart.sources.scratch import materialize, scratch_folder
+from innmart.sources.scratch import materialized, scratch_folder
 
 # About 40 MB of booking lines.
 LINES_PER_PART = 250_000
@@ -20,12 +23,27 @@ def _unskippable(line: Column) -> Column:
 
 
 def _deliveries(lines: DataFrame, lines_per_part: int) -> DataFrame:
-    """Each file's `header`, if it has one, its `last_line` number and how many `parts` it needs."""
-    headers = lines.where("line_no = 1").groupBy("file_id").agg(F.min_by("raw_line", "line_id").alias("header"))
-    sizes = lines.groupBy("file_id").agg(
-        F.greatest(F.max("line_no"), F.lit(1)).alias("last_line"), F.ceil(F.count("*") / lines_per_part).alias("parts")
+    """The `header_id` of each file's header line, if it has one, and how many `parts` the file needs."""
+    return lines.groupBy("file_id").agg(
+        F.min(F.when(F.col("line_no") == 1, F.col("line_id"))).alias("header_id"),
+        F.ceil(F.count("*") / lines_per_part).alias("parts"),
+    )
+
+
+def _in_parts(lines: DataFrame, deliveries: DataFrame) -> DataFrame:
+    """Each line with the `part` that it goes to, and the header once for every part."""
+    line, is_header = F.col("raw_line"), F.col("line_no") == 1
+    standard_headers = deliveries.where("header_id IS NULL").withColumns(
+        {"line_no": F.lit(1), "raw_line": F.lit(",".join(FIELD_NAMES))}
+    )
+    every_part, own_part = F.sequence(F.lit(0), F.col("parts") - 1), F.array(F.pmod(F.xxhash64("line_id"), "parts"))
+    return (
+        lookup(lines, deliveries, ["file_id"], "inner")
+        .where(~is_header | (F.col("line_id") == F.col("header_id")))
+        .unionByName(standard_headers, allowMissingColumns=True)
+        .withColumn("part", F.explode(F.when(is_header, every_part).otherwise(own_part)))
+        .withColumn("raw_line", F.when(~is_header & is_blank(line), line).otherwise(_unskippable(line)))
     )
-    return sizes.join(headers, "file_id", "left")
 
 
 def land_exports(
@@ -33,30 +51,24 @@ def land_exports(
 ) -> None:
     """Add one CSV file per `file_id` to the folder, under `file_id=<id>/part=0`.
 
-    A delivery too long for one task continues in further parts, each under its own copy of the header.
+    The lines of a delivery too long for one task are dealt out to further parts, each under a copy of the header.
     A delivery without a header gets the standard one, unless `skip_headerless` leaves it out.
     """
-    deliveries, line = materialize(_deliveries(lines, lines_per_part)), F.col("raw_line")
-    deliveries = deliveries.dropna() if skip_headerless else deliveries.fillna({"header": ",".join(FIELD_NAMES)})
-    headers = deliveries.select(
-        "file_id", F.expr("explode(sequence(0, parts - 1)) AS part"), _unskippable(F.col("header")).alias("raw_line")
-    )
-    (
-        lookup(lines.where("line_no <> 1"), deliveries.drop("header"), ["file_id"], "inner")
-        .withColumn("part", F.expr("greatest(line_no - 1, 0) * parts DIV last_line"))
-        .withColumn("raw_line", F.when(is_blank(line), line).otherwise(_unskippable(line)))
-        .unionByName(headers, allowMissingColumns=True)
-        .repartition(shuffle_partitions(lines.sparkSession), "file_id", "part")
-        .sortWithinPartitions("file_id", "part", F.asc_nulls_first("line_no"), "line_id")
-        .select("file_id", "part", "raw_line")
-        .write.mode("append")
-        .partitionBy("file_id", "part")
-        .text(folder, lineSep="\n")
-    )
+    with materialized(_deliveries(lines, lines_per_part)) as deliveries:
+        (
+            _in_parts(lines, deliveries.dropna() if skip_headerless else deliveries)
+            .repartition(shuffle_partitions(lines.sparkSession), "file_id", "part")
+            .sortWithinPartitions("file_id", "part", F.col("line_no") != 1, "line_no", "line_id")
+            .select("file_id", "part", "raw_line")
+            .write.mode("append")
+            .partitionBy("file_id", "part")
+            .text(folder, lineSep="\n")
+        )
 
 
-def land_dataset(spark: SparkSession, data_dir: str, skip_headerless: bool = False) -> str:
-    """Restore a dataset's deliveries to a new scratch folder and return its path."""
-    folder = scratch_folder(spark, "landing")
-    land_exports(read_export_lines(spark, data_dir), folder, skip_headerless)
-    return folder
+@contextmanager
+def landed_dataset(spark: SparkSession, data_dir: str, skip_headerless: bool = False) -> Iterator[str]:
+    """A scratch folder that holds a dataset's deliveries as CSV files until the block ends."""
+    with scratch_folder(spark) as folder:
+        land_exports(read_export_lines(spark, data_dir), folder, skip_headerless)
+        yield folder

@@ -11,6 +11,9 @@ from innmart.operators.sizes import source_bytes
 # A few hundred megabytes of the widest table.
 MAX_ROWS_PER_FILE = 10_000_000
 
+# Less data makes only a few files. Sorting each lets filters skip its pages, and a shuffle would add little.
+RANGES_FROM_BYTES = 1 << 30
+
 
 def sized_for(table: Table, rows: DataFrame) -> Table:
     """The table, without its folders if these rows are too few to fill them."""
@@ -18,11 +21,15 @@ def sized_for(table: Table, rows: DataFrame) -> Table:
     return replace(table, folders=()) if too_small else table
 
 
-def _in_sorted_ranges(rows: DataFrame, table: Table) -> DataFrame:
-    """The partition a row came from breaks the last tie, so even a flood of equal rows is split up."""
+def _in_order(rows: DataFrame, table: Table) -> DataFrame:
+    """The rows sorted within each file and, if they fill folders or many files, spread over those in ranges.
+
+    The partition a row came from breaks the last tie between ranges, so even a flood of equal rows is split up.
+    """
     order = [F.expr(expression) for expression in table.order]
-    spread = rows.withColumn("_origin", F.spark_partition_id()).repartitionByRange(*order, "_origin")
-    return spread.drop("_origin").sortWithinPartitions(*order)
+    if table.folders or source_bytes(rows) >= RANGES_FROM_BYTES:
+        rows = rows.withColumn("_origin", F.spark_partition_id()).repartitionByRange(*order, "_origin").drop("_origin")
+    return rows.sortWithinPartitions(*table.folders, *order)
 
 
 def write_table(table: Table, rows: DataFrame, folder: str, keys_above: int = 0) -> None:
@@ -35,7 +42,7 @@ def write_table(table: Table, rows: DataFrame, folder: str, keys_above: int = 0)
     given = [name for name in table.columns if name in rows.columns]
     rows = rows.selectExpr(*given)
     if table.order:
-        rows = _in_sorted_ranges(rows, table)
+        rows = _in_order(rows, table)
     first_key = max(keys_above, 0) + 1
     defaults = {"load_ts": "current_timestamp()", table.key: f"monotonically_increasing_id() + {first_key}"}
     values = {name: name if name in given else defaults.get(name, name) for name in table.columns}

@@ -2,11 +2,12 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
 
-from innmart.sources.folders import unique_name
+from innmart.sources.folders import Folders, unique_name
 from innmart.sources.warehouse import Warehouse
 
 
@@ -22,9 +23,15 @@ def scratch_root(spark: SparkSession) -> str:
     return f"{shared.rstrip('/')}/innmart"
 
 
-def scratch_folder(spark: SparkSession, purpose: str) -> str:
-    """The path of a folder that does not exist yet."""
-    return f"{scratch_root(spark)}/{purpose}-{unique_name()}"
+@contextmanager
+def scratch_folder(spark: SparkSession) -> Iterator[str]:
+    """The path of a new folder, which is removed with all it holds when the block ends."""
+    folders = Folders(spark, scratch_root(spark))
+    folder = folders.claim(folders.root)
+    try:
+        yield folder
+    finally:
+        folders.discard(folder)
 
 
 def scratch_database() -> str:
@@ -36,8 +43,18 @@ def scratch_warehouse(spark: SparkSession) -> Warehouse:
     return Warehouse(spark, scratch_database(), scratch_root(spark))
 
 
-def materialize(rows: DataFrame, read_as: StructType | None = None) -> DataFrame:
-    """The rows written once and read back: cuts the lineage, fixes their values and gives them a known size."""
-    folder = scratch_folder(rows.sparkSession, "step")
+def _written_to(folder: str, rows: DataFrame) -> DataFrame:
     rows.write.parquet(folder)
-    return rows.sparkSession.read.schema(read_as or rows.schema).parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+
+
+def materialize(rows: DataFrame) -> DataFrame:
+    """The rows written once and read back: cuts the lineage, fixes their values and gives them a known size."""
+    return _written_to(f"{scratch_root(rows.sparkSession)}/step-{unique_name()}", rows)
+
+
+@contextmanager
+def materialized(rows: DataFrame) -> Iterator[DataFrame]:
+    """`materialize` for rows that nothing reads after the block, so that their files need not stay."""
+    with scratch_folder(rows.sparkSession) as folder:
+        yield _written_to(folder, rows)

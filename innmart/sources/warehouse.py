@@ -9,7 +9,6 @@ Files of earlier runs are never removed. One job at a time may write to a table.
 
 import json
 import re
-from collections import defaultdict
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import replace
@@ -23,6 +22,7 @@ from innmart.functions.text import sql_literal
 from innmart.model.fields import Field
 from innmart.model.tables import Table
 from innmart.operators.sizes import source_bytes
+from innmart.sources.definitions import SavedDefinitions
 from innmart.sources.folders import Folders, unique_name
 from innmart.sources.layout import sized_for, write_table
 
@@ -51,10 +51,15 @@ def _declared(table: Table, rows: DataFrame) -> Table:
     return table if table.fields else replace(table, fields=_fields_of(rows))
 
 
+def _partition_spec(folder_name: str) -> str:
+    column, _, value = folder_name.partition("=")
+    return f"PARTITION ({column} = {sql_literal(unquote(value))})"
+
+
 class Warehouse:
     """The database `database`, with its files under `root` (by default Spark's warehouse directory).
 
-    Catalog statements are also saved beside the data. A session whose catalog does not know the database,
+    The definitions are also saved beside the data. A session whose catalog does not know the database,
     as with Spark's default in-memory catalog, gets its tables and views back by opening it.
     """
 
@@ -66,7 +71,6 @@ class Warehouse:
         self._catalog_folder = f"{self._home}/catalog"
         if spark.catalog.databaseExists(self.database) and not self.folders.exists(self._catalog_folder):
             raise ValueError(f"the database {self.database} exists, but is no warehouse under {self.folders.root}")
-        self._published: dict[str, list[str]] = defaultdict(list)
         builds = self.folders.names(f"{self._home}/builds")
         self._enter_build(builds[-1] if builds else unique_name())
 
@@ -75,7 +79,6 @@ class Warehouse:
         if not self.folders.is_empty(self._catalog_folder):
             raise ValueError(f"{self.database} holds managed tables, whose files a reset would destroy")
         self.spark.sql(f"DROP DATABASE IF EXISTS `{self.database}` CASCADE")
-        self._published.clear()
         self._enter_build(unique_name())
 
     def qualified(self, name: str) -> str:
@@ -111,11 +114,15 @@ class Warehouse:
         return self.read(table)
 
     def rewrite(self, table: Table, rows: DataFrame) -> DataFrame:
-        """Like `replace`, for rows that stand for the table's present ones: its batches still count as loaded."""
+        """Like `replace`, for rows that stand for the table's present ones: its batches still count as loaded.
+
+        The first batch takes all the rows, and the others stay on as empty folders.
+        """
         table = _declared(table, rows)
+        first, *others = self.batches(table) or [BASE_BATCH]
         with self._new_version(table) as version:
-            write_table(sized_for(table, rows), rows, f"{version}/{BATCH}={BASE_BATCH}")
-            for batch in self.batches(table):
+            write_table(sized_for(table, rows), rows, f"{version}/{BATCH}={first}")
+            for batch in others:
                 self.folders.make(f"{version}/{BATCH}={batch}")
         return self.read(table)
 
@@ -163,38 +170,36 @@ class Warehouse:
         """Declare, unless it exists, a table for `swap_partitions`. It has one folder column, never null."""
         if not self.exists(table):
             (column,) = table.folders
-            self._change_catalog(
+            create = (
                 f"CREATE TABLE {self.qualified(table.name)} ({table.schema}) USING parquet PARTITIONED BY ({column})"
                 f" LOCATION {sql_literal(f'{self._table_folder(table)}/catalog')}"
             )
+            self.spark.sql(create)
+            self._definitions.save_table(table.name, {table.name: create})
 
     def swap_partitions(self, table: Table, rows: DataFrame) -> None:
         """Replace the partitions that `rows` fall into, each in one step, and leave the others alone."""
-        (column,) = table.folders
         table, name = _declared(table, rows), self.qualified(table.name)
         with self.folders.attempt(self._table_folder(table)) as version:
             write_table(table, rows, version)
         self.create_swappable(table)
         stored = {row.partition for row in self.spark.sql(f"SHOW PARTITIONS {name}").collect()}
-        written, statements, additions = self.folders.names(version), [], []
-        for partition in written:
-            spec = f"PARTITION ({column} = {sql_literal(unquote(partition.removeprefix(f'{column}=')))})"
-            location = f"LOCATION {sql_literal(f'{version}/{partition}')}"
-            if partition in stored:
-                statements.append(f"ALTER TABLE {name} {spec} SET {location}")
-            else:
-                additions.append(f"{spec} {location}")
-        if additions:
-            statements.append(f"ALTER TABLE {name} ADD {' '.join(additions)}")
-        self._change_catalog(*statements)
-        for partition in written:
-            self._retire_older(f"{table.name}/{partition}", f"{version}/{partition}")
+        written = {each: f"LOCATION {sql_literal(f'{version}/{each}')}" for each in self.folders.names(version)}
+        placed = {each: f"{_partition_spec(each)} {location}" for each, location in written.items()}
+        for each in written.keys() & stored:
+            self.spark.sql(f"ALTER TABLE {name} {_partition_spec(each)} SET {written[each]}")
+        if added := written.keys() - stored:
+            self.spark.sql(f"ALTER TABLE {name} ADD {' '.join(placed[each] for each in added)}")
+        self._definitions.save_table(table.name, {each: f"ALTER TABLE {name} ADD {placed[each]}" for each in written})
+        for each in written:
+            self.folders.supersede(f"{self._table_folder(table)}/{each}", f"{version}/{each}")
 
     def publish_views(self, queries: dict[str, str]) -> None:
         """Create or replace views, by name. A view may read those before it."""
-        self._change_catalog(
-            *(f"CREATE OR REPLACE VIEW {self.qualified(name)} AS {query}" for name, query in queries.items())
-        )
+        statements = {name: f"CREATE OR REPLACE VIEW {self.qualified(name)} AS {sql}" for name, sql in queries.items()}
+        for statement in statements.values():
+            self.spark.sql(statement)
+        self._definitions.save_views(statements)
 
     def location(self, table: Table) -> str:
         """The folder that the table points at."""
@@ -203,15 +208,16 @@ class Warehouse:
 
     @cached_property
     def _footer_session(self) -> SparkSession:
-        """A session that answers `max` from Parquet footers, without reading any rows."""
+        """A session of its own for the settings that push aggregates into Parquet, so the caller's are untouched."""
         session = self.spark.newSession()
         session.conf.set("spark.sql.sources.useV1SourceList", "")
         session.conf.set("spark.sql.parquet.aggregatePushdown", True)
         return session
 
     def _largest_key(self, table: Table) -> int:
-        reader = self._footer_session.read.schema(f"{table.key} bigint").option("recursiveFileLookup", True)
-        return reader.parquet(self.location(table)).agg(F.max(table.key)).first()[0] or 0
+        """Answered from Parquet footers. Spark finds their columns by position, so it needs the whole schema."""
+        stored = self._footer_session.read.schema(self.relation(table.name).schema).parquet(self.location(table))
+        return stored.agg(F.max(table.key)).first()[0] or 0
 
     def _table_folder(self, table: Table) -> str:
         return f"{self.tables_folder}/{_plain_name(table.name)}"
@@ -223,19 +229,12 @@ class Warehouse:
         """Use the build's folder, and restore its database if the catalog lacks it."""
         self.folder = f"{self._home}/builds/{build}"
         self.tables_folder, self.streams_folder = f"{self.folder}/tables", f"{self.folder}/streams"
-        self._statements = f"{self.folder}/statements"
-        self.folders.make(self._statements)
+        self._definitions = SavedDefinitions(self.folders, f"{self.folder}/definitions")
+        self.folders.make(self.folder)
         if not self.spark.catalog.databaseExists(self.database):
             self.spark.sql(f"CREATE DATABASE `{self.database}` LOCATION {sql_literal(self._catalog_folder)}")
-            for name in self.folders.names(self._statements):
-                for statement in json.loads(self.folders.read_text(f"{self._statements}/{name}")):
-                    self.spark.sql(statement)
-
-    def _change_catalog(self, *statements: str) -> None:
-        for statement in statements:
-            self.spark.sql(statement)
-        if statements:
-            self.folders.write_text(self._statements, f"{unique_name()}.json", json.dumps(statements))
+            for statement in self._definitions.statements():
+                self.spark.sql(statement)
 
     def _read_folder(self, table: Table, folder: str) -> DataFrame:
         return self.spark.read.schema(table.schema).parquet(folder).selectExpr(*table.columns)
@@ -251,13 +250,8 @@ class Warehouse:
             raise ValueError(f"{name} exists with other columns; reset the warehouse to change them")
         with self.folders.attempt(self._table_folder(table)) as version:
             yield version
-        create = f"CREATE TABLE {name} ({table.schema}, {BATCH} string) USING parquet"
-        self._change_catalog(f"{f'ALTER TABLE {name} SET' if existed else create} LOCATION {sql_literal(version)}")
-        self._retire_older(table.name, version)
-
-    def _retire_older(self, subject: str, folder: str) -> None:
-        """Of the folders this run published for `subject`, keep the newest and one for queries under way."""
-        published = self._published[subject]
-        published.append(folder)
-        if len(published) > 2:
-            self.folders.discard(published.pop(0))
+        location = f"LOCATION {sql_literal(version)}"
+        create = f"CREATE TABLE {name} ({table.schema}, {BATCH} string) USING parquet {location}"
+        self.spark.sql(f"ALTER TABLE {name} SET {location}" if existed else create)
+        self._definitions.save_table(table.name, {table.name: create})
+        self.folders.supersede(self._table_folder(table), version)

@@ -21,7 +21,8 @@ from innmart.plans.corrections import latest_corrections
 from innmart.sources.datasets import read_corrections, read_staged
 from innmart.sources.scratch import scratch_warehouse
 from innmart.sources.warehouse import BATCH, Warehouse
-from innmart.streaming.runner import as_stream, replay, start_job
+from innmart.streaming.replay import replaying
+from innmart.streaming.runner import start_job
 
 LATE_AFTER = datetime.timedelta(days=7)
 EARLY_WITHIN = datetime.timedelta(days=2)
@@ -170,8 +171,9 @@ def start_early_matching(
 def stream_upsert_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the corrections, across restarts, into a table of each booking's current state."""
     warehouse = scratch_warehouse(spark)
-    feed, corrections = as_stream(read_corrections(spark, data_dir), "received_ts")
-    replay(partial(start_state_upsert, warehouse, corrections), feed)
+    with replaying(spark) as replay:
+        corrections = replay.stream(read_corrections(spark, data_dir), "received_ts")
+        replay.run(partial(start_state_upsert, warehouse, corrections))
     return warehouse.read(BOOKING_STATE).select(
         "psa_row_id", "correction_id", "changed_ts", "is_deleted", *CORRECTED_COLUMNS
     )
@@ -180,15 +182,17 @@ def stream_upsert_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_daily_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the corrections, across restarts, and count them per hotel and day, with late ones apart."""
     warehouse = scratch_warehouse(spark)
-    feed, corrections = as_stream(read_corrections(spark, data_dir), "received_ts")
-    replay(partial(start_daily_counts, warehouse, corrections, read_staged(spark, data_dir)), feed)
+    with replaying(spark) as replay:
+        corrections = replay.stream(read_corrections(spark, data_dir), "received_ts")
+        replay.run(partial(start_daily_counts, warehouse, corrections, read_staged(spark, data_dir)))
     return warehouse.relation(DAILY_VIEW)
 
 
 def stream_early_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream bookings and corrections, across restarts, and flag bookings restated within two days of loading."""
     warehouse = scratch_warehouse(spark)
-    booking_feed, staged = as_stream(read_staged(spark, data_dir).select(MATCHED_COLUMNS), "load_ts")
-    correction_feed, corrections = as_stream(read_corrections(spark, data_dir), "received_ts")
-    replay(partial(start_early_matching, warehouse, staged, corrections), booking_feed, correction_feed)
+    with replaying(spark) as replay:
+        staged = replay.stream(read_staged(spark, data_dir).select(MATCHED_COLUMNS), "load_ts")
+        corrections = replay.stream(read_corrections(spark, data_dir), "received_ts")
+        replay.run(partial(start_early_matching, warehouse, staged, corrections))
     return warehouse.read(EARLY_CORRECTIONS)

@@ -6,20 +6,23 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from innmart.model.dimensions import DIMENSIONS, NATURAL_COLUMNS
-from innmart.model.tables import SILVER, STAGING, TRACED_FACT
+from innmart.model.tables import SILVER, STAGING
 from innmart.operators.bookings import conform
 from innmart.plans.facts import stored_star
-from innmart.plans.increments import append_bookings
-from innmart.sources.datasets import read_staged
+from innmart.plans.increments import append_bookings, create_empty_star
+from innmart.sources.datasets import read_export_lines, read_staged
 from innmart.sources.exports import bind_by_position, read_data_lines
-from innmart.sources.landing import land_dataset
-from innmart.sources.scratch import scratch_warehouse
+from innmart.sources.scratch import materialized, scratch_warehouse
 from innmart.sources.warehouse import Warehouse
-from innmart.streaming.runner import Feed, as_stream, replay, start_job
+from innmart.streaming.replay import replaying
+from innmart.streaming.runner import start_job
 
 # A backlog is worked off a terabyte at a time, and a file is loaded however old its time stamp is.
 WATCH_OPTIONS = {"maxBytesPerTrigger": 1 << 40, "maxFileAge": "36500d"}
 
+# The staged columns that members and fact rows are made from.
+STAR_INPUTS = [name for name in STAGING.columns if name in (STAGING.key, *SILVER.columns)]
+
 
 def start_export_load(warehouse: Warehouse, landing_folder: str, every: str | None = None) -> StreamingQuery:
     """Watch a folder and append each CSV file to staging and silver exactly once. Files must arrive whole."""
@@ -36,32 +39,29 @@ def start_export_load(warehouse: Warehouse, landing_folder: str, every: str | No
 
 def start_star_load(warehouse: Warehouse, staged: DataFrame, every: str | None = None) -> StreamingQuery:
     """Add a stream of staged bookings to a star whose keys all have members, inserting members as they appear."""
-    for table in (TRACED_FACT, *(dimension.table for dimension in DIMENSIONS)):
-        warehouse.create_empty(table)
+    create_empty_star(warehouse)
 
     def load(arrived: DataFrame, batch: str) -> None:
-        # Spark cannot prune a micro-batch's columns, so uncached it would be read whole for every dimension.
-        arrived.persist()
-        try:
-            append_bookings(warehouse, arrived, batch, keys_may_dangle=False)
-        finally:
-            arrived.unpersist()
+        # Spark cannot prune a micro-batch's columns, so left as it is it would be read whole for every dimension.
+        with materialized(arrived) as bookings:
+            append_bookings(warehouse, bookings, batch, keys_may_dangle=False)
 
-    needed = [name for name in STAGING.columns if name in (STAGING.key, *SILVER.columns)]
-    return start_job(warehouse, "star", staged.select(needed), load, every)
+    return start_job(warehouse, "star", staged.select(STAR_INPUTS), load, every)
 
 
 def stream_exports_to_silver(spark: SparkSession, data_dir: str) -> DataFrame:
     """Let the delivered CSV files arrive in a watched folder, across restarts, and return the silver table."""
-    warehouse, feed = scratch_warehouse(spark), Feed(spark, land_dataset(spark, data_dir))
-    replay(partial(start_export_load, warehouse, feed.inbox), feed)
+    warehouse = scratch_warehouse(spark)
+    with replaying(spark) as replay:
+        replay.run(partial(start_export_load, warehouse, replay.export_folder(read_export_lines(spark, data_dir))))
     return warehouse.read(SILVER)
 
 
 def stream_star_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the staged bookings into an empty star, across restarts; list each fact row with its members' values."""
     warehouse = scratch_warehouse(spark)
-    feed, staged = as_stream(read_staged(spark, data_dir), "load_ts")
-    replay(partial(start_star_load, warehouse, staged), feed)
+    with replaying(spark) as replay:
+        staged = replay.stream(read_staged(spark, data_dir).select(STAR_INPUTS), "load_ts")
+        replay.run(partial(start_star_load, warehouse, staged))
     resolved = stored_star(warehouse).resolve(*DIMENSIONS)
     return resolved.select("psa_row_id", *NATURAL_COLUMNS, "est_room_revenue")

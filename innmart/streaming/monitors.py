@@ -22,7 +22,8 @@ from innmart.reports.kpis import kpis_by_hotel
 from innmart.sources.datasets import read_mart, read_staged
 from innmart.sources.scratch import scratch_warehouse
 from innmart.sources.warehouse import Warehouse
-from innmart.streaming.runner import as_stream, replay, start_job
+from innmart.streaming.replay import replaying
+from innmart.streaming.runner import start_job
 
 LIVE_KPIS = Table(
     "live_kpis",
@@ -61,8 +62,8 @@ def start_load_monitor(warehouse: Warehouse, staged: DataFrame, every: str | Non
 def stream_resort_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the mart's fact rows, across restarts, and return the resort's KPI table as it then stands."""
     warehouse, mart = scratch_warehouse(spark), read_mart(spark, data_dir)
-    feed, fact = as_stream(mart.fact, "load_ts")
-    replay(partial(start_kpi_monitor, warehouse, fact, mart.members), feed)
+    with replaying(spark) as replay:
+        replay.run(partial(start_kpi_monitor, warehouse, replay.stream(mart.fact, "load_ts"), mart.members))
     return warehouse.read(LIVE_KPIS)
 
 
@@ -70,6 +71,6 @@ def stream_load_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the staged bookings, across restarts, and return the sanity checks of each day of loading."""
     warehouse = scratch_warehouse(spark)
     checked = read_staged(spark, data_dir).select("load_ts", "children", "agent", "company", *CLASSIC_REQUIRED_COLUMNS)
-    feed, staged = as_stream(checked, "load_ts")
-    replay(partial(start_load_monitor, warehouse, staged), feed)
+    with replaying(spark) as replay:
+        replay.run(partial(start_load_monitor, warehouse, replay.stream(checked, "load_ts")))
     return warehouse.read(LOAD_QUALITY)

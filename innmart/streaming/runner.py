@@ -1,4 +1,4 @@
-"""Starts streaming jobs, and replays stored rows through them.
+"""Starts streaming jobs.
 
 Each job hands its micro-batches to the warehouse under a name made from the batch's number. Spark repeats
 a batch that a stop interrupted, with the same number and rows, and the warehouse takes each name once.
@@ -6,16 +6,11 @@ a batch that a stop interrupted, with the same number and rows, and the warehous
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from innmart.sources.folders import Folders
-from innmart.sources.scratch import scratch_folder
 from innmart.sources.warehouse import Warehouse
 
-REPLAY_BATCHES = 3
-
 
 def start_job(
     warehouse: Warehouse,
@@ -40,42 +35,3 @@ def start_job(
         .trigger(**({"processingTime": every} if every else {"availableNow": True}))
         .start()
     )
-
-
-class Feed:
-    """Lets the subfolders of a scratch folder arrive in an `inbox`, a share at a time."""
-
-    def __init__(self, spark: SparkSession, queue: str):
-        self.inbox = scratch_folder(spark, "inbox")
-        self._queue = queue
-        self._folders = Folders(spark, queue)
-        self._folders.make(self.inbox)
-        self._names = self._folders.names(queue)
-
-    def deliver(self, batch: int) -> None:
-        first, last = (len(self._names) * edge // REPLAY_BATCHES for edge in (batch, batch + 1))
-        for name in self._names[first:last]:
-            self._folders.move(f"{self._queue}/{name}", f"{self.inbox}/{name}")
-
-
-def as_stream(rows: DataFrame, arrived: str) -> tuple[Feed, DataFrame]:
-    """A feed of all the rows, in equal spans of the timestamp `arrived`, and the stream that receives it."""
-    spark, second = rows.sparkSession, F.unix_seconds(arrived)
-    first, last = (bound or 0 for bound in rows.agg(F.min(second), F.max(second)).first())
-    queue = scratch_folder(spark, "queue")
-    span = F.width_bucket(second, F.lit(first), F.lit(last + 1), REPLAY_BATCHES)
-    rows.withColumn("span", span).write.partitionBy("span").parquet(queue)
-    feed = Feed(spark, queue)
-    return feed, spark.readStream.schema(rows.schema).option("recursiveFileLookup", True).parquet(feed.inbox)
-
-
-def replay(start: Callable[[], StreamingQuery], *feeds: Feed) -> None:
-    """Deliver the feeds batch by batch. After each the job catches up and stops, as it would on a schedule."""
-    for batch in range(REPLAY_BATCHES):
-        for feed in feeds:
-            feed.deliver(batch)
-        query = start()
-        try:
-            query.awaitTermination()
-        finally:
-            query.stop()

@@ -16,6 +16,7 @@ from innmart.operators.components import connected_components
 from innmart.operators.lookup import lookup, narrow_to
 from innmart.operators.numbering import with_position, with_succession
 from innmart.operators.quantiles import exact_quantiles
+from innmart.sources.datasets import read_staged
 from tests.compare import plan_of, rows_of
 
 
@@ -51,6 +52,23 @@ def test_a_salted_lookup_spreads_hot_keys_over_tasks(as_if_large, skewed, names)
     assert max(per_task.values()) < 6000 / 4
 
 
+def test_hot_keys_may_be_found_in_other_rows_without_changing_the_result(as_if_large, skewed, names):
+    misleading = skewed.selectExpr("id % 2 AS key")
+    assert rows_of(lookup(skewed, names, ["key"], sample_from=misleading)) == rows_of(lookup(skewed, names, ["key"]))
+
+
+def test_keys_of_different_types_are_refused_rather_than_missed(as_if_large, skewed, names):
+    with pytest.raises(TypeError, match="same types"):
+        lookup(skewed, names.withColumn("key", F.col("key").cast("int")), ["key"])
+
+
+def test_one_column_of_a_large_table_is_not_small(spark, test_data, configure):
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)
+    ids = read_staged(spark, str(test_data / "sf0.1")).select("psa_row_id")
+    assert sizes.estimated_bytes(ids) < sizes.ALWAYS_BROADCAST_BYTES
+    assert not sizes.is_small(ids)
+
+
 def test_only_a_large_table_is_narrowed_to_a_small_batch(spark, as_if_large, monkeypatch, names):
     batch = spark.range(3).selectExpr("nullif(id, 0) AS key")
     assert narrow_to(names, batch, ["key"]) is names

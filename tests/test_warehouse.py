@@ -10,10 +10,11 @@ from pyspark.sql import functions as F
 
 from innmart.model.fields import LOAD_TS, Field, key
 from innmart.model.tables import FACT, Table
+from innmart.plans.silver import load_silver
 from innmart.plans.upkeep import compact, unused_folders
-from innmart.sources.datasets import read_mart
+from innmart.sources.datasets import read_mart, read_staged
 from innmart.sources.folders import Folders
-from innmart.sources.scratch import materialize, scratch_database
+from innmart.sources.scratch import materialize, materialized, scratch_database
 from innmart.sources.warehouse import Warehouse
 from tests.compare import column_of, plan_of, rows_of
 
@@ -53,6 +54,13 @@ def test_a_batch_is_taken_once_and_gets_keys_above_all_stored(spark, warehouse):
     assert warehouse.batches(NUMBERS) == ["a", "b", "none"]
 
 
+def test_new_keys_exceed_the_stored_ones_wherever_the_key_column_stands(spark, warehouse):
+    table = Table("key_last", (Field("id", "bigint"), key("row_key")), key="row_key")
+    warehouse.replace(table, spark.range(3).selectExpr("id", "id + 1000 AS row_key"))
+    warehouse.append(table, spark.range(1, numPartitions=1), "more")
+    assert warehouse.read_batch(table, "more").first().row_key == 1003
+
+
 def test_compacting_merges_files_and_remembers_the_batches(spark, warehouse):
     warehouse.create_empty(NUMBERS)
     for batch in ("a", "b"):
@@ -61,6 +69,7 @@ def test_compacting_merges_files_and_remembers_the_batches(spark, warehouse):
     assert len(files_of(compact(warehouse, NUMBERS))) == 1
     warehouse.append(NUMBERS, spark.range(20), "a")
     assert rows_of(warehouse.read(NUMBERS)) == before
+    assert warehouse.batches(NUMBERS) == ["a", "b"]
     assert unused_folders(warehouse) == [superseded]
 
 
@@ -85,6 +94,16 @@ def test_a_new_catalog_gets_tables_and_views_back(spark, tmp_path):
     assert Warehouse(spark, database, root).relation("total").first().n == 5
 
 
+def test_a_new_catalog_gets_the_latest_partitions_back_from_few_files(spark, tmp_path):
+    database, table = scratch_database(), Table("by_name", folders=("name",))
+    first = Warehouse(spark, database, str(tmp_path))
+    for number, name in enumerate(["a/b", "c", "c", "c"]):
+        first.swap_partitions(table, spark.range(number, number + 1).withColumn("name", F.lit(name)))
+    spark.sql(f"DROP DATABASE {database} CASCADE")
+    assert set(rows_of(Warehouse(spark, database, str(tmp_path)).read(table))) == {(0, "a/b"), (3, "c")}
+    assert len(first.folders.names(f"{first.folder}/definitions/tables/{table.name}")) == 2
+
+
 def test_reset_empties_one_database_and_removes_no_data(spark, tmp_path):
     ours, neighbour = (Warehouse(spark, scratch_database(), str(tmp_path)) for _ in range(2))
     files = files_of(ours.replace(NUMBERS, spark.range(3)))
@@ -123,6 +142,25 @@ def test_scratch_space_lies_in_the_sessions_checkpoint_folder(spark):
     assert Path(urlparse(shared).path) in file.parents
 
 
+def test_rows_materialized_for_a_block_leave_no_files_even_if_it_fails(spark):
+    with pytest.raises(ZeroDivisionError), materialized(spark.range(1, numPartitions=1)) as rows:
+        (file,) = files_of(rows)
+        raise ZeroDivisionError
+    assert not file.parent.exists()
+
+
+def test_a_small_fact_is_sorted_within_each_file(spark, warehouse, test_data):
+    fact = read_mart(spark, str(test_data / "sf0.001")).fact.dropna(subset=FACT.order).repartition(3)
+    files = [pq.read_table(path).to_pandas() for path in files_of(warehouse.replace(FACT, fact))]
+    assert all(rows.set_index(list(FACT.order)).index.is_monotonic_increasing for rows in files)
+
+
+def test_a_large_silver_table_keeps_each_month_in_few_files(spark, warehouse, test_data, as_if_large):
+    silver = load_silver(warehouse, read_staged(spark, str(test_data / "sf0.01")))
+    july = silver.where("trunc(arrival_date, 'month') = DATE '2023-07-01'")
+    assert len(rows_of(july.select(F.input_file_name()))) <= 2 < len(files_of(silver))
+
+
 def test_the_fact_layout_splits_a_hot_hotel_and_lets_filters_skip(spark, warehouse, test_data, as_if_large):
     fact = read_mart(spark, str(test_data / "sf0.01")).fact.withColumn("hotel_key", F.expr("sign(booking_key % 9)"))
     stored = warehouse.replace(FACT, fact)
