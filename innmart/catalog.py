@@ -1,24 +1,35 @@
-"""The library's queries: its public functions that take `(spark, data_dir)` and return a DataFrame."""
+"""What the library can run by name, found from the signatures of its public functions."""
 
 import importlib
 import inspect
 import pkgutil
 from collections.abc import Callable
+from types import ModuleType
 
 from pyspark.sql import DataFrame, SparkSession
 
 from innmart import insights, plans, quality, reports, streaming
+from innmart.operators.star import Star
 
-Query = Callable[[SparkSession, str], DataFrame]
 
+def all_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
+    """The functions of `(spark, data_dir)`, each of which runs one job on a dataset."""
+    return _functions_of(["spark", "data_dir"], plans, quality, reports, insights, streaming)
 
-def all_queries() -> dict[str, Query]:
-    """Every query by name, package by package."""
-    queries = {}
-    for package in (plans, quality, reports, insights, streaming):
+
+def star_reports() -> dict[str, Callable[[Star], DataFrame]]:
+    """The checks and reports that need nothing but a star, such as that of a warehouse."""
+    return _functions_of(["star"], quality, reports)
+
+
+def _functions_of(arguments: list[str], *packages: ModuleType) -> dict[str, Callable]:
+    """By name, the packages' public functions that require exactly these arguments."""
+    functions = {}
+    for package in packages:
         for found in pkgutil.iter_modules(package.__path__, f"{package.__name__}."):
             for name, function in inspect.getmembers(importlib.import_module(found.name), inspect.isfunction):
-                is_public = function.__module__ == found.name and not name.startswith("_")
-                if is_public and list(inspect.signature(function).parameters) == ["spark", "data_dir"]:
-                    queries[name] = function
-    return queries
+                parameters = inspect.signature(function).parameters.values()
+                required = [each.name for each in parameters if each.default is each.empty]
+                if function.__module__ == found.name and not name.startswith("_") and required == arguments:
+                    functions[name] = function
+    return functions

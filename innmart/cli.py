@@ -6,17 +6,22 @@ import logging
 import sys
 from collections.abc import Callable, Sequence
 
-from innmart.catalog import all_queries
+from pyspark.sql import DataFrame
+
+from innmart.catalog import all_queries, star_reports
 from innmart.model.tables import EXPORT_LINES
+from innmart.plans.facts import stored_star
 from innmart.plans.rebuild import LAYERS, RebuildOptions, rebuild
 from innmart.plans.refresh import refresh
-from innmart.plans.staging import append_new_deliveries
+from innmart.plans.repairs import merge_members, repair_orphans
+from innmart.plans.staging import Dialect, append_new_deliveries
 from innmart.plans.upkeep import LAYER_TABLES, compact, unused_folders
 from innmart.quality.constraints import LoadRefused
 from innmart.reports.dashboard import RESORT
 from innmart.session import build_session
 from innmart.sources.archive import archive_exports
 from innmart.sources.warehouse import Warehouse
+from innmart.streaming.corrections import APPENDED_TABLES
 from innmart.streaming.loads import start_export_load
 
 
@@ -24,9 +29,16 @@ def _open(args: argparse.Namespace) -> Warehouse:
     return Warehouse(build_session(), args.database, args.root)
 
 
+def _deliver(result: DataFrame, args: argparse.Namespace) -> None:
+    if args.output:
+        result.write.parquet(args.output)
+    else:
+        result.show(args.rows, truncate=False)
+
+
 def _rebuild(args: argparse.Namespace) -> None:
     """Drop the database and rebuild it from a folder of CSV exports."""
-    options = RebuildOptions(args.hotel, args.corrected, args.strict_dates, args.fold_spellings)
+    options = RebuildOptions(args.hotel, args.corrected, args.strict_dates, args.fold_spellings, Dialect(args.dialect))
     rebuild(
         build_session(), args.folder, args.database, args.through, root=args.root, options=options, resume=args.resume
     )
@@ -54,15 +66,27 @@ def _sql(args: argparse.Namespace) -> None:
     previous = catalog.currentDatabase()
     catalog.setCurrentDatabase(warehouse.database)
     try:
-        warehouse.spark.sql(args.statement).show(args.rows, truncate=False)
+        _deliver(warehouse.spark.sql(args.statement), args)
     finally:
         catalog.setCurrentDatabase(previous)
 
 
+def _report(args: argparse.Namespace) -> None:
+    """Run a check or a report on a warehouse's star."""
+    _deliver(star_reports()[args.report](stored_star(_open(args))), args)
+
+
+def _repair(args: argparse.Namespace) -> None:
+    """Merge the star's duplicate members, then point keys without a member at unknown members."""
+    warehouse = _open(args)
+    merge_members(warehouse, stored_star(warehouse))
+    print(f"{repair_orphans(warehouse, stored_star(warehouse)).count()} bookings had keys without a member")
+
+
 def _tidy(args: argparse.Namespace) -> None:
-    """Merge the layers' appended batches, then list the folders that no table needs any more."""
+    """Merge appended batches, then list the folders that no table needs any more."""
     warehouse = _open(args)
-    for table in LAYER_TABLES:
+    for table in (*LAYER_TABLES, *APPENDED_TABLES):
         if len(warehouse.batches(table)) > 1:
             compact(warehouse, table)
     print(*unused_folders(warehouse), sep="\n")
@@ -74,18 +98,15 @@ def _archive(args: argparse.Namespace) -> None:
 
 
 def _list(_: argparse.Namespace) -> None:
-    """List the queries."""
-    for name, query in all_queries().items():
-        print(f"{name}: {inspect.getdoc(query)}")
+    """List what `run` and `report` take."""
+    for command, functions in (("run", all_queries()), ("report", star_reports())):
+        for name, function in functions.items():
+            print(f"{command} {name}: {inspect.getdoc(function).splitlines()[0]}")
 
 
 def _run(args: argparse.Namespace) -> None:
     """Run a query on a dataset."""
-    result = all_queries()[args.query](build_session(), args.data_dir)
-    if args.output:
-        result.write.parquet(args.output)
-    else:
-        result.show(args.rows, truncate=False)
+    _deliver(all_queries()[args.query](build_session(), args.data_dir), args)
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -94,6 +115,7 @@ def _parser() -> argparse.ArgumentParser:
         "database": {"help": "name of the warehouse's database"},
         "data_dir": {"help": "folder with one <table>.parquet per table"},
         "query": {"choices": all_queries(), "metavar": "query", "help": "a name that `list` prints"},
+        "report": {"choices": star_reports(), "metavar": "report", "help": "a name that `list` prints"},
         "statement": {"help": "Spark SQL"},
         "--root": {"help": "folder that holds warehouses (default: spark.sql.warehouse.dir)"},
         "--through": {"choices": LAYERS, "default": "gold", "help": "last layer to build"},
@@ -102,6 +124,11 @@ def _parser() -> argparse.ArgumentParser:
         "--corrected": {"action": "store_true", "help": "load each booking exactly once; keep unknowns out of KPIs"},
         "--strict-dates": {"action": "store_true", "help": "refuse impossible or malformed dates"},
         "--fold-spellings": {"action": "store_true", "help": "ignore case and accents in dimension values"},
+        "--dialect": {
+            "choices": [each.value for each in Dialect],
+            "default": Dialect.POSITIONAL.value,
+            "help": "bind fields by position, by header name, or by position with backslash escapes",
+        },
         "--every": {"help": "keep running at this interval, such as '5 minutes' (default: catch up and stop)"},
         "--output": {"help": "new folder to write the whole result to, as Parquet"},
         "--rows": {"type": int, "default": 50, "help": "rows to print"},
@@ -115,12 +142,14 @@ def _parser() -> argparse.ArgumentParser:
         for argument in takes:
             subparser.add_argument(argument, **arguments[argument])
 
-    variants = ("--hotel", "--corrected", "--strict-dates", "--fold-spellings")
+    variants = ("--hotel", "--corrected", "--strict-dates", "--fold-spellings", "--dialect")
     command("rebuild", _rebuild, "folder", "database", "--root", "--through", "--resume", *variants)
     command("append", _append, "folder", "database", "--root")
     command("watch", _watch, "folder", "database", "--root", "--every")
     command("refresh", _refresh, "database", "--root")
-    command("sql", _sql, "database", "statement", "--root", "--rows")
+    command("sql", _sql, "database", "statement", "--root", "--output", "--rows")
+    command("report", _report, "database", "report", "--root", "--output", "--rows")
+    command("repair", _repair, "database", "--root")
     command("tidy", _tidy, "database", "--root")
     command("archive", _archive, "folder", "data_dir")
     command("list", _list)
@@ -129,6 +158,7 @@ def _parser() -> argparse.ArgumentParser:
 
 
 def main(argv: Sequence[str] | None = None) -> None:
+    """Run one command. A refused load ends with its reason and a failing exit status."""
     args = _parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("innmart").setLevel(logging.INFO)

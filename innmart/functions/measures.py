@@ -26,6 +26,7 @@ def add_counts(*counts: str) -> Column:
 
 
 def party_size() -> Column:
+    """The guests of a booking, babies included."""
     return add_counts("adults", "children", "babies")
 
 
@@ -45,6 +46,7 @@ def room_revenue() -> Column:
 
 
 def sum_or_zero(value: Column | str) -> Column:
+    """The total, 0 without any value."""
     return or_zero(F.sum(value))
 
 
@@ -59,6 +61,7 @@ def tally(condition: Column) -> Column:
 
 
 def count_canceled() -> Column:
+    """The rows with a cancellation flag of exactly 1."""
     return F.count_if(F.col("is_canceled") == 1)
 
 
@@ -74,6 +77,7 @@ def ratio_sql(numerator: str, denominator: str, precision: int = 18) -> str:
 
 
 def ratio(numerator: str, denominator: str) -> Column:
+    """`ratio_sql` as a column."""
     return F.expr(ratio_sql(numerator, denominator))
 
 
@@ -90,4 +94,5 @@ def day_bucket_sql(days: str, label_unknown: bool = False) -> str:
 
 
 def day_bucket(days: str, label_unknown: bool = False) -> Column:
+    """`day_bucket_sql` as a column."""
     return F.expr(day_bucket_sql(days, label_unknown))

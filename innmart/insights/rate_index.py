@@ -1,5 +1,7 @@
 """A monthly rate index that a shift towards dearer hotels or rooms does not move."""
 
+import json
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,33 +12,38 @@ from innmart.sources.scratch import materialize
 
 
 def _sales_by_product(staged: DataFrame) -> DataFrame:
-    """One row per hotel and room type, holding for each month of sales the bookings and their summed log rates."""
+    """One row per hotel and room type, holding for each month of sales the bookings and their summed log rates.
+
+    Months are numbered consecutively. The calendar bounds a product's list, however many bookings it has.
+    """
+    month = F.year("arrival_date") * 12 + F.month("arrival_date") - 1
     return (
         with_arrival_date(staged.where("is_canceled = 0 AND adr > 0"))
-        .groupBy("hotel", "reserved_room_type", F.trunc("arrival_date", "month").alias("month"))
+        .groupBy("hotel", "reserved_room_type", month.alias("month"))
         .agg(F.count("*").alias("bookings"), F.sum(F.log("adr")).alias("log_sum"))
         .dropna()
         .groupBy("hotel", "reserved_room_type")
-        .agg(F.collect_list(F.struct("month", "bookings", "log_sum")).alias("sales"))
-        .select("sales")
+        .agg(F.sum("bookings").alias("sold"), F.collect_list(F.struct("month", "bookings", "log_sum")).alias("sales"))
+        .select("sold", "sales")
     )
 
 
 def _sweep(products: DataFrame, effects: dict[int, float]) -> DataFrame:
     """Fit each product's level to the given month effects, then each month's effect to those levels."""
-    entries = ", ".join(f"{month}, {effect!r}D" for month, effect in effects.items())
-    effect = f"element_at(map({entries}), unix_date(sale.month))" if effects else "0D"
-    unexplained = f"aggregate(sales, 0D, (total, sale) -> total + sale.log_sum - sale.bookings * {effect})"
-    sold = "aggregate(sales, 0L, (total, sale) -> total + sale.bookings)"
-    return (
-        products.selectExpr(f"{unexplained} / {sold} AS level", "sales")
-        .select("level", F.inline("sales"))
-        .groupBy("month")
-        .agg(
-            F.sum("bookings").alias("bookings"),
-            F.expr("sum(log_sum) / sum(bookings)").alias("mean_log"),
-            F.expr("sum(log_sum - bookings * level) / sum(bookings)").alias("effect"),
-        )
+    months = range(min(effects, default=0), max(effects, default=0) + 1)
+    return products.sparkSession.sql(
+        """
+        SELECT month, sum(bookings) AS bookings, sum(log_sum) / sum(bookings) AS mean_log,
+               sum(log_sum - bookings * level) / sum(bookings) AS effect
+        FROM (
+            SELECT sales, aggregate(sales, 0D, (total, sale) -> total + sale.log_sum - sale.bookings
+                       * coalesce(get(from_json(:effects, 'array<double>'), sale.month - :first), 0)) / sold AS level
+            FROM {products}
+        ) LATERAL VIEW inline(sales) sale
+        GROUP BY month
+        """,
+        args={"effects": json.dumps([effects.get(month, 0.0) for month in months]), "first": months.start},
+        products=products,
     )
 
 
@@ -49,9 +56,9 @@ def rate_index(staged: DataFrame, sweeps: int = 20) -> DataFrame:
     products = materialize(_sales_by_product(staged))
     effects: dict[int, float] = {}
     for _ in range(sweeps - 1):
-        effects = dict(_sweep(products, effects).select(F.unix_date("month"), "effect").collect())
+        effects = {row.month: row.effect for row in _sweep(products, effects).collect()}
     return _sweep(products, effects).select(
-        year_month("month").alias("ym"),
+        year_month(F.expr("make_date(month DIV 12, month % 12 + 1, 1)")).alias("ym"),
         "bookings",
         F.exp("mean_log").alias("plain_rate"),
         F.exp("effect").alias("rate_index"),

@@ -36,10 +36,12 @@ def large_count(name: str) -> Field:
 
 
 def flag(name: str) -> Field:
+    """Meant to be 0 or 1, though larger values are stored as they come."""
     return Field(name, "smallint", required=True, bounds=(0, 255))
 
 
 def account(name: str) -> Field:
+    """The number of a travel agent or a company."""
     return Field(name, "bigint", bounds=(0, 4_294_967_295))
 
 
@@ -48,6 +50,7 @@ def key(name: str) -> Field:
 
 
 def totals(*names: str) -> tuple[Field, ...]:
+    """Columns that count rows."""
     return tuple(Field(name, "bigint") for name in names)
 
 

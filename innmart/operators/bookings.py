@@ -15,6 +15,7 @@ def with_arrival_date(staged: DataFrame) -> DataFrame:
 
 
 def with_total_nights(staged: DataFrame) -> DataFrame:
+    """Add `total_nights`: weekend and week nights together, a missing count being 0."""
     return staged.withColumn("total_nights", add_counts("stays_in_weekend_nights", "stays_in_week_nights"))
 
 

@@ -3,13 +3,22 @@
 See Bögeholz, Brand and Todor, "In-database connected component analysis" (ICDE 2020).
 """
 
-from pyspark.sql import Column, DataFrame
+import random
+from collections.abc import Iterator
+from itertools import islice
+
+import numpy as np
+import pandas as pd
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from innmart.operators.lookup import lookup
 from innmart.operators.sizes import is_small
 from innmart.sources.scratch import materialize
 
+# Arrow batches that a task contracts at a time: a million edges at Spark's default batch size.
+BATCHES_PER_CHUNK = 100
+
 
 def _relabel(rows: DataFrame, column: str, leaders: DataFrame) -> DataFrame:
     """Replace each node in `column` by its leader, if it has one."""
@@ -18,13 +27,23 @@ def _relabel(rows: DataFrame, column: str, leaders: DataFrame) -> DataFrame:
 
 
 def _elect(edges: DataFrame, step: int) -> DataFrame:
-    """Each node's leader: the first among itself and its neighbours in an order that changes with every step."""
+    """Each node's leader: the first, in an order drawn anew at every step, that some chunk of edges connects it to."""
+    scramble = random.Random(step).getrandbits(63) | 1
 
-    def ranked(node: str) -> Column:
-        return F.struct(F.xxhash64(node, F.lit(step)).alias("rank"), F.col(node).alias("node"))
+    def nominate(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        while chunk := list(islice(batches, BATCHES_PER_CHUNK)):
+            ends = pd.concat(chunk).to_numpy(np.int64).ravel()
+            ranks, firsts, places = np.unique(ends * scramble, return_index=True, return_inverse=True)
+            nodes, leaders, links = ends[firsts], np.arange(len(ranks)), places.reshape(-1, 2)
+            while len(links := links[links[:, 0] != links[:, 1]]):
+                np.minimum.at(leaders, links.max(axis=1), links.min(axis=1))
+                while (leaders != leaders[leaders]).any():
+                    leaders = leaders[leaders]
+                links = leaders[links]
+            yield pd.DataFrame({"node": nodes, "leader": nodes[leaders], "rank": ranks[leaders]})
 
-    neighbours = edges.selectExpr("stack(2, a, b, b, a) AS (node, neighbour)")
-    return neighbours.groupBy("node").agg(F.least(F.min(ranked("neighbour")), ranked("node"))["node"].alias("leader"))
+    nominations = edges.select("a", "b").mapInPandas(nominate, "node bigint, leader bigint, rank bigint")
+    return nominations.groupBy("node").agg(F.min_by("leader", "rank").alias("leader"))
 
 
 def _follow(steps: list[DataFrame]) -> DataFrame:
@@ -37,7 +56,7 @@ def _follow(steps: list[DataFrame]) -> DataFrame:
         later = [_follow(later)]
     for leaders in later:
         first = _relabel(first, "leader", leaders)
-    return materialize(first)
+    return materialize(first) if later else first
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -45,6 +64,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     Every step merges nodes into their leaders and leaves a smaller graph, so the steps grow with the logarithm
     of a component's size whatever its shape. A hub costs an aggregate and a salted lookup, never a list.
+    Nodes are bigints.
     """
     steps: list[DataFrame] = []
     while not steps or not edges.isEmpty():

@@ -12,6 +12,7 @@ Result = TypeVar("Result")
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
+    """All rows of the frames, matched by column name."""
     return reduce(DataFrame.unionByName, frames)
 
 

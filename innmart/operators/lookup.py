@@ -12,7 +12,6 @@ from innmart.operators.sizes import is_small, shuffle_partitions
 # Hot keys are spotted in a sample. It steers only how rows are spread, never which rows match.
 SAMPLE_FRACTION = 0.01
 MIN_SAMPLED_ROWS = 20
-MAX_HOT_KEYS = 1_000
 
 
 def lookup(
@@ -57,7 +56,8 @@ def narrow_to(table: DataFrame, rows: DataFrame, on: Sequence[str]) -> DataFrame
 
 
 def _hot_keys(rows: DataFrame, on: Sequence[str]) -> dict[int, int]:
-    """By key hash, the number of tasks needed by each key that would overfill a single one."""
+    """By key hash, the tasks to give each key that would fill over half a task. There are at most two per task."""
+    tasks = shuffle_partitions(rows.sparkSession)
     counts = (
         rows.select(F.xxhash64(*on).alias("key_hash"))
         .sample(SAMPLE_FRACTION, seed=0)
@@ -65,8 +65,8 @@ def _hot_keys(rows: DataFrame, on: Sequence[str]) -> dict[int, int]:
         .count()
         .where(F.col("count") >= MIN_SAMPLED_ROWS)
     )
-    sampled = dict(counts.orderBy(F.desc("count")).limit(MAX_HOT_KEYS + 1).collect())
-    per_task = sampled.pop(None, 0) / shuffle_partitions(rows.sparkSession)
+    sampled = dict(counts.orderBy(F.desc("count")).limit(2 * tasks + 1).collect())
+    per_task = sampled.pop(None, 0) / tasks
     return {key_hash: math.ceil(4 * count / per_task) for key_hash, count in sampled.items() if 2 * count > per_task}
 
 

@@ -36,6 +36,7 @@ def is_small(rows: DataFrame) -> bool:
 
 
 def broadcast_if_small(rows: DataFrame) -> DataFrame:
+    """The rows, marked for broadcast only if their size allows it."""
     return F.broadcast(rows) if is_small(rows) else rows
 
 

@@ -43,6 +43,7 @@ def build_dimensions(
 
 
 def stored_members(warehouse: Warehouse) -> Members:
+    """The warehouse's five dimensions."""
     return {dimension: warehouse.read(dimension.table) for dimension in DIMENSIONS}
 
 

@@ -18,8 +18,8 @@ from innmart.sources.warehouse import Warehouse
 def refresh(warehouse: Warehouse) -> int:
     """Carry each staged batch that the fact lacks through silver into the star; return how many there were.
 
-    The work grows with the new batches, not with the warehouse. Their bookings are all loaded, each once, also
-    into a star that was built under the classic rules. Tables and views that are missing are created.
+    No stored row is rewritten. The new bookings are all loaded, each once, also into a star that was built
+    under the classic rules. Tables and views that are missing are created.
     """
     if warehouse.exists(SPELLINGS):
         raise LoadRefused("a new spelling can rename a member, so a star with folded spellings has to be rebuilt")

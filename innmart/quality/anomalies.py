@@ -33,8 +33,8 @@ def broken_rules(staged: DataFrame) -> DataFrame:
 def identical_bookings(staged: DataFrame) -> DataFrame:
     """Groups of rows equal in every field. Copies in one load suggest a room block; in later loads, a reload.
 
-    Only hashes are shuffled for the whole table. Rows whose hash repeats are then compared field by field,
-    so a hash collision cannot merge two bookings.
+    Hashes are counted first, so that only rows whose hash repeats are grouped by all their fields.
+    That grouping has the last word: a hash collision cannot merge two bookings.
     """
     hashed = staged.withColumn("hash", row_hash(FIELD_NAMES))
     repeated = materialize(hashed.groupBy("hash").count().where("count > 1").select("hash"))

@@ -19,7 +19,7 @@ LINES_PER_PART = 250_000
 
 def _unskippable(line: Column) -> Column:
     """Spark's reader passes over a line without a visible character. In quotes it is the same record, and is read."""
-    return F.when(line.rlike(r"[^\x00-\x20]"), line).otherwise(F.format_string('"%s"', without_line_end(line)))
+    return F.when(line.rlike(r"[^\x00-\x20﻿]"), line).otherwise(F.format_string('"%s"', without_line_end(line)))
 
 
 def _deliveries(lines: DataFrame, lines_per_part: int) -> DataFrame:

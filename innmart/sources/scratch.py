@@ -35,6 +35,7 @@ def scratch_folder(spark: SparkSession) -> Iterator[str]:
 
 
 def scratch_database() -> str:
+    """A database name that no other job uses."""
     return f"innmart_{uuid.uuid4().hex}"
 
 

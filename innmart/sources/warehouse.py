@@ -34,6 +34,7 @@ Validator = Callable[[DataFrame], None]
 
 
 def new_batch_name() -> str:
+    """A name for a batch that will not be offered again. Later names sort after earlier ones."""
     return f"load_{unique_name().replace('-', '_')}"
 
 
@@ -82,6 +83,7 @@ class Warehouse:
         self._enter_build(unique_name())
 
     def qualified(self, name: str) -> str:
+        """The name of a table or view for use in SQL."""
         return f"`{self.database}`.`{_plain_name(name)}`"
 
     def exists(self, table: Table) -> bool:
@@ -133,6 +135,7 @@ class Warehouse:
                 self.folders.make(version)
 
     def has_batch(self, table: Table, batch: str) -> bool:
+        """Whether the batch has been loaded into the table, which must exist."""
         return self.folders.exists(self._batch_folder(table, batch))
 
     def batches(self, table: Table) -> list[str]:

@@ -64,6 +64,9 @@ EARLY_CORRECTIONS = Table(
     ),
 )
 
+# The tables that gain a folder with every micro-batch, and so need compacting now and then.
+APPENDED_TABLES = (COUNTED_MESSAGES, LATE_MESSAGES, DAILY_INCREMENTS, SEEN_MESSAGES, SEEN_BOOKINGS, EARLY_CORRECTIONS)
+
 
 def _within_range_of(rows: DataFrame, column: str, before: int = 0, after: int = 0) -> Column:
     """A filter that Parquet can skip by: `column` lies in its range among `rows`, widened at either end."""

@@ -2,13 +2,15 @@
 
 import csv
 import random
+import re
 from collections import Counter
-from decimal import Decimal
+from decimal import ROUND_HALF_UP, Decimal
 
 import pytest
 from pyspark.sql import functions as F
 
 from innmart.functions.csv_lines import split_fields
+from innmart.model.fields import booking_fields
 from innmart.model.tables import EXPORT_LINES, STAGING
 from innmart.plans.staging import LOADED_FILES, append_new_deliveries, load_staging
 from innmart.quality.deliveries import ACCEPTED_LINES, screen_lines
@@ -75,6 +77,21 @@ def test_bad_values_are_converted_and_no_row_is_lost(spark, tmp_path, configure,
     assert [(name, text, row[name]) for (name, text, _), row in zip(cases, rows, strict=True)] == cases
 
 
+def test_any_text_in_a_numeric_field_converts_as_exact_arithmetic_does(spark, tmp_path):
+    rng, fields = random.Random(0), booking_fields("adults", "agent", "adr")
+    texts = ["".join(rng.choices("0145999..+- e", k=rng.randrange(14))) for _ in range(3000)]
+
+    def converted(text, field):
+        numeral = re.match(r" *[+-]?(\d*\.\d+|\d+)", text)
+        rounded = Decimal(numeral[0] if numeral else 0).quantize(Decimal(10) ** -field.scale, ROUND_HALF_UP)
+        return sorted([rounded, *field.bounds])[1]
+
+    lines = (csv_line(lead_time=n, **{field.name: text for field in fields}) for n, text in enumerate(texts))
+    rows = bind_by_position(read_data_lines(spark.read, write_csv(tmp_path, *lines))).orderBy("lead_time").collect()
+    for field in fields:
+        assert [row[field.name] for row in rows] == [converted(text, field) for text in texts]
+
+
 def test_splitting_agrees_with_the_standard_library(spark):
     rng = random.Random(0)
 
@@ -121,6 +138,12 @@ def test_a_long_delivery_lands_in_parts_under_its_own_header(spark, tmp_path):
     )
 
 
+def test_byte_order_marks_cost_no_line_and_stay_in_data_lines(spark, tmp_path):
+    marked = csv_line(hotel="\ufeffInn")
+    land_exports(lines_of(spark, {1: ["\ufeff", marked, marked], 2: ["\ufeff" + HEADER, marked]}), str(tmp_path))
+    assert rows_of(bind_by_position(read_data_lines(spark.read, str(tmp_path))), "hotel") == {("\ufeffInn",): 3}
+
+
 def test_reloading_staging_doubles_nothing(warehouse, tmp_path):
     folder = write_csv(tmp_path, csv_line(), csv_line())
     load_staging(warehouse, folder)

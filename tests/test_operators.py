@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from innmart.operators import sizes
+from innmart.operators import components, sizes
 from innmart.operators.components import connected_components
 from innmart.operators.lookup import lookup, narrow_to
 from innmart.operators.numbering import with_position, with_succession
@@ -104,7 +104,10 @@ def test_exact_quantiles_equal_sorting(spark, as_if_large):
     assert rows_of(exact_quantiles(rows, ["g"], "v", shares)) == Counter(expected)
 
 
-def test_components_of_a_long_chain_a_hub_a_ring_and_a_pair(spark):
+@pytest.mark.parametrize("edges_per_chunk", [2, 10_000])
+def test_components_of_a_long_chain_a_hub_a_ring_and_a_pair(spark, configure, monkeypatch, edges_per_chunk):
+    configure("spark.sql.execution.arrow.maxRecordsPerBatch", edges_per_chunk)
+    monkeypatch.setattr(components, "BATCHES_PER_CHUNK", 1)
     shapes = [
         [(n, n + 1) for n in range(300)],
         [(-1, n) for n in range(1000, 1500)],

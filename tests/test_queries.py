@@ -48,7 +48,7 @@ def assert_open_column_is_sound(result, name):
 @pytest.mark.parametrize("dataset", ["sample", "odd", "empty"])
 @pytest.mark.parametrize("name", QUERIES)
 def test_query(results, datasets, name, dataset):
-    """A query without a SQL statement only has to finish here; its own tests judge what it returns."""
+    """A query without a SQL statement only has to finish here; its own tests check what it returns."""
     result = results[name, dataset].result()
     if sql_path(QUERIES[name]).exists():
         expected = run_duckdb(expected_sql(QUERIES[name]), datasets[dataset])

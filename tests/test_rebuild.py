@@ -5,12 +5,14 @@ from decimal import Decimal
 
 import pytest
 
+from innmart.catalog import star_reports
 from innmart.cli import main
 from innmart.model.dimensions import DATE, DIMENSIONS, HOTEL
 from innmart.model.tables import FACT, SILVER, STAGING
 from innmart.plans.facts import stored_star
 from innmart.plans.rebuild import RebuildOptions, build_missing_tables, rebuild
 from innmart.plans.silver import BAD_DATES, load_silver_strictly
+from innmart.plans.staging import Dialect
 from innmart.quality.constraints import LoadRefused
 from innmart.quality.run_report import RUN_REPORT
 from innmart.reports.dashboard import CANCELLATION_VIEW, LEAD_TIME_VIEW, RATE_VIEW, VIEWS, Dashboard
@@ -141,6 +143,32 @@ def test_a_stopped_rebuild_resumes_in_a_new_catalog_without_redoing_tables(
     assert names_in(resumed) == names_in(classic)
 
 
+def test_a_rebuild_is_not_resumed_under_other_rules(warehouse, exports):
+    build_missing_tables(warehouse, exports, "staging")
+    with pytest.raises(LoadRefused, match="began with corrected=False"):
+        build_missing_tables(warehouse, exports, options=RebuildOptions(corrected=True))
+
+
+@pytest.mark.parametrize(
+    ("dialect", "expected"),
+    [
+        (Dialect.POSITIONAL, {("A\\", 0), ("B", 0)}),
+        (Dialect.NAMED, {("x", 0), ("", 0)}),
+        (Dialect.ESCAPED, {("A,x", 1)}),
+    ],
+)
+def test_each_dialect_reads_the_same_file_in_its_own_way(spark, tmp_path, dialect, expected):
+    (tmp_path / "july").mkdir()
+    (tmp_path / "july" / "export.csv").write_text('meal,hotel\nA\\,x,"1\n"B"\n')
+    staging = rebuilt(spark, str(tmp_path), "staging", dialect=dialect).read(STAGING)
+    assert set(rows_of(staging, "hotel", "is_canceled")) == expected
+
+
+def test_every_check_and_report_fits_a_rebuilt_star(classic):
+    star = stored_star(classic)
+    assert all(report(star).columns for report in star_reports().values())
+
+
 def test_the_strict_gate_loads_clean_rows_and_leaves_silver_alone_otherwise(spark, warehouse):
     load_silver_strictly(
         warehouse, staged(spark, {}, {"arrival_date_month": "Smarch", "reservation_status_date": None})
@@ -156,6 +184,10 @@ def test_the_command_line_rebuilds_and_answers_sql(spark, exports, tmp_path, cap
     main(["rebuild", exports, database, "--hotel", "City Hotel", *root])
     main(["sql", database, f"SELECT * FROM {RATE_VIEW}", *root])
     assert "|2023-07|60.00|" in capsys.readouterr().out
+    main(["repair", database, *root])
+    main(["report", database, "revenue_profile", *root])
+    printed = capsys.readouterr().out
+    assert printed.startswith("0 bookings") and "673.63" in printed
 
 
 def test_the_command_line_archives_exports_and_checks_them(spark, exports, tmp_path, capsys):

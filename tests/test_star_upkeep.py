@@ -16,8 +16,10 @@ from innmart.plans.facts import load_star, stored_star
 from innmart.plans.increments import append_bookings, import_star
 from innmart.plans.publishing import export_wide, reload_fact, valid_bookings
 from innmart.plans.repairs import BROKEN_BOOKINGS, merge_members, repair_orphans
+from innmart.plans.upkeep import compact
 from innmart.quality.constraints import LoadRefused, foreign_key_violations, require_sound_keys
 from innmart.quality.star_checks import duplicate_members
+from innmart.reports.dashboard import BOOKINGS_VIEW, Dashboard
 from innmart.sources.datasets import read_corrections, read_mart, read_staged
 from tests.compare import rows_of
 from tests.made_up import correction, frame, odd_tables, staged, write_dataset
@@ -71,6 +73,16 @@ def test_a_rebuilt_star_takes_batches_in_its_own_layout_and_calendar_style(spark
     assert all("hotel_key=" in name for name in star.fact.inputFiles())
 
 
+def test_a_fact_that_has_grown_gets_its_folders_when_compacted(request, spark, warehouse):
+    load_star(warehouse, conform(staged(spark, {}, {"hotel": "Inn"})))
+    Dashboard().publish(warehouse)
+    request.getfixturevalue("full_layouts")
+    compact(warehouse, FACT)
+    append_bookings(warehouse, staged(spark, {}), "july")
+    assert all("hotel_key=" in name for name in warehouse.read(FACT).inputFiles())
+    assert len(rows_of(warehouse.relation(BOOKINGS_VIEW), "booking_key")) == 2
+
+
 def test_a_reload_with_unsound_keys_is_never_seen(warehouse, mart):
     valid = valid_bookings(mart)
     published = rows_of(reload_fact(warehouse, valid, mart.members))

@@ -7,6 +7,7 @@ from contextlib import nullcontext
 import pyarrow.parquet as pq
 import pytest
 
+from innmart.cli import main
 from innmart.expected_sql import expected_sql
 from innmart.model.dimensions import DIMENSIONS
 from innmart.model.tables import CORRECTIONS, FACT, SILVER, STAGING
@@ -17,7 +18,7 @@ from innmart.quality.star_checks import calendar_use, duplicate_members
 from innmart.sources.datasets import MART_FACT, STAGED_BOOKINGS, read_mart, read_staged
 from innmart.streaming import corrections, loads, monitors
 from tests.compare import assert_same_rows, column_of, rows_of, run_duckdb
-from tests.made_up import as_arrow, csv_line, odd_tables, write_csv, write_dataset
+from tests.made_up import as_arrow, correction, csv_line, odd_tables, staged, write_csv, write_dataset
 
 TABLES = odd_tables(seed=1)
 BATCHES = 3
@@ -115,6 +116,15 @@ def test_daily_counts_and_each_late_message_once(spark, stream, warehouse, datas
     }
 
 
+def test_a_message_repeated_after_tidying_still_counts_once(spark, warehouse, tmp_path):
+    feed = spark.readStream.schema(CORRECTIONS.schema).parquet(str(tmp_path))
+    for batch, message in enumerate([correction(1, 1), correction(2, 1), correction(2, 1)]):
+        main(["tidy", warehouse.database, "--root", warehouse.folders.root])
+        pq.write_table(as_arrow(CORRECTIONS, [message]), tmp_path / f"{batch}.parquet")
+        corrections.start_daily_counts(warehouse, feed, staged(spark, {})).awaitTermination()
+    assert rows_of(warehouse.relation(corrections.DAILY_VIEW), "hotel", "on_time") == {("Resort Hotel", 2): 1}
+
+
 def test_early_corrections_whichever_side_comes_first(stream, warehouse, dataset):
     stream(corrections.start_early_matching, [STAGED_BOOKINGS, CORRECTIONS], "append", corrections.EARLY_CORRECTIONS)
     assert_matches(warehouse.read(corrections.EARLY_CORRECTIONS), corrections.stream_early_corrections, dataset)
