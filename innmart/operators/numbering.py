@@ -2,32 +2,32 @@
 
 from collections.abc import Sequence
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from innmart.functions.measures import or_zero
 from innmart.sources.scratch import materialize
 
-# `monotonically_increasing_id` keeps a row's place within its partition in this many low bits.
-_PLACE_BITS = 33
-
 
 def with_position(rows: DataFrame, order: Sequence[Column | str], name: str) -> DataFrame:
     """Add each row's place in `order`, from 1 and without gaps. The order must have no ties.
 
-    Rows are sorted in ranges and numbered within each. Only the sizes of the ranges, one row per shuffle
-    partition, are accumulated in one place and broadcast back.
+    Rows are sorted in ranges and get consecutive ids within each. Only the extent of the ranges, one row per
+    shuffle partition, is collected, and each range is then shifted to follow the one before.
     """
     ranged = materialize(
         rows.repartitionByRange(*order)
         .sortWithinPartitions(*order)
-        .withColumns({"_range": F.spark_partition_id(), "_place": F.monotonically_increasing_id() % (1 << _PLACE_BITS)})
-    )
-    earlier = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = ranged.groupBy("_range").count().select("_range", or_zero(F.sum("count").over(earlier)).alias("_offset"))
-    return ranged.join(F.broadcast(offsets), "_range").select(
-        *rows.columns, (F.col("_offset") + F.col("_place") + 1).alias(name)
+        .withColumns({"_range": F.spark_partition_id(), "_id": F.monotonically_increasing_id()})
     )
+    shifts, next_place = {}, 1
+    for number, first_id, size in sorted(ranged.groupBy("_range").agg(F.min("_id"), F.count("*")).collect()):
+        shifts[number] = next_place - first_id
+        next_place += size
+    table = pa.table({"_range": pa.array(shifts.keys(), pa.int32()), "_shift": pa.array(shifts.values(), pa.int64())})
+    shifted = ranged.join(F.broadcast(rows.sparkSession.createDataFrame(table)), "_range")
+    return shifted.select(*rows.columns, (F.col("_id") + F.col("_shift")).alias(name))
 
 
 def with_succession(

@@ -1,12 +1,13 @@
 """Applies the feed of late corrections and withdrawals to staged bookings and to figures made from them."""
 
+import datetime
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from innmart.functions.dates import UNKNOWN_DATE, year_month
-from innmart.functions.measures import MONEY_TOTAL, or_zero, sum_money
+from innmart.functions.dates import UNKNOWN_DATE, utc_date, year_month
+from innmart.functions.measures import MONEY_TOTAL, or_zero, sum_money, sum_or_zero
 from innmart.model.fields import Field
 from innmart.model.tables import CORRECTED_COLUMNS, STAGING, Table
 from innmart.operators.bookings import with_arrival_date, with_revenue, with_total_nights
@@ -83,13 +84,13 @@ def merge_feed(warehouse: Warehouse, staged: DataFrame, corrections: DataFrame)
 
 def version_history(staged: DataFrame, corrections: DataFrame) -> DataFrame:
     """Each staged booking as version 0 and its distinct corrections as later versions, with validity periods."""
-    messages = corrections.select("psa_row_id", *EFFECTIVE_ORDER, "is_deleted", "is_canceled", "adr")
+    messages = corrections.select("psa_row_id", *EFFECTIVE_ORDER, "is_deleted", *CORRECTED_COLUMNS)
     known = materialize(lookup(messages, staged.select("psa_row_id"), ["psa_row_id"], "left_semi").distinct())
     later = with_succession(
         known, "psa_row_id", EFFECTIVE_ORDER, place="version", next_of="changed_ts", next_as="valid_to"
     )
     first_changes = known.groupBy("psa_row_id").agg(F.min("changed_ts").alias("valid_to"))
-    originals = staged.select("psa_row_id", "is_canceled", "adr").join(first_changes, "psa_row_id", "left")
+    originals = staged.select("psa_row_id", *CORRECTED_COLUMNS).join(first_changes, "psa_row_id", "left")
     return later.unionByName(
         originals.withColumns({"version": F.lit(0), "is_deleted": F.lit(False)}), allowMissingColumns=True
     ).select(
@@ -99,8 +100,35 @@ def version_history(staged: DataFrame, corrections: DataFrame) -> DataFrame:
         F.col("changed_ts").alias("valid_from"),
         "valid_to",
         "is_deleted",
-        "is_canceled",
-        "adr",
+        *CORRECTED_COLUMNS,
+    )
+
+
+def versions_at(history: DataFrame, instant: datetime.datetime) -> DataFrame:
+    """Each booking as the corrections made up to an instant left it, unless they withdrew it."""
+    begun = F.col("valid_from").isNull() | (F.col("valid_from") <= instant)
+    lasting = F.col("valid_to").isNull() | (F.col("valid_to") > instant)
+    return history.where(begun & lasting & ~F.col("is_deleted"))
+
+
+def revenue_movements(history: DataFrame) -> DataFrame:
+    """Per UTC month, the corrections made in it and how they moved the bookings, cancellations and revenue.
+
+    A version enters the figures when it begins and leaves them when it ends, so none has to meet its predecessor.
+    """
+    weight = F.when(F.col("is_deleted"), 0).otherwise(F.col("direction"))
+    return (
+        with_revenue(with_total_nights(history))
+        .selectExpr("*", "stack(2, valid_from, 1, valid_to, -1) AS (moment, direction)")
+        .where("moment IS NOT NULL")
+        .groupBy(F.trunc(utc_date("moment"), "month").alias("ym"))
+        .agg(
+            F.count_if(F.col("direction") == 1).alias("corrections"),
+            F.sum(weight).alias("bookings_change"),
+            sum_or_zero(F.when(F.col("is_canceled") == 1, weight)).alias("canceled_change"),
+            sum_money(weight * F.col("est_room_revenue")).alias("revenue_change"),
+        )
+        .withColumn("ym", year_month("ym"))
     )
 
 
@@ -153,7 +181,13 @@ def merge_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
 def booking_version_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store every version of every booking with its validity period, so past reports can be reproduced."""
     history = version_history(read_staged(spark, data_dir), read_corrections(spark, data_dir))
-    return scratch_warehouse(spark).replace(VERSION_HISTORY, history)
+    stored = scratch_warehouse(spark).replace(VERSION_HISTORY, history)
+    return stored.drop("stays_in_weekend_nights", "stays_in_week_nights")
+
+
+def correction_revenue_movements(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show how each month's corrections moved bookings and revenue, which explains why reported figures changed."""
+    return revenue_movements(version_history(read_staged(spark, data_dir), read_corrections(spark, data_dir)))
 
 
 def restate_corrected_months(spark: SparkSession, data_dir: str) -> DataFrame:

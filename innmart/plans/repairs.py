@@ -87,11 +87,12 @@ def merge_members(warehouse: Warehouse, star: Star) -> DataFrame:
 
 def with_unknown_member(members: DataFrame, dimension: Dimension) -> DataFrame:
     """The members and, unless one of them has its key, the unknown member."""
+    if not members.where(F.col(dimension.key) == UNKNOWN_KEY).isEmpty():
+        return members
     values = {field.name: F.lit(UNKNOWN_VALUES.get(field.name)).cast(field.dtype) for field in dimension.natural_fields}
     values |= {dimension.key: F.lit(UNKNOWN_KEY), "load_ts": F.current_timestamp()}
-    unknown = with_attributes(members.sparkSession.range(1).withColumns(values), dimension).select(members.columns)
-    taken = members.where(F.col(dimension.key) == UNKNOWN_KEY)
-    return members.unionByName(unknown.join(taken, dimension.key, "left_anti"))
+    unknown = members.sparkSession.range(1, numPartitions=1).withColumns(values)
+    return members.unionByName(with_attributes(unknown, dimension).select(members.columns))
 
 
 def repair_orphans(warehouse: Warehouse, star: Star) -> DataFrame:

@@ -93,10 +93,12 @@ def test_the_published_kpis(classic):
 
 
 def test_views_read_one_hotels_folders_and_only_active_rows(spark, exports, configure, full_layouts):
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)
     configure("spark.sql.maxMetadataStringLength", 1000)
     plan = plan_of(rebuilt(spark, exports).relation(RATE_VIEW))
     assert "dynamicpruningexpression(hotel_key" in plan
     assert "EqualTo(is_canceled,0)" in plan
+    assert "SortMergeJoin" not in plan
 
 
 def test_republished_views_equal_their_dataframe_form(classic):

@@ -7,11 +7,20 @@ from pyspark.sql import functions as F
 
 from innmart.model.dimensions import DATE, DIMENSIONS, HOTEL
 from innmart.model.rules import CLASSIC
-from innmart.model.tables import CORRECTIONS, FACT, MEASURES
+from innmart.model.tables import CORRECTED_COLUMNS, CORRECTIONS, FACT, MEASURES
 from innmart.operators.bookings import conform, natural_form
 from innmart.operators.members import natural_keys
 from innmart.operators.star import Star
-from innmart.plans.corrections import MONTHLY_REVENUE, UNKNOWN_BOOKINGS, merge_feed, restate_months, state_months
+from innmart.plans.corrections import (
+    MONTHLY_REVENUE,
+    UNKNOWN_BOOKINGS,
+    apply_corrections,
+    merge_feed,
+    restate_months,
+    state_months,
+    version_history,
+    versions_at,
+)
 from innmart.plans.facts import load_star, stored_star
 from innmart.plans.increments import append_bookings, import_star
 from innmart.plans.publishing import export_wide, reload_fact, valid_bookings
@@ -22,7 +31,7 @@ from innmart.quality.star_checks import duplicate_members
 from innmart.reports.dashboard import BOOKINGS_VIEW, Dashboard
 from innmart.sources.datasets import read_corrections, read_mart, read_staged
 from tests.compare import rows_of
-from tests.made_up import correction, frame, odd_tables, staged, write_dataset
+from tests.made_up import HOUR, MIDNIGHT, correction, frame, odd_tables, staged, write_dataset
 
 
 @pytest.fixture(scope="module")
@@ -141,6 +150,14 @@ def test_merging_the_feed_twice_changes_nothing_and_strays_are_kept(spark, wareh
     assert rows_of(merge_feed(warehouse, merged, feed)) == once
 
 
+def test_the_history_reproduces_the_bookings_as_they_stood_at_any_time(spark, odd):
+    bookings, feed = read_staged(spark, odd), read_corrections(spark, odd)
+    history, columns = version_history(bookings, feed), ("psa_row_id", "correction_id", *CORRECTED_COLUMNS)
+    for instant in (MIDNIGHT - HOUR, MIDNIGHT + 48 * HOUR, MIDNIGHT + 999 * HOUR):
+        then = apply_corrections(bookings, feed.where(F.col("changed_ts") <= instant))
+        assert rows_of(versions_at(history, instant), *columns) == rows_of(then, *columns)
+
+
 def test_only_corrected_months_are_rewritten(spark, warehouse):
     bookings = staged(spark, {}, {"arrival_date_month": "May"})
     before = set(state_months(warehouse, bookings).inputFiles())
