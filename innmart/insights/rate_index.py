@@ -1,64 +1,70 @@
 """A monthly rate index that a shift towards dearer hotels or rooms does not move."""
 
 import json
+from collections import defaultdict
+from collections.abc import Iterable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from innmart.functions.dates import year_month
 from innmart.operators.bookings import with_arrival_date
 from innmart.sources.datasets import read_staged
 from innmart.sources.scratch import materialize
 
+# Fits each product's level to the given month effects, then each month's effect to those levels.
+_SWEEP = """
+    WITH levels AS (
+        SELECT sales, aggregate(sales, 0D, (total, sale) ->
+                   total + sale.log_sum - sale.bookings * coalesce(effects[sale.year][sale.month - 1], 0)
+               ) / sold AS level
+        FROM (SELECT *, from_json(:effects, 'map<string, array<double>>')::MAP<INT, ARRAY<DOUBLE>> AS effects
+              FROM {products})
+    )
+    SELECT year, month, sum(bookings) AS bookings, sum(log_sum) / sum(bookings) AS mean_log,
+           sum(log_sum - bookings * level) / sum(bookings) AS effect
+    FROM levels LATERAL VIEW inline(sales) sale
+    GROUP BY year, month
+"""
+
 
 def _sales_by_product(staged: DataFrame) -> DataFrame:
     """One row per hotel and room type, holding for each month of sales the bookings and their summed log rates.
 
-    Months are numbered consecutively. The calendar bounds a product's list, however many bookings it has.
+    The calendar bounds a product's list, however many bookings it has.
     """
-    month = F.year("arrival_date") * 12 + F.month("arrival_date") - 1
+    year, month = F.year("arrival_date").alias("year"), F.month("arrival_date").alias("month")
+    sale = F.struct("year", "month", "bookings", "log_sum")
     return (
         with_arrival_date(staged.where("is_canceled = 0 AND adr > 0"))
-        .groupBy("hotel", "reserved_room_type", month.alias("month"))
+        .groupBy("hotel", "reserved_room_type", year, month)
         .agg(F.count("*").alias("bookings"), F.sum(F.log("adr")).alias("log_sum"))
         .dropna()
         .groupBy("hotel", "reserved_room_type")
-        .agg(F.sum("bookings").alias("sold"), F.collect_list(F.struct("month", "bookings", "log_sum")).alias("sales"))
+        .agg(F.sum("bookings").alias("sold"), F.collect_list(sale).alias("sales"))
         .select("sold", "sales")
     )
 
 
-def _sweep(products: DataFrame, effects: dict[int, float]) -> DataFrame:
-    """Fit each product's level to the given month effects, then each month's effect to those levels."""
-    months = range(min(effects, default=0), max(effects, default=0) + 1)
-    return products.sparkSession.sql(
-        """
-        SELECT month, sum(bookings) AS bookings, sum(log_sum) / sum(bookings) AS mean_log,
-               sum(log_sum - bookings * level) / sum(bookings) AS effect
-        FROM (
-            SELECT sales, aggregate(sales, 0D, (total, sale) -> total + sale.log_sum - sale.bookings
-                       * coalesce(get(from_json(:effects, 'array<double>'), sale.month - :first), 0)) / sold AS level
-            FROM {products}
-        ) LATERAL VIEW inline(sales) sale
-        GROUP BY month
-        """,
-        args={"effects": json.dumps([effects.get(month, 0.0) for month in months]), "first": months.start},
-        products=products,
-    )
+def _sweep(products: DataFrame, months: Iterable[Row]) -> DataFrame:
+    """The months with their next effects, given their present ones. A month that is not given has none."""
+    effects = defaultdict(lambda: [0.0] * 12)
+    for row in months:
+        effects[row.year][row.month - 1] = row.effect
+    return products.sparkSession.sql(_SWEEP, args={"effects": json.dumps(effects)}, products=products)
 
 
 def rate_index(staged: DataFrame, sweeps: int = 20) -> DataFrame:
     """Per month, the geometric mean rate and the month's factor in `rate = product level * month effect`.
 
     The two-way model is fitted by alternating means. Bookings are read once, into sums per product and month;
-    the sweeps run over those sums, and only one number per calendar month passes from one to the next.
+    the sweeps run over those sums, and only one row per calendar month passes from one to the next.
     """
     products = materialize(_sales_by_product(staged))
-    effects: dict[int, float] = {}
+    months = _sweep(products, [])
     for _ in range(sweeps - 1):
-        effects = {row.month: row.effect for row in _sweep(products, effects).collect()}
-    return _sweep(products, effects).select(
-        year_month(F.expr("make_date(month DIV 12, month % 12 + 1, 1)")).alias("ym"),
+        months = _sweep(products, months.collect())
+    return months.select(
+        F.format_string("%d-%02d", "year", "month").alias("ym"),
         "bookings",
         F.exp("mean_log").alias("plain_rate"),
         F.exp("effect").alias("rate_index"),

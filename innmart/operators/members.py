@@ -1,6 +1,7 @@
 """Finds dimension members in bookings, and swaps natural values for their keys."""
 
 import datetime
+import math
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -14,12 +15,18 @@ from innmart.operators.star import Members
 # The calendar's range when no booking has an arrival date.
 DEFAULT_CALENDAR = (datetime.date(2015, 1, 1), datetime.date(2017, 12, 31))
 
+# One mistyped year can stretch the calendar to three million days.
+DAYS_PER_TASK = 100_000
+
 
 def calendar_days(rows: DataFrame, day: Column, default: tuple[datetime.date, datetime.date]) -> DataFrame:
     """`full_date` for every day from the first to the last `day` of the rows, and once for the unknown date."""
-    first, last = F.coalesce(F.min(day), F.lit(default[0])), F.coalesce(F.max(day), F.lit(default[1]))
-    days = F.array_union(F.sequence("first", "last"), F.array(F.lit(UNKNOWN_DATE)))
-    return rows.agg(first.alias("first"), last.alias("last")).select(F.explode(days).alias("full_date"))
+    marks = F.coalesce(F.min(day), F.lit(default[0])), F.coalesce(F.max(day), F.lit(default[1])), F.lit(UNKNOWN_DATE)
+    first, last, unknown = rows.agg(*map(F.unix_date, marks)).first()
+    size = last - first + (1 if first <= unknown <= last else 2)
+    days = rows.sparkSession.range(first, first + size, numPartitions=math.ceil(size / DAYS_PER_TASK))
+    number = F.when(F.col("id") <= last, F.col("id")).otherwise(unknown)
+    return days.select(F.date_from_unix_date(number).alias("full_date"))
 
 
 def days_to_cover(bookings: DataFrame, calendar: DataFrame) -> DataFrame:

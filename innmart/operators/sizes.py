@@ -40,7 +40,8 @@ def broadcast_if_small(rows: DataFrame) -> DataFrame:
     return F.broadcast(rows) if is_small(rows) else rows
 
 
-def use_all_cores(rows: DataFrame, bytes_per_core: int = THIN_SCAN_BYTES_PER_CORE) -> DataFrame:
-    """Spread a thin scan over the cores ahead of costly per-row work. A large scan is left as it is."""
+def use_all_cores(rows: DataFrame) -> DataFrame:
+    """Spread a scan of a few small files over the cores ahead of costly per-row work. Any other is left as it is."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores) if source_bytes(rows) < cores * bytes_per_core else rows
+    is_thin = source_bytes(rows) < cores * THIN_SCAN_BYTES_PER_CORE and len(rows.inputFiles()) < cores
+    return rows.repartition(cores) if is_thin else rows

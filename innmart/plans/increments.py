@@ -13,6 +13,7 @@ from innmart.model.tables import FACT, FACT_KEYS, TRACED_FACT
 from innmart.operators.bookings import conform, natural_form
 from innmart.operators.frames import run_together
 from innmart.operators.members import attach_keys, first_members
+from innmart.operators.sizes import use_all_cores
 from innmart.operators.star import Star
 from innmart.plans.dimensions import import_dimension, insert_missing_members
 from innmart.plans.facts import stored_star
@@ -50,7 +51,7 @@ def append_bookings(warehouse: Warehouse, staged: DataFrame, batch: str, keys_ma
         (partial(insert_missing_members, warehouse, each, bookings, key or 0) for each, key in zip(DIMENSIONS, used)),
     )
     firsts = {each: first_members(members, each, LOSSLESS) for each, members in zip(DIMENSIONS, covering)}
-    warehouse.append(FACT, attach_keys(bookings, firsts, LOSSLESS), batch)
+    warehouse.append(FACT, attach_keys(use_all_cores(bookings), firsts, LOSSLESS), batch)
 
 
 def append_bookings_to_mart(spark: SparkSession, data_dir: str) -> DataFrame:

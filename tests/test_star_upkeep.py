@@ -9,7 +9,7 @@ from innmart.model.dimensions import DATE, DIMENSIONS, HOTEL
 from innmart.model.rules import CLASSIC
 from innmart.model.tables import CORRECTED_COLUMNS, CORRECTIONS, FACT, MEASURES
 from innmart.operators.bookings import conform, natural_form
-from innmart.operators.members import natural_keys
+from innmart.operators.members import DAYS_PER_TASK, natural_keys
 from innmart.operators.star import Star
 from innmart.plans.corrections import (
     MONTHLY_REVENUE,
@@ -27,7 +27,7 @@ from innmart.plans.publishing import export_wide, reload_fact, valid_bookings
 from innmart.plans.repairs import BROKEN_BOOKINGS, merge_members, repair_orphans
 from innmart.plans.upkeep import compact
 from innmart.quality.constraints import LoadRefused, foreign_key_violations, require_sound_keys
-from innmart.quality.star_checks import duplicate_members
+from innmart.quality.star_checks import calendar_extent, duplicate_members
 from innmart.reports.dashboard import BOOKINGS_VIEW, Dashboard
 from innmart.sources.datasets import read_corrections, read_mart, read_staged
 from tests.compare import rows_of
@@ -54,6 +54,14 @@ def test_the_unknown_date_is_in_the_calendar_once(spark):
     assert rows_of(days) == {(datetime.date(1900, 1, 1),): 1}
 
 
+def test_a_calendar_stretched_by_mistyped_years_is_whole_and_made_in_many_tasks(spark):
+    arrivals = staged(spark, {"arrival_date_year": 1000}, {"arrival_date_year": 9999})
+    days = natural_keys(natural_form(conform(arrivals)), DATE, CLASSIC)
+    first, last = datetime.date(1000, 7, 6), datetime.date(9999, 7, 6)
+    assert days.agg(*calendar_extent()).first() == ((last - first).days + 1, first, last)
+    assert days.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0] <= DAYS_PER_TASK
+
+
 def test_appending_keeps_old_rows_and_dangling_keys_and_happens_once(
     spark, warehouse, odd, mart, stop_before, as_if_large
 ):
