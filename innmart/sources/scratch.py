@@ -4,12 +4,21 @@ import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 
 from innmart.sources.folders import Folders, unique_name
 from innmart.sources.warehouse import Warehouse
 
+# Left off, Spark keeps the shuffle files of finished steps until a garbage collection happens to find them.
+SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+
+@cache
+def _local_folder() -> str:
+    return tempfile.mkdtemp(prefix="innmart-")
+
 
 def scratch_root(spark: SparkSession) -> str:
     """The library's corner of `spark.checkpoint.dir`. Only a local session may leave that setting out."""
@@ -18,8 +27,7 @@ def scratch_root(spark: SparkSession) -> str:
     if not shared:
         if context.master.partition("[")[0] != "local":
             raise ValueError("set spark.checkpoint.dir to a folder that every executor can reach")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="innmart-"))
-        shared = context.getCheckpointDir()
+        shared = f"file:{_local_folder()}"
     return f"{shared.rstrip('/')}/innmart"
 
 
@@ -59,3 +67,37 @@ def materialized(rows: DataFrame) -> Iterator[DataFrame]:
     """`materialize` for rows that nothing reads after the block, so that their files need not stay."""
     with scratch_folder(rows.sparkSession) as folder:
         yield _written_to(folder, rows)
+
+
+class Workspace:
+    """The intermediate tables of one job. Leaving its `with` block removes them, so no result may read them.
+
+    A saved step never runs again, so within the block the session frees each step's shuffle files as it ends.
+    """
+
+    def __init__(self, spark: SparkSession):
+        self._spark = spark
+        self._folders = Folders(spark, scratch_root(spark))
+        self._saved: list[tuple[DataFrame, str]] = []
+
+    def __enter__(self) -> "Workspace":
+        self._cleanup_before = self._spark.conf.get(SHUFFLE_CLEANUP)
+        self._spark.conf.set(SHUFFLE_CLEANUP, "true")
+        return self
+
+    def __exit__(self, *failure: object) -> None:
+        self._spark.conf.set(SHUFFLE_CLEANUP, self._cleanup_before)
+        self.release(*(table for table, _ in self._saved))
+
+    def save(self, rows: DataFrame) -> DataFrame:
+        """The rows, materialized for as long as the job needs them."""
+        with self._folders.attempt(self._folders.root) as folder:
+            table = _written_to(folder, rows)
+        self._saved.append((table, folder))
+        return table
+
+    def release(self, *tables: DataFrame) -> None:
+        """Remove saved tables that no later step reads. Frames that were not saved here are left alone."""
+        for saved in [saved for saved in self._saved if any(saved[0] is table for table in tables)]:
+            self._saved.remove(saved)
+            self._folders.discard(saved[1])
