@@ -1,9 +1,13 @@
 """Each operator applied to a whole table of a dataset, as a function of `(spark, data_dir)`."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from innmart.llm.corpus import read_table
+from innmart.llm.corpus import in_fold, read_table
+from innmart.llm.decontamination import find_contamination
+from innmart.llm.language_id import identify_languages, train_tagger
 from innmart.llm.line_dedup import dedup_lines
+from innmart.llm.lm_scoring import score_documents, train_language_model
 from innmart.llm.mixing import Recipe, plan_mix
 from innmart.llm.near_duplicates import near_duplicate_groups
 
@@ -20,7 +24,29 @@ def near_duplicate_components(spark: SparkSession, data_dir: str) -> DataFrame:
     return near_duplicate_groups(read_table(spark, data_dir, "documents"))
 
 
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's log10 probability under a model trained on four fifths of them."""
+    docs, held_out = read_table(spark, data_dir, "documents"), in_fold(1, 5)
+    model = train_language_model(docs.where(~held_out))
+    train_tokens = F.lit(model.vocabulary.n_tokens).cast("long").alias("train_tokens")
+    return score_documents(docs, model).select(
+        "doc_id", held_out.alias("held_out"), "n_tokens", "n_known", train_tokens, "base_score", "score"
+    )
+
+
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words the training mix takes from every document."""
     plan = plan_mix(read_table(spark, data_dir, "documents"), TRAINING_MIX)
     return plan.select("doc_id", "size", "source_size", "target", "taken", "source")
+
+
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every document, the benchmark items that it holds a passage of."""
+    return find_contamination(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
+
+
+def predicted_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's language according to a network trained on three quarters of them."""
+    docs, held_out = read_table(spark, data_dir, "documents"), in_fold(2, 4)
+    identified = identify_languages(docs.select("doc_id", "text"), train_tagger(docs.where(~held_out)))
+    return identified.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
