@@ -48,10 +48,12 @@ def lists(counts: np.ndarray, values: np.ndarray | pa.Array) -> pa.ListArray:
     return pa.ListArray.from_arrays(bounds_of(counts).astype(np.int32), values)
 
 
-def text_slices(batches: Iterable[pa.RecordBatch], text_bytes: int = 1 << 20) -> Iterator[pa.RecordBatch]:
-    """The rows in slices of about `text_bytes` of `text`, which bounds a task's arrays. No text is ever cut."""
+def text_slices(
+    batches: Iterable[pa.RecordBatch], text_bytes: int = 1 << 20, column: str = "text"
+) -> Iterator[pa.RecordBatch]:
+    """The rows in slices of about `text_bytes` of text, which bounds a task's arrays. No text is ever cut."""
     for batch in batches:
-        offsets = bounds_of(pc.binary_length(batch["text"]).to_numpy())
+        offsets = bounds_of(pc.binary_length(batch[column]).to_numpy())
         cuts = [*run_starts(offsets[:-1] // text_bytes), batch.num_rows]
         for start, end in zip(cuts, cuts[1:]):
             yield batch.slice(start, end - start)

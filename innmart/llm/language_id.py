@@ -11,9 +11,8 @@ from pyspark.sql import functions as F
 from innmart.llm.arrays import owners, text_slices, utf8_bytes
 from innmart.llm.corpus import whole_text
 from innmart.llm.recurrent import Adam, Gru, softmax
-from innmart.operators.lookup import lookup
+from innmart.llm.sampling import balanced_sample
 from innmart.operators.sizes import use_all_cores
-from innmart.sources.scratch import materialized
 
 UNDETERMINED = "und"
 LETTER = r"\p{L}"
@@ -153,15 +152,8 @@ def _segments(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _sample(labelled: DataFrame, training: Training) -> pa.Table:
-    """A row's `turn` is a random place among those of its language, so the first turns are spread evenly over them."""
-    rows = labelled.select("lang", whole_text()).where(F.col("lang").isNotNull())
-    draw = F.xxhash64(F.lit(training.seed), "text")
-    start = F.pmod(draw, F.greatest(F.length("text") - training.excerpt_chars + 1, F.lit(1))).cast("int") + 1
-    with materialized(rows.groupBy("lang").count()) as sizes:
-        excerpts = lookup(rows.where(F.col("text").rlike(LETTER)), sizes, ["lang"], "inner").select(
-            ((draw / 2.0**64 + 0.5) * F.col("count")).alias("turn"),
-            "lang",
-            F.substring("text", start, training.excerpt_chars).alias("excerpt"),
-        )
-        early = excerpts.where(F.col("turn") <= training.sample_rows)
-        return early.orderBy("turn", "lang").limit(training.sample_rows).toArrow()
+    drawn = labelled.select("lang", whole_text(), F.xxhash64(F.lit(training.seed), "text").alias("draw"))
+    start = F.pmod("draw", F.greatest(F.length("text") - training.excerpt_chars + 1, F.lit(1))).cast("int") + 1
+    excerpt = F.substring("text", start, training.excerpt_chars).alias("excerpt")
+    rows = drawn.where(F.col("text").rlike(LETTER)).select("lang", "draw", excerpt)
+    return balanced_sample(rows, "lang", F.col("draw"), training.sample_rows)

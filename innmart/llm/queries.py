@@ -1,19 +1,40 @@
 """Each operator applied to a whole table of a dataset, as a function of `(spark, data_dir)`."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from innmart.llm.corpus import in_fold, read_table
 from innmart.llm.decontamination import find_contamination
 from innmart.llm.language_id import identify_languages, train_tagger
+from innmart.llm.license_scan import find_licenses
 from innmart.llm.line_dedup import dedup_lines
 from innmart.llm.lm_scoring import score_documents, train_language_model
 from innmart.llm.mixing import Recipe, plan_mix
 from innmart.llm.near_duplicates import near_duplicate_groups
+from innmart.llm.neighbours import nearest_neighbours
+from innmart.llm.passage_dedup import dedup_passages
+from innmart.llm.secret_scan import RULES, find_secrets
 
 TRAINING_MIX = Recipe(weights=(5, 2, 1), max_epochs=3)
 
 
+def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's credentials as `kind:start:end`, with counts and a digest of those the fixed rules find."""
+
+    def listed(secrets: Column | str) -> Column:
+        return F.array_join(F.transform(secrets, lambda each: F.concat_ws(":", each.kind, each.start, each.end)), ",")
+
+    def of_kinds(*kinds: str) -> Column:
+        return F.filter("secrets", lambda each: each.kind.isin(*kinds))
+
+    return find_secrets(read_table(spark, data_dir, "documents")).select(
+        "doc_id",
+        *(F.size(of_kinds(kind)).cast("long").alias(f"n_{kind}") for kind in RULES),
+        F.sha2(listed(of_kinds(*RULES)), 256).alias("base_sha256"),
+        listed("secrets").alias("spans"),
+    )
+
+
 def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's text without the lines that are like an earlier one."""
     return dedup_lines(read_table(spark, data_dir, "documents").select("doc_id", "text"))
@@ -34,6 +55,12 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def embedding_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five nearest of all embeddings for each one whose id is a multiple of 50."""
+    vectors = read_table(spark, data_dir, "embeddings")
+    return nearest_neighbours(vectors, vectors.where(F.col("vec_id") % 50 == 0), k=5).orderBy("query_id", "rank")
+
+
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words the training mix takes from every document."""
     plan = plan_mix(read_table(spark, data_dir, "documents"), TRAINING_MIX)
@@ -50,3 +77,26 @@ def predicted_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     docs, held_out = read_table(spark, data_dir, "documents"), in_fold(2, 4)
     identified = identify_languages(docs.select("doc_id", "text"), train_tagger(docs.where(~held_out)))
     return identified.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+def license_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's licenses. `score` is the best containment of a template, and 1 for a fixed phrase."""
+
+    def listed(*finds: str) -> Column:
+        return F.array_join(F.sort_array(F.array_distinct(F.concat(*(F.col(each).label for each in finds)))), ",")
+
+    return find_licenses(read_table(spark, data_dir, "documents")).select(
+        "doc_id",
+        "n_words",
+        F.size("phrases").cast("long").alias("n_base"),
+        F.array_min("phrases.word").alias("first_word"),
+        F.array_max("phrases.word").alias("last_word"),
+        listed("phrases").alias("base_labels"),
+        listed("phrases", "notices").alias("labels"),
+        F.greatest(F.array_max("notices.containment"), (F.size("phrases") > 0).cast("double")).alias("score"),
+    )
+
+
+def deduplicated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's text without the passages of 50 or more words that an earlier document nearly has."""
+    return dedup_passages(read_table(spark, data_dir, "documents").select("doc_id", "text"))
