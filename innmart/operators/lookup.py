@@ -7,7 +7,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from innmart.operators.sizes import is_small, shuffle_partitions
+from innmart.operators.sizes import hashed_by_task, is_small, shuffle_partitions
 
 # Hot keys are spotted in a sample. It steers only how rows are spread, never which rows match.
 SAMPLE_FRACTION = 0.01
@@ -21,23 +21,27 @@ def lookup(
     how: str = "left",
     null_safe: Collection[str] = (),
     sample_from: DataFrame | None = None,
+    may_broadcast: bool = True,
 ) -> DataFrame:
     """Join `rows` to `table` on columns that both have, with the same types. In `null_safe` ones null matches null.
 
     A small table is broadcast. A large one is shuffled, and the rows of hot keys are salted over as many
     tasks as their share calls for. Where `rows` are costly to compute, `sample_from` gives cheaper ones with
     much the same keys to find those in. `how` is "left", "inner", "left_semi" or "left_anti".
+    Without `may_broadcast` the plan is that of a large table at every size.
     """
     keys = list(on)
-    if is_small(table):
+    if may_broadcast and is_small(table):
         table = F.broadcast(table)
     elif not rows.isStreaming:
         if rows.select(keys).dtypes != table.select(keys).dtypes:
             raise TypeError(f"the columns {', '.join(keys)} must have the same types on both sides")
         hot = _hot_keys(rows if sample_from is None else sample_from, on)
-        rows = _with_salt(rows, on, hot, F.spark_partition_id() % F.col("_ways"))
-        table = _with_salt(table, on, hot, F.explode(F.sequence(F.lit(0), F.col("_ways") - 1)))
-        keys.insert(0, "_salted_hash")
+        table = hashed_by_task(table)
+        if hot or table.select(keys).dtypes != [(keys[0], "bigint")]:
+            rows = _with_salt(rows, on, hot, F.spark_partition_id() % F.col("_ways"))
+            table = _with_salt(table, on, hot, F.explode(F.sequence(F.lit(0), F.col("_ways") - 1)))
+            keys.insert(0, "_salted_hash")
     theirs = {key: f"_their_{key}" for key in keys}
     matches = [
         F.col(key).eqNullSafe(F.col(theirs[key])) if key in null_safe else F.col(key) == F.col(theirs[key])

@@ -6,6 +6,9 @@ from pyspark.sql import functions as F
 # A table this small is broadcast even where the session turns automatic broadcasts off.
 ALWAYS_BROADCAST_BYTES = 1 << 20
 
+# A shuffled table with at most this much Parquet per task is joined through a hash table, which spares a sort.
+HASH_JOIN_BYTES_PER_TASK = 4 << 20
+
 # Below this much Parquet per core, a scan has fewer row groups than there are cores to read them.
 THIN_SCAN_BYTES_PER_CORE = 4 << 20
 
@@ -40,6 +43,12 @@ def broadcast_if_small(rows: DataFrame) -> DataFrame:
     return F.broadcast(rows) if is_small(rows) else rows
 
 
+def hashed_by_task(rows: DataFrame) -> DataFrame:
+    """Rows with about one per key, marked for a shuffled join: through a hash table if a task's share fits in one."""
+    per_task = max(estimated_bytes(rows), source_bytes(rows)) / shuffle_partitions(rows.sparkSession)
+    return rows.hint("shuffle_hash" if per_task <= HASH_JOIN_BYTES_PER_TASK else "merge")
+
+
 def use_all_cores(rows: DataFrame) -> DataFrame:
     """Spread a scan of a few small files over the cores ahead of costly per-row work. Any other is left as it is."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
