@@ -10,7 +10,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from innmart.operators.sizes import broadcast_if_small, use_all_cores
+from innmart.operators.sizes import broadcast_if_small, hashed_by_task, use_all_cores
 
 DOCUMENT_KEY = ("doc_id", "text_hash")
 
@@ -39,21 +39,30 @@ def in_fold(fold: int, folds: int) -> Column:
     return (F.crc32(F.col("doc_id").cast("string")) % folds).eqNullSafe(fold)
 
 
-def _join(docs: DataFrame, findings: DataFrame, how: str) -> tuple[DataFrame, str]:
-    name = f"found_{uuid.uuid4().hex}"
-    packed, found = broadcast_if_small(findings.select(F.struct("*").alias(name))), F.col(name)
-    return docs.join(packed, F.col("doc_id").eqNullSafe(found.doc_id) & (text_hash() == found.text_hash), how), name
+def _join(docs: DataFrame, findings: DataFrame, how: str, key: dict[str, Column] | None) -> tuple[DataFrame, str]:
+    """The findings travel in one struct whose name no column of the documents has."""
+    name, key = f"found_{uuid.uuid4().hex}", key or {"doc_id": F.col("doc_id"), "text_hash": text_hash()}
+    packed = findings.select(F.struct("*").alias(name))
+    return docs.join(packed, [value.eqNullSafe(F.col(name)[field]) for field, value in key.items()], how), name
 
 
-def with_findings(docs: DataFrame, findings: DataFrame, columns: Callable[[Column], dict[str, Column]]) -> DataFrame:
-    """Add or replace `columns` of each document, computed from its row of `findings` (a struct, null if none)."""
-    joined, name = _join(docs, findings, "left")
+def with_findings(
+    docs: DataFrame,
+    findings: DataFrame,
+    columns: Callable[[Column], dict[str, Column]],
+    key: dict[str, Column] | None = None,
+) -> DataFrame:
+    """Add or replace `columns` of each document, computed from its row of `findings` (a struct, null if none).
+
+    `key` tells how a document gives the findings' key columns, if those are not the usual ones.
+    """
+    joined, name = _join(docs, hashed_by_task(findings), "left", key)
     return joined.withColumns(columns(F.col(name))).drop(name)
 
 
 def without_findings(docs: DataFrame, findings: DataFrame) -> DataFrame:
     """The documents that have no row in `findings`."""
-    return _join(docs, findings, "left_anti")[0]
+    return _join(docs, broadcast_if_small(findings), "left_anti", None)[0]
 
 
 def bind(value: Column, body: Callable[[Column], Column]) -> Column:

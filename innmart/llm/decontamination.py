@@ -39,7 +39,8 @@ def find_contamination(
         return {"contaminated": F.size(leaks) > 0, "n_items": F.size(leaks).cast("long"), "leaks": leaks}
 
     leaks = _leaks(docs, benchmark, tolerance, block_chars)
-    return with_findings(docs.select("doc_id", "text"), leaks, columns).drop("text")
+    key = {name: F.col(name) for name in DOCUMENT_KEY}
+    return with_findings(docs.select("doc_id", text_hash()), leaks, columns, key).drop("text_hash")
 
 
 def drop_contaminated(

@@ -23,7 +23,7 @@ from innmart.llm.compact_windows import FUNCTION_BITS, Sequences, similar_passag
 from innmart.llm.corpus import DOCUMENT_KEY, text_hash, texts_of, whole_text, with_findings
 from innmart.llm.words import shingle_hashes, shingles_of, split_words
 from innmart.operators.lookup import lookup
-from innmart.operators.sizes import broadcast_if_small
+from innmart.operators.sizes import hashed_by_task
 from innmart.sources.scratch import Workspace, materialize
 
 Batches = Iterator[pa.RecordBatch]
@@ -208,7 +208,7 @@ def _equal_subsequences(
         F.collect_list(F.struct("key", "size")).alias("windows"), F.bit_count(F.bit_or(function_bit)).alias("crowded")
     )
     suspects = work.save(by_document.where(F.col("crowded") >= crowded_hashes))
-    scan = texts.join(broadcast_if_small(suspects), "doc_id").mapInArrow(fingerprints, "doc_id long, key long, at long")
+    scan = texts.join(hashed_by_task(suspects), "doc_id").mapInArrow(fingerprints, "doc_id long, key long, at long")
     matches = _matched_to_first(_with_first_holder(work.save(scan), work), ["at"], work)
     diagonal = ["doc_id", "source_doc_id", F.col("at") - F.col("source_at")]
     run = F.col("at") - F.row_number().over(Window.partitionBy(*diagonal).orderBy("at"))
@@ -236,7 +236,7 @@ def _excerpts(texts: DataFrame, candidates: DataFrame) -> DataFrame:
     ends = [F.struct(*(F.col(side + name).alias(name) for name in ("doc_id", "first", "after"))) for side in SIDES]
     ranges = candidates.select(F.inline(F.array(*ends))).distinct()
     wanted = ranges.groupBy("doc_id").agg(F.sort_array(F.collect_list(F.struct("first", "after"))).alias("ranges"))
-    return texts.join(wanted, "doc_id").mapInArrow(cut, EXCERPT)
+    return texts.join(hashed_by_task(wanted), "doc_id").mapInArrow(cut, EXCERPT)
 
 
 def _verify(batches: Batches, similarity: PassageSimilarity) -> Batches:
