@@ -4,7 +4,7 @@ import math
 from collections.abc import Collection, Sequence
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from innmart.operators.sizes import hashed_by_task, is_small, shuffle_partitions
@@ -59,6 +59,18 @@ def narrow_to(table: DataFrame, rows: DataFrame, on: Sequence[str]) -> DataFrame
     return lookup(table, keys, on, "left_semi", on) if is_small(keys) and not is_small(table) else table
 
 
+def with_group_aggregates(rows: DataFrame, key: str, aggregates: dict[str, Column]) -> DataFrame:
+    """Add aggregates over all rows with the same `key`, which is never null, in one shuffle of the rows.
+
+    The rows of hot keys stay where they are and get theirs from a broadcast of one row per key. The rows are read
+    more than once, so they should come from a stored table.
+    """
+    is_hot = F.xxhash64(key).isin(list(_hot_keys(rows, [key])))
+    cold = rows.where(~is_hot).withColumns({name: each.over(Window.partitionBy(key)) for name, each in aggregates.items()})
+    totals = rows.where(is_hot).groupBy(key).agg(*(each.alias(name) for name, each in aggregates.items()))
+    return cold.unionByName(rows.where(is_hot).join(F.broadcast(totals), key))
+
+
 def _hot_keys(rows: DataFrame, on: Sequence[str]) -> dict[int, int]:
     """By key hash, the tasks to give each key that would fill over half a task. There are at most two per task."""
     tasks = shuffle_partitions(rows.sparkSession)
