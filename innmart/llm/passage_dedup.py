@@ -22,7 +22,7 @@ from innmart.llm.arrays import bounds_of, text_slices, utf8_bytes
 from innmart.llm.compact_windows import FUNCTION_BITS, Sequences, similar_passages
 from innmart.llm.corpus import DOCUMENT_KEY, text_hash, texts_of, whole_text, with_findings
 from innmart.llm.words import shingle_hashes, shingles_of, split_words
-from innmart.operators.lookup import lookup
+from innmart.operators.lookup import lookup, with_group_aggregates
 from innmart.operators.sizes import hashed_by_task
 from innmart.sources.scratch import Workspace, materialize
 
@@ -135,12 +135,9 @@ def _sequences(batch: pa.RecordBatch, similarity: PassageSimilarity) -> Sequence
 
 def _with_first_holder(rows: DataFrame, work: Workspace) -> DataFrame:
     """Replace the saved rows by those whose `key` is in several documents, with its `size` and `source_doc_id`."""
-    holders = rows.groupBy("key").agg(
-        F.count("*").alias("size"), F.min("doc_id").alias("source_doc_id"), F.max("doc_id").alias("last")
-    )
-    several = work.save(holders.where("source_doc_id < last").drop("last"))
-    shared = work.save(lookup(rows, several, ["key"], "inner"))
-    work.release(rows, several)
+    aggregates = {"size": F.count("*"), "source_doc_id": F.min("doc_id"), "last": F.max("doc_id")}
+    shared = work.save(with_group_aggregates(rows, "key", aggregates).where("source_doc_id < last").drop("last"))
+    work.release(rows)
     return shared
 
 
