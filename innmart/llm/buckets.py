@@ -1,9 +1,9 @@
 """From the buckets of a banded signature to components, without pairing up the members of a bucket.
 
-Every member is first compared with its bucket's least node, the pivot. That settles a group of copies of any size
-in one comparison each. A bucket that still spans several components then has its strays, the members outside its
-largest component, compared with the others in tiles of bounded size. So the components are those that comparing
-every pair of every bucket would give.
+Every member first follows its bucket's least node, the pivot, and is compared with that alone. This settles a
+group of copies of any size in one comparison each. Where a pivot's followers still span several components, the
+strays, those outside the largest one, are compared with the others inside tiles of bounded size, and only links
+leave a tile. So every link between two nodes that share a bucket ends up within one component.
 """
 
 from collections.abc import Callable
@@ -19,17 +19,18 @@ from innmart.sources.scratch import Workspace
 TILE_SIDE = 128
 
 
-def bucket_followers(banded: DataFrame, work: Workspace) -> DataFrame:
-    """From `node` and its array `buckets`: each `bucket` and `node` that has a lesser node, the `pivot`, beside it."""
+def pivot_pairs(banded: DataFrame, work: Workspace) -> DataFrame:
+    """From `node` and its array `buckets`: each pivot `a` once with each node `b` that follows it in some bucket."""
     members = banded.select("node", F.explode("buckets").alias("bucket"))
     sized = members.groupBy("bucket").agg(F.min("node").alias("pivot"), F.count("*").alias("size"))
-    shared = work.save(sized.where("size > 1"))
-    return work.save(lookup(members, shared, ["bucket"], "inner").where("node <> pivot"))
+    shared = work.save(sized.where("size > 1").drop("size"))
+    followers = lookup(members, shared, ["bucket"], "inner", may_broadcast=False)
+    return work.save(followers.where("node <> pivot").selectExpr("pivot AS a", "node AS b").distinct())
 
 
-def candidate_nodes(followers: DataFrame) -> DataFrame:
+def paired_nodes(pairs: DataFrame) -> DataFrame:
     """The nodes that share a bucket with another: the only ones whose content is ever compared."""
-    return followers.select(F.explode(F.array("node", "pivot")).alias("node")).distinct()
+    return pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
 
 
 def with_both_ends(pairs: DataFrame, nodes: DataFrame) -> DataFrame:
@@ -41,59 +42,61 @@ def with_both_ends(pairs: DataFrame, nodes: DataFrame) -> DataFrame:
     return joined
 
 
-def link_buckets(
-    followers: DataFrame,
-    summaries: DataFrame,
-    screen: Callable[[DataFrame], DataFrame],
-    confirm: Callable[[DataFrame], DataFrame],
-    work: Workspace,
+def link_followers(
+    pairs: DataFrame, links: DataFrame, settle: Callable[[DataFrame], DataFrame], work: Workspace
 ) -> DataFrame:
-    """The forest of the nodes that confirmed links connect.
+    """The forest of the `links` confirmed among the pivot `pairs`, and of those between a pivot's followers.
 
-    `confirm` keeps the true links among pairs `a`, `b`. `screen` turns tiles into the pairs worth confirming; a
-    tile has its `bucket` and the arrays `strays` and `members` of structs with `root` and the columns of
-    `summaries`, which has a row per `node`.
+    `settle` finds the latter, as rows of `a` and `b`, in tiles with the arrays `strays` and `members`. Their structs
+    hold the follower's `node`, its `root` so far, whether it `is_stray`, and the further columns of its pair.
     """
-    forest = union(confirm(work.save(followers.selectExpr("pivot AS a", "node AS b").distinct())), work)
-    rest = work.save(find(followers.where("size > 2").select("bucket", "node"), forest, "node", "root"))
-    split = work.save(_split_buckets(rest))
+    forest = union(links, work)
+    followers = pairs.withColumnsRenamed({"a": "pivot", "b": "node"})
+    rooted = work.save(find(followers.select("pivot", "node"), forest, "node", "root"))
+    split = work.save(_split_followings(rooted))
     if split.isEmpty():
         return forest
-    members = work.save(lookup(rest, split, ["bucket"], "inner"))
-    pairs = screen(_tiles(lookup(members, summaries, ["node"], "inner"), summaries.columns))
-    return union(confirm(work.save(pairs.selectExpr("least(a, b) a", "greatest(a, b) b").distinct())), work, forest)
+    members = lookup(rooted, split, ["pivot"], "inner").join(followers, ["pivot", "node"])
+    details = [name for name in followers.columns if name != "pivot"]
+    return union(work.save(settle(_tiles(work.save(members), details))), work, forest)
 
 
-def _split_buckets(members: DataFrame) -> DataFrame:
-    """The buckets that span several components, with their largest one and the sides of their grid of tiles."""
-    parts = members.groupBy("bucket", "root").count()
-    sized = parts.groupBy("bucket").agg(F.sum("count").alias("size"), F.max(F.struct("count", "root")).alias("main"))
+def is_open_pair(stray: Column, member: Column) -> Column:
+    """Whether these two of a tile are to be compared. Two strays meet in both roles, and one of them is enough."""
+    return (stray["root"] != member["root"]) & (~member["is_stray"] | (stray["node"] < member["node"]))
+
+
+def _split_followings(followers: DataFrame) -> DataFrame:
+    """The pivots whose followers span several components, with the largest and the sides of their grid of tiles."""
+    parts = followers.groupBy("pivot", "root").count()
+    sized = parts.groupBy("pivot").agg(F.sum("count").alias("size"), F.max(F.struct("count", "root")).alias("main"))
     return sized.where("size > main.count").select(
-        "bucket",
+        "pivot",
         F.col("main.root").alias("main_root"),
         F.ceil((F.col("size") - F.col("main.count")) / TILE_SIDE).alias("stray_blocks"),
         F.ceil(F.col("size") / TILE_SIDE).alias("member_blocks"),
     )
 
 
-def _tiles(members: DataFrame, summary: list[str]) -> DataFrame:
+def _tiles(members: DataFrame, details: list[str]) -> DataFrame:
     def own(blocks: str) -> Column:
         return F.pmod(F.xxhash64("node"), blocks)
 
     def every(blocks: str) -> Column:
         return F.explode(F.sequence(F.lit(0), F.col(blocks) - 1))
 
-    entry = F.struct("root", *summary)
-    strays = members.where("root <> main_root").select(
-        "bucket", own("stray_blocks").alias("row"), every("member_blocks").alias("column"), entry.alias("stray")
+    is_stray = F.col("root") != F.col("main_root")
+    entry = F.struct("root", is_stray.alias("is_stray"), *details)
+    strays = members.where(is_stray).select(
+        "pivot", own("stray_blocks").alias("row"), every("member_blocks").alias("column"), entry.alias("stray")
     )
     others = members.select(
-        "bucket", every("stray_blocks").alias("row"), own("member_blocks").alias("column"), entry.alias("member")
+        "pivot", every("stray_blocks").alias("row"), own("member_blocks").alias("column"), entry.alias("member")
     )
     return (
         strays.unionByName(others, allowMissingColumns=True)
-        .groupBy("bucket", "row", "column")
+        .groupBy("pivot", "row", "column")
         .agg(F.collect_list("stray").alias("strays"), F.collect_list("member").alias("members"))
         .where("size(strays) > 0 AND size(members) > 0")
-        .select("bucket", "strays", "members")
+        .select("strays", "members")
     )

@@ -1,4 +1,7 @@
-"""Fuzzy line deduplication by MinHash over character shingles, in built-in expressions only."""
+"""Fuzzy line deduplication by MinHash over character shingles, in built-in expressions only.
+
+A line is a `node`, known by its 64-bit hash, and belongs to an `owner`: the first document that has it.
+"""
 
 import random
 from dataclasses import dataclass
@@ -6,22 +9,25 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from innmart.llm.buckets import bucket_followers, candidate_nodes, link_buckets, with_both_ends
-from innmart.llm.corpus import DOCUMENT_KEY, bind, text_hash, texts_of, whole_text, with_findings
+from innmart.llm.buckets import is_open_pair, link_followers, paired_nodes, pivot_pairs, with_both_ends
+from innmart.llm.corpus import bind, texts_of, whole_text, with_findings
 from innmart.llm.union_find import find
-from innmart.operators.sizes import broadcast_if_small
+from innmart.operators.sizes import hashed_by_task
 from innmart.sources.scratch import Workspace, materialize
 
-PADDING = " \t\r\f\v"
+PADDING = b" \t\r\f\v"
 # In UTF-32 a shingle is a slice at a known offset. Slicing the string itself would rescan the line every time.
 CHARACTER_BYTES = 4
-# Shingles hashed per generated row, which spreads the cost of updating the aggregate over as many.
-SHINGLES_PER_ROW = 8
+# Shingles hashed per generated row, which spreads the cost of finding the line's aggregate over as many.
+SHINGLES_PER_ROW = 3
 
 
 @dataclass(frozen=True)
 class LineSimilarity:
-    """When two lines are alike. The default bands find 98.5% of pairs at the threshold and 99.98% at 0.9."""
+    """When two lines are alike. The default bands find 98% of pairs at the threshold and 99.9% at 0.9.
+
+    `bands` times `band_rows` is the length of a signature, at most 64.
+    """
 
     shingle_chars: int = 8
     percent: int = 80
@@ -34,132 +40,172 @@ def dedup_lines(docs: DataFrame, similarity: LineSimilarity = LineSimilarity())
 
     Lines end at line feeds and are compared without their padding. Two are linked when the Jaccard similarity of
     their character shingles reaches the threshold, and of each connected component the line that comes first by
-    `doc_id` and position stays. Equal lines are recognised by a 64-bit hash.
+    `doc_id` and position stays. Lines, and the shingles of a pair, are told apart by 64-bit hashes.
 
     Every row comes back with its columns, `text` rewritten, and `n_lines` and `n_lines_removed` added or replaced.
     Blank lines stay and are not counted. A line shorter than a shingle matches only its equal. A null or empty
-    text stays as it is, a long one is read whole, a null id comes first, repeated rows get the same result, and
-    an empty table gives an empty one.
+    text stays as it is, and a long one is read whole. A row without an id is placed by a hash of its text. Rows that
+    share an id do not compete, so repeated rows get the same result. An empty table gives an empty one.
     """
-    texts = texts_of(docs, text_hash())
+    owner = F.coalesce(F.col("doc_id").cast("long"), F.xxhash64("text"))
+    texts = texts_of(docs, owner.alias("owner")).drop("doc_id")
     with Workspace(docs.sparkSession) as work:
-        lines = work.save(_banded(_distinct_lines(texts), similarity))
-        followers = bucket_followers(lines, work)
-        suspects = work.save(lines.drop("buckets").join(candidate_nodes(followers), "node", "left_semi"))
-        contents = work.save(_contents(texts, suspects, similarity))
-        forest = link_buckets(
-            followers,
-            contents.select("node", "n_shingles"),
-            screen=lambda tiles: _pairs_of_like_size(tiles, similarity),
-            confirm=lambda pairs: _similar_pairs(with_both_ends(pairs, contents), similarity),
-            work=work,
-        )
-        place = F.struct(*DOCUMENT_KEY, "line_no")
-        firsts = find(suspects, forest, "node", "root").groupBy("root").agg(F.min(place).alias("place"))
-        unrivalled = lines.join(suspects, "node", "left_anti").select(place.alias("place"))
-        survivors = unrivalled.unionByName(firsts.select("place")).select("place.*")
-        kept = materialize(survivors.groupBy(*DOCUMENT_KEY).agg(F.collect_list("line_no").alias("line_nos")))
-    return with_findings(docs, kept, lambda found: _rewritten(F.coalesce(found.line_nos, F.array())))
+        lines = work.save(_banded(_minima(texts, similarity), similarity))
+        pairs = pivot_pairs(lines, work)
+        suspects = work.save(_fetched(texts, work.save(_by_owner(lines, paired_nodes(pairs), "left_semi"))))
+        compared = work.save(_compared(with_both_ends(pairs, suspects.select("node", "line")), similarity))
+        links = compared.where("is_linked").select("a", "b")
+        forest = link_followers(compared.drop("is_linked"), links, lambda tiles: _links_in(tiles, similarity), work)
 
+        rooted = work.save(find(suspects.drop("line"), forest, "node", "root"))
+        firsts = rooted.groupBy("root").agg(F.min_by("node", F.struct("owner", "line_no", "node")).alias("node"))
+        losers = work.save(rooted.select("node").subtract(firsts.select("node")))
+        kept = materialize(_by_owner(lines, losers, "left_anti"))
+    return with_findings(docs, kept, lambda found: _rewritten(F.coalesce(found.nodes, F.array())), {"owner": owner})
 
-def _lines(text: Column) -> Column:
-    return F.split(text, "\n")
+
+def _by_owner(lines: DataFrame, nodes: DataFrame, how: str) -> DataFrame:
+    """For each owner, its `nodes` among these ("left_semi") or outside them ("left_anti")."""
+    return lines.join(hashed_by_task(nodes), "node", how).groupBy("owner").agg(F.collect_list("node").alias("nodes"))
 
 
 def _bare(line: Column) -> Column:
-    return F.btrim(line.cast("binary"), F.lit(PADDING.encode())).cast("string")
+    return F.btrim(line.cast("binary"), F.lit(PADDING)).cast("string")
 
 
-def _distinct_lines(texts: DataFrame) -> DataFrame:
-    """Each different line once, as `node`, with the place where it first stands."""
-    lines = texts.select(*DOCUMENT_KEY, F.posexplode(_lines(F.col("text"))).alias("line_no", "line"))
-    filled = lines.withColumn("line", _bare(F.col("line"))).where("line <> ''")
-    first = F.min(F.struct(*DOCUMENT_KEY, "line_no", "line")).alias("first")
-    return filled.groupBy(F.xxhash64("line").alias("node")).agg(first).select("node", "first.*")
+def _characters(line: str) -> Column:
+    return F.encode(line, "UTF-32")
 
 
-def _shingle(characters: Column, start: Column, similarity: LineSimilarity) -> Column:
-    return F.substring(characters, start * CHARACTER_BYTES + 1, similarity.shingle_chars * CHARACTER_BYTES)
+def _last_start(characters: Column, similarity: LineSimilarity) -> Column:
+    return F.greatest(F.length(characters) - similarity.shingle_chars * CHARACTER_BYTES + 1, F.lit(1))
 
 
-def _last_start(characters: Column, similarity: LineSimilarity) -> Column:
-    return F.greatest((F.length(characters) / CHARACTER_BYTES).cast("int") - similarity.shingle_chars, F.lit(0))
+def _shingle(characters: Column, start: Column, similarity: LineSimilarity) -> Column:
+    return F.substring(characters, start, similarity.shingle_chars * CHARACTER_BYTES)
 
 
-def _banded(lines: DataFrame, similarity: LineSimilarity) -> DataFrame:
-    """The lines' places and `buckets`. They are already partitioned by `node`, so no shingle is ever shuffled.
+def _minima(texts: DataFrame, similarity: LineSimilarity) -> DataFrame:
+    """Each different line's `node` and `owner`, and the least shingle hash in every bin of a one-permutation MinHash.
 
-    A shingle is hashed once; XOR with a random mask gives each of the signature's orders of those hashes.
+    The minima are aggregated where the text is read, so neither a shingle nor a line is shuffled.
     """
-    place = [*DOCUMENT_KEY, "line_no"]
-    characters = F.col("characters")
-    encoded = lines.select("node", *place, F.encode("line", "UTF-32").alias("characters"))
-    strides = encoded.withColumn("last", _last_start(characters, similarity)).withColumn(
-        "start", F.explode(F.sequence(F.lit(0), "last", F.lit(SHINGLES_PER_ROW)))
-    )
+    bins, characters, start = similarity.bands * similarity.band_rows, F.col("characters"), F.col("start")
+    lines = texts.select("owner", F.explode(F.split("text", "\n")).alias("line"))
+    filled = lines.withColumn("line", _bare(F.col("line"))).where("line <> ''")
+    encoded = filled.select(F.xxhash64("line").alias("node"), "owner", _characters("line").alias("characters"))
+    last = _last_start(characters, similarity)
+    rows = encoded.withColumn("start", F.explode(F.sequence(F.lit(1), last, F.lit(SHINGLES_PER_ROW * CHARACTER_BYTES))))
+    starts = [start + step * CHARACTER_BYTES for step in range(SHINGLES_PER_ROW)]
     hashes = {
-        f"hash_{step}": F.hash(_shingle(characters, F.least(F.col("start") + step, "last"), similarity))
-        for step in range(SHINGLES_PER_ROW)
+        f"hash_{step}": F.hash(_shingle(characters, F.when(each <= last, each).otherwise(start), similarity))
+        for step, each in enumerate(starts)
     }
-    masks = random.Random(0).sample(range(-(2**31) + 1, 2**31), similarity.bands * similarity.band_rows)
-    minima = [F.expr(f"min(least({', '.join(f'{name} ^ {mask}' for name in hashes)}))") for mask in masks]
-    buckets = [F.xxhash64(F.lit(band), *minima[band :: similarity.bands]) for band in range(similarity.bands)]
-    return (
-        strides.withColumns(hashes)
-        .groupBy("node")
-        .agg(*(F.min(name).alias(name) for name in place), F.array(*buckets).alias("buckets"))
-    )
+    bits = {f"bit_{name}": F.expr(f"shiftleft(1L, ({name} & 65535) % {bins})") for name in hashes}
 
+    def least_in(number: int) -> Column:
+        bit = f"shiftleft(1L, {number})"
+        own = ", ".join(f"IF(bit_{name} = {bit}, {name}, {2**31 - 1})" for name in hashes)
+        return F.expr(f"min(least({own})) FILTER (WHERE touched & {bit} <> 0)").alias(f"bin_{number}")
 
-def _shingles(line: Column, similarity: LineSimilarity) -> Column:
-    """All shingles of a line, typed as strings because Spark's set functions hash those but not binaries."""
+    hashed = rows.withColumns(hashes).withColumns(bits).withColumn("touched", F.expr(" | ".join(bits)))
+    return hashed.groupBy("node").agg(F.min("owner").alias("owner"), *map(least_in, range(bins)))
 
-    def slices(characters: Column) -> Column:
-        starts = F.sequence(F.lit(0), _last_start(characters, similarity))
-        return F.transform(starts, lambda start: _shingle(characters, start, similarity).cast("string"))
 
-    return bind(F.encode(line, "UTF-32"), slices)
+def _banded(minima: DataFrame, similarity: LineSimilarity) -> DataFrame:
+    """The lines with their `buckets`. An empty bin borrows from others in a fixed random order, as short lines need."""
+    bins, rng = [name for name in minima.columns if name.startswith("bin_")], random.Random(0)
+    for _ in range(len(bins).bit_length()):
+        donors = rng.sample(bins, len(bins))
+        minima = minima.selectExpr("node", "owner", *(f"coalesce({a}, {b}) AS {a}" for a, b in zip(bins, donors)))
+    filled = minima.withColumn("any_bin", F.coalesce(*bins))
+    signature = [F.coalesce(name, "any_bin") for name in bins]
+    buckets = [F.xxhash64(F.lit(band), *signature[band :: similarity.bands]) for band in range(similarity.bands)]
+    return filled.select("node", "owner", F.array(*buckets).alias("buckets"))
 
 
-def _contents(texts: DataFrame, suspects: DataFrame, similarity: LineSimilarity) -> DataFrame:
-    """The `line` of each suspect, fetched from its document, and the size of its shingle set."""
-    wanted = suspects.groupBy(*DOCUMENT_KEY).agg(F.collect_list(F.struct("node", "line_no")).alias("wanted"))
-    holders = texts.join(broadcast_if_small(wanted.withColumnRenamed("doc_id", "holder")), "text_hash")
-    split = holders.where("doc_id <=> holder").select("wanted", _lines(F.col("text")).alias("lines"))
-    picked = F.transform("wanted", lambda each: F.struct(each.node, _bare(F.col("lines")[each.line_no])))
-    fetched = split.select(F.inline(picked).alias("node", "line"))
-    return fetched.withColumn("n_shingles", F.size(F.array_distinct(_shingles(F.col("line"), similarity))).cast("long"))
+def _first_places(lines: Column, nodes: Column) -> Column:
+    """The positions at which the lines with these hashes first stand. Sorted in, a wanted hash precedes its lines."""
 
+    def entry(node: Column, line_no: Column) -> Column:
+        return F.struct(node.alias("node"), line_no.alias("line_no"))
 
-def _like_size(one: Column, other: Column, similarity: LineSimilarity) -> Column:
-    """Whether sets of these sizes can reach the threshold at all."""
-    return F.least(one, other) * 100 >= F.greatest(one, other) * similarity.percent
+    def after_marks(entries: Column) -> Column:
+        return F.filter(entries, lambda each, index: F.get(entries, index - 1) == entry(each.node, F.lit(-1))).line_no
 
+    marks = F.transform(nodes, lambda node: entry(node, F.lit(-1)))
+    hashed = F.transform(lines, lambda line, line_no: entry(F.xxhash64(_bare(line)), line_no))
+    return bind(F.sort_array(F.concat(marks, hashed)), after_marks)
 
-def _pairs_of_like_size(tiles: DataFrame, similarity: LineSimilarity) -> DataFrame:
-    stray = F.col("stray")
-    rivals = F.filter(
-        "members", lambda each: (each.root != stray.root) & _like_size(each.n_shingles, stray.n_shingles, similarity)
+
+def _fetched(texts: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The `line` and `line_no` of each wanted `node`, from its `owner`."""
+
+    def picked(lines: Column) -> Column:
+        return F.transform(_first_places(lines, F.col("nodes")), lambda line_no: F.struct(line_no, _bare(lines[line_no])))
+
+    holders = texts.join(hashed_by_task(wanted), "owner")
+    fetched = holders.select("owner", F.inline(bind(F.split("text", "\n"), picked)).alias("line_no", "line"))
+    return fetched.withColumn("node", F.xxhash64("line"))
+
+
+def _shingle_hashes(line: str, similarity: LineSimilarity) -> Column:
+    def hashes(characters: Column) -> Column:
+        starts = F.sequence(F.lit(1), _last_start(characters, similarity), F.lit(CHARACTER_BYTES))
+        return F.transform(starts, lambda start: F.xxhash64(_shingle(characters, start, similarity)))
+
+    return bind(_characters(line), hashes)
+
+
+def _are_alike(sizes: Column, differing: Column, similarity: LineSimilarity) -> Column:
+    """Whether two sets reach the threshold, given the sum of their sizes and how many elements only one has."""
+    return (sizes - differing) * 100 >= (sizes + differing) * similarity.percent
+
+
+def _compared(pairs: DataFrame, similarity: LineSimilarity) -> DataFrame:
+    """Whether each follower `is_linked` to its pivot, its `n_shingles`, and the `difference` of the two sets."""
+    sets = pairs.select("a", "b", *(_shingle_hashes(f"line_{end}", similarity).alias(f"set_{end}") for end in "ab"))
+    parts = sets.select(
+        "a",
+        "b",
+        F.size(F.array_distinct("set_b")).cast("long").alias("n_shingles"),
+        F.array_except("set_a", "set_b").alias("lacking"),
+        F.array_except("set_b", "set_a").alias("added"),
     )
-    strays = tiles.select(F.explode("strays").alias("stray"), "members")
-    return strays.select(stray.node.alias("a"), F.explode(rivals.node).alias("b"))
+    sizes = 2 * F.col("n_shingles") + F.size("lacking") - F.size("added")
+    is_linked = _are_alike(sizes, F.size("lacking") + F.size("added"), similarity).alias("is_linked")
+    return parts.select("a", "b", "n_shingles", F.concat("lacking", "added").alias("difference"), is_linked)
 
 
-def _similar_pairs(pairs: DataFrame, similarity: LineSimilarity) -> DataFrame:
-    size_a, size_b = F.col("n_shingles_a"), F.col("n_shingles_b")
-    shared = F.size(F.array_intersect(_shingles(F.col("line_a"), similarity), _shingles(F.col("line_b"), similarity)))
-    reaches_threshold = shared.cast("long") * (100 + similarity.percent) >= (size_a + size_b) * similarity.percent
-    return pairs.where(_like_size(size_a, size_b, similarity) & reaches_threshold).select("a", "b")
+def _links_in(tiles: DataFrame, similarity: LineSimilarity) -> DataFrame:
+    """Two followers differ in just those shingles in which one of them, but not both, differs from the pivot."""
+    stray = F.col("stray")
+
+    def is_linked(member: Column) -> Column:
+        sizes, ours, theirs = stray.n_shingles + member.n_shingles, F.size(stray.difference), F.size(member.difference)
+        common = F.size(F.array_intersect(stray.difference, member.difference))
+        may_be = _are_alike(sizes, F.greatest(F.abs(ours - theirs), F.abs(stray.n_shingles - member.n_shingles)), similarity)
+        return is_open_pair(stray, member) & may_be & _are_alike(sizes, ours + theirs - 2 * common, similarity)
+
+    strays = tiles.select(F.explode("strays").alias("stray"), "members")
+    return strays.select(stray.root.alias("a"), F.explode(F.array_distinct(F.filter("members", is_linked).root)).alias("b"))
 
 
 def _rewritten(kept: Column) -> dict[str, Column]:
-    def remaining(lines: Column) -> Column:
+    def outcome(lines: Column) -> Column:
         blank = F.array_compact(F.transform(lines, lambda line, line_no: F.when(_bare(line) == "", line_no)))
-        return F.array_join(F.transform(F.sort_array(F.concat(kept, blank)), lambda line_no: lines[line_no]), "\n")
+        return bind(
+            F.sort_array(F.concat(_first_places(lines, kept), blank)),
+            lambda staying: F.struct(
+                F.array_join(F.transform(staying, lambda line_no: lines[line_no]), "\n").alias("text"),
+                (F.size(lines) - F.size(blank)).cast("long").alias("n_lines"),
+                (F.size(lines) - F.size(staying)).cast("long").alias("n_lines_removed"),
+            ),
+        )
 
-    n_lines = F.size(F.filter(_lines(whole_text()), lambda line: _bare(line) != "")).cast("long")
+    result = bind(F.split(whole_text(), "\n"), outcome)
     return {
-        "text": F.when(F.col("text").isNotNull(), bind(_lines(whole_text()), remaining)),
-        "n_lines": n_lines,
-        "n_lines_removed": n_lines - F.size(kept),
+        "text": F.when(F.col("text").isNotNull(), result.text),
+        "n_lines": result.n_lines,
+        "n_lines_removed": result.n_lines_removed,
     }

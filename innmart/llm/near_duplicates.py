@@ -10,12 +10,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from innmart.llm.arrays import lists, text_slices, utf8_bytes
-from innmart.llm.buckets import bucket_followers, candidate_nodes, link_buckets, with_both_ends
+from innmart.llm.buckets import is_open_pair, link_followers, paired_nodes, pivot_pairs, with_both_ends
 from innmart.llm.corpus import DOCUMENT_KEY, text_hash, texts_of, with_findings, without_findings
 from innmart.llm.hyperminhash import BUCKETS, band_keys, estimate_jaccard, sketch_sets
 from innmart.llm.union_find import find
 from innmart.llm.words import shingle_hashes, shingles_of, split_words
 from innmart.operators.lookup import lookup
+from innmart.operators.sizes import hashed_by_task
 from innmart.sources.scratch import Workspace, materialize
 
 Batches = Iterator[pa.RecordBatch]
@@ -60,19 +61,9 @@ def _groups(docs: DataFrame, similarity: DocumentSimilarity) -> DataFrame:
     with Workspace(docs.sparkSession) as work:
         rows = work.save(texts.mapInArrow(partial(_sketch, similarity=similarity), schema))
         nodes = work.save(_banded_nodes(rows, similarity))
-        followers = bucket_followers(nodes, work)
-        suspects = work.save(nodes.drop("buckets").join(candidate_nodes(followers), "node", "left_semi"))
-        sketches = suspects.select("node", "n_shingles", "sketch")
-        contents = work.save(_contents(docs, work.save(suspects.select("node", *DOCUMENT_KEY))))
-
-        def confirm(pairs: DataFrame) -> DataFrame:
-            likely = with_both_ends(pairs, sketches).mapInArrow(partial(_screen_pairs, similarity=similarity), PAIRS)
-            return with_both_ends(work.save(likely), contents).mapInArrow(partial(_verify, similarity=similarity), PAIRS)
-
-        def screen(tiles: DataFrame) -> DataFrame:
-            return tiles.mapInArrow(partial(_screen_tiles, similarity=similarity), PAIRS)
-
-        forest = link_buckets(followers, sketches, screen, confirm, work)
+        pairs = pivot_pairs(nodes, work)
+        suspects = work.save(nodes.drop("buckets").join(hashed_by_task(paired_nodes(pairs)), "node", "left_semi"))
+        forest = _link(pairs, suspects, work.save(_contents(texts, suspects)), similarity, work)
         rooted = work.save(find(suspects.select("node", "digest", "doc_id"), forest, "node", "root"))
         leaders = work.save(rooted.groupBy("root").agg(F.min("doc_id").alias("leader")))
         linked = lookup(rooted, leaders, ["root"]).select("digest", "leader")
@@ -89,6 +80,22 @@ def _groups(docs: DataFrame, similarity: DocumentSimilarity) -> DataFrame:
         )
 
 
+def _link(
+    pairs: DataFrame, suspects: DataFrame, contents: DataFrame, similarity: DocumentSimilarity, work: Workspace
+) -> DataFrame:
+    def confirmed(likely: DataFrame) -> DataFrame:
+        return with_both_ends(likely, contents).mapInArrow(partial(_verify, similarity=similarity), PAIRS)
+
+    def settle(tiles: DataFrame) -> DataFrame:
+        return confirmed(work.save(tiles.mapInArrow(partial(_screen_tiles, similarity=similarity), PAIRS).distinct()))
+
+    sketched = with_both_ends(pairs, suspects.select("node", "n_shingles", "sketch"))
+    schema = f"{PAIRS}, n_shingles long, sketch binary, likely boolean"
+    screened = work.save(sketched.mapInArrow(partial(_screen_pairs, similarity=similarity), schema))
+    links = work.save(confirmed(screened.where("likely").select("a", "b")))
+    return link_followers(screened.drop("likely"), links, settle, work)
+
+
 def _sketch(batches: Batches, similarity: DocumentSimilarity) -> Batches:
     for batch in text_slices(batches):
         registers, sizes = sketch_sets(*shingle_hashes(split_words(batch["text"]), similarity.shingle_words))
@@ -114,8 +121,10 @@ def _banded_nodes(rows: DataFrame, similarity: DocumentSimilarity) -> DataFrame:
     return numbered.drop("nameless").withColumn("buckets", buckets("sketch"))
 
 
-def _contents(docs: DataFrame, suspects: DataFrame) -> DataFrame:
-    named = with_findings(docs.select("doc_id", "text"), suspects, lambda found: {"node": found.node})
+def _contents(texts: DataFrame, suspects: DataFrame) -> DataFrame:
+    """The `text` of each suspect `node`, from its first document."""
+    key = {name: F.col(name) for name in DOCUMENT_KEY}
+    named = with_findings(texts, suspects.select("node", *key), lambda found: {"node": found.node}, key)
     return named.where("node IS NOT NULL").select("node", "text").dropDuplicates(["node"])
 
 
@@ -129,21 +138,22 @@ def _screen_pairs(batches: Batches, similarity: DocumentSimilarity) -> Batches:
     for batch in batches:
         registers = [_registers(batch[f"sketch_{end}"]) for end in "ab"]
         sizes = [batch[f"n_shingles_{end}"].to_numpy() for end in "ab"]
-        yield batch.select(["a", "b"]).filter(_may_be_linked(similarity, *registers, *sizes))
+        followers = batch.select(["a", "b", "n_shingles_b", "sketch_b"]).rename_columns(["a", "b", "n_shingles", "sketch"])
+        yield followers.append_column("likely", pa.array(_may_be_linked(similarity, *registers, *sizes)))
 
 
 def _screen_tiles(batches: Batches, similarity: DocumentSimilarity) -> Batches:
-    def columns(side: pa.ListScalar) -> tuple[np.ndarray, ...]:
-        numbers = (side.values.field(name).to_numpy() for name in ("node", "root", "n_shingles"))
-        return *numbers, _registers(side.values.field("sketch"))
+    def columns(side: pa.ListScalar) -> dict[str, np.ndarray]:
+        plain = {name: np.asarray(side.values.field(name)) for name in ("node", "root", "is_stray", "n_shingles")}
+        return plain | {"sketch": _registers(side.values.field("sketch"))}
 
     for batch in batches:
-        for strays, members in zip(batch["strays"], batch["members"]):
-            (node_a, root_a, size_a, sketch_a), (node_b, root_b, size_b, sketch_b) = columns(strays), columns(members)
-            a, b = np.nonzero(root_a[:, None] != root_b)
-            likely = _may_be_linked(similarity, sketch_a[a], sketch_b[b], size_a[a], size_b[b])
+        for strays, members in zip(map(columns, batch["strays"]), map(columns, batch["members"])):
+            a, b = np.nonzero(is_open_pair({name: values[:, None] for name, values in strays.items()}, members))
+            sketches = [side[name][end] for name in ("sketch", "n_shingles") for side, end in ((strays, a), (members, b))]
+            likely = _may_be_linked(similarity, *sketches)
             if likely.any():
-                yield pa.record_batch({"a": node_a[a[likely]], "b": node_b[b[likely]]})
+                yield pa.record_batch({"a": strays["node"][a[likely]], "b": members["node"][b[likely]]})
 
 
 def _verify(batches: Batches, similarity: DocumentSimilarity) -> Batches:

@@ -22,9 +22,10 @@ def union(edges: DataFrame, work: Workspace, forest: DataFrame | None = None) ->
 
     Each step hooks every root onto its least neighbour, compresses the paths and keeps the edges that still join
     two trees. The trees of a component at least halve in two steps, and a hub is only aggregated or looked up.
+    The edges are read more than once, so they should come from a stored table.
     """
     layers = [] if forest is None else [forest]
-    edges = work.save(_ordered(edges)) if forest is None else _between_trees(work.save(edges), forest, work)
+    edges = _ordered(edges) if forest is None else _between_trees(edges, forest, work)
     while not layers or not edges.isEmpty():
         hooks = work.save(edges.groupBy(F.col("b").alias("node")).agg(F.min("a").alias("root")))
         layers.append(_compress(hooks, work))
