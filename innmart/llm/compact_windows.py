@@ -79,13 +79,28 @@ def _nearest_smaller(values: np.ndarray, text: np.ndarray, side: int) -> np.ndar
     return nearest
 
 
-def similar_passages(ours: list, theirs: list, span: int, percent: int, max_gap: int) -> Iterator[tuple[range, range]]:
+def similar_passages(ours: list, theirs: list, span: int, percent: int, max_gap: int) -> list[tuple[range, range]]:
     """Pairs of stretches of at least `span` tokens each whose token sets have a Jaccard similarity of `percent`.
 
-    Runs of equal tokens are taken together, and parted at their widest gap until they qualify and no gap exceeds
-    `max_gap`.
+    Every run of `span` of our tokens that stands in theirs lies within one of them.
     """
-    pending = [_common_runs(ours, theirs)]
+    runs = _common_runs(ours, theirs)
+    found = list(_similar_groups(runs, ours, theirs, span, percent, max_gap))
+    breaks = [index for index in range(len(runs)) if not index or runs[index][0].start > runs[index - 1][0].stop]
+    starts = set()
+    for first, after in zip(breaks, [*breaks[1:], len(runs)]):
+        starts.update(range(runs[first][0].start, runs[after - 1][0].stop - span + 1))
+    starts.difference_update(*(range(here.start, here.stop - span + 1) for here, _ in found))
+    places = {tuple(theirs[at : at + span]): at for at in range(len(theirs) - span + 1)} if starts else {}
+    verbatim = ((start, places.get(tuple(ours[start : start + span]))) for start in starts)
+    return found + [(range(start, start + span), range(at, at + span)) for start, at in verbatim if at is not None]
+
+
+def _similar_groups(
+    runs: list[tuple[range, range]], ours: list, theirs: list, span: int, percent: int, max_gap: int
+) -> Iterator[tuple[range, range]]:
+    """The runs are taken together, and parted at their widest gap until they qualify and no gap exceeds `max_gap`."""
+    pending = [runs]
     while pending:
         runs = pending.pop()
         if not runs or runs[-1][0].stop - runs[0][0].start < span:

@@ -15,7 +15,7 @@ from functools import partial
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from innmart.llm.arrays import bounds_of, text_slices, utf8_bytes
@@ -115,7 +115,7 @@ def _without_spans(found: Column) -> dict[str, Column]:
     }
 
 
-def _numbered_runs(rows: DataFrame, in_order: Window, starts_run: Column) -> DataFrame:
+def _numbered_runs(rows: DataFrame, in_order: WindowSpec, starts_run: Column) -> DataFrame:
     return rows.withColumn("starts_run", starts_run).withColumn("run", F.count_if("starts_run").over(in_order))
 
 
@@ -164,22 +164,31 @@ def _agreeing_windows(shared: DataFrame, similarity: PassageSimilarity, work: Wo
     """The interval join, as a sweep over the matches of each document with each of its sources.
 
     Windows hold a common subsequence if each contains the centres of all, which only those of different hash
-    functions can. Matches that lie close together on both sides are one candidate if enough of them do so.
+    functions can. Matches that lie close together on both sides are one candidate if enough of them do so. Keys
+    that only the two documents have are also swept alone, as a commoner key may point elsewhere in the source.
     """
     in_order = Window.partitionBy("doc_id", "source_doc_id").orderBy("centre", "key")
-    together = in_order.rowsBetween(1 - similarity.min_hashes, 0)
-    agree, apart, extents = F.count("*").over(together) == similarity.min_hashes, F.lit(False), []
+    by_rarity = Window.partitionBy("doc_id", "source_doc_id").orderBy(F.col("size") > 2, "centre", "key")
+
+    def agree(order: WindowSpec) -> Column:
+        together = order.rowsBetween(1 - similarity.min_hashes, 0)
+        holds = F.count("*").over(together) == similarity.min_hashes
+        for side in SIDES:
+            left, right = F.max(f"{side}left").over(together), F.min(f"{side}right").over(together)
+            low, high = (extreme(f"{side}centre").over(together) for extreme in (F.min, F.max))
+            holds &= (left <= low) & (high <= right) & (right - left + 1 >= similarity.span)
+        return holds
+
+    apart, extents = F.lit(False), []
     for side in SIDES:
         centre = F.col(f"{side}centre")
-        left, right = F.max(f"{side}left").over(together), F.min(f"{side}right").over(together)
-        agree &= (left <= F.min(centre).over(together)) & (F.max(centre).over(together) <= right)
-        agree &= right - left + 1 >= similarity.span
         apart |= F.abs(centre - F.lag(centre).over(in_order)) > 2 * similarity.span
         extents.append(F.greatest(F.min(centre) - similarity.span + 1, F.lit(0)).alias(f"{side}first"))
         extents.append((F.max(centre) + similarity.min_words).alias(f"{side}after"))
-    matches = _matched_to_first(shared, ["centre", "left", "right"], work).withColumn("agree", agree)
-    runs = _numbered_runs(matches, in_order, apart).groupBy("doc_id", "source_doc_id", "run")
-    return runs.agg(*extents, F.bool_or("agree").alias("agree")).where("agree").drop("run", "agree")
+    matches = _matched_to_first(shared, ["centre", "left", "right"], work).withColumn("rare_agree", agree(by_rarity))
+    swept = _numbered_runs(matches.withColumn("agree", F.col("rare_agree") | agree(in_order)), in_order, apart)
+    runs = swept.groupBy("doc_id", "source_doc_id", "run").agg(*extents, F.bool_or("agree").alias("agree"))
+    return runs.where("agree").drop("run", "agree")
 
 
 def _equal_subsequences(
