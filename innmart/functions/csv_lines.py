@@ -24,7 +24,7 @@ def without_line_end(line: Column) -> Column:
 
 def is_blank(line: Column) -> Column:
     """Whether the line is empty or holds only white space."""
-    return ~line.rlike(r"\S")
+    return ~line.rlike(r"(?U)\S")
 
 
 def _unquote(field: Column) -> Column:

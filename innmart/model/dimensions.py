@@ -5,6 +5,9 @@ from dataclasses import dataclass
 from innmart.model.fields import LOAD_TS, Field, booking_fields, key, large_count, small_count, text
 from innmart.model.tables import Table
 
+# The keys that readers of the dimensions expect: unsigned 32-bit integers.
+MEMBER_KEY_BOUNDS = (0, 4_294_967_295)
+
 
 @dataclass(frozen=True)
 class Dimension:

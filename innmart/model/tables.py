@@ -13,7 +13,8 @@ class Table:
 
     The layout does the work of indexes. A filter on one of the `folders` columns skips whole folders.
     Rows are sorted by the `order` expressions, so filters on those skip files, row groups and pages.
-    With less data than `folders_from_bytes` the folders are left out, as they would hold only tiny files.
+    The `searched` columns get Bloom filters, so a search for one value skips the row groups that lack it.
+    With each batch the warehouse notes the largest `key` and `references` to other tables.
     """
 
     name: str
@@ -21,7 +22,8 @@ class Table:
     key: str | None = None
     folders: tuple[str, ...] = ()
     order: tuple[str, ...] = ()
-    folders_from_bytes: int = 0
+    searched: tuple[str, ...] = ()
+    references: tuple[str, ...] = ()
 
     @property
     def columns(self) -> list[str]:
@@ -43,6 +45,8 @@ EXPORT_LINES = Table(
     ),
 )
 
+ESCAPED_LINES = replace(EXPORT_LINES, name="escaped_export_lines")
+
 CORRECTED_COLUMNS = ("is_canceled", "stays_in_weekend_nights", "stays_in_week_nights", "adr")
 
 CORRECTIONS = Table(
@@ -76,7 +80,7 @@ SILVER = Table(
         LOAD_TS,
     ),
     key="dwh_row_id",
-    order=("trunc(arrival_date, 'month')", "hotel", "arrival_date"),
+    order=("year(arrival_date)", "hotel", "arrival_date"),
 )
 
 FACT_KEYS = ("hotel_key", "arrival_date_key", "market_key", "customer_key", "booking_attr_key")
@@ -97,7 +101,8 @@ FACT = Table(
     key="booking_key",
     folders=("hotel_key",),
     order=("hotel_key", "is_canceled", "arrival_date_key"),
-    folders_from_bytes=1 << 30,
+    searched=("market_key", "customer_key", "booking_attr_key"),
+    references=FACT_KEYS,
 )
 
 # The fact with each row's staging id, for loads that must be traceable.

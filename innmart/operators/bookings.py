@@ -6,6 +6,13 @@ from pyspark.sql import functions as F
 from innmart.functions.dates import UNKNOWN_DATE, date_from_parts, month_number, parse_date
 from innmart.functions.measures import add_counts, room_revenue
 
+# The staged columns that have another name in the star.
+STAR_NAMES = {
+    "hotel": "hotel_code",
+    "stays_in_weekend_nights": "stays_weekend_nights",
+    "stays_in_week_nights": "stays_week_nights",
+}
+
 
 def with_arrival_date(staged: DataFrame) -> DataFrame:
     """Make the arrival month a number and add `arrival_date`; each is null where it cannot be read."""
@@ -35,10 +42,5 @@ def natural_form(conformed: DataFrame) -> DataFrame:
 
     The staging load time is left behind, since the star's rows get their own.
     """
-    star_names = {
-        "hotel": "hotel_code",
-        "stays_in_weekend_nights": "stays_weekend_nights",
-        "stays_in_week_nights": "stays_week_nights",
-    }
     dated = conformed.withColumn("full_date", F.coalesce("arrival_date", F.lit(UNKNOWN_DATE)))
-    return with_revenue(dated).withColumnsRenamed(star_names).drop("load_ts")
+    return with_revenue(dated).withColumnsRenamed(STAR_NAMES).drop("load_ts")

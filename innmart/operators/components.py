@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from innmart.operators.lookup import lookup
 from innmart.operators.sizes import is_small
-from innmart.sources.scratch import materialize
+from innmart.sources.scratch import Workspace, materialize
 
 # Arrow batches that a task contracts at a time: a million edges at Spark's default batch size.
 BATCHES_PER_CHUNK = 100
@@ -46,17 +46,17 @@ def _elect(edges: DataFrame, step: int) -> DataFrame:
     return nominations.groupBy("node").agg(F.min_by("leader", "rank").alias("leader"))
 
 
-def _follow(steps: list[DataFrame]) -> DataFrame:
+def _follow(steps: list[DataFrame], work: Workspace) -> DataFrame:
     """The first step's nodes with their leaders after all steps.
 
     Small steps are applied in one pass. Large ones are resolved from the last back, so each is shuffled once.
     """
     first, *later = steps
     if not all(map(is_small, later)):
-        later = [_follow(later)]
+        later = [work.save(_follow(later, work))]
     for leaders in later:
         first = _relabel(first, "leader", leaders)
-    return materialize(first) if later else first
+    return first
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -67,9 +67,10 @@ def connected_components(edges: DataFrame) -> DataFrame:
     Nodes are bigints.
     """
     steps: list[DataFrame] = []
-    while not steps or not edges.isEmpty():
-        leaders = materialize(_elect(edges, len(steps)))
-        steps.append(leaders)
-        merged = _relabel(_relabel(edges, "a", leaders), "b", leaders).where("a <> b")
-        edges = materialize(merged.selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct())
-    return _follow(steps).withColumnRenamed("leader", "component")
+    with Workspace(edges.sparkSession) as work:
+        while not steps or not edges.isEmpty():
+            leaders = work.save(_elect(edges, len(steps)))
+            steps.append(leaders)
+            merged = _relabel(_relabel(edges, "a", leaders), "b", leaders).where("a <> b")
+            edges = work.save(merged.selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct())
+        return materialize(_follow(steps, work).withColumnRenamed("leader", "component"))

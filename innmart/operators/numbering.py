@@ -1,6 +1,6 @@
 """Row numbers and surrogate keys that never send a table, or a hot group, through one task."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
@@ -10,13 +10,15 @@ from innmart.functions.measures import or_zero
 from innmart.sources.scratch import materialize
 
 
-def with_position(rows: DataFrame, order: Sequence[Column | str], name: str) -> DataFrame:
+def with_position(
+    rows: DataFrame, order: Sequence[Column | str], name: str, store: Callable[[DataFrame], DataFrame] = materialize
+) -> DataFrame:
     """Add each row's place in `order`, from 1 and without gaps. The order must have no ties.
 
     Rows are sorted in ranges and get consecutive ids within each. Only the extent of the ranges, one row per
-    shuffle partition, is collected, and each range is then shifted to follow the one before.
+    shuffle partition, is collected, and each range is then shifted to follow the one before. `store` keeps the ranges.
     """
-    ranged = materialize(
+    ranged = store(
         rows.repartitionByRange(*order)
         .sortWithinPartitions(*order)
         .withColumns({"_range": F.spark_partition_id(), "_id": F.monotonically_increasing_id()})

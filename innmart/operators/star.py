@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 
 from innmart.functions.dates import UNKNOWN_DATE
 from innmart.model.dimensions import BOOKING_ATTR, DATE, DIMENSIONS, Dimension
-from innmart.model.tables import FACT, TRACED_FACT, Table
+from innmart.model.fields import Field
+from innmart.model.tables import FACT, Table
 from innmart.operators.lookup import lookup
 
 Members = Mapping[Dimension, DataFrame]
@@ -20,8 +21,9 @@ def has_member(dimension: Dimension) -> Column:
 
 
 def fact_table_for(fact: DataFrame) -> Table:
-    """The fact's declaration with or without staging ids, whichever fits these rows."""
-    return TRACED_FACT if "psa_row_id" in fact.columns else FACT
+    """The fact's declaration with those of the staging and delivery ids that these rows have."""
+    origins = (Field(name, "bigint") for name in ("psa_row_id", "file_id") if name in fact.columns)
+    return replace(FACT, fields=(*FACT.fields, *origins))
 
 
 def unknown_date_key(calendar: DataFrame) -> int | None:

@@ -16,7 +16,7 @@ from innmart.operators.lookup import lookup
 from innmart.operators.numbering import with_succession
 from innmart.operators.sizes import shuffle_partitions
 from innmart.sources.datasets import read_corrections, read_staged
-from innmart.sources.scratch import materialize, scratch_warehouse
+from innmart.sources.scratch import materialize, materialized, scratch_warehouse
 from innmart.sources.warehouse import Warehouse
 
 CORRECTED_STAGING = Table("corrected_bookings", (*STAGING.fields, Field("correction_id", "bigint")))
@@ -165,11 +165,11 @@ def restate_months(warehouse: Warehouse, staged: DataFrame, corrections: DataFra
     versions = staged.join(_latest_values(corrections), "psa_row_id").selectExpr(
         f"* EXCEPT ({values})", f"stack(2, -1, {values}, int(NOT is_deleted), {latest_values}) AS (weight, {values})"
     )
-    differences = materialize(_monthly_totals(versions, F.col("weight")))
-    touched = lookup(warehouse.read(MONTHLY_REVENUE), differences.select("ym"), ["ym"], "left_semi")
     after = {f"{name}_after": F.col(f"{name}_before") + or_zero(name) for name in ("bookings", "revenue")}
-    restated = lookup(touched, differences, ["hotel", "ym"], null_safe=["hotel"])
-    return _store_months(warehouse, restated.withColumns({**after, "restated": F.col("bookings").isNotNull()}))
+    with materialized(_monthly_totals(versions, F.col("weight"))) as differences:
+        touched = lookup(warehouse.read(MONTHLY_REVENUE), differences.select("ym"), ["ym"], "left_semi")
+        restated = lookup(touched, differences, ["hotel", "ym"], null_safe=["hotel"])
+        return _store_months(warehouse, restated.withColumns({**after, "restated": F.col("bookings").isNotNull()}))
 
 
 def merge_corrections(spark: SparkSession, data_dir: str) -> DataFrame:

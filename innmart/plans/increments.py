@@ -1,6 +1,5 @@
 """Adds batches of staged bookings to an existing star, without a rebuild."""
 
-from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,7 +8,7 @@ from pyspark.sql import functions as F
 from innmart.functions.measures import sum_money
 from innmart.model.dimensions import BOOKING_ATTR, DATE, DIMENSIONS, HOTEL
 from innmart.model.rules import LOSSLESS
-from innmart.model.tables import FACT, FACT_KEYS, TRACED_FACT
+from innmart.model.tables import FACT, TRACED_FACT
 from innmart.operators.bookings import conform, natural_form
 from innmart.operators.frames import run_together
 from innmart.operators.members import attach_keys, first_members
@@ -26,7 +25,7 @@ def import_star(warehouse: Warehouse, star: Star) -> None:
     """Copy a star into the warehouse as it is, keys included, so that batches can be added to it."""
     fact = star.fact.withColumn("psa_row_id", F.lit(None))
     steps = [partial(import_dimension, warehouse, dimension, members) for dimension, members in star.members.items()]
-    run_together(warehouse.spark, [partial(warehouse.replace, replace(TRACED_FACT, order=()), fact), *steps])
+    run_together(warehouse.spark, [partial(warehouse.replace, TRACED_FACT, fact), *steps])
 
 
 def create_empty_star(warehouse: Warehouse) -> None:
@@ -35,20 +34,20 @@ def create_empty_star(warehouse: Warehouse) -> None:
         warehouse.create_empty(table)
 
 
-def append_bookings(warehouse: Warehouse, staged: DataFrame, batch: str, keys_may_dangle: bool = True) -> None:
+def append_bookings(warehouse: Warehouse, staged: DataFrame, batch: str) -> None:
     """Insert the members that the staged bookings lack, then append one fact row for each, once per `batch`.
 
-    If `keys_may_dangle`, the fact's keys are read too, so that none without a member comes to point at a new
+    New members get keys above all that the fact has used, so that no key without a member comes to point at
     one. The fact's batch is written last and is the record of the load: after a stop anywhere before it,
     running again completes the work.
     """
     if warehouse.has_batch(FACT, batch):
         return
-    used = warehouse.read(FACT).agg(*map(F.max, FACT_KEYS)).first() if keys_may_dangle else [0] * len(FACT_KEYS)
+    used = warehouse.largest_keys(FACT)
     bookings = natural_form(conform(staged))
     covering = run_together(
         warehouse.spark,
-        (partial(insert_missing_members, warehouse, each, bookings, key or 0) for each, key in zip(DIMENSIONS, used)),
+        (partial(insert_missing_members, warehouse, each, bookings, used[each.fact_key]) for each in DIMENSIONS),
     )
     firsts = {each: first_members(members, each, LOSSLESS) for each, members in zip(DIMENSIONS, covering)}
     warehouse.append(FACT, attach_keys(use_all_cores(bookings), firsts, LOSSLESS), batch)

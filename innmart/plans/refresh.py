@@ -2,13 +2,13 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from innmart.model.tables import FACT, SILVER, STAGING, Table
+from innmart.model.tables import FACT, SILVER, STAGING
 from innmart.operators.bookings import conform
+from innmart.operators.spellings import further_spellings, respell
 from innmart.plans.dimensions import SPELLINGS
 from innmart.plans.increments import append_bookings, create_empty_star, import_star
 from innmart.plans.staging import append_new_deliveries
-from innmart.quality.constraints import LoadRefused
-from innmart.reports.dashboard import VIEWS, Dashboard, stack_kpis
+from innmart.reports.dashboard import Dashboard, stack_kpis
 from innmart.sources.datasets import read_mart
 from innmart.sources.landing import landed_dataset
 from innmart.sources.scratch import scratch_warehouse
@@ -19,19 +19,20 @@ def refresh(warehouse: Warehouse) -> int:
     """Carry each staged batch that the fact lacks through silver into the star; return how many there were.
 
     No stored row is rewritten. The new bookings are all loaded, each once, also into a star that was built
-    under the classic rules. Tables and views that are missing are created.
+    under the classic rules. Where spellings were folded, a new one joins the member that its value already has.
+    Missing tables are created, and the views are published anew for the sizes that the dimensions now have.
     """
-    if warehouse.exists(SPELLINGS):
-        raise LoadRefused("a new spelling can rename a member, so a star with folded spellings has to be rebuilt")
     warehouse.create_empty(SILVER)
     create_empty_star(warehouse)
     pending = sorted(set(warehouse.batches(STAGING)) - set(warehouse.batches(FACT)))
     for batch in pending:
         staged = warehouse.read_batch(STAGING, batch)
         warehouse.append(SILVER, conform(staged), batch)
+        if warehouse.exists(SPELLINGS):
+            warehouse.append(SPELLINGS, further_spellings(staged, warehouse.read(SPELLINGS)), batch)
+            staged = respell(staged, warehouse.read(SPELLINGS))
         append_bookings(warehouse, staged, batch)
-    if not all(warehouse.exists(Table(view)) for view in VIEWS):
-        Dashboard().publish(warehouse)
+    Dashboard.of(warehouse).publish(warehouse)
     return len(pending)
 
 

@@ -8,6 +8,6 @@ SELECT *,
                               ELSE token[:-2] END
        ) AS fields
 FROM (
-    SELECT *, regexp_replace(raw_line, '\r$', '') AS record, regexp_full_match(raw_line, '[[:space:]]*') AS is_blank
+    SELECT *, regexp_replace(raw_line, '\r$', '') AS record, regexp_full_match(raw_line, '[[:space:]\x{85}\p{Z}]*') AS is_blank
     FROM export_lines
 )

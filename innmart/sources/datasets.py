@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from innmart.model.dimensions import DIMENSIONS, Dimension
 from innmart.model.fields import LOAD_TS, key
-from innmart.model.tables import CORRECTIONS, EXPORT_LINES, FACT, STAGING, Table
+from innmart.model.tables import CORRECTIONS, ESCAPED_LINES, EXPORT_LINES, FACT, STAGING, Table
 from innmart.operators.star import Star
 
 STAGED_BOOKINGS = Table("staged_bookings", STAGING.fields)
@@ -16,7 +16,7 @@ MART_DIMENSIONS: dict[Dimension, Table] = {
     dimension: Table(f"mart_{dimension.subject}", (key(dimension.key), *dimension.natural_fields, LOAD_TS))
     for dimension in DIMENSIONS
 }
-DATASET_TABLES = (EXPORT_LINES, STAGED_BOOKINGS, CORRECTIONS, MART_FACT, *MART_DIMENSIONS.values())
+DATASET_TABLES = (EXPORT_LINES, ESCAPED_LINES, STAGED_BOOKINGS, CORRECTIONS, MART_FACT, *MART_DIMENSIONS.values())
 
 
 def _read(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:
@@ -28,6 +28,11 @@ def read_export_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return _read(spark, data_dir, EXPORT_LINES)
 
 
+def read_escaped_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The archive of files delivered in the escaped dialect, in which a record may take many lines."""
+    return _read(spark, data_dir, ESCAPED_LINES)
+
+
 def read_staged(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typed but uncleaned bookings."""
     return _read(spark, data_dir, STAGED_BOOKINGS)

@@ -1,12 +1,10 @@
 """The SQL that declares a warehouse's tables and views, kept beside the data for catalogs that forget it."""
 
-import json
-
 from innmart.sources.folders import Folders
 
 
 class SavedDefinitions:
-    """Named statements per table, and one set of them for all views. Only the newest of each is ever read."""
+    """Named statements per table, and one set of them for all views."""
 
     def __init__(self, folders: Folders, home: str):
         self._folders = folders
@@ -14,21 +12,13 @@ class SavedDefinitions:
 
     def save_table(self, name: str, statements: dict[str, str]) -> None:
         """Add or replace statements that declare the table or its partitions."""
-        self._update(f"{self._tables}/{name}", statements)
+        self._folders.update_note(f"{self._tables}/{name}", statements)
 
     def save_views(self, statements: dict[str, str]) -> None:
         """Add or replace the statements of these views."""
-        self._update(self._views, statements)
+        self._folders.update_note(self._views, statements)
 
     def statements(self) -> list[str]:
         """What restores everything in an empty database: the tables first, then the views as first published."""
-        tables = (f"{self._tables}/{name}" for name in self._folders.names(self._tables))
-        return [statement for folder in (*tables, self._views) for statement in self._newest(folder).values()]
-
-    def _newest(self, folder: str) -> dict[str, str]:
-        saved = self._folders.names(folder)
-        return json.loads(self._folders.read_text(f"{folder}/{saved[-1]}")) if saved else {}
-
-    def _update(self, folder: str, statements: dict[str, str]) -> None:
-        text = json.dumps(self._newest(folder) | statements, indent=2)
-        self._folders.supersede(folder, self._folders.write_text(folder, text))
+        notes = [*(f"{self._tables}/{name}" for name in self._folders.names(self._tables)), self._views]
+        return [statement for note in notes for statement in self._folders.read_note(note).values()]

@@ -1,5 +1,6 @@
 """Folder operations through Hadoop, so that any file system Spark can read will do."""
 
+import json
 import time
 import uuid
 from collections import defaultdict
@@ -9,6 +10,11 @@ from contextlib import contextmanager
 from pyspark.sql import SparkSession
 
 
+def is_local(spark: SparkSession) -> bool:
+    """Whether all tasks run on this machine, so that one of its own folders will do as shared storage."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
 def unique_name() -> str:
     """A name no other run will choose. Later names sort after earlier ones."""
     return f"{time.time_ns()}-{uuid.uuid4().hex[:8]}"
@@ -45,23 +51,27 @@ class Folders:
         if self.exists(target) or not self._fs.rename(self._path(source), self._path(target)):
             raise OSError(f"cannot move {source} to {target}")
 
-    def write_text(self, folder: str, text: str) -> str:
-        """Write a small new file, which appears whole or not at all, and return its path."""
-        draft, path = f"{folder}/_{unique_name()}", self.claim(folder)
-        stream = self._fs.create(self._path(draft), False)
+    def read_note(self, folder: str) -> dict:
+        """The entries of the small JSON note that is kept, in versions, in this folder."""
+        if not (versions := self.names(folder)):
+            return {}
+        stream = self._fs.open(self._path(f"{folder}/{versions[-1]}"))
         try:
-            stream.write(text.encode())
+            return json.loads(bytes(stream.readAllBytes()))
         finally:
             stream.close()
-        self.move(draft, path)
-        return path
 
-    def read_text(self, path: str) -> str:
-        stream = self._fs.open(self._path(path))
+    def update_note(self, folder: str, entries: dict) -> None:
+        """Add or replace entries of a note. The new version appears whole or not at all."""
+        text = json.dumps(self.read_note(folder) | entries, indent=2)
+        draft, path = f"{folder}/_{unique_name()}", self.claim(folder)
+        stream = self._fs.create(self._path(draft), False)
         try:
-            return bytes(stream.readAllBytes()).decode()
+            stream.write(text.encode())
         finally:
             stream.close()
+        self.move(draft, path)
+        self.supersede(folder, path)
 
     def claim(self, parent: str) -> str:
         """Hand out an unused path under `parent`."""
@@ -86,6 +96,11 @@ class Folders:
         if len(versions) > 2:
             self.discard(versions.pop(0))
 
+    def discard_superseded(self, subject: str) -> None:
+        """Remove every version of `subject` that this run wrote, but the newest."""
+        while len(self._versions[subject]) > 1:
+            self.discard(self._versions[subject].pop(0))
+
     def discard(self, path: str) -> None:
         """Remove a path that `claim` handed out, or one directly inside it."""
         if self._own.isdisjoint({path, path.rpartition("/")[0]}):

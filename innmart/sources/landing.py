@@ -11,7 +11,7 @@ from innmart.model.fields import FIELD_NAMES
 from innmart.operators.lookup import lookup
 from innmart.operators.sizes import shuffle_partitions
 from innmart.sources.datasets import read_export_lines
-from innmart.sources.scratch import materialized, scratch_folder
+from innmart.sources.scratch import scratch_folder
 
 # About 40 MB of booking lines.
 LINES_PER_PART = 250_000
@@ -22,48 +22,37 @@ def _unskippable(line: Column) -> Column:
     return F.when(line.rlike(r"[^\x00-\x20﻿]"), line).otherwise(F.format_string('"%s"', without_line_end(line)))
 
 
-def _deliveries(lines: DataFrame, lines_per_part: int) -> DataFrame:
-    """The `header_id` of each file's header line, if it has one, and how many `parts` the file needs."""
-    return lines.groupBy("file_id").agg(
-        F.min(F.when(F.col("line_no") == 1, F.col("line_id"))).alias("header_id"),
-        F.ceil(F.count("*") / lines_per_part).alias("parts"),
-    )
-
-
-def _in_parts(lines: DataFrame, deliveries: DataFrame) -> DataFrame:
-    """Each line with the `part` that it goes to, and the header once for every part."""
+def _in_parts(lines: DataFrame, skip_headerless: bool, lines_per_part: int) -> DataFrame:
+    """Each data line with the `part` that its number puts it in, and the header once for every part."""
     line, is_header = F.col("raw_line"), F.col("line_no") == 1
-    standard_headers = deliveries.where("header_id IS NULL").withColumns(
-        {"line_no": F.lit(1), "raw_line": F.lit(",".join(FIELD_NAMES))}
-    )
-    every_part, own_part = F.sequence(F.lit(0), F.col("parts") - 1), F.array(F.pmod(F.xxhash64("line_id"), "parts"))
-    return (
-        lookup(lines, deliveries, ["file_id"], "inner")
-        .where(~is_header | (F.col("line_id") == F.col("header_id")))
-        .unionByName(standard_headers, allowMissingColumns=True)
-        .withColumn("part", F.explode(F.when(is_header, every_part).otherwise(own_part)))
-        .withColumn("raw_line", F.when(~is_header & is_blank(line), line).otherwise(_unskippable(line)))
-    )
+    headers = lines.where(is_header).groupBy("file_id").agg(F.min_by(_unskippable(line), "line_id").alias("raw_line"))
+    if skip_headerless:
+        lines = lookup(lines, headers.select("file_id"), ["file_id"], "left_semi")
+    numbered = lines.withColumn("part", F.floor(F.greatest(F.col("line_no") - 2, F.lit(0)) / lines_per_part))
+    tops = numbered.select("file_id", "part").distinct().join(headers, "file_id", "left")
+    data = numbered.where(~is_header).withColumn("raw_line", F.when(is_blank(line), line).otherwise(_unskippable(line)))
+    standard = {"line_no": F.lit(1), "raw_line": F.coalesce(line, F.lit(",".join(FIELD_NAMES)))}
+    return data.unionByName(tops.withColumns(standard), allowMissingColumns=True)
 
 
 def land_exports(
     lines: DataFrame, folder: str, skip_headerless: bool = False, lines_per_part: int = LINES_PER_PART
 ) -> None:
-    """Add one CSV file per `file_id` to the folder, under `file_id=<id>/part=0`.
+    """Add each delivery to the folder, under `file_id=<id>`, as CSV files `part=0`, `part=1` and so on.
 
-    The lines of a delivery too long for one task are dealt out to further parts, each under a copy of the header.
-    A delivery without a header gets the standard one, unless `skip_headerless` leaves it out.
+    A part is a run of `lines_per_part` consecutive lines under a copy of the header, so no task writes more, and
+    the parts in turn give back the delivered file. A delivery without a header gets the standard one, unless
+    `skip_headerless` leaves it out.
     """
-    with materialized(_deliveries(lines, lines_per_part)) as deliveries:
-        (
-            _in_parts(lines, deliveries.dropna() if skip_headerless else deliveries)
-            .repartition(shuffle_partitions(lines.sparkSession), "file_id", "part")
-            .sortWithinPartitions("file_id", "part", F.col("line_no") != 1, "line_no", "line_id")
-            .select("file_id", "part", "raw_line")
-            .write.mode("append")
-            .partitionBy("file_id", "part")
-            .text(folder, lineSep="\n")
-        )
+    (
+        _in_parts(lines, skip_headerless, lines_per_part)
+        .repartition(shuffle_partitions(lines.sparkSession), "file_id", "part")
+        .sortWithinPartitions("file_id", "part", F.col("line_no") != 1, "line_no", "line_id")
+        .select("file_id", "part", "raw_line")
+        .write.mode("append")
+        .partitionBy("file_id", "part")
+        .text(folder, lineSep="\n")
+    )
 
 
 @contextmanager

@@ -1,39 +1,28 @@
-"""Writes rows as Parquet with a table's declared types, defaults and layout."""
-
-from dataclasses import replace
+"""Writes rows as Parquet with a table's declared types, defaults and layout, which is the same at every size."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from innmart.model.tables import Table
-from innmart.operators.sizes import source_bytes
 
 # A few hundred megabytes of the widest table.
 MAX_ROWS_PER_FILE = 10_000_000
 
-# Less data makes only a few files. Sorting each lets filters skip its pages, and a shuffle would add little.
-RANGES_FROM_BYTES = 1 << 30
-
-
-def sized_for(table: Table, rows: DataFrame) -> Table:
-    """The table, without its folders if these rows are too few to fill them."""
-    too_small = table.folders_from_bytes and source_bytes(rows) < table.folders_from_bytes
-    return replace(table, folders=()) if too_small else table
+# Pages are what a filter skips within a sorted file. Parquet's default is ten times as many rows.
+ROWS_PER_PAGE = 2_000
 
 
-def _in_order(rows: DataFrame, table: Table) -> DataFrame:
-    """The rows sorted within each file and, if they fill folders or many files, spread over those in ranges.
-
-    The partition a row came from breaks the last tie between ranges, so even a flood of equal rows is split up.
-    """
+def _in_order(rows: DataFrame, table: Table, ranges: int | None) -> DataFrame:
+    """The rows in sorted ranges. The partition a row came from breaks the last tie, so equal rows are split up too."""
     order = [F.expr(expression) for expression in table.order]
-    if table.folders or source_bytes(rows) >= RANGES_FROM_BYTES:
-        rows = rows.withColumn("_origin", F.spark_partition_id()).repartitionByRange(*order, "_origin").drop("_origin")
-    return rows.sortWithinPartitions(*table.folders, *order)
+    ranged = rows.withColumn("_origin", F.spark_partition_id()).repartitionByRange(
+        *([ranges] if ranges else []), *order, "_origin"
+    )
+    return ranged.drop("_origin").sortWithinPartitions(*table.folders, *order)
 
 
-def write_table(table: Table, rows: DataFrame, folder: str, keys_above: int = 0) -> None:
-    """Write the rows into a folder that does not exist yet.
+def write_table(table: Table, rows: DataFrame, folder: str, keys_above: int = 0, ranges: int | None = None) -> None:
+    """Write the rows into a folder that does not exist yet. Adaptive execution picks the number of `ranges` if not given.
 
     An omitted `load_ts` is the time of the write. An omitted key is unique and greater than `keys_above`,
     with gaps. It is made by the writing task itself, whose output is kept or redone as a whole, so a lost
@@ -42,9 +31,12 @@ def write_table(table: Table, rows: DataFrame, folder: str, keys_above: int = 0)
     given = [name for name in table.columns if name in rows.columns]
     rows = rows.selectExpr(*given)
     if table.order:
-        rows = _in_order(rows, table)
+        rows = _in_order(rows, table, ranges)
     first_key = max(keys_above, 0) + 1
     defaults = {"load_ts": "current_timestamp()", table.key: f"monotonically_increasing_id() + {first_key}"}
     values = {name: name if name in given else defaults.get(name, name) for name in table.columns}
     typed = rows.selectExpr(*(f"CAST({values[field.name]} AS {field.dtype}) AS {field.name}" for field in table.fields))
-    typed.write.option("maxRecordsPerFile", MAX_ROWS_PER_FILE).partitionBy(*table.folders).parquet(folder)
+    skipping = {f"parquet.bloom.filter.enabled#{name}": True for name in table.searched}
+    if table.order:
+        skipping["parquet.page.row.count.limit"] = ROWS_PER_PAGE
+    typed.write.options(maxRecordsPerFile=MAX_ROWS_PER_FILE, **skipping).partitionBy(*table.folders).parquet(folder)

@@ -8,7 +8,7 @@ from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 
-from innmart.sources.folders import Folders, unique_name
+from innmart.sources.folders import Folders, is_local, unique_name
 from innmart.sources.warehouse import Warehouse
 
 # Left off, Spark keeps the shuffle files of finished steps until a garbage collection happens to find them.
@@ -22,10 +22,9 @@ def _local_folder() -> str:
 
 def scratch_root(spark: SparkSession) -> str:
     """The library's corner of `spark.checkpoint.dir`. Only a local session may leave that setting out."""
-    context = spark.sparkContext
-    shared = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    shared = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not shared:
-        if context.master.partition("[")[0] != "local":
+        if not is_local(spark):
             raise ValueError("set spark.checkpoint.dir to a folder that every executor can reach")
         shared = f"file:{_local_folder()}"
     return f"{shared.rstrip('/')}/innmart"

@@ -12,7 +12,6 @@ import re
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import replace
-from functools import cached_property
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,15 +20,18 @@ from pyspark.sql import functions as F
 from innmart.functions.text import sql_literal
 from innmart.model.fields import Field
 from innmart.model.tables import Table
-from innmart.operators.sizes import source_bytes
+from innmart.operators.sizes import shuffle_partitions
 from innmart.sources.definitions import SavedDefinitions
-from innmart.sources.folders import Folders, unique_name
-from innmart.sources.layout import sized_for, write_table
+from innmart.sources.folders import Folders, is_local, unique_name
+from innmart.sources.layout import write_table
 
 # The folder column that tells which load brought a row; a full load is the base batch.
 BATCH = "load_batch"
 BASE_BATCH = "base"
 
+# The note of the largest keys, inside a table's folder. Spark's readers skip names that start with an underscore.
+KEY_MARKS = "_marks"
+
 Validator = Callable[[DataFrame], None]
 
 
@@ -52,6 +54,11 @@ def _declared(table: Table, rows: DataFrame) -> Table:
     return table if table.fields else replace(table, fields=_fields_of(rows))
 
 
+def _raised(marks: dict[str, int], rows: DataFrame) -> dict[str, int]:
+    largest = rows.agg(*map(F.max, marks)).first()
+    return {name: max(mark, found or 0) for (name, mark), found in zip(marks.items(), largest)}
+
+
 def _partition_spec(folder_name: str) -> str:
     column, _, value = folder_name.partition("=")
     return f"PARTITION ({column} = {sql_literal(unquote(value))})"
@@ -68,6 +75,8 @@ class Warehouse:
         self.spark = spark
         self.database = _plain_name(database).lower()
         self.folders = Folders(spark, root or spark.conf.get("spark.sql.warehouse.dir"))
+        if not root and self.folders.root.startswith("file:") and not is_local(spark):
+            raise ValueError("spark.sql.warehouse.dir is local to this machine; give a root that every executor can reach")
         self._home = f"{self.folders.root}/{self.database}"
         self._catalog_folder = f"{self._home}/catalog"
         if spark.catalog.databaseExists(self.database) and not self.folders.exists(self._catalog_folder):
@@ -82,6 +91,13 @@ class Warehouse:
         self.spark.sql(f"DROP DATABASE IF EXISTS `{self.database}` CASCADE")
         self._enter_build(unique_name())
 
+    def settings(self, subject: str) -> dict:
+        """What earlier jobs saved about how the subject, such as a table, is built."""
+        return self.folders.read_note(f"{self.folder}/settings/{_plain_name(subject)}")
+
+    def save_settings(self, subject: str, settings: dict) -> None:
+        self.folders.update_note(f"{self.folder}/settings/{_plain_name(subject)}", settings)
+
     def qualified(self, name: str) -> str:
         """The name of a table or view for use in SQL."""
         return f"`{self.database}`.`{_plain_name(name)}`"
@@ -98,9 +114,14 @@ class Warehouse:
         rows = self.relation(table.name)
         return rows.selectExpr(*table.columns) if table.fields else rows.drop(BATCH)
 
+    def as_stored(self, table: Table) -> Table:
+        """The table with the columns that the catalog has for it. Asking lists no file."""
+        columns = self.spark.sql(f"DESCRIBE {self.qualified(table.name)}").collect()
+        return replace(table, fields=tuple(Field(name, dtype) for name, dtype, _ in columns if name != BATCH))
+
     def read_batch(self, table: Table, batch: str) -> DataFrame:
-        """The rows that one batch added to a table with declared columns."""
-        return self._read_folder(table, self._batch_folder(table, batch))
+        """The rows that one batch added to a table, with all its stored columns."""
+        return self._read_folder(self.as_stored(table), self._batch_folder(table, batch))
 
     def replace(self, table: Table, rows: DataFrame, validate: Validator | None = None) -> DataFrame:
         """Make `rows` the whole table and return them as stored.
@@ -110,7 +131,7 @@ class Warehouse:
         table = _declared(table, rows)
         with self._new_version(table) as version:
             base = f"{version}/{BATCH}={BASE_BATCH}"
-            write_table(sized_for(table, rows), rows, base)
+            write_table(table, rows, base)
             if validate:
                 validate(self._read_folder(table, base))
         return self.read(table)
@@ -118,16 +139,22 @@ class Warehouse:
     def rewrite(self, table: Table, rows: DataFrame) -> DataFrame:
         """Like `replace`, for rows that stand for the table's present ones: its batches still count as loaded.
 
-        The first batch takes all the rows, and the others stay on as empty folders.
+        The first batch takes all the rows, and the others stay on as empty folders. Noted keys are not given again.
         """
         table = _declared(table, rows)
         first, *others = self.batches(table) or [BASE_BATCH]
+        marks = self.folders.read_note(f"{self.location(table)}/{KEY_MARKS}") if self.exists(table) else {}
         with self._new_version(table) as version:
-            write_table(sized_for(table, rows), rows, f"{version}/{BATCH}={first}")
+            write_table(table, rows, f"{version}/{BATCH}={first}")
+            self.folders.update_note(f"{version}/{KEY_MARKS}", marks)
             for batch in others:
                 self.folders.make(f"{version}/{BATCH}={batch}")
         return self.read(table)
 
+    def remove_superseded(self, table: Table) -> None:
+        """Remove the earlier versions of the table that this object wrote, once no reader is under way on them."""
+        self.folders.discard_superseded(self._table_folder(table))
+
     def create_empty(self, table: Table) -> None:
         """Declare the table unless it exists."""
         if not self.exists(table):
@@ -143,24 +170,41 @@ class Warehouse:
         names = self.folders.names(self.location(table)) if self.exists(table) else []
         return [name.removeprefix(f"{BATCH}=") for name in names]
 
+    def largest_keys(self, table: Table) -> dict[str, int]:
+        """The largest value so far, or 0, of the table's key and of each of its references.
+
+        Every append notes these, so only the first one after a full load reads them from the table.
+        """
+        if marks := self.folders.read_note(f"{self.location(table)}/{KEY_MARKS}"):
+            return marks
+        marks = dict.fromkeys(filter(None, (table.key, *table.references)), 0)
+        return _raised(marks, self.relation(table.name)) if marks and self.batches(table) else marks
+
     def append(self, table: Table, rows: DataFrame, batch: str, keys_above: int = 0) -> None:
         """Add `rows` to an existing table as the named batch, unless that batch has been loaded.
 
-        The rows take the table's columns, and the folders of its stored rows if it has any. Generated keys exceed
-        the stored ones and `keys_above`.
+        The rows take the table's stored columns and its layout. Generated keys exceed the stored ones and
+        `keys_above`. The cost is that of the batch: no stored file is listed or opened.
         """
         target = self._batch_folder(table, batch)
         if self.folders.exists(target):
             return
-        if table.key and table.key not in rows.columns:
-            keys_above = max(keys_above, self._largest_key(table))
-        stored = self.relation(table.name)
-        stored_folders = tuple(stored.columns[stored.columns.index(BATCH) + 1 :])
-        folders = stored_folders if source_bytes(stored) else sized_for(table, rows).folders
+        table, marks = self.as_stored(table), self.largest_keys(table)
+        with self.folders.attempt(self._table_folder(table)) as draft:
+            write_table(table, rows, draft, max(keys_above, marks.get(table.key, 0)))
+            self._commit(table, marks, draft, {draft: target})
+
+    def append_batches(self, table: Table, rows: DataFrame) -> list[str]:
+        """`append` in one pass for rows that name their batch in `load_batch`. Returns the batches that were new."""
+        table, marks, location = self.as_stored(table), self.largest_keys(table), self.location(table)
+        fields, folders, order = (*table.fields, Field(BATCH, "string")), (BATCH, *table.folders), (BATCH, *table.order)
+        by_batch, new = replace(table, fields=fields, folders=folders, order=order), ~F.col(BATCH).isin(self.batches(table))
         with self.folders.attempt(self._table_folder(table)) as draft:
-            write_table(replace(table, fields=_fields_of(stored), folders=folders), rows, draft, keys_above)
-            self.folders.move(draft, target)
-        self.spark.catalog.refreshTable(self.qualified(table.name))
+            write_table(by_batch, rows.where(new), draft, marks.get(table.key, 0), shuffle_partitions(self.spark))
+            added = [_plain_name(name.removeprefix(f"{BATCH}=")) for name in self.folders.names(draft)]
+            self._commit(table, marks, draft, {f"{draft}/{BATCH}={each}": f"{location}/{BATCH}={each}" for each in added})
+        self.folders.discard(draft)
+        return added
 
     def record(self, table: Table, rows: DataFrame) -> DataFrame:
         """Add this run's rows to a table that keeps those of earlier runs, and return them as stored."""
@@ -209,18 +253,16 @@ class Warehouse:
         (description,) = self.spark.sql(f"DESCRIBE EXTENDED {self.qualified(table.name)} AS JSON").first()
         return json.loads(description)["location"]
 
-    @cached_property
-    def _footer_session(self) -> SparkSession:
-        """A session of its own for the settings that push aggregates into Parquet, so the caller's are untouched."""
-        session = self.spark.newSession()
-        session.conf.set("spark.sql.sources.useV1SourceList", "")
-        session.conf.set("spark.sql.parquet.aggregatePushdown", True)
-        return session
-
-    def _largest_key(self, table: Table) -> int:
-        """Answered from Parquet footers. Spark finds their columns by position, so it needs the whole schema."""
-        stored = self._footer_session.read.schema(self.relation(table.name).schema).parquet(self.location(table))
-        return stored.agg(F.max(table.key)).first()[0] or 0
+    def _commit(self, table: Table, marks: dict[str, int], draft: str, moves: dict[str, str]) -> None:
+        """The marks are raised first, so a stop before the moves leaves a gap in the keys and never a repeat."""
+        if marks:
+            raised = _raised(marks, self._read_folder(table, draft))
+            self.folders.update_note(f"{self.location(table)}/{KEY_MARKS}", raised)
+        for source, target in moves.items():
+            self.folders.move(source, target)
+        # Unlike `catalog.refreshTable`, this only forgets the table's listing, and leaves the next one to a reader.
+        state = self.spark._jsparkSession.sessionState()
+        state.catalog().refreshTable(state.sqlParser().parseTableIdentifier(self.qualified(table.name)))
 
     def _table_folder(self, table: Table) -> str:
         return f"{self.tables_folder}/{_plain_name(table.name)}"

@@ -10,8 +10,9 @@ from innmart.model.tables import SILVER, STAGING
 from innmart.operators.bookings import conform
 from innmart.plans.facts import stored_star
 from innmart.plans.increments import append_bookings, create_empty_star
+from innmart.plans.staging import append_deliveries
 from innmart.sources.datasets import read_export_lines, read_staged
-from innmart.sources.exports import bind_by_position, read_data_lines
+from innmart.sources.exports import list_deliveries
 from innmart.sources.scratch import materialized, scratch_warehouse
 from innmart.sources.warehouse import Warehouse
 from innmart.streaming.replay import replaying
@@ -25,16 +26,20 @@ STAR_INPUTS = [name for name in STAGING.columns if name in (STAGING.key, *SILVER
 
 
 def start_export_load(warehouse: Warehouse, landing_folder: str, every: str | None = None) -> StreamingQuery:
-    """Watch a folder and append each CSV file to staging and silver exactly once. Files must arrive whole."""
+    """Watch a folder and append each delivery to staging and silver exactly once. Deliveries must arrive whole.
+
+    The stream is that of the arriving files, which are read in the warehouse's dialect unless some load had them.
+    """
     warehouse.create_empty(STAGING)
     warehouse.create_empty(SILVER)
 
     def load(arrived: DataFrame, batch: str) -> None:
-        warehouse.append(STAGING, bind_by_position(arrived), batch)
-        warehouse.append(SILVER, conform(warehouse.read_batch(STAGING, batch)), batch)
+        append_deliveries(warehouse, arrived, batch)
+        if warehouse.has_batch(STAGING, batch):
+            warehouse.append(SILVER, conform(warehouse.read_batch(STAGING, batch)), batch)
 
-    lines = read_data_lines(warehouse.spark.readStream.options(**WATCH_OPTIONS), landing_folder)
-    return start_job(warehouse, "exports", lines, load, every)
+    files = list_deliveries(warehouse.spark.readStream.options(**WATCH_OPTIONS), landing_folder)
+    return start_job(warehouse, "exports", files, load, every)
 
 
 def start_star_load(warehouse: Warehouse, staged: DataFrame, every: str | None = None) -> StreamingQuery:
@@ -44,7 +49,7 @@ def start_star_load(warehouse: Warehouse, staged: DataFrame, every: str | None =
     def load(arrived: DataFrame, batch: str) -> None:
         # Spark cannot prune a micro-batch's columns, so left as it is it would be read whole for every dimension.
         with materialized(arrived) as bookings:
-            append_bookings(warehouse, bookings, batch, keys_may_dangle=False)
+            append_bookings(warehouse, bookings, batch)
 
     return start_job(warehouse, "star", staged.select(STAR_INPUTS), load, every)
 

@@ -47,3 +47,9 @@ def column_of(frame: DataFrame, name: str, order_by: str) -> list:
 
 def plan_of(frame: DataFrame) -> str:
     return frame._jdf.queryExecution().executedPlan().toString()
+
+
+def rows_scanned(frame: DataFrame) -> int:
+    """How many rows a filtered read of one table decodes, that is, does not skip."""
+    frame.collect()
+    return frame._jdf.queryExecution().executedPlan().collectLeaves().head().metrics().apply("numOutputRows").value()

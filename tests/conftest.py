@@ -8,7 +8,6 @@ import pytest
 from innmart.model.tables import Table
 from innmart.operators import lookup, sizes
 from innmart.session import build_session
-from innmart.sources import layout
 from innmart.sources.scratch import scratch_warehouse
 
 pytest.register_assert_rewrite("tests.compare")
@@ -29,6 +28,8 @@ def spark(tmp_path_factory):
             "spark.sql.artifact.isolation.enabled": "false",
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.session.timeZone": "Pacific/Auckland",
+            "spark.sql.sources.parallelPartitionDiscovery.threshold": "1000",
+            "spark.checkpoint.dir": str(folder / "shared"),
             "spark.sql.warehouse.dir": str(folder / "warehouse"),
         }
     )
@@ -37,6 +38,8 @@ def spark(tmp_path_factory):
 @pytest.fixture(scope="session")
 def test_data() -> Path:
     """The folder that holds the datasets sf0.001, sf0.01 and sf0.1."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
     return Path(os.environ["TEST_DATA_DIR"])
 
 
@@ -60,14 +63,8 @@ def configure(spark):
 
 
 @pytest.fixture
-def full_layouts(monkeypatch):
-    """Gives small tables the folders of large ones."""
-    monkeypatch.setattr(layout, "source_bytes", lambda rows: 1 << 50)
-
-
-@pytest.fixture
-def as_if_large(configure, monkeypatch, full_layouts):
-    """Makes small tables take the paths of large ones: full layouts, no broadcasts and no coalesced shuffles."""
+def as_if_large(configure, monkeypatch):
+    """Makes small tables take the paths of large ones: no broadcasts and no coalesced shuffles."""
     monkeypatch.setattr(sizes, "ALWAYS_BROADCAST_BYTES", -1)
     monkeypatch.setattr(lookup, "SAMPLE_FRACTION", 1.0)
     configure("spark.sql.autoBroadcastJoinThreshold", -1)

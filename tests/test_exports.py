@@ -15,9 +15,10 @@ from innmart.model.tables import EXPORT_LINES, STAGING
 from innmart.plans.staging import LOADED_FILES, append_new_deliveries, load_staging
 from innmart.quality.deliveries import ACCEPTED_LINES, screen_lines
 from innmart.sources.archive import archive_exports
-from innmart.sources.exports import bind_by_header, bind_by_position, read_data_lines, read_deliveries, read_headers
+from innmart.sources.exports import bind_by_header, bind_by_position, read_data_lines, read_headers
 from innmart.sources.landing import land_exports
-from tests.compare import column_of, plan_of, rows_of
+from innmart.sources.scratch import Workspace
+from tests.compare import column_of, rows_of
 from tests.made_up import HEADER, csv_line, export_rows, frame, write_csv
 
 CONVERSIONS = {
@@ -113,7 +114,7 @@ def test_a_file_read_in_many_splits_loses_only_its_header(spark, tmp_path, confi
     write_csv(tmp_path / "file_id=1", *(csv_line(lead_time=n) for n in range(100)), "", line_end="\r\n")
     expected = Counter((n, "2023-07-07") for n in range(100))
     by_position = bind_by_position(read_data_lines(spark.read, str(tmp_path)))
-    by_header = bind_by_header(read_deliveries(spark, str(tmp_path)), read_headers(spark, str(tmp_path)))
+    by_header = bind_by_header(read_data_lines(spark.read, str(tmp_path)), read_headers(spark, str(tmp_path)))
     assert rows_of(by_position, "lead_time", "reservation_status_date") == expected
     assert rows_of(by_header, "lead_time", "reservation_status_date") == expected
 
@@ -124,15 +125,17 @@ def test_landing_and_archiving_are_inverses(spark, tmp_path, configure):
     land_exports(lines.repartition(5), str(tmp_path))
     columns = ("file_id", "line_no", "raw_line")
     assert len(list(tmp_path.glob("*/*/part-*"))) == 2
-    assert rows_of(archive_exports(spark, str(tmp_path)), *columns) == rows_of(lines, *columns)
+    with Workspace(spark) as work:
+        assert rows_of(archive_exports(spark, str(tmp_path), work), *columns) == rows_of(lines, *columns)
 
 
 def test_a_long_delivery_lands_in_parts_under_its_own_header(spark, tmp_path):
     land_exports(
         lines_of(spark, {7: ["adults,lead_time", *(f"1,{n}" for n in range(25))]}), str(tmp_path), lines_per_part=10
     )
-    bookings = bind_by_header(read_deliveries(spark, str(tmp_path)), read_headers(spark, str(tmp_path)))
-    assert len(list(tmp_path.glob("*/*/part-*"))) == 3
+    bookings = bind_by_header(read_data_lines(spark.read, str(tmp_path)), read_headers(spark, str(tmp_path)))
+    parts = [path.read_text().splitlines()[1:] for path in sorted(tmp_path.glob("*/*/part-*"))]
+    assert parts == [[f"1,{n}" for n in range(25)[start : start + 10]] for start in (0, 10, 20)]
     assert rows_of(bookings, "file_id", "lead_time", "is_canceled", "hotel") == Counter(
         (7, n, 0, None) for n in range(25)
     )
@@ -163,11 +166,16 @@ def test_each_delivery_is_appended_once_even_after_a_stop(spark, warehouse, tmp_
     assert old_files < set(warehouse.read(STAGING).inputFiles())
 
 
-def test_appending_skips_the_folders_of_old_deliveries(warehouse, tmp_path, stop_before):
-    write_csv(tmp_path / "file_id=1", csv_line())
+def test_appending_reads_only_the_files_of_new_deliveries(warehouse, tmp_path, stop_before):
+    load_staging(warehouse, write_csv(tmp_path, csv_line()))
+    write_csv(tmp_path, csv_line(), name="July [2] 100%.csv")
     with stop_before(warehouse, "append", STAGING) as unwritten:
         append_new_deliveries(warehouse, str(tmp_path))
-    assert "dynamicpruning" in plan_of(unwritten[0])
+    assert ["July" in name for name in unwritten[0].inputFiles()] == [True]
+
+
+def test_a_line_of_any_white_space_is_blank(warehouse, tmp_path):
+    assert load_staging(warehouse, write_csv(tmp_path, "\u3000", " \u00a0\t", csv_line())).count() == 1
 
 
 def test_screening_puts_each_line_in_exactly_one_output(spark, warehouse):

@@ -92,7 +92,7 @@ def test_the_published_kpis(classic):
     assert classic.relation(LEAD_TIME_VIEW).collect() == buckets
 
 
-def test_views_read_one_hotels_folders_and_only_active_rows(spark, exports, configure, full_layouts):
+def test_views_read_one_hotels_folders_and_only_active_rows(spark, exports, configure):
     configure("spark.sql.autoBroadcastJoinThreshold", -1)
     configure("spark.sql.maxMetadataStringLength", 1000)
     plan = plan_of(rebuilt(spark, exports).relation(RATE_VIEW))
