@@ -2,7 +2,8 @@
 
 The model is a small Bayesian network with a fixed structure: each trait of a booking is expected to go with
 a few others, and counting the staged rows tells how often it does. A booking's score is its total surprise
-in bits, so a common rate at the wrong hotel stands out as much as a rate that is rare anywhere.
+in bits, so a common rate at the wrong hotel stands out as much as a rate that is rare anywhere. A booking is
+judged by the other bookings only, and where few share its context, by how common its value is overall.
 """
 
 import math
@@ -16,10 +17,11 @@ from innmart.operators.lookup import lookup
 from innmart.operators.numbering import with_position
 from innmart.operators.sizes import use_all_cores
 from innmart.sources.datasets import read_staged
-from innmart.sources.scratch import materialize, materialized
+from innmart.sources.scratch import Workspace
 
 # Each trait, and the traits that it is judged against.
 EXPECTATIONS = {
+    **dict.fromkeys(("hotel", "room", "segment", "is_canceled", "is_repeated_guest"), ()),
     "rate": ("hotel", "room"),
     "party": ("room",),
     "room_given": ("room",),
@@ -32,6 +34,9 @@ EXPECTATIONS = {
     "extras": ("is_canceled",),
 }
 
+# A trait's overall shares count as this many bookings in every context.
+PRIOR_BOOKINGS = 2
+
 
 def _band(name: str, per_doubling: int = 1) -> Column:
     """A signed logarithmic band, so that 2 and 3 are alike and 2 and 200 are not."""
@@ -65,21 +70,26 @@ def observe(staged: DataFrame) -> DataFrame:
     return conform(staged).select("psa_row_id", *(F.xxhash64(*parts).alias(name) for name, parts in traits.items()))
 
 
+def _hash_sql(*traits: str) -> str:
+    return f"xxhash64({', '.join(('0', *traits))})"
+
+
 def _cell_sql(trait: str) -> str:
     """Identifies a trait's value together with those that it is judged against."""
-    return f"xxhash64({', '.join(EXPECTATIONS[trait])}, {trait})"
+    return _hash_sql(*EXPECTATIONS[trait], trait)
 
 
-def learn_surprises(observed: DataFrame) -> DataFrame:
+def learn_surprises(observed: DataFrame, work: Workspace) -> DataFrame:
     """For each `trait` and `cell`, the bits of surprise in meeting that value given its context."""
-    entries = ", ".join(
-        f"'{trait}', xxhash64({', '.join(given)}), {_cell_sql(trait)}" for trait, given in EXPECTATIONS.items()
-    )
-    stacked = observed.selectExpr(f"stack({len(EXPECTATIONS)}, {entries}) AS (trait, context, cell)")
-    cells = materialize(stacked.groupBy("trait", "context", "cell").count())
-    contexts = cells.groupBy("trait", "context").agg(F.sum("count").alias("seen"))
-    surprise = F.log2((F.col("seen") + 1) / F.col("count"))
-    return lookup(cells, contexts, ["trait", "context"]).select("trait", "cell", surprise.alias("surprise"))
+    entries = ", ".join(f"'{name}', {_hash_sql(*given)}, {name}, {_cell_sql(name)}" for name, given in EXPECTATIONS.items())
+    stacked = observed.selectExpr(f"stack({len(EXPECTATIONS)}, {entries}) AS (trait, context, value, cell)")
+    counted = cells = work.save(stacked.groupBy("trait", "context", "value", "cell").count())
+    for margin in ("context", "value"):
+        totals = cells.groupBy("trait", margin).agg(F.sum("count").alias(f"{margin}_count"))
+        counted = lookup(counted, totals, ["trait", margin], sample_from=cells)
+    expected = F.col("count") - 1 + PRIOR_BOOKINGS * F.col("value_count") / observed.count()
+    surprise = F.log2((F.col("context_count") - 1 + PRIOR_BOOKINGS) / expected)
+    return counted.select("trait", "cell", surprise.alias("surprise"))
 
 
 def score_bookings(observed: DataFrame, surprises: DataFrame) -> DataFrame:
@@ -96,11 +106,9 @@ def score_bookings(observed: DataFrame, surprises: DataFrame) -> DataFrame:
 
 def rank_unusual(staged: DataFrame) -> DataFrame:
     """Every booking's `place` from the most unusual down, with its score and the main reason for it."""
-    with (
-        materialized(observe(use_all_cores(staged))) as observed,
-        materialized(learn_surprises(observed)) as surprises,
-        materialized(score_bookings(observed, surprises)) as scored,
-    ):
+    with Workspace(staged.sparkSession) as work:
+        observed = work.save(observe(use_all_cores(staged)))
+        scored = work.save(score_bookings(observed, work.save(learn_surprises(observed, work))))
         return with_position(scored, [F.desc("score"), "psa_row_id"], "place").select("place", *scored.columns)
 
 

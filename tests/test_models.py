@@ -154,3 +154,15 @@ def test_common_values_in_the_wrong_company_rank_as_most_unusual(spark):
     assert [row.place for row in ranked] == list(range(1, 163))
     assert [row.score for row in ranked] == sorted((row.score for row in ranked), reverse=True)
     assert {row.psa_row_id: row.main_reason for row in ranked[:2]} == {1: "rate", 2: "status"}
+
+
+def test_extreme_bookings_rank_in_the_top_percent_also_in_contexts_seen_once(spark, test_data):
+    bookings = read_staged(spark, str(test_data / "sf0.01"))
+    typical = bookings.where("hotel = 'Resort Hotel' AND is_canceled = 0 AND adults = 2 AND adr BETWEEN 80 AND 150")
+    ordinary = typical.orderBy("psa_row_id").first().asDict()
+    extreme = {"adr": Decimal(999_999), "adults": 255, "lead_time": 65_535, "booking_changes": 255}
+    junk = {"hotel": "???", "reserved_room_type": "ZZZZZ", "market_segment": "junk", "is_canceled": 7, "is_repeated_guest": 9}
+    changes = [{}, extreme, extreme | junk, {"adr": Decimal(999_999), "hotel": "Resort Hotl"}]
+    planted = frame(spark, STAGING, [ordinary | change | {"psa_row_id": -n} for n, change in enumerate(changes, 1)])
+    places = dict(rank_unusual(bookings.union(planted)).where("psa_row_id < 0").select("psa_row_id", "place").collect())
+    assert [places[-n] <= bookings.count() / 100 for n in (1, 2, 3, 4)] == [False, True, True, True], places
