@@ -1,14 +1,22 @@
 """Housekeeping for a warehouse that is loaded often: merging small batches and finding files to expire."""
 
-from dataclasses import replace
+import logging
+from collections.abc import Callable
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from innmart.functions.dates import utc_date, year_month
+from innmart.functions.measures import sum_money
 from innmart.model.dimensions import DIMENSIONS
 from innmart.model.tables import FACT, SILVER, STAGING, Table
 from innmart.quality.constraints import LoadRefused
-from innmart.sources.warehouse import Warehouse
+from innmart.sources.datasets import read_mart
+from innmart.sources.scratch import scratch_warehouse
+from innmart.sources.warehouse import BATCH, Warehouse
+
+log = logging.getLogger(__name__)
 
 LAYER_TABLES = (STAGING, SILVER, *(dimension.table for dimension in DIMENSIONS), FACT)
 
@@ -29,19 +37,26 @@ def _lagging_layers(warehouse: Warehouse) -> list[str]:
     return [table.name for table in (SILVER, FACT) if set() < staged.intersection(warehouse.batches(table)) < staged]
 
 
-def compact(warehouse: Warehouse, table: Table) -> DataFrame:
-    """Merge a table's batches into well-sized files in its layout. The batches still count as loaded.
-
-    An interrupted stream, or a layer that lags behind staging, needs its next batch apart from the others
-    and has to catch up first.
-    """
+def require_caught_up(warehouse: Warehouse, table: Table) -> None:
+    """Refuse to merge a table's batches while an interrupted stream or a lagging layer still needs one apart."""
     if streams := _interrupted_streams(warehouse):
         raise LoadRefused(f"finish the current batch of {', '.join(streams)} before compacting")
     if table.name == STAGING.name and (layers := _lagging_layers(warehouse)):
         raise LoadRefused(f"refresh {', '.join(layers)} before compacting staging")
-    as_stored = replace(table, fields=())
-    rows = warehouse.read(as_stored)
-    return warehouse.rewrite(as_stored, rows if table.order else rows.hint("rebalance"))
+
+
+def compact(warehouse: Warehouse, table: Table, keep: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
+    """Merge a table's batches into well-sized files in its layout, all or nothing. The batches still count as loaded.
+
+    `keep` picks the rows that stay, if not all do. The number of files before and after is logged.
+    """
+    require_caught_up(warehouse, table)
+    table = warehouse.as_stored(table)
+    before = warehouse.read(table)
+    rows, n_files = keep(before) if keep else before, len(before.inputFiles())
+    after = warehouse.rewrite(table, rows if table.order else rows.hint("rebalance"))
+    log.info("%s: %d files merged into %d", warehouse.qualified(table.name), n_files, len(after.inputFiles()))
+    return after
 
 
 def unused_folders(warehouse: Warehouse) -> list[str]:
@@ -54,3 +69,25 @@ def unused_folders(warehouse: Warehouse) -> list[str]:
         home = f"{warehouse.tables_folder}/{table.name}"
         unused += [f"{home}/{version}" for version in folders.names(home) if version not in in_use]
     return unused
+
+
+def compact_appended_batches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Append the mart's fact month by month, compact it before the last, and offer all the months again."""
+    warehouse, month = scratch_warehouse(spark), year_month(utc_date("load_ts"))
+    batch = F.concat(F.lit("month_"), F.regexp_replace(month, r"\W", "_"))
+    offered = read_mart(spark, data_dir).fact.withColumn(BATCH, batch)
+    (latest,) = offered.agg(F.max_by(BATCH, "load_ts")).first()
+    warehouse.create_empty(FACT)
+    warehouse.append_batches(FACT, offered.where(F.col(BATCH) != latest))
+    compact(warehouse, FACT)
+    warehouse.remove_superseded(FACT)
+    added = warehouse.append_batches(FACT, offered)
+    return (
+        warehouse.read(FACT)
+        .groupBy(month.alias("batch"), "hotel_key", (~batch.isin(added)).alias("already_loaded"))
+        .agg(
+            F.count("*").alias("fact_rows"),
+            F.count_distinct("booking_key").alias("distinct_keys"),
+            sum_money("est_room_revenue").alias("revenue"),
+        )
+    )

@@ -1,14 +1,14 @@
 """Jobs on the correction feed, which repeats messages and delivers them late and out of order.
 
 No message may be lost or counted twice however late it is, which rules out watermarks. Rather than let a
-state store grow without end, the jobs remember in Parquet tables sorted by day, and each micro-batch reads
-back only the days that it touches.
+state store grow without end, the jobs remember in Parquet tables sorted by day, and each micro-batch skips
+the row groups that hold none of the days, or booking ids, that it touches.
 """
 
 import datetime
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -17,7 +17,9 @@ from innmart.model.fields import LOAD_TS, Field, booking_fields, key, totals
 from innmart.model.tables import CORRECTED_COLUMNS, CORRECTIONS, Table
 from innmart.operators.frames import run_together
 from innmart.operators.lookup import lookup, narrow_to
-from innmart.plans.corrections import latest_corrections
+from innmart.operators.ranges import near_values_of
+from innmart.plans.corrections import EFFECTIVE_ORDER, latest_corrections
+from innmart.plans.upkeep import compact
 from innmart.sources.datasets import read_corrections, read_staged
 from innmart.sources.scratch import scratch_warehouse
 from innmart.sources.warehouse import BATCH, Warehouse
@@ -28,15 +30,10 @@ LATE_AFTER = datetime.timedelta(days=7)
 EARLY_WITHIN = datetime.timedelta(days=2)
 MICROSECOND = datetime.timedelta(microseconds=1)
 
-# Runs of neighbouring ids share a bucket, so corrections to recent bookings rewrite few of the buckets.
-IDS_PER_RUN = 1 << 20
-STATE_BUCKETS = 1_024
-
 DAY = Field("day", "date")
 
-BOOKING_STATE = Table(
-    "booking_state", (*CORRECTIONS.fields, Field("bucket", "int")), folders=("bucket",), order=("psa_row_id",)
-)
+STATE_CHANGES = Table("booking_state_changes", CORRECTIONS.fields, order=("psa_row_id",))
+STATE_VIEW = "booking_state"
 
 COUNTED_MESSAGES = Table("counted_corrections", (*CORRECTIONS.fields, DAY), order=("day",))
 LATE_MESSAGES = Table("late_corrections", CORRECTIONS.fields)
@@ -68,16 +65,10 @@ EARLY_CORRECTIONS = Table(
 APPENDED_TABLES = (COUNTED_MESSAGES, LATE_MESSAGES, DAILY_INCREMENTS, SEEN_MESSAGES, SEEN_BOOKINGS, EARLY_CORRECTIONS)
 
 
-def _within_range_of(rows: DataFrame, column: str, before: int = 0, after: int = 0) -> Column:
-    """A filter that Parquet can skip by: `column` lies in its range among `rows`, widened at either end."""
-    low, high = rows.agg(F.min(column) - before, F.max(column) + after).first()
-    return F.col(column).between(low, high)
-
-
 def _record_unseen(warehouse: Warehouse, table: Table, messages: DataFrame, batch: str) -> DataFrame:
     """Append the messages that the table lacks, once each, and return them. A repeat has its original's day."""
     dated = messages.withColumn("day", utc_date("changed_ts"))
-    earlier = warehouse.read(table).where(_within_range_of(dated, "day"))
+    earlier = warehouse.read(table).where(near_values_of(dated, "day"))
     warehouse.append(table, dated.distinct().join(earlier, "correction_id", "left_anti"), batch)
     return warehouse.read_batch(table, batch)
 
@@ -85,17 +76,24 @@ def _record_unseen(warehouse: Warehouse, table: Table, messages: DataFrame, batc
 def start_state_upsert(warehouse: Warehouse, corrections: DataFrame, every: str | None = None) -> StreamingQuery:
     """Keep each booking's latest correction. Withdrawals stay, so an older message cannot revive a booking.
 
-    Only the buckets that a batch touches are rewritten, and merging a batch twice changes nothing.
+    A batch appends its own latest rows and rewrites nothing. The view `booking_state` shows the latest of all,
+    and `compact_state` drops the rows that later ones have replaced.
     """
-    warehouse.create_swappable(BOOKING_STATE)
+    warehouse.create_empty(STATE_CHANGES)
+    newest_first = ", ".join(f"{name} DESC" for name in EFFECTIVE_ORDER)
+    aged = f"SELECT *, row_number() OVER (PARTITION BY psa_row_id ORDER BY {newest_first}) AS age"
+    changes = warehouse.qualified(STATE_CHANGES.name)
+    warehouse.publish_views({STATE_VIEW: f"SELECT * EXCEPT ({BATCH}, age) FROM ({aged} FROM {changes}) WHERE age = 1"})
 
-    def upsert(messages: DataFrame, _: str) -> None:
-        touched = [row.bucket for row in messages.select("bucket").distinct().collect()]
-        stored = warehouse.read(BOOKING_STATE).where(F.col("bucket").isin(touched))
-        warehouse.swap_partitions(BOOKING_STATE, latest_corrections(stored.unionByName(messages)))
+    def upsert(messages: DataFrame, batch: str) -> None:
+        warehouse.append(STATE_CHANGES, latest_corrections(messages), batch)
 
-    bucket = F.expr(f"int(pmod(psa_row_id DIV {IDS_PER_RUN}, {STATE_BUCKETS}))")
-    return start_job(warehouse, BOOKING_STATE.name, corrections.withColumn("bucket", bucket), upsert, every)
+    return start_job(warehouse, STATE_VIEW, corrections, upsert, every)
+
+
+def compact_state(warehouse: Warehouse) -> DataFrame:
+    """Merge the upserted batches into one row per booking, and return those."""
+    return compact(warehouse, STATE_CHANGES, latest_corrections)
 
 
 def start_daily_counts(
@@ -119,7 +117,7 @@ def start_daily_counts(
             F.count_if(~is_late & F.col("is_deleted")).alias("withdrawals"),
             F.count_if(is_late).alias("late"),
         )
-        hotels = staged.where(_within_range_of(new, "psa_row_id")).select("psa_row_id", "hotel")
+        hotels = staged.where(near_values_of(new, "psa_row_id")).select("psa_row_id", "hotel")
         per_hotel = (
             per_booking.join(narrow_to(hotels, new, ["psa_row_id"]), "psa_row_id", "left")
             .groupBy("hotel", "change_day")
@@ -161,9 +159,9 @@ def start_early_matching(
             ],
         )
         new_bookings, days = warehouse.read_batch(SEEN_BOOKINGS, batch), EARLY_WITHIN.days
-        any_bookings = warehouse.read(SEEN_BOOKINGS).where(_within_range_of(new_messages, "day", before=days))
+        any_bookings = warehouse.read(SEEN_BOOKINGS).where(near_values_of(new_messages, "day", before=days))
         waiting = warehouse.relation(SEEN_MESSAGES.name).where(F.col(BATCH) != batch)
-        old_messages = waiting.where(_within_range_of(new_bookings, "day", after=days))
+        old_messages = waiting.where(near_values_of(new_bookings, "day", after=days))
         matches = early_matches(new_messages, any_bookings).unionByName(early_matches(old_messages, new_bookings))
         warehouse.append(EARLY_CORRECTIONS, matches, batch)
 
@@ -177,9 +175,8 @@ def stream_upsert_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
     with replaying(spark) as replay:
         corrections = replay.stream(read_corrections(spark, data_dir), "received_ts")
         replay.run(partial(start_state_upsert, warehouse, corrections))
-    return warehouse.read(BOOKING_STATE).select(
-        "psa_row_id", "correction_id", "changed_ts", "is_deleted", *CORRECTED_COLUMNS
-    )
+    state = compact_state(warehouse)
+    return state.select("psa_row_id", "correction_id", "changed_ts", "is_deleted", *CORRECTED_COLUMNS)
 
 
 def stream_daily_corrections(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,13 +11,15 @@ from innmart.cli import main
 from innmart.expected_sql import expected_sql
 from innmart.model.dimensions import DIMENSIONS
 from innmart.model.tables import CORRECTIONS, FACT, SILVER, STAGING
+from innmart.operators.ranges import near_values_of
 from innmart.plans.facts import stored_star
 from innmart.plans.upkeep import compact
 from innmart.quality.constraints import LoadRefused, require_sound_keys
 from innmart.quality.star_checks import calendar_use, duplicate_members
 from innmart.sources.datasets import MART_FACT, STAGED_BOOKINGS, read_mart, read_staged
+from innmart.sources.scratch import materialize
 from innmart.streaming import corrections, loads, monitors
-from tests.compare import assert_same_rows, column_of, rows_of, run_duckdb
+from tests.compare import assert_same_rows, column_of, rows_of, rows_scanned, run_duckdb
 from tests.made_up import as_arrow, correction, csv_line, odd_tables, staged, write_csv, write_dataset
 
 TABLES = odd_tables(seed=1)
@@ -95,10 +97,35 @@ def test_load_quality(stream, warehouse, dataset):
     assert_matches(warehouse.read(monitors.LOAD_QUALITY), monitors.stream_load_quality, dataset)
 
 
-def test_upserts_over_several_buckets(stream, warehouse, dataset, monkeypatch):
-    monkeypatch.setattr(corrections, "IDS_PER_RUN", 300)
-    stream(corrections.start_state_upsert, [CORRECTIONS], "swap_partitions", corrections.BOOKING_STATE)
-    assert_matches(warehouse.read(corrections.BOOKING_STATE), corrections.stream_upsert_corrections, dataset)
+def test_upserts_before_and_after_compaction(stream, warehouse, dataset):
+    stream(corrections.start_state_upsert, [CORRECTIONS], "append", corrections.STATE_CHANGES)
+    assert_matches(warehouse.relation(corrections.STATE_VIEW), corrections.stream_upsert_corrections, dataset)
+    assert_matches(corrections.compact_state(warehouse), corrections.stream_upsert_corrections, dataset)
+
+
+def test_ten_messages_write_ten_rows_of_state(spark, warehouse, tmp_path):
+    feed, files = spark.readStream.schema(CORRECTIONS.schema).parquet(str(tmp_path)), []
+    for size in (5_000, 10):
+        messages = (correction(10_000 // size * 1_000 + n, n) for n in range(size))
+        pq.write_table(as_arrow(CORRECTIONS, messages), tmp_path / f"{size}.parquet")
+        corrections.start_state_upsert(warehouse, feed).awaitTermination()
+        files.append(set(warehouse.read(corrections.STATE_CHANGES).inputFiles()))
+    assert files[0] < files[1] and spark.read.parquet(*files[1] - files[0]).count() == 10
+    assert warehouse.relation(corrections.STATE_VIEW).count() == 5_000
+
+
+def test_a_stray_value_adds_only_its_own_surroundings_to_a_scan(spark):
+    days = "date_add(DATE '2021-01-01', int(id)) AS day"
+    stored = materialize(spark.range(60, numPartitions=60).selectExpr("id", days))
+    batch = spark.createDataFrame([(3,), (50,), (51,), (None,)], "id long")
+    assert rows_scanned(stored.where(near_values_of(batch.selectExpr(days), "day", before=2))) == 3 + 4
+    assert rows_scanned(stored.where(near_values_of(batch.replace(51, 5 * 10**9), "id"))) == 2
+    assert stored.where(near_values_of(batch.limit(0), "id")).isEmpty()
+
+
+def test_a_filter_for_scattered_values_misses_none(spark):
+    batch = spark.range(20_000).selectExpr("xxhash64(id) DIV 4 AS id")
+    assert batch.where(near_values_of(batch, "id")).count() == 20_000
 
 
 def test_daily_counts_and_each_late_message_once(spark, stream, warehouse, dataset):
