@@ -1,5 +1,6 @@
 """Mends a star whose constraints nothing enforced: repeated members and keys without a member."""
 
+from collections.abc import Callable
 from functools import partial, reduce
 from operator import add
 
@@ -9,16 +10,15 @@ from pyspark.sql import functions as F
 from innmart.functions.dates import UNKNOWN_DATE
 from innmart.model.dimensions import DATE, DIMENSIONS, Dimension
 from innmart.model.tables import FACT_KEYS, Table
-from innmart.operators.frames import run_together, union_all
+from innmart.operators.frames import run_together
 from innmart.operators.lookup import lookup
 from innmart.operators.members import with_attributes
 from innmart.operators.star import Members, Star, fact_table_for, has_member, unknown_date_key
 from innmart.plans.dimensions import import_dimension
 from innmart.sources.datasets import read_mart
-from innmart.sources.scratch import scratch_warehouse
+from innmart.sources.scratch import materialize, scratch_warehouse
 from innmart.sources.warehouse import Warehouse
 
-RETIRED_KEYS = Table("retired_member_keys", folders=("dimension",))
 BROKEN_BOOKINGS = Table("quarantine_broken_keys")
 
 UNKNOWN_KEY = -1
@@ -31,54 +31,55 @@ def _count_true(conditions: list[Column]) -> Column:
     return reduce(add, (condition.cast("int") for condition in conditions))
 
 
-def retired_keys(members: Members) -> DataFrame:
+def retired_keys(members: DataFrame, dimension: Dimension) -> DataFrame:
     """For each member that shares its natural key with an earlier one, the smallest key that replaces its own."""
-
-    def retired_in(dimension: Dimension) -> DataFrame:
-        stored, natural = members[dimension], dimension.natural
-        repeated = (
-            stored.groupBy(natural)
-            .agg(F.min(dimension.key).alias("surviving_key"), F.count("*").alias("copies"))
-            .where("copies > 1")
-        )
-        return (
-            lookup(stored, repeated, natural, "inner", null_safe=natural)
-            .selectExpr(f"{dimension.key} AS retired_key", "surviving_key", f"'{dimension.subject}' AS dimension")
-            .where("retired_key <> surviving_key")
-        )
-
-    return union_all(map(retired_in, members))
-
-
-def _retired_as(retired: DataFrame, dimension: Dimension, key: str) -> DataFrame:
-    return retired.where(F.col("dimension") == dimension.subject).selectExpr(f"retired_key AS {key}", "surviving_key")
-
-
-def repoint(fact: DataFrame, retired: DataFrame) -> DataFrame:
-    """The fact with each retired key replaced by its survivor, and the number of `changed_keys` per row."""
+    repeated = (
+        members.groupBy(dimension.natural)
+        .agg(F.min(dimension.key).alias("surviving_key"), F.count("*").alias("copies"))
+        .where("copies > 1")
+    )
+    return (
+        lookup(members, repeated, dimension.natural, "inner", null_safe=dimension.natural)
+        .selectExpr(f"{dimension.key} AS retired_key", "surviving_key")
+        .where("retired_key <> surviving_key")
+    )
+
+
+def repoint(fact: DataFrame, retired: Members) -> DataFrame:
+    """The fact with each retired key replaced by its survivor, and the number of `changed_keys` per row.
+
+    Each dimension's stored map is sized on its own, so only one that is large shuffles the fact.
+    """
     rows = fact.withColumn("changed_keys", F.lit(0))
-    for dimension in DIMENSIONS:
+    for dimension, keys in retired.items():
         key = dimension.fact_key
         changed = F.col("changed_keys") + F.col("surviving_key").isNotNull().cast("int")
         rows = (
-            lookup(rows, _retired_as(retired, dimension, key), [key])
+            lookup(rows, keys.withColumnRenamed("retired_key", key), [key], sample_from=fact)
             .withColumns({key: F.coalesce("surviving_key", key), "changed_keys": changed})
             .drop("surviving_key")
         )
     return rows
 
 
-def merge_members(warehouse: Warehouse, star: Star) -> DataFrame:
-    """Store the star with one member per natural key, and return its repointed fact rows.
+def merge_members(
+    warehouse: Warehouse, star: Star, store: Callable[[DataFrame], DataFrame] = materialize
+) -> DataFrame:
+    """Store the star with one member per natural key, and return its repointed fact rows as `store` keeps them.
 
     The fact is switched before the dimensions lose members, so no reader ever meets a dangling key.
     """
-    retired = warehouse.record(RETIRED_KEYS, retired_keys(star.members))
-    repointed = repoint(star.fact, retired)
+
+    def retire(dimension: Dimension) -> DataFrame:
+        keys = retired_keys(star.members[dimension], dimension)
+        return warehouse.record(Table(f"retired_{dimension.subject}_keys"), keys)
+
+    retired = dict(zip(DIMENSIONS, run_together(warehouse.spark, (partial(retire, each) for each in DIMENSIONS))))
+    repointed = store(repoint(star.fact, retired))
     warehouse.rewrite(fact_table_for(star.fact), repointed)
 
     def keep_survivors(dimension: Dimension) -> None:
-        gone = _retired_as(retired, dimension, dimension.key)
+        gone = retired[dimension].withColumnRenamed("retired_key", dimension.key)
         import_dimension(warehouse, dimension, star.members[dimension].join(gone, dimension.key, "left_anti"))
 
     run_together(warehouse.spark, (partial(keep_survivors, dimension) for dimension in DIMENSIONS))
