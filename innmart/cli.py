@@ -9,19 +9,22 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame
 
 from innmart.catalog import all_queries, star_reports
-from innmart.model.tables import EXPORT_LINES
+from innmart.model.tables import EXPORT_LINES, FACT_KEYS
 from innmart.plans.facts import stored_star
 from innmart.plans.rebuild import LAYERS, RebuildOptions, rebuild
 from innmart.plans.refresh import refresh
 from innmart.plans.repairs import merge_members, repair_orphans
+from innmart.plans.retractions import create_traceable_layers, retract_deliveries
 from innmart.plans.staging import Dialect, append_new_deliveries
 from innmart.plans.upkeep import LAYER_TABLES, compact, unused_folders
 from innmart.quality.constraints import LoadRefused
 from innmart.reports.dashboard import RESORT
+from innmart.reports.drill_through import member_bookings
 from innmart.session import build_session
 from innmart.sources.archive import archive_exports
+from innmart.sources.scratch import Workspace
 from innmart.sources.warehouse import Warehouse
-from innmart.streaming.corrections import APPENDED_TABLES
+from innmart.streaming.corrections import APPENDED_TABLES, STATE_CHANGES, compact_state
 from innmart.streaming.loads import start_export_load
 
 
@@ -45,8 +48,23 @@ def _rebuild(args: argparse.Namespace) -> None:
 
 
 def _append(args: argparse.Namespace) -> None:
-    """Append to staging the deliveries, in file_id=<n> subfolders, that it does not hold yet."""
-    print(f"{append_new_deliveries(_open(args), args.folder)} new deliveries")
+    """Append to staging, in the warehouse's dialect, the deliveries that no load has brought yet."""
+    warehouse = _open(args)
+    if args.traceable:
+        create_traceable_layers(warehouse)
+    print(f"{append_new_deliveries(warehouse, args.folder)} new deliveries")
+
+
+def _retract(args: argparse.Namespace) -> None:
+    """Take deliveries back out of every layer of a warehouse that was started with `append --traceable`."""
+    warehouse = _open(args)
+    files = warehouse.spark.createDataFrame([(each, args.reason) for each in args.file_ids], "file_id long, reason string")
+    retract_deliveries(warehouse, files)
+
+
+def _drill(args: argparse.Namespace) -> None:
+    """Fetch the bookings that have one key, without reading the whole fact."""
+    _deliver(member_bookings(_open(args), args.key_column, args.key), args)
 
 
 def _watch(args: argparse.Namespace) -> None:
@@ -79,7 +97,8 @@ def _report(args: argparse.Namespace) -> None:
 def _repair(args: argparse.Namespace) -> None:
     """Merge the star's duplicate members, then point keys without a member at unknown members."""
     warehouse = _open(args)
-    merge_members(warehouse, stored_star(warehouse))
+    with Workspace(warehouse.spark) as work:
+        merge_members(warehouse, stored_star(warehouse), work.save)
     print(f"{repair_orphans(warehouse, stored_star(warehouse)).count()} bookings had keys without a member")
 
 
@@ -89,12 +108,16 @@ def _tidy(args: argparse.Namespace) -> None:
     for table in (*LAYER_TABLES, *APPENDED_TABLES):
         if len(warehouse.batches(table)) > 1:
             compact(warehouse, table)
+    if len(warehouse.batches(STATE_CHANGES)) > 1:
+        compact_state(warehouse)
     print(*unused_folders(warehouse), sep="\n")
 
 
 def _archive(args: argparse.Namespace) -> None:
     """Store a folder of CSV exports as a dataset's export_lines table, for the delivery checks."""
-    archive_exports(build_session(), args.folder).write.parquet(f"{args.data_dir}/{EXPORT_LINES.name}.parquet")
+    spark = build_session()
+    with Workspace(spark) as work:
+        archive_exports(spark, args.folder, work).write.parquet(f"{args.data_dir}/{EXPORT_LINES.name}.parquet")
 
 
 def _list(_: argparse.Namespace) -> None:
@@ -117,6 +140,11 @@ def _parser() -> argparse.ArgumentParser:
         "query": {"choices": all_queries(), "metavar": "query", "help": "a name that `list` prints"},
         "report": {"choices": star_reports(), "metavar": "report", "help": "a name that `list` prints"},
         "statement": {"help": "Spark SQL"},
+        "file_ids": {"type": int, "nargs": "+", "help": "ids of deliveries, as in the table loaded_files"},
+        "key_column": {"choices": FACT_KEYS},
+        "key": {"type": int},
+        "--traceable": {"action": "store_true", "help": "in a new warehouse, keep each booking's file_id in all layers"},
+        "--reason": {"default": "manual", "help": "why the deliveries are retracted"},
         "--root": {"help": "folder that holds warehouses (default: spark.sql.warehouse.dir)"},
         "--through": {"choices": LAYERS, "default": "gold", "help": "last layer to build"},
         "--resume": {"action": "store_true", "help": "continue a rebuild that stopped, keeping its finished tables"},
@@ -144,11 +172,13 @@ def _parser() -> argparse.ArgumentParser:
 
     variants = ("--hotel", "--corrected", "--strict-dates", "--fold-spellings", "--dialect")
     command("rebuild", _rebuild, "folder", "database", "--root", "--through", "--resume", *variants)
-    command("append", _append, "folder", "database", "--root")
+    command("append", _append, "folder", "database", "--root", "--traceable")
+    command("retract", _retract, "database", "file_ids", "--root", "--reason")
     command("watch", _watch, "folder", "database", "--root", "--every")
     command("refresh", _refresh, "database", "--root")
     command("sql", _sql, "database", "statement", "--root", "--output", "--rows")
     command("report", _report, "database", "report", "--root", "--output", "--rows")
+    command("drill", _drill, "database", "key_column", "key", "--root", "--output", "--rows")
     command("repair", _repair, "database", "--root")
     command("tidy", _tidy, "database", "--root")
     command("archive", _archive, "folder", "data_dir")

@@ -1,15 +1,20 @@
 """Primary keys, unique keys, foreign keys and column domains, which Parquet tables do not enforce."""
 
 from collections.abc import Iterable
+from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from innmart.functions.dates import iso_weekday
 from innmart.functions.measures import sum_or_zero
-from innmart.model.dimensions import DATE, DIMENSIONS, Dimension
-from innmart.model.fields import Field
+from innmart.model.dimensions import DATE, DIMENSIONS, HOTEL, MEMBER_KEY_BOUNDS, Dimension
+from innmart.model.fields import LOAD_TS, Field
+from innmart.model.rules import CLASSIC
 from innmart.model.tables import FACT, STAGING
+from innmart.operators.bookings import conform
 from innmart.operators.frames import run_together, union_all
+from innmart.operators.members import natural_keys, with_attributes
 from innmart.operators.star import Members, Star, has_member
 from innmart.sources.datasets import read_mart, read_staged
 
@@ -74,16 +79,42 @@ def _breaches(field: Field) -> dict[str, Column]:
     return rules
 
 
-def domain_violations(rows: DataFrame, table_name: str, fields: Iterable[Field]) -> DataFrame:
-    """The number of rows that break each declared rule of the fields, in one pass."""
+def _count_breaches(rows: DataFrame, table_name: str, breaches: Iterable[tuple[str, str, Column]]) -> DataFrame:
+    """In one pass, the `checked_rows` and `violations` for each column name, rule and condition that breaks it."""
     counts = [
-        F.struct(
-            F.lit(field.name).alias("column_name"), F.lit(rule).alias("rule"), F.count_if(breach).alias("violations")
-        )
-        for field in fields
-        for rule, breach in _breaches(field).items()
+        F.struct(F.lit(name).alias("column_name"), F.lit(rule).alias("rule"), F.count_if(breach).alias("violations"))
+        for name, rule, breach in breaches
     ]
-    return rows.agg(F.array(*counts).alias("counts")).select(F.lit(table_name).alias("table_name"), F.inline("counts"))
+    counted = rows.agg(F.count("*").alias("checked_rows"), F.array(*counts).alias("counts"))
+    listed = counted.select(F.lit(table_name).alias("table_name"), "checked_rows", F.inline("counts"))
+    return listed.select("table_name", "column_name", "rule", "checked_rows", "violations")
+
+
+def _declared_rules(fields: Iterable[Field]) -> list[tuple[str, str, Column]]:
+    return [(field.name, *rule) for field in fields for rule in _breaches(field).items()]
+
+
+def domain_violations(rows: DataFrame, table_name: str, fields: Iterable[Field]) -> DataFrame:
+    """The number of rows that break each declared rule of the fields, in one pass."""
+    return _count_breaches(rows, table_name, _declared_rules(fields)).drop("checked_rows")
+
+
+def member_rule_violations(star: Star) -> DataFrame:
+    """Checks of the dimensions' keys, load times and required natural values, which the domain checks leave out."""
+    checks = []
+    for dimension, members in star.members.items():
+        required = [field for field in dimension.natural_fields if field.required or dimension in (HOTEL, DATE)]
+        fields = (Field(dimension.key, "bigint", bounds=MEMBER_KEY_BOUNDS), LOAD_TS, *required)
+        rules = _declared_rules(replace(field, required=True, length=None) for field in fields)
+        checks.append(_count_breaches(members, star.names[dimension], rules))
+    return union_all(checks)
+
+
+def calendar_violations(calendar: DataFrame) -> DataFrame:
+    """Checks of a calendar's attributes: all are required and within their domains, and the weekday is true."""
+    declared = _declared_rules(replace(field, required=True) for field in (*DATE.natural_fields, *DATE.attributes))
+    weekday = ("day_of_week", "weekday", F.col("day_of_week") != iso_weekday(F.col("full_date")))
+    return _count_breaches(calendar, DATE.table.name, [*declared, weekday])
 
 
 def star_domain_violations(star: Star) -> DataFrame:
@@ -134,6 +165,13 @@ def check_column_domains(spark: SparkSession, data_dir: str) -> DataFrame:
     return star_domain_violations(read_mart(spark, data_dir))
 
 
+def check_dimension_constraints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Verify the mart dimensions' keys and required values, and the calendar that the staged bookings would get."""
+    days = natural_keys(conform(read_staged(spark, data_dir)), DATE, CLASSIC)
+    calendar = with_attributes(days, DATE, CLASSIC.true_weekdays)
+    return member_rule_violations(read_mart(spark, data_dir)).unionByName(calendar_violations(calendar))
+
+
 def check_staging_constraints(spark: SparkSession, data_dir: str) -> DataFrame:
     """Verify the primary key and declared domains of staged bookings, which every later job relies on."""
     return staging_violations(read_staged(spark, data_dir))

@@ -1,13 +1,15 @@
 """What the jobs that extend, reload, repair and correct stored tables leave behind."""
 
 import datetime
+from pathlib import Path
+from urllib.parse import urlparse
 
 import pytest
 from pyspark.sql import functions as F
 
-from innmart.model.dimensions import DATE, DIMENSIONS, HOTEL
+from innmart.model.dimensions import BOOKING_ATTR, DATE, DIMENSIONS, HOTEL
 from innmart.model.rules import CLASSIC
-from innmart.model.tables import CORRECTED_COLUMNS, CORRECTIONS, FACT, MEASURES
+from innmart.model.tables import CORRECTED_COLUMNS, CORRECTIONS, FACT, MEASURES, TRACED_FACT
 from innmart.operators.bookings import conform, natural_form
 from innmart.operators.members import DAYS_PER_TASK, natural_keys
 from innmart.operators.star import Star
@@ -21,16 +23,18 @@ from innmart.plans.corrections import (
     version_history,
     versions_at,
 )
-from innmart.plans.facts import load_star, stored_star
+from innmart.plans.fact_corrections import correct_fact
+from innmart.plans.facts import load_star, load_traced_star, stored_star
 from innmart.plans.increments import append_bookings, import_star
 from innmart.plans.publishing import export_wide, reload_fact, valid_bookings
-from innmart.plans.repairs import BROKEN_BOOKINGS, merge_members, repair_orphans
+from innmart.plans.repairs import BROKEN_BOOKINGS, merge_members, repair_orphans, repoint
 from innmart.plans.upkeep import compact
 from innmart.quality.constraints import LoadRefused, foreign_key_violations, require_sound_keys
 from innmart.quality.star_checks import calendar_extent, duplicate_members
 from innmart.reports.dashboard import BOOKINGS_VIEW, Dashboard
 from innmart.sources.datasets import read_corrections, read_mart, read_staged
-from tests.compare import rows_of
+from innmart.sources.scratch import materialize
+from tests.compare import plan_of, rows_of
 from tests.made_up import HOUR, MIDNIGHT, correction, frame, odd_tables, staged, write_dataset
 
 
@@ -81,7 +85,7 @@ def test_appending_keeps_old_rows_and_dangling_keys_and_happens_once(
     assert all(duplicate_members(star, d).first()[1:] == duplicate_members(mart, d).first()[1:] for d in DIMENSIONS)
 
 
-def test_a_rebuilt_star_takes_batches_in_its_own_layout_and_calendar_style(spark, warehouse, full_layouts):
+def test_a_rebuilt_star_takes_batches_in_its_own_layout_and_calendar_style(spark, warehouse):
     load_star(warehouse, conform(staged(spark, {})))
     append_bookings(warehouse, staged(spark, {}, {"hotel": None, "arrival_date_day_of_month": 9}), "july")
     star = stored_star(warehouse)
@@ -90,10 +94,46 @@ def test_a_rebuilt_star_takes_batches_in_its_own_layout_and_calendar_style(spark
     assert all("hotel_key=" in name for name in star.fact.inputFiles())
 
 
-def test_a_fact_that_has_grown_gets_its_folders_when_compacted(request, spark, warehouse):
+def test_a_later_append_opens_no_stored_fact_file_and_keeps_keys_unique(spark, warehouse, stop_before):
+    load_star(warehouse, conform(staged(spark, {})))
+    append_bookings(warehouse, staged(spark, {"hotel": "Inn"}), "june")
+    stored = {Path(urlparse(name).path): Path(urlparse(name).path).read_bytes() for name in warehouse.read(FACT).inputFiles()}
+    for path in stored:
+        path.write_bytes(b"made unreadable by the test")
+    with stop_before(warehouse, "append", FACT):
+        append_bookings(warehouse, staged(spark, {"hotel": "Lodge"}), "july")
+    append_bookings(warehouse, staged(spark, {"hotel": "Lodge"}), "july")
+    for path, content in stored.items():
+        path.write_bytes(content)
+    star = stored_star(warehouse)
+    require_sound_keys(star.fact, star.members, expected_rows=3)
+
+
+def test_only_a_large_key_map_shuffles_the_fact(spark, mart, configure):
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)
+    sizes = {dimension: 300_000 if dimension == BOOKING_ATTR else 3 for dimension in DIMENSIONS}
+    keys = ("xxhash64(id) AS retired_key", "id AS surviving_key")
+    plan = plan_of(repoint(mart.fact, {each: materialize(spark.range(n).selectExpr(*keys)) for each, n in sizes.items()}))
+    assert plan.count("BroadcastHashJoin") == 4 and plan.count("Exchange hashpartitioning") == 2
+
+
+def test_the_fact_is_restated_withdrawn_and_revived_in_any_order(spark, warehouse, stop_before):
+    def correct(batch, *messages):
+        correct_fact(warehouse, frame(spark, CORRECTIONS, messages), batch)
+        return set(rows_of(warehouse.read(TRACED_FACT), "psa_row_id", "booking_key", "total_nights", "est_room_revenue"))
+
+    load_traced_star(warehouse, staged(spark, {}, {}).withColumn("booking_key", F.col("psa_row_id") * 10))
+    assert correct("a", correction(5, 1, is_deleted=True), correction(6, 99)) == {(2, 20, 1, 100)}
+    assert correct("b", correction(4, 1, stays_in_week_nights=9)) == {(2, 20, 1, 100)}
+    revival = [correction(7, 1, stays_in_week_nights=3), correction(8, 2, adr=None)]
+    with stop_before(warehouse, "rewrite", FACT):
+        correct("c", *revival)
+    assert correct("c", *revival) == correct("d", *revival) == {(1, 10, 3, 300), (2, 20, 1, 0)}
+
+
+def test_a_compacted_fact_keeps_its_folders_and_its_views(spark, warehouse):
     load_star(warehouse, conform(staged(spark, {}, {"hotel": "Inn"})))
     Dashboard().publish(warehouse)
-    request.getfixturevalue("full_layouts")
     compact(warehouse, FACT)
     append_bookings(warehouse, staged(spark, {}), "july")
     assert all("hotel_key=" in name for name in warehouse.read(FACT).inputFiles())

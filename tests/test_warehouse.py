@@ -12,11 +12,19 @@ from innmart.model.fields import LOAD_TS, Field, key
 from innmart.model.tables import FACT, Table
 from innmart.plans.silver import load_silver
 from innmart.plans.upkeep import compact, unused_folders
+from innmart.reports.drill_through import member_bookings
 from innmart.sources.datasets import read_mart, read_staged
 from innmart.sources.folders import Folders
-from innmart.sources.scratch import materialize, materialized, scratch_database
+from innmart.sources.scratch import (
+    SHUFFLE_CLEANUP,
+    Workspace,
+    materialize,
+    materialized,
+    scratch_database,
+    scratch_root,
+)
 from innmart.sources.warehouse import Warehouse
-from tests.compare import column_of, plan_of, rows_of
+from tests.compare import column_of, plan_of, rows_of, rows_scanned
 
 NUMBERS = Table("numbers", (key("row_key"), Field("id", "bigint"), LOAD_TS), key="row_key")
 
@@ -73,6 +81,19 @@ def test_compacting_merges_files_and_remembers_the_batches(spark, warehouse):
     assert unused_folders(warehouse) == [superseded]
 
 
+def test_batches_appended_together_are_each_taken_once_and_their_replaced_files_can_go(spark, warehouse):
+    rows = spark.range(6).withColumn("load_batch", F.expr("concat('part_', id % 3)"))
+    warehouse.create_empty(NUMBERS)
+    assert warehouse.append_batches(NUMBERS, rows.where("id % 3 < 2")) == ["part_0", "part_1"]
+    replaced = files_of(warehouse.read(NUMBERS))
+    compact(warehouse, NUMBERS)
+    warehouse.remove_superseded(NUMBERS)
+    assert warehouse.append_batches(NUMBERS, rows) == ["part_2"]
+    assert column_of(warehouse.read(NUMBERS), "id", "id") == list(range(6))
+    assert len(rows_of(warehouse.read(NUMBERS), "row_key")) == 6
+    assert not any(path.exists() for path in replaced)
+
+
 def test_swapping_partitions_leaves_the_others_files_alone(spark, warehouse):
     table = Table("by_parity", folders=("parity",))
     warehouse.swap_partitions(table, spark.range(4).selectExpr("id", "string(id % 2) AS parity"))
@@ -149,16 +170,50 @@ def test_rows_materialized_for_a_block_leave_no_files_even_if_it_fails(spark):
     assert not file.parent.exists()
 
 
-def test_a_small_fact_is_sorted_within_each_file(spark, warehouse, test_data):
-    fact = read_mart(spark, str(test_data / "sf0.001")).fact.dropna(subset=FACT.order).repartition(3)
-    files = [pq.read_table(path).to_pandas() for path in files_of(warehouse.replace(FACT, fact))]
-    assert all(rows.set_index(list(FACT.order)).index.is_monotonic_increasing for rows in files)
-
-
-def test_a_large_silver_table_keeps_each_month_in_few_files(spark, warehouse, test_data, as_if_large):
-    silver = load_silver(warehouse, read_staged(spark, str(test_data / "sf0.01")))
-    july = silver.where("trunc(arrival_date, 'month') = DATE '2023-07-01'")
-    assert len(rows_of(july.select(F.input_file_name()))) <= 2 < len(files_of(silver))
+def test_a_workspace_removes_its_tables_and_restores_the_session(spark):
+    before = spark.conf.get(SHUFFLE_CLEANUP)
+    with Workspace(spark) as work:
+        early, late = (work.save(spark.range(1, numPartitions=1)) for _ in range(2))
+        files = [*files_of(early), *files_of(late)]
+        work.release(early, spark.range(1))
+        assert [file.exists() for file in files] == [False, True]
+    assert not files[1].exists() and spark.conf.get(SHUFFLE_CLEANUP) == before
+
+
+def test_a_cluster_gets_no_machine_local_storage(spark, monkeypatch):
+    monkeypatch.setattr(spark.sparkContext, "master", "spark://example:7077")
+    with pytest.raises(ValueError, match="local to this machine"):
+        Warehouse(spark, scratch_database())
+    monkeypatch.setattr(type(spark.conf), "get", lambda *_: None)
+    monkeypatch.setattr(spark.sparkContext, "getCheckpointDir", lambda: None)
+    with pytest.raises(ValueError, match="every executor"):
+        scratch_root(spark)
+
+
+def test_a_local_session_keeps_its_checkpoint_setting(spark, monkeypatch):
+    monkeypatch.setattr(type(spark.conf), "get", lambda *_: None)
+    monkeypatch.setattr(spark.sparkContext, "getCheckpointDir", lambda: None)
+    monkeypatch.setattr(spark.sparkContext, "setCheckpointDir", pytest.fail)
+    assert scratch_root(spark).startswith("file:")
+
+
+def test_date_and_hotel_filters_skip_stored_silver(spark, warehouse, test_data):
+    silver = load_silver(warehouse, read_staged(spark, str(test_data / "sf0.1")))
+    july = silver.where("arrival_date BETWEEN DATE '2023-07-01' AND DATE '2023-07-31'")
+    assert rows_scanned(july.select("adr")) < 0.5 * silver.count()
+    assert rows_scanned(silver.where("hotel = 'Resort Hotel'").select("adr")) < 0.8 * silver.count()
+
+
+def test_filters_skip_the_stored_fact_also_after_an_append(spark, warehouse, test_data):
+    fact = read_mart(spark, str(test_data / "sf0.1")).fact.withColumn("hotel_key", F.expr("sign(booking_key % 9)"))
+    warehouse.replace(FACT, fact.where("booking_key % 100 = 0"))
+    warehouse.append(FACT, fact, "more")
+    stored, rows = warehouse.read(FACT), fact.count()
+    (rarest, _), *_ = fact.groupBy("booking_attr_key").count().orderBy("count", "booking_attr_key").take(1)
+    assert rows_scanned(stored.where("hotel_key = 0").select("adr")) < 0.2 * rows
+    assert rows_scanned(stored.where("arrival_date_key BETWEEN 700 AND 730").select("adr")) < 0.8 * rows
+    assert rows_scanned(stored.where("is_canceled = 1").select("adr")) < 0.8 * rows
+    assert rows_scanned(member_bookings(warehouse, "booking_attr_key", rarest)) < 0.5 * rows
 
 
 def test_the_fact_layout_splits_a_hot_hotel_and_lets_filters_skip(spark, warehouse, test_data, as_if_large):
