@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from innmart.llm.union_find import find, union
-from innmart.operators.lookup import lookup
+from innmart.operators.lookup import lookup, with_group_aggregates
 from innmart.sources.scratch import Workspace
 
 # The strays, and the members, that one tile holds on average.
@@ -22,9 +22,7 @@ TILE_SIDE = 128
 def pivot_pairs(banded: DataFrame, work: Workspace) -> DataFrame:
     """From `node` and its array `buckets`: each pivot `a` once with each node `b` that follows it in some bucket."""
     members = banded.select("node", F.explode("buckets").alias("bucket"))
-    sized = members.groupBy("bucket").agg(F.min("node").alias("pivot"), F.count("*").alias("size"))
-    shared = work.save(sized.where("size > 1").drop("size"))
-    followers = lookup(members, shared, ["bucket"], "inner", may_broadcast=False)
+    followers = with_group_aggregates(members, "bucket", {"pivot": F.min("node")})
     return work.save(followers.where("node <> pivot").selectExpr("pivot AS a", "node AS b").distinct())
 
 
@@ -43,22 +41,26 @@ def with_both_ends(pairs: DataFrame, nodes: DataFrame) -> DataFrame:
 
 
 def link_followers(
-    pairs: DataFrame, links: DataFrame, settle: Callable[[DataFrame], DataFrame], work: Workspace
+    pairs: DataFrame,
+    links: DataFrame,
+    describe: Callable[[DataFrame], DataFrame],
+    settle: Callable[[DataFrame], DataFrame],
+    work: Workspace,
 ) -> DataFrame:
     """The forest of the `links` confirmed among the pivot `pairs`, and of those between a pivot's followers.
 
-    `settle` finds the latter, as rows of `a` and `b`, in tiles with the arrays `strays` and `members`. Their structs
-    hold the follower's `node`, its `root` so far, whether it `is_stray`, and the further columns of its pair.
+    `describe` adds to rows of `pivot` and `node` what comparing followers takes. `settle` then finds links, as rows
+    of `a` and `b`, in tiles with the arrays `strays` and `members`. Their structs hold the added columns, the `node`,
+    its `root` so far and whether it `is_stray`.
     """
     forest = union(links, work)
-    followers = pairs.withColumnsRenamed({"a": "pivot", "b": "node"})
-    rooted = work.save(find(followers.select("pivot", "node"), forest, "node", "root"))
-    split = work.save(_split_followings(rooted))
-    if split.isEmpty():
+    rooted = work.save(find(pairs.selectExpr("a AS pivot", "b AS node"), forest, "node", "root"))
+    members = work.save(lookup(rooted, work.save(_split_followings(rooted)), ["pivot"], "inner"))
+    if members.isEmpty():
         return forest
-    members = lookup(rooted, split, ["pivot"], "inner").join(followers, ["pivot", "node"])
-    details = [name for name in followers.columns if name != "pivot"]
-    return union(work.save(settle(_tiles(work.save(members), details))), work, forest)
+    described = describe(members)
+    details = [name for name in described.columns if name not in members.columns]
+    return union(work.save(settle(_tiles(described, details))), work, forest)
 
 
 def is_open_pair(stray: Column, member: Column) -> Column:
@@ -79,24 +81,23 @@ def _split_followings(followers: DataFrame) -> DataFrame:
 
 
 def _tiles(members: DataFrame, details: list[str]) -> DataFrame:
-    def own(blocks: str) -> Column:
-        return F.pmod(F.xxhash64("node"), blocks)
+    """A member goes to every tile of its column, and a stray also to every tile of its row."""
 
-    def every(blocks: str) -> Column:
-        return F.explode(F.sequence(F.lit(0), F.col(blocks) - 1))
+    def cells(blocks: str, cell: Callable[[Column], tuple]) -> Column:
+        names = ("row", "column", "as_stray")
+        every = F.sequence(F.lit(0), F.col(blocks) - 1)
+        return F.transform(every, lambda block: F.struct(*(F.lit(v).alias(n) for v, n in zip(cell(block), names))))
 
     is_stray = F.col("root") != F.col("main_root")
-    entry = F.struct("root", is_stray.alias("is_stray"), *details)
-    strays = members.where(is_stray).select(
-        "pivot", own("stray_blocks").alias("row"), every("member_blocks").alias("column"), entry.alias("stray")
-    )
-    others = members.select(
-        "pivot", every("stray_blocks").alias("row"), own("member_blocks").alias("column"), entry.alias("member")
-    )
+    row, column = (F.pmod(F.xxhash64("node"), blocks) for blocks in ("stray_blocks", "member_blocks"))
+    as_member = cells("stray_blocks", lambda each: (each, column, False))
+    as_stray = F.when(is_stray, cells("member_blocks", lambda each: (row, each, True))).otherwise(F.array())
+    entry = F.struct("node", "root", is_stray.alias("is_stray"), *details).alias("entry")
+    sides = {"strays": F.col("as_stray"), "members": ~F.col("as_stray")}
     return (
-        strays.unionByName(others, allowMissingColumns=True)
+        members.select("pivot", entry, F.inline(F.concat(as_member, as_stray)))
         .groupBy("pivot", "row", "column")
-        .agg(F.collect_list("stray").alias("strays"), F.collect_list("member").alias("members"))
+        .agg(*(F.collect_list(F.when(side, F.col("entry"))).alias(name) for name, side in sides.items()))
         .where("size(strays) > 0 AND size(members) > 0")
-        .select("strays", "members")
+        .select(*sides)
     )

@@ -5,21 +5,26 @@ A line is a `node`, known by its 64-bit hash, and belongs to an `owner`: the fir
 
 import random
 from dataclasses import dataclass
+from functools import partial, reduce
+from operator import add, or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from innmart.llm.buckets import is_open_pair, link_followers, paired_nodes, pivot_pairs, with_both_ends
-from innmart.llm.corpus import bind, texts_of, whole_text, with_findings
+from innmart.llm.corpus import bind, with_findings
 from innmart.llm.union_find import find
-from innmart.operators.sizes import hashed_by_task
+from innmart.operators.sizes import hashed_by_task, use_all_cores
 from innmart.sources.scratch import Workspace, materialize
 
 PADDING = b" \t\r\f\v"
-# In UTF-32 a shingle is a slice at a known offset. Slicing the string itself would rescan the line every time.
-CHARACTER_BYTES = 4
+# In an encoding of fixed width a shingle is a slice at a known offset; slicing the string would rescan the line.
+# Signatures take the shorter one, in which an emoji counts as two characters, and comparisons the exact one.
+UTF_16, UTF_32 = ("UTF-16BE", 2), ("UTF-32", 4)
 # Shingles hashed per generated row, which spreads the cost of finding the line's aggregate over as many.
 SHINGLES_PER_ROW = 3
+# The 64-bit words in the parity bitmap of a difference.
+PARITY_WORDS = [f"parity_{word}" for word in range(32)]
 
 
 @dataclass(frozen=True)
@@ -48,14 +53,15 @@ def dedup_lines(docs: DataFrame, similarity: LineSimilarity = LineSimilarity())
     share an id do not compete, so repeated rows get the same result. An empty table gives an empty one.
     """
     owner = F.coalesce(F.col("doc_id").cast("long"), F.xxhash64("text"))
-    texts = texts_of(docs, owner.alias("owner")).drop("doc_id")
+    texts = use_all_cores(docs.select(owner.alias("owner"), "text"))
     with Workspace(docs.sparkSession) as work:
         lines = work.save(_banded(_minima(texts, similarity), similarity))
         pairs = pivot_pairs(lines, work)
         suspects = work.save(_fetched(texts, work.save(_by_owner(lines, paired_nodes(pairs), "left_semi"))))
         compared = work.save(_compared(with_both_ends(pairs, suspects.select("node", "line")), similarity))
         links = compared.where("is_linked").select("a", "b")
-        forest = link_followers(compared.drop("is_linked"), links, lambda tiles: _links_in(tiles, similarity), work)
+        describe = partial(_with_differences, compared=compared, work=work)
+        forest = link_followers(pairs, links, describe, partial(_links_in, similarity=similarity), work)
 
         rooted = work.save(find(suspects.drop("line"), forest, "node", "root"))
         firsts = rooted.groupBy("root").agg(F.min_by("node", F.struct("owner", "line_no", "node")).alias("node"))
@@ -73,16 +79,8 @@ def _bare(line: Column) -> Column:
     return F.btrim(line.cast("binary"), F.lit(PADDING)).cast("string")
 
 
-def _characters(line: str) -> Column:
-    return F.encode(line, "UTF-32")
-
-
-def _last_start(characters: Column, similarity: LineSimilarity) -> Column:
-    return F.greatest(F.length(characters) - similarity.shingle_chars * CHARACTER_BYTES + 1, F.lit(1))
-
-
-def _shingle(characters: Column, start: Column, similarity: LineSimilarity) -> Column:
-    return F.substring(characters, start, similarity.shingle_chars * CHARACTER_BYTES)
+def _last_start(characters: Column, shingle_bytes: int) -> Column:
+    return F.greatest(F.length(characters) - (shingle_bytes - 1), F.lit(1))
 
 
 def _minima(texts: DataFrame, similarity: LineSimilarity) -> DataFrame:
@@ -91,14 +89,16 @@ def _minima(texts: DataFrame, similarity: LineSimilarity) -> DataFrame:
     The minima are aggregated where the text is read, so neither a shingle nor a line is shuffled.
     """
     bins, characters, start = similarity.bands * similarity.band_rows, F.col("characters"), F.col("start")
+    charset, width = UTF_16
+    shingle_bytes = similarity.shingle_chars * width
     lines = texts.select("owner", F.explode(F.split("text", "\n")).alias("line"))
     filled = lines.withColumn("line", _bare(F.col("line"))).where("line <> ''")
-    encoded = filled.select(F.xxhash64("line").alias("node"), "owner", _characters("line").alias("characters"))
-    last = _last_start(characters, similarity)
-    rows = encoded.withColumn("start", F.explode(F.sequence(F.lit(1), last, F.lit(SHINGLES_PER_ROW * CHARACTER_BYTES))))
-    starts = [start + step * CHARACTER_BYTES for step in range(SHINGLES_PER_ROW)]
+    encoded = filled.select(F.xxhash64("line").alias("node"), "owner", F.encode("line", charset).alias("characters"))
+    last = _last_start(characters, shingle_bytes)
+    rows = encoded.withColumn("start", F.explode(F.sequence(F.lit(1), last, F.lit(SHINGLES_PER_ROW * width))))
+    starts = [start + step * width for step in range(SHINGLES_PER_ROW)]
     hashes = {
-        f"hash_{step}": F.hash(_shingle(characters, F.when(each <= last, each).otherwise(start), similarity))
+        f"hash_{step}": F.hash(F.substring(characters, F.when(each <= last, each).otherwise(start), shingle_bytes))
         for step, each in enumerate(starts)
     }
     bits = {f"bit_{name}": F.expr(f"shiftleft(1L, ({name} & 65535) % {bins})") for name in hashes}
@@ -115,13 +115,18 @@ def _minima(texts: DataFrame, similarity: LineSimilarity) -> DataFrame:
 def _banded(minima: DataFrame, similarity: LineSimilarity) -> DataFrame:
     """The lines with their `buckets`. An empty bin borrows from others in a fixed random order, as short lines need."""
     bins, rng = [name for name in minima.columns if name.startswith("bin_")], random.Random(0)
-    for _ in range(len(bins).bit_length()):
-        donors = rng.sample(bins, len(bins))
-        minima = minima.selectExpr("node", "owner", *(f"coalesce({a}, {b}) AS {a}" for a, b in zip(bins, donors)))
-    filled = minima.withColumn("any_bin", F.coalesce(*bins))
-    signature = [F.coalesce(name, "any_bin") for name in bins]
-    buckets = [F.xxhash64(F.lit(band), *signature[band :: similarity.bands]) for band in range(similarity.bands)]
-    return filled.select("node", "owner", F.array(*buckets).alias("buckets"))
+    donors = F.lit([rng.sample(range(len(bins)), len(bins)) for _ in range(2 * len(bins).bit_length())])
+
+    def borrow(signature: Column, order: Column) -> Column:
+        borrowed = F.transform(signature, lambda least, place: F.coalesce(least, signature[order[place]]))
+        return F.when(F.exists(signature, F.isnull), borrowed).otherwise(signature)
+
+    has_empty_bins = reduce(or_, map(F.isnull, bins))
+    filled = F.when(has_empty_bins, F.aggregate(donors, F.col("signature"), borrow)).otherwise(F.col("signature"))
+    signed = minima.withColumn("signature", F.array(*bins)).select("node", "owner", filled.alias("signature"))
+    places = [F.get("signature", place) for place in range(len(bins))]
+    buckets = [F.xxhash64(F.lit(band), *places[band :: similarity.bands]) for band in range(similarity.bands)]
+    return signed.select("node", "owner", F.array(*buckets).alias("buckets"))
 
 
 def _first_places(lines: Column, nodes: Column) -> Column:
@@ -150,11 +155,14 @@ def _fetched(texts: DataFrame, wanted: DataFrame) -> DataFrame:
 
 
 def _shingle_hashes(line: str, similarity: LineSimilarity) -> Column:
+    charset, width = UTF_32
+    shingle_bytes = similarity.shingle_chars * width
+
     def hashes(characters: Column) -> Column:
-        starts = F.sequence(F.lit(1), _last_start(characters, similarity), F.lit(CHARACTER_BYTES))
-        return F.transform(starts, lambda start: F.xxhash64(_shingle(characters, start, similarity)))
+        starts = F.sequence(F.lit(1), _last_start(characters, shingle_bytes), F.lit(width))
+        return F.transform(starts, lambda start: F.xxhash64(F.substring(characters, start, shingle_bytes)))
 
-    return bind(_characters(line), hashes)
+    return bind(F.encode(line, charset), hashes)
 
 
 def _are_alike(sizes: Column, differing: Column, similarity: LineSimilarity) -> Column:
@@ -177,35 +185,54 @@ def _compared(pairs: DataFrame, similarity: LineSimilarity) -> DataFrame:
     return parts.select("a", "b", "n_shingles", F.concat("lacking", "added").alias("difference"), is_linked)
 
 
+def _with_differences(followers: DataFrame, compared: DataFrame, work: Workspace) -> DataFrame:
+    """Add what `_compared` found, and a bitmap in which every shingle of the difference has flipped one bit."""
+    pair, details = ["pivot", "node"], compared.selectExpr("a AS pivot", "b AS node", "n_shingles", "difference")
+    detailed = work.save(details.join(hashed_by_task(followers), pair).withColumn("entry", F.monotonically_increasing_id()))
+    flips = detailed.select("entry", F.explode_outer("difference").alias("shingle")).selectExpr(
+        "entry", f"pmod(shingle >> 6, {len(PARITY_WORDS)}) AS word", "shiftleft(1L, int(shingle & 63)) AS bit"
+    )
+    words = (f"coalesce(bit_xor(bit) FILTER (WHERE word = {n}), 0) AS {name}" for n, name in enumerate(PARITY_WORDS))
+    bitmaps = work.save(flips.groupBy("entry").agg(*map(F.expr, words)))
+    return detailed.join(hashed_by_task(bitmaps), "entry").drop("entry")
+
+
 def _links_in(tiles: DataFrame, similarity: LineSimilarity) -> DataFrame:
-    """Two followers differ in just those shingles in which one of them, but not both, differs from the pivot."""
+    """One link from each stray to every other component in its tile that has a line like it.
+
+    Two followers differ in just those shingles in which one of them, but not both, differs from the pivot. Those
+    are no fewer than the bits in which their bitmaps differ, which rules most pairs out before any set is built.
+    """
     stray = F.col("stray")
 
-    def is_linked(member: Column) -> Column:
-        sizes, ours, theirs = stray.n_shingles + member.n_shingles, F.size(stray.difference), F.size(member.difference)
+    def add_if_linked(roots: Column, member: Column) -> Column:
+        sizes = stray.n_shingles + member.n_shingles
+        at_least = reduce(add, (F.bit_count(stray[word].bitwiseXOR(member[word])) for word in PARITY_WORDS))
         common = F.size(F.array_intersect(stray.difference, member.difference))
-        may_be = _are_alike(sizes, F.greatest(F.abs(ours - theirs), F.abs(stray.n_shingles - member.n_shingles)), similarity)
-        return is_open_pair(stray, member) & may_be & _are_alike(sizes, ours + theirs - 2 * common, similarity)
+        differing = F.size(stray.difference) + F.size(member.difference) - 2 * common
+        is_new = is_open_pair(stray, member) & ~F.array_contains(roots, member.root)
+        is_linked = is_new & _are_alike(sizes, at_least, similarity) & _are_alike(sizes, differing, similarity)
+        return F.when(is_linked, F.array_append(roots, member.root)).otherwise(roots)
 
+    linked_roots = F.aggregate("members", F.array().cast("array<long>"), add_if_linked)
     strays = tiles.select(F.explode("strays").alias("stray"), "members")
-    return strays.select(stray.root.alias("a"), F.explode(F.array_distinct(F.filter("members", is_linked).root)).alias("b"))
+    return strays.select(stray.root.alias("a"), F.explode(linked_roots).alias("b"))
 
 
 def _rewritten(kept: Column) -> dict[str, Column]:
-    def outcome(lines: Column) -> Column:
-        blank = F.array_compact(F.transform(lines, lambda line, line_no: F.when(_bare(line) == "", line_no)))
-        return bind(
-            F.sort_array(F.concat(_first_places(lines, kept), blank)),
-            lambda staying: F.struct(
-                F.array_join(F.transform(staying, lambda line_no: lines[line_no]), "\n").alias("text"),
+    def thinned(lines: Column) -> Column:
+        def outcome(staying: Column, blank: Column) -> Column:
+            text = F.concat_ws("\n", F.transform(staying, lambda line_no: lines[line_no]))
+            return F.struct(
+                F.when(F.col("text").isNotNull(), text).alias("text"),
                 (F.size(lines) - F.size(blank)).cast("long").alias("n_lines"),
                 (F.size(lines) - F.size(staying)).cast("long").alias("n_lines_removed"),
-            ),
-        )
-
-    result = bind(F.split(whole_text(), "\n"), outcome)
-    return {
-        "text": F.when(F.col("text").isNotNull(), result.text),
-        "n_lines": result.n_lines,
-        "n_lines_removed": result.n_lines_removed,
-    }
+            )
+
+        def beside(blank: Column) -> Column:
+            return bind(F.sort_array(F.concat(_first_places(lines, kept), blank)), lambda staying: outcome(staying, blank))
+
+        return bind(F.array_compact(F.transform(lines, lambda line, line_no: F.when(_bare(line) == "", line_no))), beside)
+
+    result = bind(F.split(F.coalesce("text", F.lit("")), "\n"), thinned)
+    return {name: result[name] for name in ("text", "n_lines", "n_lines_removed")}

@@ -89,11 +89,10 @@ def _link(
     def settle(tiles: DataFrame) -> DataFrame:
         return confirmed(work.save(tiles.mapInArrow(partial(_screen_tiles, similarity=similarity), PAIRS).distinct()))
 
-    sketched = with_both_ends(pairs, suspects.select("node", "n_shingles", "sketch"))
-    schema = f"{PAIRS}, n_shingles long, sketch binary, likely boolean"
-    screened = work.save(sketched.mapInArrow(partial(_screen_pairs, similarity=similarity), schema))
-    links = work.save(confirmed(screened.where("likely").select("a", "b")))
-    return link_followers(screened.drop("likely"), links, settle, work)
+    sketches = suspects.select("node", "n_shingles", "sketch")
+    likely = work.save(with_both_ends(pairs, sketches).mapInArrow(partial(_screen_pairs, similarity=similarity), PAIRS))
+    describe = partial(lookup, table=sketches, on=["node"], how="inner")
+    return link_followers(pairs, work.save(confirmed(likely)), describe, settle, work)
 
 
 def _sketch(batches: Batches, similarity: DocumentSimilarity) -> Batches:
@@ -138,8 +137,7 @@ def _screen_pairs(batches: Batches, similarity: DocumentSimilarity) -> Batches:
     for batch in batches:
         registers = [_registers(batch[f"sketch_{end}"]) for end in "ab"]
         sizes = [batch[f"n_shingles_{end}"].to_numpy() for end in "ab"]
-        followers = batch.select(["a", "b", "n_shingles_b", "sketch_b"]).rename_columns(["a", "b", "n_shingles", "sketch"])
-        yield followers.append_column("likely", pa.array(_may_be_linked(similarity, *registers, *sizes)))
+        yield batch.select(["a", "b"]).filter(_may_be_linked(similarity, *registers, *sizes))
 
 
 def _screen_tiles(batches: Batches, similarity: DocumentSimilarity) -> Batches:
