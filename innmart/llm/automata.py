@@ -89,7 +89,9 @@ def _compatible(settled: _State, subtree: _State, slack: float) -> bool:
 
 
 def _fit(settled: _State, state: _State) -> float:
-    return sum(count * math.log((settled.counts[symbol] + 0.01) / settled.visits) for symbol, count in state.counts.items())
+    """The log-likelihood of the state's next symbols under the settled one, where an unseen symbol is merely rare."""
+    shares = {symbol: (settled.counts[symbol] + 0.01) / settled.visits for symbol in state.counts}
+    return sum(count * math.log(shares[symbol]) for symbol, count in state.counts.items())
 
 
 def _fold(target: _State, subtree: _State) -> None:

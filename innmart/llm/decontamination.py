@@ -55,17 +55,17 @@ def _leaks(docs: DataFrame, benchmark: DataFrame, tolerance: Tolerance, block_ch
     with Workspace(docs.sparkSession) as work:
         found = [
             work.save(texts.mapInArrow(partial(_search, items=items, tolerance=tolerance), LEAKS))
-            for items in _blocks(benchmark, block_chars)
+            for items in _blocks(benchmark, block_chars, work)
         ]
         leaks = F.sort_array(F.collect_set(F.struct("item_id", "share", "edits")))
         return materialize(union_all(found).groupBy(*DOCUMENT_KEY).agg(leaks.alias("leaks")))
 
 
-def _blocks(benchmark: DataFrame, block_chars: int) -> Iterator[pa.Table]:
+def _blocks(benchmark: DataFrame, block_chars: int, work: Workspace) -> Iterator[pa.Table]:
     items = benchmark.select(F.col("item_id").cast("long"), whole_text()).withColumn("chars", F.length("text") + 1)
-    placed = with_sum_before(items, ["item_id", F.xxhash64("text")], "chars", "before")
+    placed = with_sum_before(items, ["item_id", F.xxhash64("text")], "chars", "before", work.save)
     for start in range(0, (placed.agg(F.max("before")).first()[0] or 0) + 1, block_chars):
-        block = placed.where(F.col("before").between(start, start + block_chars - 1)).select("item_id", "text").toArrow()
+        block = placed.where(F.col("before").between(start, start + block_chars - 1)).toArrow()
         if len(block) or not start:
             yield block
 

@@ -108,7 +108,8 @@ def train_tagger(labelled: DataFrame, training: Training = Training()) -> Langua
         labels = labels[owner]
         balanced = 1 / (len(languages) * np.bincount(labels)[labels])
         optimiser = Adam(tagger.weights())
-        for step, picked in enumerate(rng.choice(len(labels), (training.steps, training.segments_per_step), p=balanced)):
+        draws = rng.choice(len(labels), (training.steps, training.segments_per_step), p=balanced)
+        for step, picked in enumerate(draws):
             rate = training.rate * min(1, 2 - 2 * step / training.steps)
             optimiser.update(tagger.gradients(np.ascontiguousarray(segments[picked].T), labels[picked]), rate)
     return tagger

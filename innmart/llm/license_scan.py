@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from innmart.llm.arrays import bounds_of, lists, owners, ranges, run_starts, text_slices
+from innmart.llm.arrays import bounds_of, owners, ranges, run_starts, text_slices
 from innmart.llm.corpus import texts_of
 from innmart.llm.words import BY_PUNCTUATION, split_words
 from innmart.sources.scratch import Workspace, materialize
@@ -173,7 +173,8 @@ def _blocks(text: np.ndarray, word: np.ndarray, rank: np.ndarray, n_texts: int,
         for block in np.flatnonzero(np.diff(edges) >= min(each.needed for each in alike)):
             owner, start = divmod(starts[block], 1 << 32)
             found[owner].append((width, start, members[edges[block] : edges[block + 1]] % (1 << 32)))
-    return pa.array(found, pa.list_(pa.struct({"width": pa.int64(), "word": pa.int64(), "ranks": pa.list_(pa.int64())})))
+    block_type = pa.struct({"width": pa.int64(), "word": pa.int64(), "ranks": pa.list_(pa.int64())})
+    return pa.array(found, pa.list_(block_type))
 
 
 def _containment_join(blocks: DataFrame, templates: list[_Template]) -> DataFrame:
@@ -186,7 +187,7 @@ def _containment_join(blocks: DataFrame, templates: list[_Template]) -> DataFram
     overlap = F.size(F.array_intersect("ranks", "tokens"))
     long_enough = F.size("ranks") >= F.col("needed")
     enough_left = F.size("ranks") - F.col("block_place") >= F.col("needed")
-    met_before = F.arrays_overlap(F.slice("ranks", 1, F.col("block_place")), F.slice("tokens", 1, F.col("template_place")))
+    met_before = F.arrays_overlap(F.slice("ranks", 1, "block_place"), F.slice("tokens", 1, "template_place"))
     return (
         probes.join(F.broadcast(postings), ["width", "rank"])
         .where(long_enough & enough_left & ~met_before & (overlap >= F.col("needed")))

@@ -66,16 +66,20 @@ def _allot(sized: DataFrame, recipe: Recipe) -> DataFrame:
     shuffled = ["source", F.xxhash64(F.lit(recipe.seed), F.col("doc_id").cast("long")), "doc_id", "size"]
     placed = with_sum_before(sized, shuffled, "size", "before")
     sources = placed.groupBy("source").agg(F.sum("size").alias("source_size"), F.min("before").alias("origin"))
-    joined = lookup(placed, materialize(_with_targets(sources, recipe)), ["source"], null_safe=["source"])
+    with Workspace(sized.sparkSession) as work:
+        targets = materialize(_with_targets(work.save(sources), recipe, work))
+    joined = lookup(placed, targets, ["source"], null_safe=["source"])
     budget, source_size = F.round("target").cast("long"), F.greatest("source_size", F.lit(1))
     left_over = budget % source_size - (F.col("before") - F.col("origin"))
-    taken = F.call_function("div", budget, source_size) * F.col("size") + F.least("size", F.greatest(left_over, F.lit(0)))
+    whole_epochs = F.call_function("div", budget, source_size)
+    taken = whole_epochs * F.col("size") + F.least("size", F.greatest(left_over, F.lit(0)))
     return joined.select(*sized.columns, "source_size", "target", taken.alias("taken"))
 
 
-def _with_targets(sources: DataFrame, recipe: Recipe) -> DataFrame:
+def _with_targets(sources: DataFrame, recipe: Recipe, work: Workspace) -> DataFrame:
     """Raise the words per unit of weight until the sources below their limits make up what the others lack."""
-    ranked = with_sum_before(sources.withColumn("one", F.lit(1)), [F.asc_nulls_last("source")], "one", "rank")
+    by_name = [F.asc_nulls_last("source")]
+    ranked = with_sum_before(sources.withColumn("one", F.lit(1)), by_name, "one", "rank", work.save)
     weight = F.lit([float(each) for each in recipe.weights])[(F.col("rank") % len(recipe.weights)).cast("int")]
     limit = F.col("source_size") * recipe.max_epochs
     level = 0.0

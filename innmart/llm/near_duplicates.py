@@ -148,8 +148,8 @@ def _screen_tiles(batches: Batches, similarity: DocumentSimilarity) -> Batches:
     for batch in batches:
         for strays, members in zip(map(columns, batch["strays"]), map(columns, batch["members"])):
             a, b = np.nonzero(is_open_pair({name: values[:, None] for name, values in strays.items()}, members))
-            sketches = [side[name][end] for name in ("sketch", "n_shingles") for side, end in ((strays, a), (members, b))]
-            likely = _may_be_linked(similarity, *sketches)
+            sizes = strays["n_shingles"][a], members["n_shingles"][b]
+            likely = _may_be_linked(similarity, strays["sketch"][a], members["sketch"][b], *sizes)
             if likely.any():
                 yield pa.record_batch({"a": strays["node"][a[likely]], "b": members["node"][b[likely]]})
 

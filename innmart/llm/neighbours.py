@@ -51,7 +51,8 @@ def nearest_neighbours(
 
         candidates = cells[0].cogroup(cells[1]).applyInArrow(search, "query_id long, vec_id long, score double")
         rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
-        return materialize(candidates.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k))
+        ranked = candidates.select("query_id", rank.alias("rank"), "vec_id", "score")
+        return materialize(ranked.where(F.col("rank") <= k))
 
 
 def _usable(rows: DataFrame) -> DataFrame:
@@ -64,7 +65,8 @@ def _usable(rows: DataFrame) -> DataFrame:
 def _grid(indexed: DataFrame, asked: DataFrame, hashing: Hashing, shard_values: int) -> DataFrame:
     """By vector length, the `shards` and the `blocks` of queries. More blocks use idle cores and change no result."""
     parts = F.ceil(F.sum(F.col("length") + hashing.tables) / shard_values)
-    shards, blocks = (rows.groupBy("length").agg(parts.alias(name)) for rows, name in ((indexed, "shards"), (asked, "blocks")))
+    shards = indexed.groupBy("length").agg(parts.alias("shards"))
+    blocks = asked.groupBy("length").agg(parts.alias("blocks"))
     cores = indexed.sparkSession.sparkContext.defaultParallelism
     return shards.join(blocks, "length").withColumn("blocks", F.greatest("blocks", F.ceil(cores / F.col("shards"))))
 

@@ -1,6 +1,6 @@
 """Running totals over a whole table, with no task seeing more than one range of it."""
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -12,11 +12,17 @@ from innmart.llm.arrays import bounds_of
 from innmart.sources.scratch import materialize
 
 
-def with_sum_before(rows: DataFrame, order: Sequence[Column | str], amount: str, name: str) -> DataFrame:
+def with_sum_before(
+    rows: DataFrame,
+    order: Sequence[Column | str],
+    amount: str,
+    name: str,
+    store: Callable[[DataFrame], DataFrame] = materialize,
+) -> DataFrame:
     """Add `name`: the sum of the integer `amount`, which is never null, over all rows earlier in `order`.
 
     The rows are sorted in ranges, each range sums its own, and the totals of the ranges, one number per shuffle
-    partition, shift them into place. The ranges are stored first, because their borders come from a sample.
+    partition, shift them into place. `store` keeps the ranges, because their borders come from a sample.
     """
 
     def sum_within_range(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -27,7 +33,7 @@ def with_sum_before(rows: DataFrame, order: Sequence[Column | str], amount: str,
             yield batch.append_column(name, pa.array(sums[:-1]))
 
     ranged = rows.repartitionByRange(*order).sortWithinPartitions(*order).withColumn("_range", F.spark_partition_id())
-    summed = materialize(ranged.mapInArrow(sum_within_range, StructType([*ranged.schema, StructField(name, LongType())])))
+    summed = store(ranged.mapInArrow(sum_within_range, StructType([*ranged.schema, StructField(name, LongType())])))
     totals = summed.groupBy("_range").agg(F.sum(amount).alias("total")).toArrow().sort_by("_range")
     shifts = pa.table({"_range": totals["_range"], "_shift": bounds_of(np.asarray(totals["total"]))[:-1]})
     shifted = summed.join(F.broadcast(rows.sparkSession.createDataFrame(shifts)), "_range")

@@ -29,7 +29,8 @@ def test_hashes_are_equal_just_where_words_and_shingles_are(texts):
     words = split_words(pa.array(texts, pa.string()))
     assert list(words.counts) == [len(words_of(text)) for text in texts]
     assert same_partition(words.hashes, [word for text in texts for word in words_of(text)])
-    assert same_partition(shingle_hashes(words, 3)[0], [each for text in texts for each in shingles_of(text.encode(), 3)])
+    shingles = [each for text in texts for each in shingles_of(text.encode(), 3)]
+    assert same_partition(shingle_hashes(words, 3)[0], shingles)
 
 
 def test_slices_hold_every_text_whole():

@@ -60,8 +60,8 @@ def test_leaks_across_blocks_and_odd_rows(spark):
     ]
     clean = [(3, prose("clean", 300)), (4, first[:50]), (5, None), (6, ""), (7, "ab")]
     docs = documents(spark, leaking + clean)
-    found = find_contamination(docs, benchmark, block_chars=300).selectExpr("doc_id", "contaminated", "string(leaks.item_id)")
-    assert rows_of(found) == {
+    found = find_contamination(docs, benchmark, block_chars=300)
+    assert rows_of(found.selectExpr("doc_id", "contaminated", "string(leaks.item_id)")) == {
         **{(1, True, "[1]"): 1, (2, True, "[1]"): 1, (3, True, "[1]"): 2, (None, True, "[null, 1]"): 1},
         **{(doc_id, False, "[]"): 1 for doc_id, _ in clean},
     }

@@ -26,7 +26,8 @@ def tagger(spark):
 def test_unseen_texts_get_their_language(spark, tagger):
     rows = [(n, speech(lang, 5, n), lang) for n in range(100, 120) for lang in SYLLABLES]
     assert tagger.languages == ("down", "far", "up")
-    assert identify_languages(documents(spark, rows, SCHEMA), tagger).where("lang <> lang_pred OR score < 0.8").isEmpty()
+    identified = identify_languages(documents(spark, rows, SCHEMA), tagger)
+    assert identified.where("lang <> lang_pred OR score < 0.8").isEmpty()
 
 
 def test_every_byte_has_its_own_label(tagger):

@@ -20,17 +20,18 @@ def test_the_filtered_join_finds_every_block_that_brute_force_does(spark):
                     found.append((start, label, 2 * half, overlap / len(wanted)))
         return sorted(found)
 
-    result = find_licenses(documents(spark, list(enumerate(map(" ".join, texts)))), [*templates, ("none", "!")], percent=70)
+    docs = documents(spark, list(enumerate(map(" ".join, texts))))
+    result = find_licenses(docs, [*templates, ("none", "!")], percent=70)
     assert [row.notices for row in result.orderBy("doc_id").collect()] == list(map(notices, texts))
     assert len({notice[1] for text in texts for notice in notices(text)}) >= 6
 
 
 def test_phrases_notices_and_odd_rows(spark):
-    wrapped = " * Permission is hereby granted, free of\n * cost, to any person obtaining a copy of this software and\n * "
+    wrapped = " * Permission is hereby granted, free of\n * cost, to any person obtaining a copy of this\n * "
     rows = [
         (1, "é CC-BY cc by; ALL rights\nreserved, cc"),
         (2, "by the GNU Lesser General Public License"),
-        (3, f"{prose('long', 100_000, 'xyz')}\n{wrapped}associated documentation files"),
+        (3, f"{prose('long', 100_000, 'xyz')}\n{wrapped}software and associated documentation files"),
         *[(4, "The MIT campus needs no license to work under")] * 2,
         (5, ""),
         (None, None),

@@ -10,19 +10,20 @@ from tests.llm.made_up import documents, prose, words_of
 
 def test_counts_and_base_scores_are_exact_whether_words_are_held_or_joined(spark):
     taught = [(n, prose(n, 60, "abC")) for n in range(40)] + [(40, None), (41, "É é\0")]
-    rows = [*taught, (None, "aa unseen"), (50, ""), (50, ""), (51, prose("long", 30_000, "abc"))]
+    rows = [(None, "aa unseen"), *taught, (50, ""), (50, ""), (51, prose("long", 30_000, "abc"))]
     counts = Counter(word for _, text in taught for word in (*words_of(text), None))
     total = counts.total() + 0.5 * (len(counts) + 1)
 
     def expected(doc_id, text):
         known = [counts[word] for word in (*words_of(text), None)]
-        return doc_id, len(known), sum(map(bool, known)), pytest.approx(sum(math.log10((n + 0.5) / total) for n in known))
+        base_score = sum(math.log10((count + 0.5) / total) for count in known)
+        return doc_id, len(known), sum(map(bool, known)), pytest.approx(base_score)
 
     model = train_language_model(documents(spark, taught), Training(held_words=100))
     scored = score_documents(documents(spark, rows), model).orderBy("doc_id").collect()
     assert len(model.vocabulary.keys) <= 101 < len(counts) == model.vocabulary.n_distinct
     assert model.vocabulary.masses.sum() == pytest.approx(total, abs=0.5 * len(model.vocabulary.masses))
-    assert [row[:4] for row in scored] == [expected(*row) for row in sorted(rows, key=lambda row: (row[0] or 0, row[0] == 0))]
+    assert [row[:4] for row in scored] == [expected(*row) for row in rows]
     assert all(-math.inf < row.score < 0 for row in scored)
 
 
@@ -31,6 +32,7 @@ def test_word_order_counts_in_unseen_documents(spark):
     texts = [" ".join(rng.choices(phrases, k=50)) for _ in range(401)]
     shuffled = " ".join(rng.sample(texts[0].split(), 200))
     model = train_language_model(documents(spark, list(enumerate(texts))[1:]))
-    fluent, garbled = score_documents(documents(spark, [(1, texts[0]), (2, shuffled)]), model).orderBy("doc_id").collect()
+    unseen = documents(spark, [(1, texts[0]), (2, shuffled)])
+    fluent, garbled = score_documents(unseen, model).orderBy("doc_id").collect()
     assert fluent.base_score == pytest.approx(garbled.base_score)
     assert garbled.score < fluent.base_score < 2 * fluent.score

@@ -10,7 +10,7 @@ SCHEMA = "doc_id long, text string, source string"
 RECIPE = Recipe(weights=(5, 2, 1))
 # In code point order, weighing 5, 2, 1, 5, 2.
 WORDS = {"Z": 20, "a": 300, "b": 3_000, "é": 0, None: 680}
-ROWS = [(1_000 * n + k, prose((n, k), 20), source) for n, source in enumerate(WORDS) for k in range(WORDS[source] // 20)]
+ROWS = [(1_000 * n + k, prose((n, k), 20), name) for n, name in enumerate(WORDS) for k in range(WORDS[name] // 20)]
 
 
 def test_sources_give_their_exact_targets_however_the_rows_are_partitioned(spark, as_if_large):

@@ -53,4 +53,5 @@ def test_odd_rows(spark):
     docs = documents(spark, [*rows, (None, short), (None, "alone")])
     kept = drop_near_duplicates(docs)
     assert kept.columns == docs.columns
-    assert rows_of(kept, "doc_id", "text") == {(1, long): 1, (3, short): 2, (4, "other"): 1, (5, None): 1, (None, "alone"): 1}
+    expected = {(1, long): 1, (3, short): 2, (4, "other"): 1, (5, None): 1, (None, "alone"): 1}
+    assert rows_of(kept, "doc_id", "text") == expected

@@ -30,10 +30,12 @@ def test_every_verbatim_repeat_is_found_and_every_find_is_similar(spark, as_if_l
     """Most repeats are a common preamble, whose first holder shares nothing else, and two words of their own."""
     rng, preamble, pieces = random.Random(0), prose("preamble", 48), [prose(n, 10 + 7 * n) for n in range(12)]
     texts = [f"{prose((n, 'a'), 30)} {preamble} {prose(n // 2, 2, 'xyz')} {prose((n, 'b'), 30)}" for n in range(1, 40)]
-    texts += [" ".join(rng.choices(pieces, k=4)) for _ in range(25)] + ["la " * 80 + "la", "ti la " * 5 + "la " * 60 + "ti"]
+    texts += [" ".join(rng.choices(pieces, k=4)) for _ in range(25)]
+    texts += ["la " * 80 + "la", "ti la " * 5 + "la " * 60 + "ti"]
     repeats = find_repeats(documents(spark, list(enumerate(texts)))).collect()
     for row in repeats:
-        ours, theirs = texts[row.doc_id][row.start : row.end], texts[row.source_doc_id][row.source_start : row.source_end]
+        ours = texts[row.doc_id][row.start : row.end]
+        theirs = texts[row.source_doc_id][row.source_start : row.source_end]
         assert row.source_doc_id < row.doc_id and len(words_of(ours)) >= 50
         assert jaccard(word_shingles(ours), word_shingles(theirs)) >= 0.75
     first_holders = {}
@@ -48,7 +50,8 @@ def test_near_repeats_are_cut_out_and_odd_rows(spark):
     passage, long = prose("passage", 120, "aébc😀"), prose("long", 100_000)
     too_short = f"{prose(1, 60)} {' '.join(passage.split()[:49])} {prose(2, 60)}"
     too_different = reworded(passage, *range(0, 120, 12))
-    rows = [(1, f"{long} {passage}"), *[(2, f"ü {reworded(passage, 40, 80)}\nend")] * 2, (3, too_short), (4, too_different)]
+    rows = [(1, f"{long} {passage}"), *[(2, f"ü {reworded(passage, 40, 80)}\nend")] * 2]
+    rows += [(3, too_short), (4, too_different)]
     rows += [(5, passage.replace("a", "A").replace(" ", "\t")), (6, None), (7, ""), (None, passage)]
     docs = documents(spark, rows)
     result = dedup_passages(docs)

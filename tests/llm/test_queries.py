@@ -18,7 +18,8 @@ from innmart.llm import queries
 from tests.compare import assert_same_rows, rows_of
 from tests.llm.made_up import CLASHING, documents, prose, words_of
 
-QUERIES = {name: each for name, each in inspect.getmembers(queries, inspect.isfunction) if each.__module__ == queries.__name__}
+FUNCTIONS = inspect.getmembers(queries, inspect.isfunction)
+QUERIES = {name: each for name, each in FUNCTIONS if each.__module__ == queries.__name__}
 QUERIES["pipeline"] = corpus_pipeline.run
 TABLES = ("documents", "embeddings", "benchmark")
 
@@ -74,7 +75,12 @@ def test_secret_spans(beside_documents):
         ("hex", "([0-9a-f]+)", 24),
     )
     for row in beside_documents("secret_spans").itertuples():
-        found = [(kind, *m.span(1)) for kind, rule, least in rules for m in re.finditer(rule, row.text) if len(m[1]) >= least]
+        found = [
+            (kind, *match.span(1))
+            for kind, rule, shortest in rules
+            for match in re.finditer(rule, row.text)
+            if len(match[1]) >= shortest
+        ]
         listed = ",".join(f"{kind}:{start}:{end}" for kind, start, end in sorted(found, key=lambda each: each[1]))
         assert (row.spans, row.base_sha256) == (listed, hashlib.sha256(listed.encode()).hexdigest())
         assert [row.n_assign, row.n_access, row.n_hex] == [listed.count(kind) for kind, *_ in rules]
@@ -95,7 +101,8 @@ def test_languages_of_held_out_documents(beside_documents):
 def test_recall_of_embedding_neighbours(result_of, tables):
     vectors = np.array(tables["embeddings"].sort_by("vec_id")["embedding"].to_pylist())
     nearest = np.argsort(-vectors @ (vectors.T / np.linalg.norm(vectors, axis=1)), axis=1)[:, 1:6]
-    assert np.mean([row["vec_id"] in nearest[row["query_id"]] for row in result_of("embedding_neighbours").to_pylist()]) >= 0.9
+    found = result_of("embedding_neighbours").to_pylist()
+    assert np.mean([row["vec_id"] in nearest[row["query_id"]] for row in found]) >= 0.9
 
 
 def test_license_labels(beside_documents):

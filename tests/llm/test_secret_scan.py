@@ -31,10 +31,12 @@ def test_state_merging_recovers_a_grammar_with_a_loop():
 def test_rules_formats_and_odd_rows(spark):
     digest, access, hosted = token("a", "0123456789abcdef", 39), token("AKIA", "ABC234", 16), token("ghp_", BASE62, 36)
     ours = [token("inn_", string.digits, 8) + token("-", "XYZ", 8) for _ in range(200)]
-    labelled = spark.createDataFrame([*(("inn", each) for each in ours[1:]), (None, "x"), ("inn", None)], ["kind", "credential"])
+    examples = [*(("inn", each) for each in ours[1:]), (None, "x"), ("inn", None)]
+    labelled = spark.createDataFrame(examples, ["kind", "credential"])
     expected = {
         f'😀 ToKeN = "{digest}"': [("assign", digest), ("hex", digest)],
-        f"{access} AKIA1234 password=short api_key: 'b.c=d/e' ſecret=abcdefg": [("access", access), ("assign", "b.c=d/e")],
+        f"{access} AKIA1234": [("access", access)],
+        "password=short api_key: 'b.c=d/e' ſecret=abcdefg": [("assign", "b.c=d/e")],
         f"{prose('long', 100_000)} url={hosted}.": [("like_github", hosted)],
         f"é {ours[0]}, {digest[-23:]}": [("like_inn", ours[0]), ("like_hex", digest[-23:])],
         "internationalisation 4111111111111111 /usr/local/share/documentation snake_case_identifier": [],
