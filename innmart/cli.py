@@ -15,7 +15,7 @@ from innmart.plans.rebuild import LAYERS, RebuildOptions, rebuild
 from innmart.plans.refresh import refresh
 from innmart.plans.repairs import merge_members, repair_orphans
 from innmart.plans.retractions import create_traceable_layers, retract_deliveries
-from innmart.plans.staging import Dialect, append_new_deliveries
+from innmart.plans.staging import RETRACTED_FILES, Dialect, append_new_deliveries
 from innmart.plans.upkeep import LAYER_TABLES, compact, unused_folders
 from innmart.quality.constraints import LoadRefused
 from innmart.reports.dashboard import RESORT
@@ -58,8 +58,8 @@ def _append(args: argparse.Namespace) -> None:
 def _retract(args: argparse.Namespace) -> None:
     """Take deliveries back out of every layer of a warehouse that was started with `append --traceable`."""
     warehouse = _open(args)
-    files = warehouse.spark.createDataFrame([(each, args.reason) for each in args.file_ids], "file_id long, reason string")
-    retract_deliveries(warehouse, files)
+    files = [(each, args.reason) for each in args.file_ids]
+    retract_deliveries(warehouse, warehouse.spark.createDataFrame(files, RETRACTED_FILES.schema))
 
 
 def _drill(args: argparse.Namespace) -> None:
@@ -143,7 +143,7 @@ def _parser() -> argparse.ArgumentParser:
         "file_ids": {"type": int, "nargs": "+", "help": "ids of deliveries, as in the table loaded_files"},
         "key_column": {"choices": FACT_KEYS},
         "key": {"type": int},
-        "--traceable": {"action": "store_true", "help": "in a new warehouse, keep each booking's file_id in all layers"},
+        "--traceable": {"action": "store_true", "help": "in a new warehouse, keep the file_id in all layers"},
         "--reason": {"default": "manual", "help": "why the deliveries are retracted"},
         "--root": {"help": "folder that holds warehouses (default: spark.sql.warehouse.dir)"},
         "--through": {"choices": LAYERS, "default": "gold", "help": "last layer to build"},

@@ -76,18 +76,19 @@ def assess_cancellation_risk(
 ) -> DataFrame:
     """Learn from arrivals before `cutoff`, then store the risks of later ones and the quality of those risks.
 
-    A history that lacks one of the outcomes teaches nothing, and every booking gets its smoothed cancelled share.
+    A history that lacks one of the outcomes teaches nothing, and its smoothed cancelled share is saved instead.
     """
     decided = with_predictors(staged).where("is_canceled IN (0, 1)")
     past, upcoming = decided.where(F.col("arrival_date") < cutoff), decided.where(F.col("arrival_date") >= cutoff)
     with materialized(past.groupBy(*PREDICTORS, "is_canceled").count()) as history:
         rows, canceled = history.agg(sum_or_zero("count"), sum_or_zero(F.expr("count * is_canceled"))).first()
+        folder = f"{warehouse.folder}/models/{RISK_SCORES.name}/{unique_name()}"
         if 0 < canceled < rows:
-            folder = f"{warehouse.folder}/models/{RISK_SCORES.name}/{unique_name()}"
             train_risk_model(history, rows, folder)
             scored = score_with_saved_model(upcoming, folder)
         else:
-            scored = upcoming.withColumn("risk", F.lit((canceled + 1) / (rows + 2)))
+            warehouse.folders.update_note(folder, {"risk": (canceled + 1) / (rows + 2)})
+            scored = upcoming.withColumn("risk", F.lit(warehouse.folders.read_note(folder)["risk"]))
     scores = warehouse.replace(RISK_SCORES, scored.select("psa_row_id", "is_canceled", "risk"))
     store_summary(warehouse, RISK_QUALITY, risk_quality(scores))
     return scores

@@ -81,7 +81,9 @@ def _cell_sql(trait: str) -> str:
 
 def learn_surprises(observed: DataFrame, work: Workspace) -> DataFrame:
     """For each `trait` and `cell`, the bits of surprise in meeting that value given its context."""
-    entries = ", ".join(f"'{name}', {_hash_sql(*given)}, {name}, {_cell_sql(name)}" for name, given in EXPECTATIONS.items())
+    entries = ", ".join(
+        f"'{trait}', {_hash_sql(*given)}, {trait}, {_cell_sql(trait)}" for trait, given in EXPECTATIONS.items()
+    )
     stacked = observed.selectExpr(f"stack({len(EXPECTATIONS)}, {entries}) AS (trait, context, value, cell)")
     counted = cells = work.save(stacked.groupBy("trait", "context", "value", "cell").count())
     for margin in ("context", "value"):

@@ -66,7 +66,8 @@ def with_group_aggregates(rows: DataFrame, key: str, aggregates: dict[str, Colum
     more than once, so they should come from a stored table.
     """
     is_hot = F.xxhash64(key).isin(list(_hot_keys(rows, [key])))
-    cold = rows.where(~is_hot).withColumns({name: each.over(Window.partitionBy(key)) for name, each in aggregates.items()})
+    group = Window.partitionBy(key)
+    cold = rows.where(~is_hot).withColumns({name: each.over(group) for name, each in aggregates.items()})
     totals = rows.where(is_hot).groupBy(key).agg(*(each.alias(name) for name, each in aggregates.items()))
     return cold.unionByName(rows.where(is_hot).join(F.broadcast(totals), key))
 

@@ -21,7 +21,8 @@ def near_values_of(batch: DataFrame, column: str, before: int = 0, after: int =
     values = batch.select((F.unix_date(column) if is_date else F.col(column)).cast("bigint").alias("value")).dropna()
     counts = values.agg(*(F.approx_count_distinct(F.shiftright("value", bits)) for bits in _CELL_BITS)).first()
     cell = F.shiftright("value", next(bits for bits, count in zip(_CELL_BITS, counts) if count <= MAX_CELLS))
-    cells = sorted(row[1:] for row in values.groupBy(cell).agg(F.min("value") - before, F.max("value") + after).collect())
+    extents = values.groupBy(cell).agg(F.min("value") - before, F.max("value") + after)
+    cells = sorted(row[1:] for row in extents.collect())
     gaps = [(end, start) for (_, end), (start, _) in zip(cells, cells[1:]) if start > end + 1]
     widest = sorted(sorted(gaps, key=lambda gap: gap[0] - gap[1])[: MAX_RANGES - 1])
     edges = [cells[0][0], *(edge for gap in widest for edge in gap), cells[-1][1]] if cells else []

@@ -50,7 +50,8 @@ def apply_corrections_to_fact(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load a lossless star, apply the correction feed to its fact in batches, and list the bookings that remain."""
     warehouse, feed = scratch_warehouse(spark), read_corrections(spark, data_dir)
     with Workspace(spark) as work:
-        load_traced_star(warehouse, with_position(read_staged(spark, data_dir), ["psa_row_id"], "booking_key", work.save))
+        numbered = with_position(read_staged(spark, data_dir), ["psa_row_id"], "booking_key", work.save)
+        load_traced_star(warehouse, numbered)
     for number in range(FEED_BATCHES):
         correct_fact(warehouse, feed.where(F.pmod(F.hash("received_ts"), FEED_BATCHES) == number), f"feed_{number}")
     applied = latest_corrections(warehouse.read(RESTATEMENTS)).select("psa_row_id", "correction_id")

@@ -70,7 +70,8 @@ def retract_bad_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     refresh(warehouse)
     figures = materialize(_fact_totals(warehouse, "rows_before", "revenue_before"))
     reason = F.when(~F.col("header_ok"), "header").when(F.col("copy_of").isNotNull(), "resent")
-    retract_deliveries(warehouse, csv_delivery_audit(spark, data_dir).select("file_id", reason.alias("reason")).dropna())
+    faulted = csv_delivery_audit(spark, data_dir).select("file_id", reason.alias("reason")).dropna()
+    retract_deliveries(warehouse, faulted)
 
     for after in (
         _row_counts(warehouse, STAGING, "staged_after"),

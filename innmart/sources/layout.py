@@ -22,7 +22,7 @@ def _in_order(rows: DataFrame, table: Table, ranges: int | None) -> DataFrame:
 
 
 def write_table(table: Table, rows: DataFrame, folder: str, keys_above: int = 0, ranges: int | None = None) -> None:
-    """Write the rows into a folder that does not exist yet. Adaptive execution picks the number of `ranges` if not given.
+    """Write the rows into a folder that does not exist yet, by default in as many `ranges` as their size calls for.
 
     An omitted `load_ts` is the time of the write. An omitted key is unique and greater than `keys_above`,
     with gaps. It is made by the writing task itself, whose output is kept or redone as a whole, so a lost

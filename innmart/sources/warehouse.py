@@ -76,7 +76,7 @@ class Warehouse:
         self.database = _plain_name(database).lower()
         self.folders = Folders(spark, root or spark.conf.get("spark.sql.warehouse.dir"))
         if not root and self.folders.root.startswith("file:") and not is_local(spark):
-            raise ValueError("spark.sql.warehouse.dir is local to this machine; give a root that every executor can reach")
+            raise ValueError("spark.sql.warehouse.dir is local to this machine; give a root on shared storage")
         self._home = f"{self.folders.root}/{self.database}"
         self._catalog_folder = f"{self._home}/catalog"
         if spark.catalog.databaseExists(self.database) and not self.folders.exists(self._catalog_folder):
@@ -198,11 +198,13 @@ class Warehouse:
         """`append` in one pass for rows that name their batch in `load_batch`. Returns the batches that were new."""
         table, marks, location = self.as_stored(table), self.largest_keys(table), self.location(table)
         fields, folders, order = (*table.fields, Field(BATCH, "string")), (BATCH, *table.folders), (BATCH, *table.order)
-        by_batch, new = replace(table, fields=fields, folders=folders, order=order), ~F.col(BATCH).isin(self.batches(table))
+        by_batch = replace(table, fields=fields, folders=folders, order=order)
+        new_rows = rows.where(~F.col(BATCH).isin(self.batches(table)))
         with self.folders.attempt(self._table_folder(table)) as draft:
-            write_table(by_batch, rows.where(new), draft, marks.get(table.key, 0), shuffle_partitions(self.spark))
+            write_table(by_batch, new_rows, draft, marks.get(table.key, 0), shuffle_partitions(self.spark))
             added = [_plain_name(name.removeprefix(f"{BATCH}=")) for name in self.folders.names(draft)]
-            self._commit(table, marks, draft, {f"{draft}/{BATCH}={each}": f"{location}/{BATCH}={each}" for each in added})
+            moves = {f"{draft}/{BATCH}={each}": f"{location}/{BATCH}={each}" for each in added}
+            self._commit(table, marks, draft, moves)
         self.folders.discard(draft)
         return added
 

@@ -161,7 +161,8 @@ def test_extreme_bookings_rank_in_the_top_percent_also_in_contexts_seen_once(spa
     typical = bookings.where("hotel = 'Resort Hotel' AND is_canceled = 0 AND adults = 2 AND adr BETWEEN 80 AND 150")
     ordinary = typical.orderBy("psa_row_id").first().asDict()
     extreme = {"adr": Decimal(999_999), "adults": 255, "lead_time": 65_535, "booking_changes": 255}
-    junk = {"hotel": "???", "reserved_room_type": "ZZZZZ", "market_segment": "junk", "is_canceled": 7, "is_repeated_guest": 9}
+    junk = {"hotel": "???", "reserved_room_type": "ZZZZZ", "market_segment": "junk"}
+    junk |= {"is_canceled": 7, "is_repeated_guest": 9}
     changes = [{}, extreme, extreme | junk, {"adr": Decimal(999_999), "hotel": "Resort Hotl"}]
     planted = frame(spark, STAGING, [ordinary | change | {"psa_row_id": -n} for n, change in enumerate(changes, 1)])
     places = dict(rank_unusual(bookings.union(planted)).where("psa_row_id < 0").select("psa_row_id", "place").collect())

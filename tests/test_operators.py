@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from innmart.operators import components, sizes
 from innmart.operators.components import connected_components
-from innmart.operators.lookup import lookup, narrow_to
+from innmart.operators.lookup import lookup, narrow_to, with_group_aggregates
 from innmart.operators.numbering import with_position, with_succession
 from innmart.operators.quantiles import exact_quantiles
 from innmart.sources.datasets import read_staged
@@ -121,3 +121,12 @@ def test_components_of_a_long_chain_a_hub_a_ring_and_a_pair(spark, configure, mo
     assert sorted(map(sorted, found.values())) == sorted(
         sorted({node for edge in shape for node in edge}) for shape in shapes
     )
+
+
+def test_group_aggregates_are_the_same_for_hot_and_other_keys(spark, as_if_large):
+    rows = spark.range(900, numPartitions=4).selectExpr("id", "IF(id % 3 = 0, -1, id DIV 3) AS key")
+    found = with_group_aggregates(rows, "key", {"first": F.min("id"), "size": F.count("*")})
+    assert "Broadcast" in plan_of(found)
+    assert set(rows_of(found, "id", "first", "size")) == {
+        (n, n - n % 3 + 1, 2) if n % 3 else (n, 0, 300) for n in range(900)
+    }

@@ -97,7 +97,8 @@ def test_a_rebuilt_star_takes_batches_in_its_own_layout_and_calendar_style(spark
 def test_a_later_append_opens_no_stored_fact_file_and_keeps_keys_unique(spark, warehouse, stop_before):
     load_star(warehouse, conform(staged(spark, {})))
     append_bookings(warehouse, staged(spark, {"hotel": "Inn"}), "june")
-    stored = {Path(urlparse(name).path): Path(urlparse(name).path).read_bytes() for name in warehouse.read(FACT).inputFiles()}
+    paths = [Path(urlparse(name).path) for name in warehouse.read(FACT).inputFiles()]
+    stored = {path: path.read_bytes() for path in paths}
     for path in stored:
         path.write_bytes(b"made unreadable by the test")
     with stop_before(warehouse, "append", FACT):
@@ -113,14 +114,16 @@ def test_only_a_large_key_map_shuffles_the_fact(spark, mart, configure):
     configure("spark.sql.autoBroadcastJoinThreshold", -1)
     sizes = {dimension: 300_000 if dimension == BOOKING_ATTR else 3 for dimension in DIMENSIONS}
     keys = ("xxhash64(id) AS retired_key", "id AS surviving_key")
-    plan = plan_of(repoint(mart.fact, {each: materialize(spark.range(n).selectExpr(*keys)) for each, n in sizes.items()}))
+    retired = {each: materialize(spark.range(size).selectExpr(*keys)) for each, size in sizes.items()}
+    plan = plan_of(repoint(mart.fact, retired))
     assert plan.count("BroadcastHashJoin") == 4 and plan.count("Exchange hashpartitioning") == 2
 
 
 def test_the_fact_is_restated_withdrawn_and_revived_in_any_order(spark, warehouse, stop_before):
     def correct(batch, *messages):
         correct_fact(warehouse, frame(spark, CORRECTIONS, messages), batch)
-        return set(rows_of(warehouse.read(TRACED_FACT), "psa_row_id", "booking_key", "total_nights", "est_room_revenue"))
+        fact = warehouse.read(TRACED_FACT)
+        return set(rows_of(fact, "psa_row_id", "booking_key", "total_nights", "est_room_revenue"))
 
     load_traced_star(warehouse, staged(spark, {}, {}).withColumn("booking_key", F.col("psa_row_id") * 10))
     assert correct("a", correction(5, 1, is_deleted=True), correction(6, 99)) == {(2, 20, 1, 100)}
