@@ -11,6 +11,9 @@ MAX_ROWS_PER_FILE = 10_000_000
 # Pages are what a filter skips within a sorted file. Parquet's default is ten times as many rows.
 ROWS_PER_PAGE = 2_000
 
+# A Bloom filter takes the least size that fits its values, in halves from a megabyte down to a kilobyte.
+BLOOM_FILTER_SIZES = 11
+
 
 def _in_order(rows: DataFrame, table: Table, ranges: int | None) -> DataFrame:
     """The rows in sorted ranges. The partition a row came from breaks the last tie, so equal rows are split up too."""
@@ -21,6 +24,16 @@ def _in_order(rows: DataFrame, table: Table, ranges: int | None) -> DataFrame:
     return ranged.drop("_origin").sortWithinPartitions(*table.folders, *order)
 
 
+def _file_options(table: Table) -> dict[str, object]:
+    options = {"maxRecordsPerFile": MAX_ROWS_PER_FILE}
+    if table.order:
+        options["parquet.page.row.count.limit"] = ROWS_PER_PAGE
+    for name in table.searched:
+        options["parquet.bloom.filter.adaptive.enabled"] = options[f"parquet.bloom.filter.enabled#{name}"] = True
+        options[f"parquet.bloom.filter.candidates.number#{name}"] = BLOOM_FILTER_SIZES
+    return options
+
+
 def write_table(table: Table, rows: DataFrame, folder: str, keys_above: int = 0, ranges: int | None = None) -> None:
     """Write the rows into a folder that does not exist yet, by default in as many `ranges` as their size calls for.
 
@@ -36,7 +49,4 @@ def write_table(table: Table, rows: DataFrame, folder: str, keys_above: int = 0,
     defaults = {"load_ts": "current_timestamp()", table.key: f"monotonically_increasing_id() + {first_key}"}
     values = {name: name if name in given else defaults.get(name, name) for name in table.columns}
     typed = rows.selectExpr(*(f"CAST({values[field.name]} AS {field.dtype}) AS {field.name}" for field in table.fields))
-    skipping = {f"parquet.bloom.filter.enabled#{name}": True for name in table.searched}
-    if table.order:
-        skipping["parquet.page.row.count.limit"] = ROWS_PER_PAGE
-    typed.write.options(maxRecordsPerFile=MAX_ROWS_PER_FILE, **skipping).partitionBy(*table.folders).parquet(folder)
+    typed.write.options(**_file_options(table)).partitionBy(*table.folders).parquet(folder)

@@ -12,7 +12,7 @@ from innmart.model.tables import FACT, SILVER, STAGING
 from innmart.plans.facts import stored_star
 from innmart.plans.rebuild import RebuildOptions, build_missing_tables, rebuild
 from innmart.plans.silver import BAD_DATES, load_silver_strictly
-from innmart.plans.staging import Dialect
+from innmart.plans.staging import LOADED_FILES, Dialect
 from innmart.quality.constraints import LoadRefused
 from innmart.quality.run_report import RUN_REPORT
 from innmart.reports.dashboard import CANCELLATION_VIEW, LEAD_TIME_VIEW, RATE_VIEW, VIEWS, Dashboard
@@ -124,9 +124,9 @@ def test_folded_spellings_make_one_hotel(spark, tmp_path):
 
 def test_a_second_rebuild_starts_afresh_and_stops_at_the_layer_asked_for(spark, exports):
     first = rebuilt(spark, exports, "silver")
-    assert names_in(first) == {STAGING.name, SILVER.name, RUN_REPORT.name}
+    assert names_in(first) == {STAGING.name, LOADED_FILES.name, SILVER.name, RUN_REPORT.name}
     second = rebuild(spark, exports, first.database, "staging", root=scratch_root(spark))
-    assert names_in(second) == {STAGING.name, RUN_REPORT.name}
+    assert names_in(second) == {STAGING.name, LOADED_FILES.name, RUN_REPORT.name}
     assert second.read(STAGING).count() == 15
 
 
@@ -135,7 +135,7 @@ def test_a_stopped_rebuild_resumes_in_a_new_catalog_without_redoing_tables(
 ):
     with stop_before(warehouse, "replace", FACT):
         build_missing_tables(warehouse, exports)
-    finished = [STAGING, SILVER, *(dimension.table for dimension in DIMENSIONS)]
+    finished = [STAGING, LOADED_FILES, SILVER, *(dimension.table for dimension in DIMENSIONS)]
     files = [sorted(warehouse.read(table).inputFiles()) for table in finished]
     assert names_in(warehouse) == {table.name for table in finished}
     spark.sql(f"DROP DATABASE {warehouse.database} CASCADE")

@@ -216,6 +216,11 @@ def test_filters_skip_the_stored_fact_also_after_an_append(spark, warehouse, tes
     assert rows_scanned(member_bookings(warehouse, "booking_attr_key", rarest)) < 0.5 * rows
 
 
+def test_the_filters_of_a_small_fact_are_small(spark, warehouse, test_data):
+    stored = warehouse.replace(FACT, read_mart(spark, str(test_data / "sf0.001")).fact.limit(5))
+    assert max(path.stat().st_size for path in files_of(stored)) < 20_000
+
+
 def test_the_fact_layout_splits_a_hot_hotel_and_lets_filters_skip(spark, warehouse, test_data, as_if_large):
     fact = read_mart(spark, str(test_data / "sf0.01")).fact.withColumn("hotel_key", F.expr("sign(booking_key % 9)"))
     stored = warehouse.replace(FACT, fact)
