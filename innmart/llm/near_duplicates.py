@@ -2,7 +2,7 @@
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import partial
+from functools import cache, partial
 
 import numpy as np
 import pyarrow as pa
@@ -83,16 +83,18 @@ def _groups(docs: DataFrame, similarity: DocumentSimilarity) -> DataFrame:
 def _link(
     pairs: DataFrame, suspects: DataFrame, contents: DataFrame, similarity: DocumentSimilarity, work: Workspace
 ) -> DataFrame:
-    def confirmed(likely: DataFrame) -> DataFrame:
-        return with_both_ends(likely, contents).mapInArrow(partial(_verify, similarity=similarity), PAIRS)
+    sketches = suspects.select("node", "n_shingles", "sketch")
+
+    def describe(followers: DataFrame) -> DataFrame:
+        sketched = lookup(followers, sketches, ["node"], "inner")
+        return lookup(sketched, contents, ["node"], "inner", sample_from=followers)
 
     def settle(tiles: DataFrame) -> DataFrame:
-        return confirmed(work.save(tiles.mapInArrow(partial(_screen_tiles, similarity=similarity), PAIRS).distinct()))
+        return tiles.mapInArrow(partial(_settle_tiles, similarity=similarity), PAIRS)
 
-    sketches = suspects.select("node", "n_shingles", "sketch")
     likely = work.save(with_both_ends(pairs, sketches).mapInArrow(partial(_screen_pairs, similarity=similarity), PAIRS))
-    describe = partial(lookup, table=sketches, on=["node"], how="inner")
-    return link_followers(pairs, work.save(confirmed(likely)), describe, settle, work)
+    links = work.save(with_both_ends(likely, contents).mapInArrow(partial(_verify, similarity=similarity), PAIRS))
+    return link_followers(pairs, links, describe, settle, work)
 
 
 def _sketch(batches: Batches, similarity: DocumentSimilarity) -> Batches:
@@ -140,9 +142,28 @@ def _screen_pairs(batches: Batches, similarity: DocumentSimilarity) -> Batches:
         yield batch.select(["a", "b"]).filter(_may_be_linked(similarity, *registers, *sizes))
 
 
-def _screen_tiles(batches: Batches, similarity: DocumentSimilarity) -> Batches:
+def _shingle_set(text: bytes, similarity: DocumentSimilarity) -> set:
+    return set(shingles_of(text, similarity.shingle_words))
+
+
+def _is_linked(one: set, other: set, similarity: DocumentSimilarity) -> bool:
+    shared = len(one & other)
+    return 100 * shared >= similarity.percent * (len(one) + len(other) - shared)
+
+
+def _verify(batches: Batches, similarity: DocumentSimilarity) -> Batches:
+    for batch in batches:
+        sets = [(_shingle_set(text, similarity) for text in utf8_bytes(batch[f"text_{end}"])) for end in "ab"]
+        linked = [_is_linked(one, other, similarity) for one, other in zip(*sets)]
+        yield batch.select(["a", "b"]).filter(pa.array(linked, pa.bool_()))
+
+
+def _settle_tiles(batches: Batches, similarity: DocumentSimilarity) -> Batches:
+    """The links between the components of each tile: estimated, and then confirmed once per pair of components."""
+
     def columns(side: pa.ListScalar) -> dict[str, np.ndarray]:
-        plain = {name: np.asarray(side.values.field(name)) for name in ("node", "root", "is_stray", "n_shingles")}
+        names = ("node", "root", "is_stray", "n_shingles", "text")
+        plain = {name: np.asarray(side.values.field(name)) for name in names}
         return plain | {"sketch": _registers(side.values.field("sketch"))}
 
     for batch in batches:
@@ -150,16 +171,11 @@ def _screen_tiles(batches: Batches, similarity: DocumentSimilarity) -> Batches:
             a, b = np.nonzero(is_open_pair({name: values[:, None] for name, values in strays.items()}, members))
             sizes = strays["n_shingles"][a], members["n_shingles"][b]
             likely = _may_be_linked(similarity, strays["sketch"][a], members["sketch"][b], *sizes)
-            if likely.any():
-                yield pa.record_batch({"a": strays["node"][a[likely]], "b": members["node"][b[likely]]})
-
-
-def _verify(batches: Batches, similarity: DocumentSimilarity) -> Batches:
-    def is_linked(*texts: bytes) -> bool:
-        one, other = (set(shingles_of(text, similarity.shingle_words)) for text in texts)
-        shared = len(one & other)
-        return 100 * shared >= similarity.percent * (len(one) + len(other) - shared)
-
-    for batch in batches:
-        linked = map(is_linked, utf8_bytes(batch["text_a"]), utf8_bytes(batch["text_b"]))
-        yield batch.select(["a", "b"]).filter(pa.array(linked, pa.bool_()))
+            set_of, links = cache(lambda text: _shingle_set(text.encode(), similarity)), set()
+            for stray, member in zip(a[likely], b[likely]):
+                roots = strays["root"][stray], members["root"][member]
+                texts = strays["text"][stray], members["text"][member]
+                if roots not in links and _is_linked(*map(set_of, texts), similarity):
+                    links.add(roots)
+            if links:
+                yield pa.record_batch(list(map(list, zip(*links))), ["a", "b"])
