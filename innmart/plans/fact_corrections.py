@@ -1,26 +1,26 @@
 """Applies the correction feed to a stored fact whose rows name their staged bookings."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from innmart.model.dimensions import BOOKING_ATTR, CUSTOMER, DATE, HOTEL, MARKET
 from innmart.model.fields import Field, key
-from innmart.model.tables import CORRECTED_COLUMNS, MEASURES, TRACED_FACT, Table
+from innmart.model.tables import CORRECTED_COLUMNS, FACT, MEASURES, Table
 from innmart.operators.bookings import STAR_NAMES, with_revenue, with_total_nights
 from innmart.operators.numbering import with_position
 from innmart.operators.sizes import broadcast_if_small
 from innmart.plans.corrections import latest_corrections
 from innmart.plans.facts import load_traced_star, stored_star
+from innmart.quality.constraints import LoadRefused
 from innmart.sources.datasets import read_corrections, read_staged
 from innmart.sources.scratch import Workspace, scratch_warehouse
 from innmart.sources.warehouse import Warehouse
 
 # Every fact row that a batch of corrections made, withdrawn ones too, which a newer correction revives from here.
-RESTATEMENTS = Table(
-    "fact_restatements",
-    (*TRACED_FACT.fields, key("correction_id"), Field("changed_ts", "timestamp"), Field("is_deleted", "boolean")),
-    order=("psa_row_id",),
-)
+RESTATEMENTS = Table("fact_restatements", order=("psa_row_id",))
+MESSAGE_FIELDS = (key("correction_id"), Field("changed_ts", "timestamp"), Field("is_deleted", "boolean"))
 RESTATED = (*(STAR_NAMES.get(name, name) for name in CORRECTED_COLUMNS), "total_nights", "est_room_revenue")
 
 FEED_BATCHES = 3
@@ -32,18 +32,21 @@ def correct_fact(warehouse: Warehouse, messages: DataFrame, batch: str) -> None:
     The restated rows are logged first, and the fact then switches in one step to the latest logged row of each of
     those bookings. So an older message changes nothing, in whatever order it comes, and a batch can be run again.
     """
-    warehouse.create_empty(RESTATEMENTS)
-    fact = warehouse.read(warehouse.as_stored(TRACED_FACT))
+    table = warehouse.as_stored(FACT)
+    if "psa_row_id" not in table.columns:
+        raise LoadRefused(f"the rows of {table.name} do not name their staged bookings")
+    warehouse.create_empty(replace(RESTATEMENTS, fields=(*table.fields, *MESSAGE_FIELDS)))
+    fact = warehouse.read(table)
     with Workspace(warehouse.spark) as work:
         latest = work.save(with_revenue(with_total_nights(latest_corrections(messages))).withColumnsRenamed(STAR_NAMES))
         withdrawn = warehouse.read(RESTATEMENTS).where("is_deleted")
-        known = fact.select(TRACED_FACT.columns).unionByName(withdrawn.select(TRACED_FACT.columns)).drop(*RESTATED)
+        known = fact.unionByName(withdrawn.select(fact.columns)).drop(*RESTATED)
         warehouse.append(RESTATEMENTS, known.join(broadcast_if_small(latest), "psa_row_id").distinct(), batch)
     touched = broadcast_if_small(warehouse.read_batch(RESTATEMENTS, batch).select("psa_row_id"))
     if not touched.isEmpty():
         current = latest_corrections(warehouse.read(RESTATEMENTS).join(touched, "psa_row_id", "left_semi"))
         standing = current.where("NOT is_deleted").select(fact.columns)
-        warehouse.rewrite(TRACED_FACT, fact.join(touched, "psa_row_id", "left_anti").unionByName(standing))
+        warehouse.rewrite(table, fact.join(touched, "psa_row_id", "left_anti").unionByName(standing))
 
 
 def apply_corrections_to_fact(spark: SparkSession, data_dir: str) -> DataFrame:

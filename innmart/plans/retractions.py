@@ -10,6 +10,7 @@ from innmart.model.dimensions import HOTEL
 from innmart.model.fields import key
 from innmart.model.tables import FACT, SILVER, STAGING, TRACED_FACT, Table
 from innmart.operators.lookup import lookup
+from innmart.plans.fact_corrections import RESTATEMENTS
 from innmart.plans.refresh import refresh
 from innmart.plans.staging import RETRACTED_FILES, append_new_deliveries
 from innmart.plans.upkeep import compact, require_caught_up
@@ -33,7 +34,8 @@ def retract_deliveries(warehouse: Warehouse, files: DataFrame) -> None:
     """Remove the bookings of these files (`file_id`, `reason`) from the fact, silver and staging, each all or nothing.
 
     The files are put on record first, so they are never loaded again and a rerun completes a stopped retraction.
-    Other rows keep their keys and all members stay. A layer that holds none of the files is not rewritten.
+    Their logged restatements go too, so no correction revives them. Other rows keep their keys, all members stay,
+    and a layer that holds none of the files is not rewritten.
     """
     if untraced := [table.name for table in LAYERS if "file_id" not in warehouse.as_stored(table).columns]:
         raise LoadRefused(f"the bookings in {', '.join(untraced)} do not name their files")
@@ -42,7 +44,7 @@ def retract_deliveries(warehouse: Warehouse, files: DataFrame) -> None:
     unrecorded = files.join(warehouse.read(RETRACTED_FILES), "file_id", "left_anti")
     warehouse.append(RETRACTED_FILES, unrecorded, new_batch_name())
     retracted = warehouse.read(RETRACTED_FILES).select("file_id")
-    for table in LAYERS:
+    for table in filter(warehouse.exists, (RESTATEMENTS, *LAYERS)):
         if not lookup(warehouse.relation(table.name), retracted, ["file_id"], "left_semi").isEmpty():
             compact(warehouse, table, lambda rows: lookup(rows, retracted, ["file_id"], "left_anti"))
 
