@@ -67,7 +67,9 @@ def dedup_lines(docs: DataFrame, similarity: LineSimilarity = LineSimilarity())
         firsts = rooted.groupBy("root").agg(F.min_by("node", F.struct("owner", "line_no", "node")).alias("node"))
         losers = work.save(rooted.select("node").subtract(firsts.select("node")))
         kept = materialize(_by_owner(lines, losers, "left_anti"))
-    return with_findings(docs, kept, lambda found: _rewritten(F.coalesce(found.nodes, F.array())), {"owner": owner})
+    # Exploding the one outcome keeps Spark from computing it anew for each of its fields.
+    outcomes = with_findings(docs, kept, lambda found: {"text": F.explode(_outcome(found.nodes))}, {"owner": owner})
+    return outcomes.withColumns({name: F.col("text")[name] for name in ("text", "n_lines", "n_lines_removed")})
 
 
 def _by_owner(lines: DataFrame, nodes: DataFrame, how: str) -> DataFrame:
@@ -115,14 +117,12 @@ def _minima(texts: DataFrame, similarity: LineSimilarity) -> DataFrame:
 def _banded(minima: DataFrame, similarity: LineSimilarity) -> DataFrame:
     """The lines with their `buckets`. An empty bin borrows from others in a fixed random order, as short lines need."""
     bins, rng = [name for name in minima.columns if name.startswith("bin_")], random.Random(0)
-    donors = F.lit([rng.sample(range(len(bins)), len(bins)) for _ in range(2 * len(bins).bit_length())])
+    donors = [F.expr(f"array({', '.join(map(str, rng.sample(range(len(bins)), len(bins))))})") for _ in bins]
 
-    def borrow(signature: Column, order: Column) -> Column:
-        borrowed = F.transform(signature, lambda least, place: F.coalesce(least, signature[order[place]]))
-        return F.when(F.exists(signature, F.isnull), borrowed).otherwise(signature)
+    def borrow(least: Column, place: Column) -> Column:
+        return F.coalesce(least, *(F.get("signature", order[place]) for order in donors), F.array_min("signature"))
 
-    has_empty_bins = reduce(or_, map(F.isnull, bins))
-    filled = F.when(has_empty_bins, F.aggregate(donors, F.col("signature"), borrow)).otherwise(F.col("signature"))
+    filled = F.when(reduce(or_, map(F.isnull, bins)), F.transform("signature", borrow)).otherwise(F.col("signature"))
     signed = minima.withColumn("signature", F.array(*bins)).select("node", "owner", filled.alias("signature"))
     places = [F.get("signature", place) for place in range(len(bins))]
     buckets = [F.xxhash64(F.lit(band), *places[band :: similarity.bands]) for band in range(similarity.bands)]
@@ -147,7 +147,8 @@ def _fetched(texts: DataFrame, wanted: DataFrame) -> DataFrame:
     """The `line` and `line_no` of each wanted `node`, from its `owner`."""
 
     def picked(lines: Column) -> Column:
-        return F.transform(_first_places(lines, F.col("nodes")), lambda line_no: F.struct(line_no, _bare(lines[line_no])))
+        places = _first_places(lines, F.col("nodes"))
+        return F.transform(places, lambda line_no: F.struct(line_no, _bare(lines[line_no])))
 
     holders = texts.join(hashed_by_task(wanted), "owner")
     fetched = holders.select("owner", F.inline(bind(F.split("text", "\n"), picked)).alias("line_no", "line"))
@@ -167,7 +168,7 @@ def _shingle_hashes(line: str, similarity: LineSimilarity) -> Column:
 
 def _are_alike(sizes: Column, differing: Column, similarity: LineSimilarity) -> Column:
     """Whether two sets reach the threshold, given the sum of their sizes and how many elements only one has."""
-    return (sizes - differing) * 100 >= (sizes + differing) * similarity.percent
+    return differing * (100 + similarity.percent) <= sizes * (100 - similarity.percent)
 
 
 def _compared(pairs: DataFrame, similarity: LineSimilarity) -> DataFrame:
@@ -181,14 +182,15 @@ def _compared(pairs: DataFrame, similarity: LineSimilarity) -> DataFrame:
         F.array_except("set_b", "set_a").alias("added"),
     )
     sizes = 2 * F.col("n_shingles") + F.size("lacking") - F.size("added")
-    is_linked = _are_alike(sizes, F.size("lacking") + F.size("added"), similarity).alias("is_linked")
+    is_linked = _are_alike(sizes, F.size("lacking").cast("long") + F.size("added"), similarity).alias("is_linked")
     return parts.select("a", "b", "n_shingles", F.concat("lacking", "added").alias("difference"), is_linked)
 
 
 def _with_differences(followers: DataFrame, compared: DataFrame, work: Workspace) -> DataFrame:
     """Add what `_compared` found, and a bitmap in which every shingle of the difference has flipped one bit."""
-    pair, details = ["pivot", "node"], compared.selectExpr("a AS pivot", "b AS node", "n_shingles", "difference")
-    detailed = work.save(details.join(hashed_by_task(followers), pair).withColumn("entry", F.monotonically_increasing_id()))
+    details = compared.selectExpr("a AS pivot", "b AS node", "n_shingles", "difference")
+    joined = details.join(hashed_by_task(followers), ["pivot", "node"])
+    detailed = work.save(joined.withColumn("entry", F.monotonically_increasing_id()))
     flips = detailed.select("entry", F.explode_outer("difference").alias("shingle")).selectExpr(
         "entry", f"pmod(shingle >> 6, {len(PARITY_WORDS)}) AS word", "shiftleft(1L, int(shingle & 63)) AS bit"
     )
@@ -209,7 +211,7 @@ def _links_in(tiles: DataFrame, similarity: LineSimilarity) -> DataFrame:
         sizes = stray.n_shingles + member.n_shingles
         at_least = reduce(add, (F.bit_count(stray[word].bitwiseXOR(member[word])) for word in PARITY_WORDS))
         common = F.size(F.array_intersect(stray.difference, member.difference))
-        differing = F.size(stray.difference) + F.size(member.difference) - 2 * common
+        differing = F.size(stray.difference).cast("long") + F.size(member.difference) - 2 * common
         is_new = is_open_pair(stray, member) & ~F.array_contains(roots, member.root)
         is_linked = is_new & _are_alike(sizes, at_least, similarity) & _are_alike(sizes, differing, similarity)
         return F.when(is_linked, F.array_append(roots, member.root)).otherwise(roots)
@@ -219,9 +221,11 @@ def _links_in(tiles: DataFrame, similarity: LineSimilarity) -> DataFrame:
     return strays.select(stray.root.alias("a"), F.explode(linked_roots).alias("b"))
 
 
-def _rewritten(kept: Column) -> dict[str, Column]:
+def _outcome(kept: Column) -> Column:
+    """An array of one struct: the document's `text` with only the `kept` lines and the blank ones, and its counts."""
+
     def thinned(lines: Column) -> Column:
-        def outcome(staying: Column, blank: Column) -> Column:
+        def summary(staying: Column, blank: Column) -> Column:
             text = F.concat_ws("\n", F.transform(staying, lambda line_no: lines[line_no]))
             return F.struct(
                 F.when(F.col("text").isNotNull(), text).alias("text"),
@@ -230,9 +234,10 @@ def _rewritten(kept: Column) -> dict[str, Column]:
             )
 
         def beside(blank: Column) -> Column:
-            return bind(F.sort_array(F.concat(_first_places(lines, kept), blank)), lambda staying: outcome(staying, blank))
+            staying = F.sort_array(F.concat(_first_places(lines, F.coalesce(kept, F.array())), blank))
+            return bind(staying, lambda line_nos: summary(line_nos, blank))
 
-        return bind(F.array_compact(F.transform(lines, lambda line, line_no: F.when(_bare(line) == "", line_no))), beside)
+        blank_or_null = F.transform(lines, lambda line, line_no: F.when(_bare(line) == "", line_no))
+        return bind(F.array_compact(blank_or_null), beside)
 
-    result = bind(F.split(F.coalesce("text", F.lit("")), "\n"), thinned)
-    return {name: result[name] for name in ("text", "n_lines", "n_lines_removed")}
+    return F.transform(F.array(F.split(F.coalesce("text", F.lit("")), "\n")), thinned)
