@@ -144,7 +144,7 @@ def _first_places(lines: Column, nodes: Column) -> Column:
 
 
 def _fetched(texts: DataFrame, wanted: DataFrame) -> DataFrame:
-    """The `line` and `line_no` of each wanted `node`, from its `owner`."""
+    """The `line` and `line_no` of each wanted `node` once, however many rows its `owner` has."""
 
     def picked(lines: Column) -> Column:
         places = _first_places(lines, F.col("nodes"))
@@ -152,7 +152,8 @@ def _fetched(texts: DataFrame, wanted: DataFrame) -> DataFrame:
 
     holders = texts.join(hashed_by_task(wanted), "owner")
     fetched = holders.select("owner", F.inline(bind(F.split("text", "\n"), picked)).alias("line_no", "line"))
-    return fetched.withColumn("node", F.xxhash64("line"))
+    once = fetched.groupBy("owner", "line").agg(F.min("line_no").alias("line_no"))
+    return once.withColumn("node", F.xxhash64("line"))
 
 
 def _shingle_hashes(line: str, similarity: LineSimilarity) -> Column:

@@ -51,7 +51,7 @@ def test_odd_rows(spark):
     many = "\n".join(prose(n, 5) for n in range(20_000))
     long = prose("long", 40_000)
     rows = [(1, None), (2, ""), (3, "\n \n"), (4, FOOTER), (4, FOOTER), (5, "mine"), (5, f"{FOOTER}\nalso mine")]
-    rows += [(None, "no id"), (6, many), (7, f"{long}\n{long}!")]
+    rows += [(None, "no id"), (6, many), *[(7, f"{long}\n{long}!")] * 2]
     result = dedup_lines(documents(spark, rows))
     assert result.columns == ["doc_id", "text", *CLASHING, "n_lines", "n_lines_removed"]
     assert rows_of(result, "doc_id", "text", "n_lines", "n_lines_removed", "node") == {
@@ -63,5 +63,5 @@ def test_odd_rows(spark):
         (5, "also mine", 2, 1, "extra"): 1,
         (None, "no id", 1, 0, "extra"): 1,
         (6, many, 20_000, 0, "extra"): 1,
-        (7, long, 2, 1, "extra"): 1,
+        (7, long, 2, 1, "extra"): 2,
     }
