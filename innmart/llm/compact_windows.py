@@ -44,21 +44,21 @@ class Sequences:
         """The `text`, `key`, `left`, `centre` and `right` of the nodes whose subtrees span at least `span` tokens.
 
         Those are the minima of the shortest subsequences. They include all their ancestors, so the tree is built of
-        them alone. Repeats of one token that follow each other as minima make a single node.
+        them alone. Repeats of one token that follow each other as minima make a single node, which is given twice:
+        centred on the first of them and on the last.
         """
         hashes, centres = self.minima(function)
         firsts = run_starts(self.text, hashes)
         text, hashes, centre = self.text[firsts], hashes[firsts], centres[firsts]
         last_centre = centres[np.append(firsts, len(centres))[1:] - 1]
         before, after = (_nearest_smaller(hashes, text, side) for side in (-1, 1))
-        origin = self.bounds[text]
-        return {
-            "text": text,
-            "key": self.keys(function, centre),
-            "left": np.where(before < 0, origin, last_centre[before] + 1) - origin,
-            "centre": centre - origin,
-            "right": np.where(after < 0, self.bounds[text + 1], centre[after]) - 1 - origin,
-        }
+        left = np.where(before < 0, self.bounds[text], last_centre[before] + 1)
+        right = np.where(after < 0, self.bounds[text + 1], centre[after]) - 1
+        repeated = np.flatnonzero(last_centre > centre)
+        node, centre = np.append(np.arange(len(text)), repeated), np.append(centre, last_centre[repeated])
+        origin = self.bounds[text[node]]
+        places = {"left": left[node] - origin, "centre": centre - origin, "right": right[node] - origin}
+        return {"text": text[node], "key": self.keys(function, centre), **places}
 
     def fingerprints(self, starts: np.ndarray, token_words: int) -> np.ndarray:
         """A hash of the shortest subsequence from each start, made of just enough tokens to cover all its words."""
@@ -105,7 +105,7 @@ def _similar_groups(
         runs = pending.pop()
         if not runs or runs[-1][0].stop - runs[0][0].start < span:
             continue
-        gaps = [max(b.start - a.stop, abs(d.start - c.stop)) for (a, c), (b, d) in zip(runs, runs[1:])]
+        gaps = [max(b.start - a.stop, d.start - c.stop) for (a, c), (b, d) in zip(runs, runs[1:])]
         widest = max(gaps, default=0)
         if widest <= max_gap:
             here = range(runs[0][0].start, runs[-1][0].stop)

@@ -5,7 +5,7 @@ documents share costs one match per copy. Matches of several hash functions that
 documents are candidates, and their words are then compared.
 
 The first holder of a common key may share nothing else with the others. So subsequences whose windows are all
-shared, but mostly by more than two, are also grouped by their words. No verbatim repeat is lost to a crowded key.
+shared, but mostly by more than two, are afterwards grouped by their words. No verbatim repeat is lost that way.
 """
 
 from collections.abc import Iterator
@@ -23,7 +23,7 @@ from innmart.llm.compact_windows import FUNCTION_BITS, Sequences, similar_passag
 from innmart.llm.corpus import DOCUMENT_KEY, text_hash, texts_of, whole_text, with_findings
 from innmart.llm.words import shingle_hashes, shingles_of, split_words
 from innmart.operators.lookup import lookup, with_group_aggregates
-from innmart.operators.sizes import hashed_by_task
+from innmart.operators.sizes import broadcast_if_small, hashed_by_task
 from innmart.sources.scratch import Workspace, materialize
 
 Batches = Iterator[pa.RecordBatch]
@@ -31,6 +31,7 @@ Batches = Iterator[pa.RecordBatch]
 SIDES = ("", "source_")
 EXCERPT = "doc_id long, first long, after long, text_hash long, offset long, excerpt binary"
 REPEAT = ("doc_id", "text_hash", "start", "end", "source_doc_id", "source_text_hash", "source_start", "source_end")
+VERIFIED = (*REPEAT, "first", "after")
 
 
 @dataclass(frozen=True)
@@ -64,18 +65,9 @@ def find_repeats(docs: DataFrame, similarity: PassageSimilarity = PassageSimilar
     with Workspace(docs.sparkSession) as work:
         texts = _one_text_per_id(docs, work)
         shared = _shared_windows(texts, similarity, work)
-        candidates = work.save(
-            work.save(_agreeing_windows(shared, similarity, work))
-            .unionByName(_equal_subsequences(texts, shared, similarity, work))
-            .distinct()
-        )
-        work.release(shared)
-        pairs, excerpts = candidates, work.save(_excerpts(texts, candidates))
-        for side in SIDES:
-            named = excerpts.toDF(*(side + name for name in excerpts.columns))
-            pairs = lookup(pairs, named, named.columns[:3], "inner", sample_from=candidates)
-        schema = ", ".join(f"{name} long" for name in REPEAT)
-        return materialize(pairs.mapInArrow(partial(_verify, similarity=similarity), schema).distinct())
+        found = _verified(texts, work.save(_agreeing_windows(shared, similarity, work)), similarity, work)
+        missed = work.save(_equal_subsequences(texts, shared, found, similarity, work))
+        return materialize(found.unionByName(_verified(texts, missed, similarity, work)).select(*REPEAT))
 
 
 def dedup_passages(docs: DataFrame, similarity: PassageSimilarity = PassageSimilarity()) -> DataFrame:
@@ -192,9 +184,9 @@ def _agreeing_windows(shared: DataFrame, similarity: PassageSimilarity, work: Wo
 
 
 def _equal_subsequences(
-    texts: DataFrame, shared: DataFrame, similarity: PassageSimilarity, work: Workspace
+    texts: DataFrame, shared: DataFrame, found: DataFrame, similarity: PassageSimilarity, work: Workspace
 ) -> DataFrame:
-    """Candidates from the shortest subsequences whose keys are too crowded to name their partner."""
+    """Candidates from the shortest subsequences whose keys are crowded and that no repeat `found` covers."""
     crowded_hashes = similarity.hashes - similarity.min_hashes + 1
 
     def fingerprints(batches: Batches) -> Batches:
@@ -202,12 +194,12 @@ def _equal_subsequences(
             sequences, windows = _sequences(batch, similarity), batch["windows"].flatten()
             keys, once = np.unique(windows.field("key"), return_index=True)
             known, crowded = pd.Index(keys), np.asarray(windows.field("size"))[once] > 2
-            functions = range(similarity.hashes)
-            places = np.stack([known.get_indexer(sequences.keys(each, sequences.minima(each)[1])) for each in functions])
+            signatures = (sequences.keys(each, sequences.minima(each)[1]) for each in range(similarity.hashes))
+            places = np.stack(list(map(known.get_indexer, signatures)))
             chosen = (places >= 0).all(axis=0) & (crowded[places].sum(axis=0) >= crowded_hashes)
             starts, text = sequences.starts[chosen], sequences.text[chosen]
-            key = sequences.fingerprints(starts, similarity.shingle_words)
-            yield pa.record_batch({"doc_id": batch["doc_id"].take(text), "key": key, "at": starts - sequences.bounds[text]})
+            key, at = sequences.fingerprints(starts, similarity.shingle_words), starts - sequences.bounds[text]
+            yield pa.record_batch({"doc_id": batch["doc_id"].take(text), "key": key, "at": at})
 
     function_bit = F.expr(f"IF(size > 2, shiftleft(1L, int(key & {(1 << FUNCTION_BITS) - 1})), 0)")
     by_document = shared.groupBy("doc_id").agg(
@@ -216,15 +208,31 @@ def _equal_subsequences(
     suspects = work.save(by_document.where(F.col("crowded") >= crowded_hashes))
     scan = texts.join(hashed_by_task(suspects), "doc_id").mapInArrow(fingerprints, "doc_id long, key long, at long")
     matches = _matched_to_first(_with_first_holder(work.save(scan), work), ["at"], work)
-    diagonal = ["doc_id", "source_doc_id", F.col("at") - F.col("source_at")]
-    run = F.col("at") - F.row_number().over(Window.partitionBy(*diagonal).orderBy("at"))
+    covers = F.expr("doc_id = holder AND first <= at") & (F.col("at") + similarity.min_words <= F.col("after"))
+    repeats = hashed_by_task(found.selectExpr("doc_id AS holder", "first", "after"))
+    uncovered = matches.join(repeats, covers, "left_anti")
+    in_order = Window.partitionBy("doc_id", "source_doc_id").orderBy("at")
+    steps = [F.abs(F.col(f"{side}at") - F.lag(f"{side}at").over(in_order)) for side in SIDES]
+    numbered = _numbered_runs(uncovered, in_order, F.greatest(*steps) > similarity.span)
     firsts = [F.min(f"{side}at").alias(f"{side}first") for side in SIDES]
     afters = [(F.max(f"{side}at") + similarity.min_words).alias(f"{side}after") for side in SIDES]
-    runs = matches.withColumn("run", run).groupBy(*diagonal, "run").agg(*firsts, *afters)
+    runs = numbered.groupBy("doc_id", "source_doc_id", "run").agg(*firsts, *afters)
     return runs.select(*(side + name for side in SIDES for name in ("doc_id", "first", "after")))
 
 
-def _excerpts(texts: DataFrame, candidates: DataFrame) -> DataFrame:
+def _verified(texts: DataFrame, candidates: DataFrame, similarity: PassageSimilarity, work: Workspace) -> DataFrame:
+    """The repeats within the candidates, each also with its `first` word and the one `after` its last."""
+    pairs, excerpts = candidates, work.save(_excerpts(texts, candidates, work))
+    for side in SIDES:
+        named = excerpts.toDF(*(side + name for name in excerpts.columns))
+        pairs = lookup(pairs, named, named.columns[:3], "inner", sample_from=candidates)
+    schema = ", ".join(f"{name} long" for name in VERIFIED)
+    repeats = work.save(pairs.mapInArrow(partial(_verify, similarity=similarity), schema).distinct())
+    work.release(excerpts)
+    return repeats
+
+
+def _excerpts(texts: DataFrame, candidates: DataFrame, work: Workspace) -> DataFrame:
     """The text of each word range once, and its offset, so that no whole document is copied to its partners."""
 
     def cut(batches: Batches) -> Batches:
@@ -242,7 +250,7 @@ def _excerpts(texts: DataFrame, candidates: DataFrame) -> DataFrame:
     ends = [F.struct(*(F.col(side + name).alias(name) for name in ("doc_id", "first", "after"))) for side in SIDES]
     ranges = candidates.select(F.inline(F.array(*ends))).distinct()
     wanted = ranges.groupBy("doc_id").agg(F.sort_array(F.collect_list(F.struct("first", "after"))).alias("ranges"))
-    return texts.join(hashed_by_task(wanted), "doc_id").mapInArrow(cut, EXCERPT)
+    return texts.join(broadcast_if_small(work.save(wanted)), "doc_id").mapInArrow(cut, EXCERPT)
 
 
 def _verify(batches: Batches, similarity: PassageSimilarity) -> Batches:
@@ -260,6 +268,7 @@ def _verify(batches: Batches, similarity: PassageSimilarity) -> Batches:
         for row in batch.to_pylist():
             shingles = [shingles_of(row[f"{side}excerpt"], similarity.shingle_words) for side in SIDES]
             for here, there in similar_passages(*shingles, similarity.span, similarity.percent, similarity.max_gap):
-                repeats.append((*located(row, SIDES[0], here), *located(row, SIDES[1], there)))
+                words = row["first"] + here.start, row["first"] + here.stop + similarity.shingle_words - 1
+                repeats.append((*located(row, SIDES[0], here), *located(row, SIDES[1], there), *words))
         if repeats:
-            yield pa.record_batch(list(map(list, zip(*repeats))), list(REPEAT))
+            yield pa.record_batch(list(map(list, zip(*repeats))), list(VERIFIED))
