@@ -23,7 +23,7 @@ from innmart.llm.compact_windows import FUNCTION_BITS, Sequences, similar_passag
 from innmart.llm.corpus import DOCUMENT_KEY, text_hash, texts_of, whole_text, with_findings
 from innmart.llm.words import shingle_hashes, shingles_of, split_words
 from innmart.operators.lookup import lookup, with_group_aggregates
-from innmart.operators.sizes import broadcast_if_small, hashed_by_task
+from innmart.operators.sizes import hashed_by_task
 from innmart.sources.scratch import Workspace, materialize
 
 Batches = Iterator[pa.RecordBatch]
@@ -250,7 +250,7 @@ def _excerpts(texts: DataFrame, candidates: DataFrame, work: Workspace) -> DataF
     ends = [F.struct(*(F.col(side + name).alias(name) for name in ("doc_id", "first", "after"))) for side in SIDES]
     ranges = candidates.select(F.inline(F.array(*ends))).distinct()
     wanted = ranges.groupBy("doc_id").agg(F.sort_array(F.collect_list(F.struct("first", "after"))).alias("ranges"))
-    return texts.join(broadcast_if_small(work.save(wanted)), "doc_id").mapInArrow(cut, EXCERPT)
+    return texts.join(hashed_by_task(work.save(wanted)), "doc_id").mapInArrow(cut, EXCERPT)
 
 
 def _verify(batches: Batches, similarity: PassageSimilarity) -> Batches:
