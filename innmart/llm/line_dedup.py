@@ -17,12 +17,12 @@ from innmart.llm.union_find import find
 from innmart.operators.sizes import hashed_by_task, use_all_cores
 from innmart.sources.scratch import Workspace, materialize
 
-PADDING = b" \t\r\f\v"
+PADDING = " \t\r\f\v"
 # In an encoding of fixed width a shingle is a slice at a known offset; slicing the string would rescan the line.
 # Signatures take the shorter one, in which an emoji counts as two characters, and comparisons the exact one.
 UTF_16, UTF_32 = ("UTF-16BE", 2), ("UTF-32", 4)
 # Shingles hashed per generated row, which spreads the cost of finding the line's aggregate over as many.
-SHINGLES_PER_ROW = 3
+SHINGLES_PER_ROW = 4
 # The 64-bit words in the parity bitmap of a difference.
 PARITY_WORDS = [f"parity_{word}" for word in range(32)]
 
@@ -56,7 +56,7 @@ def dedup_lines(docs: DataFrame, similarity: LineSimilarity = LineSimilarity())
     texts = use_all_cores(docs.select(owner.alias("owner"), "text"))
     with Workspace(docs.sparkSession) as work:
         lines = work.save(_banded(_minima(texts, similarity), similarity))
-        pairs = pivot_pairs(lines, work)
+        pairs = pivot_pairs(lines.withColumn("buckets", F.array(*lines.drop("node", "owner").columns)), work)
         suspects = work.save(_fetched(texts, work.save(_by_owner(lines, paired_nodes(pairs), "left_semi"))))
         compared = work.save(_compared(with_both_ends(pairs, suspects.select("node", "line")), similarity))
         links = compared.where("is_linked").select("a", "b")
@@ -78,44 +78,55 @@ def _by_owner(lines: DataFrame, nodes: DataFrame, how: str) -> DataFrame:
 
 
 def _bare(line: Column) -> Column:
-    return F.btrim(line.cast("binary"), F.lit(PADDING)).cast("string")
+    """The line without its padding. Trimming the end walks the whole line, so it is done only where needed."""
+    ends_padded = reduce(or_, map(line.endswith, PADDING))
+    return F.ltrim(F.when(ends_padded, F.rtrim(line, F.lit(PADDING))).otherwise(line), F.lit(PADDING))
 
 
 def _last_start(characters: Column, shingle_bytes: int) -> Column:
     return F.greatest(F.length(characters) - (shingle_bytes - 1), F.lit(1))
 
 
-def _minima(texts: DataFrame, similarity: LineSimilarity) -> DataFrame:
-    """Each different line's `node` and `owner`, and the least shingle hash in every bin of a one-permutation MinHash.
-
-    The minima are aggregated where the text is read, so neither a shingle nor a line is shuffled.
-    """
-    bins, characters, start = similarity.bands * similarity.band_rows, F.col("characters"), F.col("start")
+def _hashed_shingles(texts: DataFrame, similarity: LineSimilarity) -> DataFrame:
+    """Rows of `node`, `owner` and the hashes of a few shingles. A line's last row repeats one to fill its columns."""
     charset, width = UTF_16
-    shingle_bytes = similarity.shingle_chars * width
+    shingle_bytes, offsets = similarity.shingle_chars * width, range(0, SHINGLES_PER_ROW * width, width)
     lines = texts.select("owner", F.explode(F.split("text", "\n")).alias("line"))
     filled = lines.withColumn("line", _bare(F.col("line"))).where("line <> ''")
     encoded = filled.select(F.xxhash64("line").alias("node"), "owner", F.encode("line", charset).alias("characters"))
-    last = _last_start(characters, shingle_bytes)
-    rows = encoded.withColumn("start", F.explode(F.sequence(F.lit(1), last, F.lit(SHINGLES_PER_ROW * width))))
-    starts = [start + step * width for step in range(SHINGLES_PER_ROW)]
-    hashes = {
-        f"hash_{step}": F.hash(F.substring(characters, F.when(each <= last, each).otherwise(start), shingle_bytes))
-        for step, each in enumerate(starts)
-    }
-    bits = {f"bit_{name}": F.expr(f"shiftleft(1L, ({name} & 65535) % {bins})") for name in hashes}
+    starts = F.sequence(F.lit(1), _last_start(F.col("characters"), shingle_bytes), F.lit(offsets.stop))
+    piece = F.substring("characters", F.col("start"), offsets[-1] + shingle_bytes)
+
+    def hash_at(offset: int) -> Column:
+        start = F.when(F.length("piece") >= offset + shingle_bytes, offset + 1).otherwise(1)
+        return F.hash(F.substring("piece", start, shingle_bytes)).alias(f"hash_{offset}")
+
+    pieces = encoded.withColumn("start", F.explode(starts)).withColumn("piece", piece)
+    return pieces.select("node", "owner", *map(hash_at, offsets))
+
+
+def _minima(texts: DataFrame, similarity: LineSimilarity) -> DataFrame:
+    """Each different line's `node` and `owner`, and the least shingle hash in every bin of a one-permutation MinHash.
+
+    The minima are aggregated where the text is read, so neither a shingle nor a line is shuffled. A hash carries
+    its bin's number in the high bits, so clearing that number leaves a row's hashes of other bins too large to win.
+    """
+    bins, rows = similarity.bands * similarity.band_rows, _hashed_shingles(texts, similarity)
+    hashes = rows.drop("node", "owner").columns
+    binned = {name: F.expr(f"shiftleft(bigint(({name} & 65535) % {bins}), 32) | ({name} + {2**31})") for name in hashes}
+    touched = F.expr(" | ".join(f"shiftleft(1L, int(shiftright({name}, 32)))" for name in hashes))
 
     def least_in(number: int) -> Column:
-        bit = f"shiftleft(1L, {number})"
-        own = ", ".join(f"IF(bit_{name} = {bit}, {name}, {2**31 - 1})" for name in hashes)
-        return F.expr(f"min(least({own})) FILTER (WHERE touched & {bit} <> 0)").alias(f"bin_{number}")
+        cleared = ", ".join(f"{name} ^ {number << 32}L" for name in hashes)
+        is_touched = f"touched & shiftleft(1L, {number}) <> 0"
+        return F.expr(f"min(least({cleared})) FILTER (WHERE {is_touched})").alias(f"bin_{number}")
 
-    hashed = rows.withColumns(hashes).withColumns(bits).withColumn("touched", F.expr(" | ".join(bits)))
-    return hashed.groupBy("node").agg(F.min("owner").alias("owner"), *map(least_in, range(bins)))
+    by_line = rows.withColumns(binned).withColumn("touched", touched).groupBy("node")
+    return by_line.agg(F.min("owner").alias("owner"), *map(least_in, range(bins)))
 
 
 def _banded(minima: DataFrame, similarity: LineSimilarity) -> DataFrame:
-    """The lines with their `buckets`. An empty bin borrows from others in a fixed random order, as short lines need."""
+    """The lines with a column per band. An empty bin borrows from others in a fixed order, as short lines need."""
     bins, rng = [name for name in minima.columns if name.startswith("bin_")], random.Random(0)
     donors = [F.expr(f"array({', '.join(map(str, rng.sample(range(len(bins)), len(bins))))})") for _ in bins]
 
@@ -126,7 +137,7 @@ def _banded(minima: DataFrame, similarity: LineSimilarity) -> DataFrame:
     signed = minima.withColumn("signature", F.array(*bins)).select("node", "owner", filled.alias("signature"))
     places = [F.get("signature", place) for place in range(len(bins))]
     buckets = [F.xxhash64(F.lit(band), *places[band :: similarity.bands]) for band in range(similarity.bands)]
-    return signed.select("node", "owner", F.array(*buckets).alias("buckets"))
+    return signed.select("node", "owner", *(bucket.alias(f"band_{band}") for band, bucket in enumerate(buckets)))
 
 
 def _first_places(lines: Column, nodes: Column) -> Column:
