@@ -47,6 +47,15 @@ def test_the_default_bands_find_nearly_all_pairs_just_above_the_threshold(spark)
     assert dedup_lines(documents(spark, rows)).where("n_lines_removed = 1").count() >= 292
 
 
+def test_equal_shingle_sets_have_equal_signatures_at_any_length_and_padding(spark):
+    units = ["-", "ab", "xyz", "é漢"]
+    repeats = [(unit * 20)[:length] for length in range(12, 20) for unit in units]
+    padded = [line for pad in " \t\r\f\v" for line in (f"{pad}short", f"short{pad}", f" {pad}short {pad}")]
+    rows = [(1, "\n".join(repeats)), (2, "\n".join(["short", *padded]))]
+    result = dedup_lines(documents(spark, rows), LineSimilarity(bands=1, band_rows=64))
+    assert dict(result.select("doc_id", "text").collect()) == {1: "\n".join(repeats[: len(units)]), 2: "short"}
+
+
 def test_odd_rows(spark):
     many = "\n".join(prose(n, 5) for n in range(20_000))
     long = prose("long", 40_000)
