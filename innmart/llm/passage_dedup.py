@@ -6,11 +6,14 @@ documents are candidates, and their words are then compared.
 
 The first holder of a common key may share nothing else with the others. So subsequences whose windows are all
 shared, but mostly by more than two, are afterwards grouped by their words. No verbatim repeat is lost that way.
+Windows beside words that are still undecided then meet all earlier holders of their key, in tiles of bounded size.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial
+from itertools import groupby, islice
+from operator import itemgetter
 
 import numpy as np
 import pandas as pd
@@ -18,9 +21,10 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from innmart.llm.arrays import bounds_of, text_slices, utf8_bytes
+from innmart.llm.arrays import bounds_of, run_starts, text_slices, utf8_bytes
 from innmart.llm.compact_windows import FUNCTION_BITS, Sequences, similar_passages
 from innmart.llm.corpus import DOCUMENT_KEY, text_hash, texts_of, whole_text, with_findings
+from innmart.llm.crowded_windows import SURROUNDINGS, contested_positions, settle, surroundings
 from innmart.llm.words import shingle_hashes, shingles_of, split_words
 from innmart.operators.lookup import lookup, with_group_aggregates
 from innmart.operators.sizes import hashed_by_task
@@ -32,6 +36,12 @@ SIDES = ("", "source_")
 EXCERPT = "doc_id long, first long, after long, text_hash long, offset long, excerpt binary"
 REPEAT = ("doc_id", "text_hash", "start", "end", "source_doc_id", "source_text_hash", "source_start", "source_end")
 VERIFIED = (*REPEAT, "first", "after")
+CANDIDATE = "doc_id long, first long, after long, source_doc_id long, source_first long, source_after long"
+TILE = ("key", "row", "column")
+# The undecided windows, and the distinct holders of their key, that one tile holds on average.
+TILE_STRAYS, TILE_MEMBERS = 256, 1024
+# The repeated shingles that a task lays out at once, unless one document has more.
+SLICE_SHINGLES = 1 << 18
 
 
 @dataclass(frozen=True)
@@ -53,6 +63,11 @@ class PassageSimilarity:
     def span(self) -> int:
         return self.min_words - self.shingle_words + 1
 
+    @property
+    def reach(self) -> int:
+        """The most distinct shingles of a passage that is like a shortest one."""
+        return self.span * 100 // self.percent
+
 
 def find_repeats(docs: DataFrame, similarity: PassageSimilarity = PassageSimilarity()) -> DataFrame:
     """A row per verified repeat: `doc_id`, `text_hash`, `start` and `end`, and the same of its `source_`.
@@ -67,7 +82,9 @@ def find_repeats(docs: DataFrame, similarity: PassageSimilarity = PassageSimilar
         shared = _shared_windows(texts, similarity, work)
         found = _verified(texts, work.save(_agreeing_windows(shared, similarity, work)), similarity, work)
         missed = work.save(_equal_subsequences(texts, shared, found, similarity, work))
-        return materialize(found.unionByName(_verified(texts, missed, similarity, work)).select(*REPEAT))
+        found = found.unionByName(_verified(texts, missed, similarity, work))
+        similar = work.save(_other_holders(texts, shared, found, similarity, work))
+        return materialize(found.unionByName(_verified(texts, similar, similarity, work)).select(*REPEAT))
 
 
 def dedup_passages(docs: DataFrame, similarity: PassageSimilarity = PassageSimilarity()) -> DataFrame:
@@ -126,9 +143,13 @@ def _sequences(batch: pa.RecordBatch, similarity: PassageSimilarity) -> Sequence
 
 
 def _with_first_holder(rows: DataFrame, work: Workspace) -> DataFrame:
-    """Replace the saved rows by those whose `key` is in several documents, with its `size` and `source_doc_id`."""
+    """Replace the saved rows by those whose `key` is in several documents, with its `size` and `source_doc_id`.
+
+    A key is `crowded` if matching later documents with its first holder leaves other pairs untried.
+    """
     aggregates = {"size": F.count("*"), "source_doc_id": F.min("doc_id"), "last": F.max("doc_id")}
-    shared = work.save(with_group_aggregates(rows, "key", aggregates).where("source_doc_id < last").drop("last"))
+    repeated = with_group_aggregates(rows, "key", aggregates).where("source_doc_id < last")
+    shared = work.save(repeated.withColumn("crowded", F.expr("size > 2")).drop("last"))
     work.release(rows)
     return shared
 
@@ -220,6 +241,88 @@ def _equal_subsequences(
     return runs.select(*(side + name for side in SIDES for name in ("doc_id", "first", "after")))
 
 
+def _other_holders(
+    texts: DataFrame, shared: DataFrame, found: DataFrame, similarity: PassageSimilarity, work: Workspace
+) -> DataFrame:
+    """Candidates for the words that no repeat `found` covers, from all earlier holders of the crowded keys there."""
+
+    def described(batches: Batches) -> Batches:
+        for batch in batches:
+            before = bounds_of(batch["shingles"].value_lengths().to_numpy())[:-1]
+            cuts = [*run_starts(before // SLICE_SHINGLES), len(batch)]
+            for start, end in zip(cuts, cuts[1:]):
+                yield from _batches_of(surroundings(batch[start:end], similarity), SURROUNDINGS)
+
+    def settled(batches: Batches) -> Iterator[tuple]:
+        for _, tile in groupby((row for batch in batches for row in batch.to_pylist()), itemgetter(*TILE)):
+            windows = list(tile)
+            strays, members = ([row for row in windows if (row["open"] is None) == side] for side in (False, True))
+            yield from settle(strays, members, similarity)
+
+    names, contested = _names(CANDIDATE), _contested_documents(texts, shared, similarity, work)
+    cut = found.groupBy("doc_id").agg(F.collect_set(F.struct("first", "after")).alias("cut"))
+    strays = work.save(contested.join(hashed_by_task(cut), "doc_id", "left").mapInArrow(described, SURROUNDINGS))
+    rows = work.save(strays.groupBy("key").agg(F.ceil(F.count("*") / TILE_STRAYS).alias("rows")))
+    holders = lookup(shared.where("crowded"), rows, ["key"], "left_semi").groupBy("doc_id")
+    wanted = holders.agg(F.collect_list(F.struct("key", "centre", "crowded")).alias("windows"))
+    around = contested.drop("windows").join(wanted, "doc_id").mapInArrow(described, SURROUNDINGS)
+    distinct = around.groupBy("key", "tokens").agg(F.min(F.struct("doc_id", "centre", "first")).alias("least"))
+    members = work.save(distinct.select("key", "tokens", "least.*"))
+    work.release(contested)
+    tiles = _tiles(strays, members, rows, work)
+    pairs = tiles.mapInArrow(lambda batches: _batches_of(settled(batches), CANDIDATE), CANDIDATE)
+    return pairs.groupBy(*names[:3]).agg(F.min(F.struct(*names[3:])).alias("least")).select(*names[:3], "least.*")
+
+
+def _contested_documents(
+    texts: DataFrame, shared: DataFrame, similarity: PassageSimilarity, work: Workspace
+) -> DataFrame:
+    """By document, its shared `windows`, and those `shingles` around the crowded ones that stand more than once."""
+
+    def shingles(batches: Batches) -> Batches:
+        for batch in text_slices(batches):
+            tokens, counts = shingle_hashes(split_words(batch["text"]), similarity.shingle_words)
+            text, at = contested_positions(batch["windows"], counts, similarity)
+            key = tokens[bounds_of(counts)[text] + at].view(np.int64)
+            yield pa.record_batch({"doc_id": batch["doc_id"].take(text), "key": key, "at": at})
+
+    windows = F.collect_list(F.struct("key", "left", "centre", "right", "crowded")).alias("windows")
+    may_agree = F.array_contains("windows.crowded", True) & (F.size("windows") >= similarity.min_hashes)
+    suspects = work.save(shared.groupBy("doc_id").agg(windows).where(may_agree))
+    scan = texts.join(hashed_by_task(suspects), "doc_id").mapInArrow(shingles, "doc_id long, key long, at long")
+    placed = work.save(scan)
+    counted = with_group_aggregates(placed, "key", {"size": F.count("*"), "source_doc_id": F.min("doc_id")})
+    shingle = F.struct("at", "key", F.expr("source_doc_id < doc_id").alias("earlier"))
+    repeated = counted.where("size > 1").groupBy("doc_id").agg(F.collect_list(shingle).alias("shingles"))
+    contested = work.save(repeated.join(hashed_by_task(suspects), "doc_id"))
+    work.release(placed, suspects)
+    return contested
+
+
+def _tiles(strays: DataFrame, members: DataFrame, rows: DataFrame, work: Workspace) -> DataFrame:
+    """In its key's grid of tiles, a stray goes to every tile of one row and a member to every tile of one column."""
+    columns = members.groupBy("key").agg(F.ceil(F.count("*") / TILE_MEMBERS).alias("columns"))
+    grids = work.save(columns.join(rows, "key"))
+
+    def spread(windows: DataFrame, own: str, every: str) -> DataFrame:
+        place = F.pmod(F.xxhash64("doc_id", "centre"), f"{own}s").alias(own)
+        across = F.explode(F.sequence(F.lit(0), F.col(f"{every}s") - 1)).alias(every)
+        return lookup(windows, grids, ["key"], "inner").select(*windows.columns, place, across)
+
+    both = spread(strays, "row", "column").unionByName(spread(members, "column", "row"), allowMissingColumns=True)
+    return both.repartition(*TILE).sortWithinPartitions(*TILE)
+
+
+def _names(schema: str) -> list[str]:
+    return [column.split()[0] for column in schema.split(",")]
+
+
+def _batches_of(rows: Iterable[tuple], schema: str) -> Batches:
+    rows = iter(rows)
+    while some := list(islice(rows, 4096)):
+        yield pa.record_batch(list(map(list, zip(*some))), _names(schema))
+
+
 def _verified(texts: DataFrame, candidates: DataFrame, similarity: PassageSimilarity, work: Workspace) -> DataFrame:
     """The repeats within the candidates, each also with its `first` word and the one `after` its last."""
     pairs, excerpts = candidates, work.save(_excerpts(texts, candidates, work))

@@ -2,9 +2,11 @@ import random
 
 import numpy as np
 
+from innmart.llm import passage_dedup
 from innmart.llm.arrays import scramble
-from innmart.llm.compact_windows import Sequences
+from innmart.llm.compact_windows import Sequences, similar_passages
 from innmart.llm.passage_dedup import dedup_passages, find_repeats
+from innmart.llm.words import shingles_of
 from tests.compare import rows_of
 from tests.llm.made_up import documents, jaccard, prose, reworded, word_shingles, words_of
 
@@ -46,6 +48,30 @@ def test_every_verbatim_repeat_is_found_and_every_find_is_similar(spark, as_if_l
                 assert any(row.doc_id == doc_id and row.start <= start <= row.end - len(run) for row in repeats), run
 
 
+def test_near_copies_behind_a_common_preamble_match_brute_force(spark, monkeypatch):
+    """The texts are made up. The first holders of the preamble share nothing else with the near copies."""
+    monkeypatch.setattr(passage_dedup, "TILE_STRAYS", 4, raising=False)
+    monkeypatch.setattr(passage_dedup, "TILE_MEMBERS", 5, raising=False)
+    preamble = prose("preamble", 48)
+    passages = [preamble] * 10 + [f"{preamble} {prose(n, 7)}" for n in range(12)]
+    passages += [reworded(passage, 20 + n, seed=n) for n, passage in enumerate(passages[10:])]
+    texts = [f"{prose((n, 'a'), 30)} {passage} {prose((n, 'b'), 30)}" for n, passage in enumerate(passages)]
+    shingles = [shingles_of(text.encode(), 5) for text in texts]
+    expected = {
+        (doc_id, word)
+        for doc_id, ours in enumerate(shingles)
+        for theirs in shingles[:doc_id]
+        for here, _ in similar_passages(ours, theirs, 46, 75, 20)
+        for word in range(here.start, here.stop + 4)
+    }
+    found = {
+        (row.doc_id, word)
+        for row in find_repeats(documents(spark, list(enumerate(texts)))).collect()
+        for word in range(*(len(texts[row.doc_id][:offset].split()) for offset in (row.start, row.end)))
+    }
+    assert len(found) == len(expected) == 12 * 55 and found == expected
+
+
 def test_near_repeats_are_cut_out_and_odd_rows(spark):
     passage, long = prose("passage", 120, "aébc😀"), prose("long", 100_000)
     too_short = f"{prose(1, 60)} {' '.join(passage.split()[:49])} {prose(2, 60)}"
