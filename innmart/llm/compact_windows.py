@@ -96,6 +96,27 @@ def similar_passages(ours: list, theirs: list, span: int, percent: int, max_gap:
     return found + [(range(start, start + span), range(at, at + span)) for start, at in verbatim if at is not None]
 
 
+def passages_apart(
+    ours: list, theirs: list, room: int, span: int, percent: int, max_gap: int
+) -> Iterator[tuple[range, range]]:
+    """`similar_passages` where ours, if it begins at token `n`, may use only their first `room + n` tokens.
+
+    That keeps two stretches of one text from overlapping.
+    """
+    theirs = theirs[: max(room + len(ours) - span, 0)]
+    for here, there in similar_passages(ours, theirs, span, percent, max_gap):
+        if there.stop <= room + here.start:
+            yield here, there
+            continue
+        start = max(here.start, span - room)
+        while start + span <= here.stop:
+            pieces = similar_passages(ours[start : here.stop], theirs[: room + start], span, percent, max_gap)
+            yield from ((range(start + piece.start, start + piece.stop), source) for piece, source in pieces)
+            if room + start >= len(theirs):
+                break
+            start += max((piece.stop - span + 1 for piece, _ in pieces if piece.start == 0), default=1)
+
+
 def _similar_groups(
     runs: list[tuple[range, range]], ours: list, theirs: list, span: int, percent: int, max_gap: int
 ) -> Iterator[tuple[range, range]]:

@@ -19,7 +19,7 @@ import pandas as pd
 import pyarrow as pa
 
 from innmart.llm.arrays import owners, ranges
-from innmart.llm.compact_windows import similar_passages
+from innmart.llm.compact_windows import passages_apart
 
 if TYPE_CHECKING:
     from innmart.llm.passage_dedup import PassageSimilarity
@@ -89,13 +89,14 @@ def settle(strays: list[dict], members: list[dict], similarity: "PassageSimilari
         ours, is_open = _unmasked(stray), bytearray(stray["open"])
         distinct, flanks = set(ours), _flanks(ours, is_open, tail)
         needed = similarity.percent * (similarity.span - len(ours) + len(distinct))
-        for member, held in zip(members[: bisect_left(members, (stray["doc_id"], 0), key=IN_CORPUS_ORDER)], holdings):
+        for member, held in zip(members[: bisect_left(members, IN_CORPUS_ORDER(stray), key=IN_CORPUS_ORDER)], holdings):
             if all(held.isdisjoint(one) or held.isdisjoint(other) for one, other in flanks):
                 continue
             if 100 * len(held & distinct) < needed:
                 continue
             theirs = _unmasked(member)
-            for here, there in similar_passages(ours, theirs, *limits):
+            room = stray["first"] - member["first"] - tail if stray["doc_id"] == member["doc_id"] else len(theirs)
+            for here, there in passages_apart(ours, theirs, room, *limits):
                 if any(is_open[here.start : here.stop + tail]):
                     is_open[here.start : here.stop + tail] = bytes(len(here) + tail)
                     flanks = _flanks(ours, is_open, tail)

@@ -1,12 +1,13 @@
-"""Removing passages that repeat, exactly or nearly, across documents, found through compact windows.
+"""Removing passages that repeat, exactly or nearly, across or within documents, found through compact windows.
 
 Each window is matched with the first window in the corpus that has its key, so a passage that a third of all
 documents share costs one match per copy. Matches of several hash functions that hold a common subsequence in both
 documents are candidates, and their words are then compared.
 
 The first holder of a common key may share nothing else with the others. So subsequences whose windows are all
-shared, but mostly by more than two, are afterwards grouped by their words. No verbatim repeat is lost that way.
-Windows beside words that are still undecided then meet all earlier holders of their key, in tiles of bounded size.
+shared, but mostly by more than two or within one text, are afterwards grouped by their words. No verbatim repeat is
+lost that way. Windows beside words that are still undecided then meet all earlier holders of their key, those in
+their own text too, in tiles of bounded size.
 """
 
 from collections.abc import Iterable, Iterator
@@ -22,7 +23,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from innmart.llm.arrays import bounds_of, run_starts, text_slices, utf8_bytes
-from innmart.llm.compact_windows import FUNCTION_BITS, Sequences, similar_passages
+from innmart.llm.compact_windows import FUNCTION_BITS, Sequences, passages_apart
 from innmart.llm.corpus import DOCUMENT_KEY, text_hash, texts_of, whole_text, with_findings
 from innmart.llm.crowded_windows import SURROUNDINGS, contested_positions, settle, surroundings
 from innmart.llm.words import shingle_hashes, shingles_of, split_words
@@ -72,8 +73,8 @@ class PassageSimilarity:
 def find_repeats(docs: DataFrame, similarity: PassageSimilarity = PassageSimilarity()) -> DataFrame:
     """A row per verified repeat: `doc_id`, `text_hash`, `start` and `end`, and the same of its `source_`.
 
-    Offsets are code points, the end exclusive, and the source has the smaller id. Words are parted by ASCII white
-    space and compared with A-Z lower-cased. Texts are read whole; a repeat within one text is not looked for.
+    Offsets are code points, the end exclusive. The source has a smaller id, or ends before the repeat begins in the
+    same text. Words are parted by ASCII white space and compared with A-Z lower-cased. Texts are read whole.
     Rows with a null id or fewer than `min_words` words take no part, and rows that share an id take part once, with
     their least text. Other columns are ignored, and an empty table gives an empty one.
     """
@@ -143,22 +144,22 @@ def _sequences(batch: pa.RecordBatch, similarity: PassageSimilarity) -> Sequence
 
 
 def _with_first_holder(rows: DataFrame, work: Workspace) -> DataFrame:
-    """Replace the saved rows by those whose `key` is in several documents, with its `size` and `source_doc_id`.
+    """Replace the saved rows by those whose `key` stands more than once, with its `size` and `source_doc_id`.
 
     A key is `crowded` if matching later documents with its first holder leaves other pairs untried.
     """
     aggregates = {"size": F.count("*"), "source_doc_id": F.min("doc_id"), "last": F.max("doc_id")}
-    repeated = with_group_aggregates(rows, "key", aggregates).where("source_doc_id < last")
-    shared = work.save(repeated.withColumn("crowded", F.expr("size > 2")).drop("last"))
+    repeated = with_group_aggregates(rows, "key", aggregates).where("size > 1")
+    shared = work.save(repeated.withColumn("crowded", F.expr("size > 2 OR source_doc_id = last")).drop("last"))
     work.release(rows)
     return shared
 
 
-def _matched_to_first(shared: DataFrame, places: list[str], work: Workspace) -> DataFrame:
-    """The rows of later documents, with the `places` at which the key first stands as `source_` columns."""
+def _matched_to_first(later: DataFrame, shared: DataFrame, places: list[str], work: Workspace) -> DataFrame:
+    """The `later` rows, with the `places` at which their key first stands as `source_` columns."""
     firsts = shared.where("doc_id = source_doc_id").groupBy("key").agg(F.min(F.struct(*places)).alias("least"))
     sources = work.save(firsts.select("key", *(F.col("least")[name].alias(f"source_{name}") for name in places)))
-    return lookup(shared.where("doc_id > source_doc_id"), sources, ["key"], "inner")
+    return lookup(later, sources, ["key"], "inner")
 
 
 def _shared_windows(texts: DataFrame, similarity: PassageSimilarity, work: Workspace) -> DataFrame:
@@ -198,7 +199,8 @@ def _agreeing_windows(shared: DataFrame, similarity: PassageSimilarity, work: Wo
         apart |= F.abs(centre - F.lag(centre).over(in_order)) > 2 * similarity.span
         extents.append(F.greatest(F.min(centre) - similarity.span + 1, F.lit(0)).alias(f"{side}first"))
         extents.append((F.max(centre) + similarity.min_words).alias(f"{side}after"))
-    matches = _matched_to_first(shared, ["centre", "left", "right"], work).withColumn("rare_agree", agree(by_rarity))
+    matches = _matched_to_first(shared.where("doc_id > source_doc_id"), shared, ["centre", "left", "right"], work)
+    matches = matches.withColumn("rare_agree", agree(by_rarity))
     swept = _numbered_runs(matches.withColumn("agree", F.col("rare_agree") | agree(in_order)), in_order, apart)
     runs = swept.groupBy("doc_id", "source_doc_id", "run").agg(*extents, F.bool_or("agree").alias("agree"))
     return runs.where("agree").drop("run", "agree")
@@ -214,7 +216,7 @@ def _equal_subsequences(
         for batch in text_slices(batches):
             sequences, windows = _sequences(batch, similarity), batch["windows"].flatten()
             keys, once = np.unique(windows.field("key"), return_index=True)
-            known, crowded = pd.Index(keys), np.asarray(windows.field("size"))[once] > 2
+            known, crowded = pd.Index(keys), np.asarray(windows.field("crowded"))[once]
             signatures = (sequences.keys(each, sequences.minima(each)[1]) for each in range(similarity.hashes))
             places = np.stack(list(map(known.get_indexer, signatures)))
             chosen = (places >= 0).all(axis=0) & (crowded[places].sum(axis=0) >= crowded_hashes)
@@ -222,13 +224,16 @@ def _equal_subsequences(
             key, at = sequences.fingerprints(starts, similarity.shingle_words), starts - sequences.bounds[text]
             yield pa.record_batch({"doc_id": batch["doc_id"].take(text), "key": key, "at": at})
 
-    function_bit = F.expr(f"IF(size > 2, shiftleft(1L, int(key & {(1 << FUNCTION_BITS) - 1})), 0)")
+    function_bit = F.expr(f"IF(crowded, shiftleft(1L, int(key & {(1 << FUNCTION_BITS) - 1})), 0)")
     by_document = shared.groupBy("doc_id").agg(
-        F.collect_list(F.struct("key", "size")).alias("windows"), F.bit_count(F.bit_or(function_bit)).alias("crowded")
+        F.collect_list(F.struct("key", "crowded")).alias("windows"),
+        F.bit_count(F.bit_or(function_bit)).alias("crowded"),
     )
     suspects = work.save(by_document.where(F.col("crowded") >= crowded_hashes))
     scan = texts.join(hashed_by_task(suspects), "doc_id").mapInArrow(fingerprints, "doc_id long, key long, at long")
-    matches = _matched_to_first(_with_first_holder(work.save(scan), work), ["at"], work)
+    equal = _with_first_holder(work.save(scan), work)
+    follows = F.expr("doc_id > source_doc_id") | (F.col("at") >= F.col("source_at") + similarity.min_words)
+    matches = _matched_to_first(equal, equal, ["at"], work).where(follows)
     covers = F.expr("doc_id = holder AND first <= at") & (F.col("at") + similarity.min_words <= F.col("after"))
     repeats = hashed_by_task(found.selectExpr("doc_id AS holder", "first", "after"))
     uncovered = matches.join(repeats, covers, "left_anti")
@@ -370,7 +375,10 @@ def _verify(batches: Batches, similarity: PassageSimilarity) -> Batches:
         repeats = []
         for row in batch.to_pylist():
             shingles = [shingles_of(row[f"{side}excerpt"], similarity.shingle_words) for side in SIDES]
-            for here, there in similar_passages(*shingles, similarity.span, similarity.percent, similarity.max_gap):
+            room = len(shingles[1])
+            if row["doc_id"] == row["source_doc_id"]:
+                room = row["first"] - row["source_first"] - similarity.shingle_words + 1
+            for here, there in passages_apart(*shingles, room, similarity.span, similarity.percent, similarity.max_gap):
                 words = row["first"] + here.start, row["first"] + here.stop + similarity.shingle_words - 1
                 repeats.append((*located(row, SIDES[0], here), *located(row, SIDES[1], there), *words))
         if repeats:

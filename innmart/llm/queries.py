@@ -98,5 +98,5 @@ def license_labels(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def deduplicated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document's text without the passages of 50 or more words that an earlier document nearly has."""
+    """Every document's text without the passages of 50 or more words that nearly stand earlier in the corpus."""
     return dedup_passages(read_table(spark, data_dir, "documents").select("doc_id", "text"))

@@ -38,12 +38,13 @@ def test_every_verbatim_repeat_is_found_and_every_find_is_similar(spark, as_if_l
     for row in repeats:
         ours = texts[row.doc_id][row.start : row.end]
         theirs = texts[row.source_doc_id][row.source_start : row.source_end]
-        assert row.source_doc_id < row.doc_id and len(words_of(ours)) >= 50
+        assert (row.source_doc_id, row.source_end) < (row.doc_id, row.start) and len(words_of(ours)) >= 50
         assert jaccard(word_shingles(ours), word_shingles(theirs)) >= 0.75
     first_holders = {}
     for doc_id, words in enumerate(map(words_of, texts)):
         for place in range(len(words) - 49):
-            if first_holders.setdefault(run := " ".join(words[place : place + 50]), doc_id) < doc_id:
+            run = " ".join(words[place : place + 50])
+            if first_holders.setdefault(run, (doc_id, place + 50)) <= (doc_id, place):
                 start = sum(len(word) + 1 for word in words[:place])
                 assert any(row.doc_id == doc_id and row.start <= start <= row.end - len(run) for row in repeats), run
 
@@ -72,6 +73,22 @@ def test_near_copies_behind_a_common_preamble_match_brute_force(spark, monkeypat
     assert len(found) == len(expected) == 12 * 55 and found == expected
 
 
+def test_repeats_within_one_text_are_cut_and_the_first_stays(spark):
+    """The texts are made up. The last one repeats 50 words only by overlapping itself."""
+    exact, near, thrice, line, short = (prose(n, size) for n, size in enumerate((60, 60, 50, 10, 10)))
+    cases = [
+        (f"{exact} and {exact} end", f"{exact} and  end"),
+        (f"{near} and {reworded(near, 30)} end", f"{near} and  end"),
+        (" ".join([thrice] * 3), f"{thrice} "),
+        (" ".join([line] * 30), f"{line} " * 5),
+        (" ".join([short] * 9), " ".join([short] * 9)),
+    ]
+    result = dedup_passages(documents(spark, [(n, text) for n, (text, _) in enumerate(cases)])).orderBy("doc_id")
+    assert [(row.text, row.has_repeat, row.source_ids) for row in result.collect()] == [
+        (kept, kept != text, [n] * (kept != text)) for n, (text, kept) in enumerate(cases)
+    ]
+
+
 def test_near_repeats_are_cut_out_and_odd_rows(spark):
     passage, long = prose("passage", 120, "aébc😀"), prose("long", 100_000)
     too_short = f"{prose(1, 60)} {' '.join(passage.split()[:49])} {prose(2, 60)}"
