@@ -3,7 +3,8 @@
 A passage of `n` characters that occurs with at most `e` edits shares at least `n + 1 - q * (e + 1)` q-grams with
 that place, all on `e + 1` neighbouring diagonals (the q-gram lemma; Rasmussen, Stoye and Myers, "Efficient q-gram
 filters for finding all epsilon-matches over a given length", 2006). Bands overlap by half and a half is wider than
-`e`, so some band holds all of them, and the filter loses no occurrence.
+`e`, so some band holds all of them, and the filter loses no occurrence. The bound is applied to a window that slides
+along each band, so a passage may begin at any character of its item.
 """
 
 from dataclasses import dataclass
@@ -16,6 +17,8 @@ from innmart.llm.arrays import bounds_of, owners, ranges, run_starts
 MAX_HITS = 1 << 20
 # Regions that are aligned side by side.
 ALIGNMENT_LANES = 4096
+# Passages that start within this many characters are first aligned together, by the part that they all have.
+GROUP_CHARS = 32
 # Knuth's multiplier for 32-bit hashing.
 MULTIPLIER = np.uint32(2654435761)
 BAND_BITS = 32
@@ -26,10 +29,11 @@ class Tolerance:
     """Items are cut into passages of `passage_chars` every `stride` characters; a shorter item is one passage.
 
     A passage may differ by `edit_percent` of its length, or by less if it is too short to keep a q-gram intact.
+    With a `stride` over 1, only leaks of `passage_chars + stride - 1` characters are sure to hold a passage.
     """
 
     passage_chars: int = 64
-    stride: int = 16
+    stride: int = 1
     edit_percent: int = 10
     q: int = 8
 
@@ -48,7 +52,7 @@ class PassageIndex:
     def __init__(self, items: list[str], tolerance: Tolerance):
         self.tolerance = tolerance
         self.half_band = int(tolerance.edits(np.array(tolerance.passage_chars))) + 1
-        self.margin = tolerance.passage_chars + 2 * self.half_band
+        self.margin = tolerance.passage_chars + 3 * self.half_band
         texts = [normalise(item) for item in items]
         lengths = np.array([len(text) for text in texts], np.int64)
         self.codes = _code_points("".join(texts) + "\t" * tolerance.passage_chars)
@@ -60,6 +64,7 @@ class PassageIndex:
         self.start = origins[self.item] + np.minimum(ranges(0, self.n_passages) * tolerance.stride, latest[self.item])
         item_chars = np.minimum(lengths, tolerance.passage_chars)
         self.length = item_chars[self.item]
+        self.end = self.start + self.length
         self.needed = item_chars + 1 - tolerance.q * (tolerance.edits(item_chars) + 1)
 
         n_grams = np.maximum(lengths - tolerance.q + 1, 0)
@@ -76,10 +81,9 @@ class PassageIndex:
         normalised = [normalise(text) for text in texts]
         codes = _code_points(("\n" * self.margin).join(["", *normalised, ""]))
         passage, band, seen_at = self._regions(_grams(codes, self.tolerance.q), 0)
-        edits = np.zeros(len(passage), np.int64)
-        for first in range(0, len(passage), ALIGNMENT_LANES):
-            lanes = slice(first, first + ALIGNMENT_LANES)
-            edits[lanes] = self._align(codes, passage[lanes], band[lanes])
+        hopeful = self._common_part_is_close(codes, passage, band)
+        passage, band, seen_at = passage[hopeful], band[hopeful], seen_at[hopeful]
+        edits = self._edits(codes, self.start[passage], self.length[passage], band)
         text = np.searchsorted(np.cumsum([len(each) + self.margin for each in normalised]), seen_at, "right")
         close = np.flatnonzero(edits <= self.tolerance.edits(self.length[passage]))
         close = close[np.lexsort((edits[close], passage[close], text[close]))]
@@ -101,26 +105,48 @@ class PassageIndex:
         at, place, item = at[same] + offset, self.gram_place[entry[same]], self.gram_item[entry[same]]
         half = (at - place + len(self.codes)) // self.half_band + 1
 
-        hits = np.unique(_dense_bands(item, half, self.needed[item])[1])
-        at, place, half = at[hits], place[hits], half[hits]
-        earliest = np.searchsorted(self.start + self.length, place + self.tolerance.q)
-        holding = np.searchsorted(self.start, place, "right") - earliest
-        passage = ranges(earliest, holding)
-        bands, hits = _dense_bands(passage, np.repeat(half, holding), self.needed[self.item[passage]])
-        one = run_starts(bands)
-        return np.stack([bands[one] >> BAND_BITS, bands[one] % (1 << BAND_BITS), np.repeat(at, holding)[hits[one]]])
-
-    def _align(self, codes: np.ndarray, passage: np.ndarray, band: np.ndarray) -> np.ndarray:
-        """The edit distance of each passage to its best match in the text that stays within the band."""
-        width, length = 2 * self.half_band, self.length[passage]
-        corner = self.start[passage] + (band - 1) * self.half_band - len(self.codes)
+        bands, hits = _dense_bands(item, half, self.needed[item])
+        hits = hits[np.lexsort((place[hits], bands))]
+        at, place, last = at[hits], place[hits], np.arange(len(hits)) + self.needed[item[hits]] - 1
+        # A passage meets the bound if it reaches from its first hit in the band to the last one needed.
+        first = np.flatnonzero(np.append(bands, -1).take(last, mode="clip") == bands)
+        previous = np.where(np.diff(bands, prepend=-1)[first] == 0, place[first - 1], -1)
+        earliest, after = np.searchsorted(self.start, (previous, place[first]), "right")
+        earliest = np.maximum(earliest, np.searchsorted(self.end, place[last[first]] + self.tolerance.q))
+        holding = np.maximum(after - earliest, 0)
+        first = np.repeat(first, holding)
+        return np.stack([ranges(earliest, holding), bands[first] % (1 << BAND_BITS), at[first]])
+
+    def _common_part_is_close(self, codes: np.ndarray, passage: np.ndarray, band: np.ndarray) -> np.ndarray:
+        """Whether the part that each passage shares with its neighbours is within the edits allowed for the whole."""
+        firsts = run_starts(band, self.item[passage], self.start[passage] // GROUP_CHARS)
+        start, end = np.maximum.reduceat(self.start[passage], firsts), np.minimum.reduceat(self.end[passage], firsts)
+        edits = self._edits(codes, start, end - start, band[firsts])
+        close = edits <= self.tolerance.edits(self.length[passage[firsts]])
+        return np.repeat(close, np.diff(firsts, append=len(passage)))
+
+    def _edits(self, codes: np.ndarray, start: np.ndarray, length: np.ndarray, band: np.ndarray) -> np.ndarray:
+        edits = np.zeros(len(start), np.int64)
+        for first in range(0, len(start), ALIGNMENT_LANES):
+            lanes = slice(first, first + ALIGNMENT_LANES)
+            edits[lanes] = self._align(codes, start[lanes], length[lanes], band[lanes])
+        return edits
+
+    def _align(self, codes: np.ndarray, start: np.ndarray, length: np.ndarray, band: np.ndarray) -> np.ndarray:
+        """The edit distance of each stretch of the items to its best match in the text that stays near the band.
+
+        A match may stray into the half band before it without sharing a q-gram there.
+        """
+        width = 3 * self.half_band
+        corner = start + (band - 2) * self.half_band - len(self.codes)
         text = codes.take(corner + np.arange(self.margin)[:, None], mode="clip")
-        across = np.arange(width, dtype=np.int16)[:, None]
-        costs, best = np.zeros((width, len(passage)), np.int16), np.zeros(len(passage), np.int64)
+        costs, best = np.zeros((width, len(start)), np.int16), np.zeros(len(start), np.int64)
         for row in range(length.max()):
-            reached = costs + (text[row : row + width] != self.codes[self.start[passage] + row])
+            reached = costs + (text[row : row + width] != self.codes[start + row])
             np.minimum(reached[:-1], costs[1:] + 1, out=reached[:-1])
-            costs = np.minimum.accumulate(reached - across) + across
+            for diagonal in range(1, width):
+                np.minimum(reached[diagonal], reached[diagonal - 1] + 1, out=reached[diagonal])
+            costs = reached
             ended = np.flatnonzero(length == row + 1)
             best[ended] = costs[:, ended].min(axis=0)
         return best

@@ -49,6 +49,25 @@ def test_the_filter_loses_nothing_that_full_alignment_finds(monkeypatch, max_hit
     assert len(expected) > 100 and list(map(tuple, np.stack(index.search(texts), axis=1))) == expected
 
 
+def test_a_partial_leak_is_found_wherever_it_starts_in_the_item():
+    """The item is made up, and its parts are corrupted on purpose."""
+    rng, item = random.Random(0), prose("item", 30).replace(" ", "_")[:100]
+    leaks = [item[start : start + 64] for start in range(37)]
+    leaks += [corrupted(item[n : n + 66], 2 + n % 7, rng) for n in range(21)]
+    leaks += [item[8:13] + "é" + item[13:72]] * 7
+    texts = ["#" * (n % 7) + leak for n, leak in enumerate(leaks)]
+    expected = [
+        (n, start, edits)
+        for n, text in enumerate(texts)
+        for start in range(37)
+        if (edits := fewest_edits(item[start : start + 64], text)) <= 6
+    ]
+    index = PassageIndex([item], Tolerance())
+    text, passage, edits = index.search(texts)
+    assert set(text) >= set(range(37))
+    assert list(zip(text, index.start[passage], edits)) == expected
+
+
 def test_leaks_across_blocks_and_odd_rows(spark):
     first, second = prose("first", 40), prose("second", 40, "äöüßжз")
     benchmark = documents(spark, [(1, first), (1, first), (None, second), (3, None), (4, ""), (5, "ab")], ITEMS)
