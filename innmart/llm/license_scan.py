@@ -61,7 +61,7 @@ TEMPLATES = (
 )
 
 SCANNED = """doc_id long, n_words long, phrases array<struct<word: long, label: string>>,
-    blocks array<struct<width: long, word: long, ranks: array<long>>>"""
+    blocks array<struct<width: long, word: long, lead: long, ranks: array<long>>>"""
 
 
 class _Template(NamedTuple):
@@ -84,8 +84,8 @@ def find_licenses(
     """For every row: `doc_id`, `n_words`, `phrases` (`word`, `label`) and `notices` (also `width`, `containment`).
 
     Words are runs of ASCII letters and digits and of other scripts, with A-Z lower-cased, numbered from 0. For each
-    template the whole text is read in blocks that overlap by half, the half being the least power of two that holds
-    the template; so a notice lies in one block however it is wrapped. Every block that has at least `percent` of a
+    template a block starts wherever one of its words stands, twice as wide as the least power of two that holds the
+    template; so a notice that fits in a block is found at any offset. Every block that has at least `percent` of a
     template's distinct words is a notice, given by its first `word`. Both lists are sorted.
 
     A null or empty text has no words and no finds. Rows are scanned one by one, so ids may be null and rows may
@@ -161,22 +161,35 @@ def _phrase_places(ranks: np.ndarray, bounds: np.ndarray, phrases: list[tuple])
 
 
 def _blocks(text: np.ndarray, word: np.ndarray, rank: np.ndarray, n_texts: int, templates: list[_Template]) -> pa.Array:
-    """By text, the rank sets of the blocks that hold a prefix word and enough words for a template of their width."""
+    """By text, the rank sets of the blocks that hold a prefix word and enough words for a template of their width.
+
+    Each starts at a word of such a template, its `lead`: a window loses nothing by moving up to the first of those.
+    """
     found, place = [[] for _ in range(n_texts)], text << 32 | word
     for width in sorted({each.width for each in templates}):
-        alike, half = [each for each in templates if each.width == width], width // 2
-        halves = place[np.isin(rank, [token for each in alike for token in each.prefix])] & -half
-        starts = np.unique(np.concatenate((halves, halves[halves % (1 << 32) > 0] - half)))
+        alike = [each for each in templates if each.width == width]
+        starts = np.unique(np.concatenate([_block_starts(place, rank, each) for each in alike]))
         first, after = np.searchsorted(place, (starts, starts + width))
         members = np.unique(owners(after - first) << 32 | rank[ranges(first, after - first)])
         edges = np.append(run_starts(members >> 32), len(members))
         for block in np.flatnonzero(np.diff(edges) >= min(each.needed for each in alike)):
             owner, start = divmod(starts[block], 1 << 32)
-            found[owner].append((width, start, members[edges[block] : edges[block + 1]] % (1 << 32)))
-    block_type = pa.struct({"width": pa.int64(), "word": pa.int64(), "ranks": pa.list_(pa.int64())})
+            ranks = members[edges[block] : edges[block + 1]] % (1 << 32)
+            found[owner].append((width, start, rank[first[block]], ranks))
+    block_type = pa.struct({"width": pa.int64(), "word": pa.int64(), "lead": pa.int64(), "ranks": pa.list_(pa.int64())})
     return pa.array(found, pa.list_(block_type))
 
 
+def _block_starts(place: np.ndarray, rank: np.ndarray, template: _Template) -> np.ndarray:
+    """The places of the template's words from which a block holds a prefix word and enough others, repeats counted."""
+    starts, prefixes = (place[np.isin(rank, tokens)] for tokens in (template.tokens, template.prefix))
+
+    def held(places: np.ndarray) -> np.ndarray:
+        return np.searchsorted(places, starts + template.width) - np.searchsorted(places, starts)
+
+    return starts[(held(prefixes) > 0) & (held(starts) >= template.needed)]
+
+
 def _containment_join(blocks: DataFrame, templates: list[_Template]) -> DataFrame:
     """Blocks meet a template at their rarest shared word, if that is in its prefix. Templates are a fixed list."""
     postings = blocks.sparkSession.createDataFrame(
@@ -190,6 +203,7 @@ def _containment_join(blocks: DataFrame, templates: list[_Template]) -> DataFram
     met_before = F.arrays_overlap(F.slice("ranks", 1, "block_place"), F.slice("tokens", 1, "template_place"))
     return (
         probes.join(F.broadcast(postings), ["width", "rank"])
+        .where(F.array_contains("tokens", F.col("lead")))
         .where(long_enough & enough_left & ~met_before & (overlap >= F.col("needed")))
         .withColumn("containment", overlap / F.size("tokens"))
     )

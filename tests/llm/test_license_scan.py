@@ -15,7 +15,7 @@ def test_the_filtered_join_finds_every_block_that_brute_force_does(spark):
         for label, template in templates:
             wanted = set(template.split())
             half = 2 ** math.ceil(math.log2(len(wanted)))
-            for start in range(0, len(text), half):
+            for start in (place for place, word in enumerate(text) if word in wanted):
                 if 100 * (overlap := len(wanted & set(text[start : start + 2 * half]))) >= 70 * len(wanted):
                     found.append((start, label, 2 * half, overlap / len(wanted)))
         return sorted(found)
@@ -26,6 +26,17 @@ def test_the_filtered_join_finds_every_block_that_brute_force_does(spark):
     assert len({notice[1] for text in texts for notice in notices(text)}) >= 6
 
 
+def test_a_notice_that_fits_in_a_block_is_found_at_every_offset(spark):
+    notices = {
+        "mit": "under the terms of the MIT License",
+        "gpl-3.0": "GNU General Public License as published by the Free Software Foundation, either version 3",
+    }
+    # The words around the notices are made up.
+    cases = [(label, f"{prose(n, n, 'xyz')} {notice} xyz") for label, notice in notices.items() for n in range(17)]
+    found = find_licenses(documents(spark, [(n, text) for n, (_, text) in enumerate(cases)])).orderBy("doc_id")
+    assert [{each.label for each in row.notices} for row in found.collect()] == [{label} for label, _ in cases]
+
+
 def test_phrases_notices_and_odd_rows(spark):
     wrapped = " * Permission is hereby granted, free of\n * cost, to any person obtaining a copy of this\n * "
     rows = [
