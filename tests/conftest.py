@@ -4,6 +4,7 @@ from pathlib import Path
 from unittest.mock import patch
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from innmart.model.tables import Table
 from innmart.operators import lookup, sizes
@@ -71,6 +72,29 @@ def as_if_large(configure, monkeypatch):
     configure("spark.sql.adaptive.coalescePartitions.enabled", False)
 
 
+@pytest.fixture
+def shuffles(configure, monkeypatch):
+    """A list that gains the rows and the bytes of every shuffle that a write of Parquet files needs."""
+    measured, write = [], DataFrameWriter.parquet
+
+    def measure(step) -> None:
+        if step.nodeName() == "Exchange":
+            metrics = {"rows": "shuffleRecordsWritten", "bytes": "shuffleBytesWritten"}
+            measured.append({name: step.metrics().apply(metric).value() for name, metric in metrics.items()})
+        for index in range(step.children().size()):
+            measure(step.children().apply(index))
+
+    def measure_and_write(writer, *args, **kwargs):
+        execution = writer._df._jdf.queryExecution()
+        execution.toRdd().count()
+        measure(execution.executedPlan())
+        write(writer, *args, **kwargs)
+
+    configure("spark.sql.adaptive.enabled", False)
+    monkeypatch.setattr(DataFrameWriter, "parquet", measure_and_write)
+    return measured
+
+
 @pytest.fixture
 def stop_before():
     """Makes a block fail at a warehouse's first write to a table, and yields the rows that went unwritten."""

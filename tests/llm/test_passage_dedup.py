@@ -1,11 +1,14 @@
 import random
+from unittest.mock import Mock
 
 import numpy as np
+import pyarrow as pa
+import pytest
 
-from innmart.llm import passage_dedup
-from innmart.llm.arrays import scramble
-from innmart.llm.compact_windows import Sequences, similar_passages
-from innmart.llm.passage_dedup import dedup_passages, find_repeats
+from innmart.llm import crowded_windows, passage_dedup
+from innmart.llm.arrays import scramble, whole_groups
+from innmart.llm.compact_windows import Sequences, passages_apart, similar_passages
+from innmart.llm.passage_dedup import PassageSimilarity, dedup_passages, find_repeats
 from innmart.llm.words import shingles_of
 from tests.compare import rows_of
 from tests.llm.made_up import documents, jaccard, prose, reworded, word_shingles, words_of
@@ -109,3 +112,60 @@ def test_near_repeats_are_cut_out_and_odd_rows(spark):
         (7, "", False, "[]"): 1,
         (None, passage, False, "[]"): 1,
     }
+
+
+def test_overlapping_windows_do_not_multiply_what_is_shuffled(spark, as_if_large, shuffles):
+    """The texts are made up of a few common lines in many orders, so that nearly every window is undecided."""
+    rng, lines = random.Random(0), [prose(n, 30) for n in range(40)]
+    texts = [" ".join(rng.sample(lines, 12)) for _ in range(60)]
+    find_repeats(documents(spark, list(enumerate(texts))))
+    assert max(each["bytes"] for each in shuffles) < 12 * sum(map(len, texts))
+
+
+def as_tiles(windows: list[tuple[int, int, int, list[int], bytes]]) -> pa.RecordBatch:
+    """Every window (key, document, first word, tokens, open words) as a stray and as a member."""
+    rows = [
+        (key, 0, 0, doc_id, first, scramble(np.array(tokens, np.uint64)).tobytes(), is_open)
+        for key, doc_id, first, tokens, open_words in windows
+        for is_open in (open_words, None)
+    ]
+    return pa.record_batch(list(map(list, zip(*rows))), ["key", "row", "column", "doc_id", "first", "tokens", "open"])
+
+
+@pytest.mark.parametrize("percent, max_gap", [(75, 2), (50, 4), (100, 0)])
+def test_tiles_give_what_comparing_all_their_pairs_gives(percent, max_gap):
+    rng, similarity = random.Random(percent), PassageSimilarity(9, 2, percent, max_gap=max_gap)
+    pieces = [[0], [0, 0, 0], [1] * 6, [2, 3] * 3, *(rng.choices(range(1, 60), k=4) for _ in range(8))]
+    windows, expected = [], []
+    for key, size in enumerate((1, 150, 3, 20)):
+        for n in range(size):
+            tokens = sum(rng.choices(pieces, k=6), [])[: 2 * similarity.reach + 1]
+            is_open = bytes(rng.random() < 0.2 for _ in range(len(tokens) + 1))
+            windows.append((key, n // 3, n % 3 * 7, tokens, is_open))
+    for index, (key, doc_id, first, ours, is_open) in enumerate(windows):
+        undecided = {word for word, flag in enumerate(is_open) if flag}
+        for _, source, source_first, theirs, _ in (each for each in windows[:index] if each[0] == key):
+            room = first - source_first - 1 if source == doc_id else len(theirs)
+            unmasked = ([token or object() for token in tokens] for tokens in (ours, theirs))
+            for here, there in passages_apart(*unmasked, room, similarity.span, percent, max_gap):
+                if covered := undecided.intersection(range(here.start, here.stop + 1)):
+                    undecided -= covered
+                    source_words = source_first + there.start, source_first + there.stop + 1
+                    expected.append((doc_id, first + here.start, first + here.stop + 1, source, *source_words))
+    assert expected and sorted(crowded_windows.settle(as_tiles(windows), similarity)) == sorted(expected)
+
+
+def test_windows_that_share_only_a_repeated_word_are_not_compared(monkeypatch):
+    monkeypatch.setattr(crowded_windows, "passages_apart", compare := Mock(wraps=passages_apart))
+    windows = [(0, n, 0, [2 * n] * 30 + [1] * 30 + [2 * n + 1] * 30, b"\1" * 94) for n in range(1, 300)]
+    tiles = as_tiles([*windows, (0, 300, *windows[99][2:])])
+    assert list(crowded_windows.settle(tiles, PassageSimilarity())) == [(300, 0, 94, 100, 0, 94)]
+    assert compare.call_count == 1
+
+
+@pytest.mark.parametrize("size", [1, 2, 3, 20])
+def test_batches_are_cut_only_between_groups(size):
+    rows = pa.table({"key": [1, 1, 2, 3, 3, 3, 3, 3, 4, 5, 5]})
+    batches = [batch["key"].to_pylist() for batch in whole_groups(rows.to_batches(size), "key")]
+    assert sum(batches, []) == rows["key"].to_pylist() and max(map(len, batches)) < size + 5
+    assert all(one[-1] != other[0] for one, other in zip(batches, batches[1:]))
