@@ -76,7 +76,7 @@ def test_secret_spans(beside_documents):
     )
     for row in beside_documents("secret_spans").itertuples():
         found = [
-            (kind, *match.span(1))
+            (kind, *match.span())
             for kind, rule, shortest in rules
             for match in re.finditer(rule, row.text)
             if len(match[1]) >= shortest

@@ -1,5 +1,6 @@
 """Every credential here is made up for the test and opens nothing."""
 
+import hashlib
 import math
 import random
 import string
@@ -7,6 +8,7 @@ import string
 import pytest
 
 from innmart.llm.automata import infer_automaton
+from innmart.llm.queries import secret_spans
 from innmart.llm.secret_scan import BASE62, find_secrets
 from tests.llm.made_up import documents, prose
 
@@ -34,9 +36,9 @@ def test_rules_formats_and_odd_rows(spark):
     examples = [*(("inn", each) for each in ours[1:]), (None, "x"), ("inn", None)]
     labelled = spark.createDataFrame(examples, ["kind", "credential"])
     expected = {
-        f'😀 ToKeN = "{digest}"': [("assign", digest), ("hex", digest)],
+        f'😀 ToKeN = "{digest}"': [("assign", f'ToKeN = "{digest}'), ("hex", digest)],
         f"{access} AKIA1234": [("access", access)],
-        "password=short api_key: 'b.c=d/e' ſecret=abcdefg": [("assign", "b.c=d/e")],
+        "password=short api_key: 'b.c=d/e' ſecret=abcdefg": [("assign", "api_key: 'b.c=d/e")],
         f"{prose('long', 100_000)} url={hosted}.": [("like_github", hosted)],
         f"é {ours[0]}, {digest[-23:]}": [("like_inn", ours[0]), ("like_hex", digest[-23:])],
         "internationalisation 4111111111111111 /usr/local/share/documentation snake_case_identifier": [],
@@ -52,3 +54,15 @@ def test_rules_formats_and_odd_rows(spark):
         if doc_id is not None
     } == expected
     assert [secrets for doc_id, secrets in found if doc_id is None] == [[(0, 40, "hex", None)]] * 31
+
+
+def test_an_assignment_spans_its_name_and_only_its_value_must_be_long(spark, tmp_path):
+    expected = {
+        f"😀 token={'ab' * 12}": (1, 0, 1, "assign:2:32,hex:8:32"),
+        f'{{"ApiKey" : "AKIA{"X" * 16}"}}': (1, 1, 0, "assign:2:33,access:13:33"),
+        "password=12345 my_passwd:123456": (1, 0, 0, "assign:18:31"),
+    }
+    documents(spark, list(enumerate(expected))).write.parquet(f"{tmp_path}/documents.parquet")
+    found = secret_spans(spark, str(tmp_path)).orderBy("doc_id").collect()
+    assert [(row.n_assign, row.n_access, row.n_hex, row.spans) for row in found] == list(expected.values())
+    assert all(row.base_sha256 == hashlib.sha256(row.spans.encode()).hexdigest() for row in found)
