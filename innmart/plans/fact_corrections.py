@@ -1,6 +1,7 @@
 """Applies the correction feed to a stored fact whose rows name their staged bookings."""
 
 from dataclasses import replace
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,6 +10,7 @@ from innmart.model.dimensions import BOOKING_ATTR, CUSTOMER, DATE, HOTEL, MARKET
 from innmart.model.fields import Field, key
 from innmart.model.tables import CORRECTED_COLUMNS, FACT, MEASURES, Table
 from innmart.operators.bookings import STAR_NAMES, with_revenue, with_total_nights
+from innmart.operators.lookup import split_by_keys
 from innmart.operators.numbering import with_position
 from innmart.operators.sizes import broadcast_if_small
 from innmart.plans.corrections import latest_corrections
@@ -31,6 +33,7 @@ def correct_fact(warehouse: Warehouse, messages: DataFrame, batch: str) -> None:
 
     The restated rows are logged first, and the fact then switches in one step to the latest logged row of each of
     those bookings. So an older message changes nothing, in whatever order it comes, and a batch can be run again.
+    What is shuffled follows the size of the batch: the fact's other rows are only copied.
     """
     table = warehouse.as_stored(FACT)
     if "psa_row_id" not in table.columns:
@@ -40,28 +43,32 @@ def correct_fact(warehouse: Warehouse, messages: DataFrame, batch: str) -> None:
     with Workspace(warehouse.spark) as work:
         latest = work.save(with_revenue(with_total_nights(latest_corrections(messages))).withColumnsRenamed(STAR_NAMES))
         withdrawn = warehouse.read(RESTATEMENTS).where("is_deleted")
-        known = fact.unionByName(withdrawn.select(fact.columns)).drop(*RESTATED)
+        known, _ = split_by_keys(fact.unionByName(withdrawn.select(fact.columns)).drop(*RESTATED), latest, "psa_row_id")
         warehouse.append(RESTATEMENTS, known.join(broadcast_if_small(latest), "psa_row_id").distinct(), batch)
-    touched = broadcast_if_small(warehouse.read_batch(RESTATEMENTS, batch).select("psa_row_id"))
-    if not touched.isEmpty():
-        current = latest_corrections(warehouse.read(RESTATEMENTS).join(touched, "psa_row_id", "left_semi"))
+    logged = warehouse.read_batch(RESTATEMENTS, batch).select("psa_row_id")
+    if not logged.isEmpty():
+        touched = broadcast_if_small(logged)
+        history, _ = split_by_keys(warehouse.read(RESTATEMENTS), logged, "psa_row_id")
+        current = latest_corrections(history.join(touched, "psa_row_id", "left_semi"))
         standing = current.where("NOT is_deleted").select(fact.columns)
-        warehouse.rewrite(table, fact.join(touched, "psa_row_id", "left_anti").unionByName(standing))
+        suspects, untouched = split_by_keys(fact, logged, "psa_row_id")
+        warehouse.rewrite(table, suspects.join(touched, "psa_row_id", "left_anti").unionByName(standing), untouched)
 
 
 def apply_corrections_to_fact(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load a lossless star, apply the correction feed to its fact in batches, and list the bookings that remain."""
     warehouse, feed = scratch_warehouse(spark), read_corrections(spark, data_dir)
     with Workspace(spark) as work:
-        numbered = with_position(read_staged(spark, data_dir), ["psa_row_id"], "booking_key", work.save)
-        load_traced_star(warehouse, numbered)
+        in_staging_order = partial(with_position, order=["psa_row_id"], name="booking_key", store=work.save)
+        load_traced_star(warehouse, read_staged(spark, data_dir), in_staging_order)
     for number in range(FEED_BATCHES):
         correct_fact(warehouse, feed.where(F.pmod(F.hash("received_ts"), FEED_BATCHES) == number), f"feed_{number}")
-    applied = latest_corrections(warehouse.read(RESTATEMENTS)).select("psa_row_id", "correction_id")
+    star, log = stored_star(warehouse), warehouse.read(RESTATEMENTS)
+    suspects, uncorrected = split_by_keys(star.fact, log, "psa_row_id")
+    corrected = suspects.join(latest_corrections(log).select("psa_row_id", "correction_id"), "psa_row_id", "left")
     described = ("hotel_code", "full_date", "distribution_channel", "country", "agent")
     return (
-        stored_star(warehouse)
+        replace(star, fact=corrected.unionByName(uncorrected, allowMissingColumns=True))
         .resolve(HOTEL, DATE, MARKET, CUSTOMER, BOOKING_ATTR)
-        .join(applied, "psa_row_id", "left")
         .select("psa_row_id", "booking_key", "correction_id", *described, *MEASURES)
     )

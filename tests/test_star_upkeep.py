@@ -4,6 +4,7 @@ import datetime
 from pathlib import Path
 from urllib.parse import urlparse
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -134,6 +135,21 @@ def test_the_fact_is_restated_withdrawn_and_revived_in_any_order(spark, warehous
     assert correct("c", *revival) == correct("d", *revival) == {(1, 10, 3, 300), (2, 20, 1, 0)}
 
 
+def test_a_small_batch_of_corrections_shuffles_few_rows_and_keeps_the_layout(spark, warehouse, request):
+    bookings = ({"hotel": f"Inn {n % 2}", "arrival_date_day_of_month": n % 28 + 1} for n in range(1_000))
+    load_traced_star(warehouse, staged(spark, *bookings))
+    request.getfixturevalue("as_if_large")
+    shuffles = request.getfixturevalue("shuffles")
+    messages = [correction(1, 1, is_deleted=True), correction(2, 2, stays_in_week_nights=3)]
+    correct_fact(warehouse, frame(spark, CORRECTIONS, messages), "small")
+    assert 0 < sum(each["rows"] for each in shuffles) < 100
+    assert rows_of(warehouse.read(FACT), "total_nights") == {(1,): 998, (3,): 1}
+    for name in warehouse.read(FACT).inputFiles():
+        stored = pq.ParquetFile(urlparse(name).path).read(["is_canceled", "arrival_date_key"])
+        order = list(zip(*stored.to_pydict().values()))
+        assert "hotel_key=" in name and order == sorted(order)
+
+
 def test_a_compacted_fact_keeps_its_folders_and_its_views(spark, warehouse):
     load_star(warehouse, conform(staged(spark, {}, {"hotel": "Inn"})))
     Dashboard().publish(warehouse)
