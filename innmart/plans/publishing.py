@@ -11,6 +11,7 @@ from innmart.model.dimensions import DIMENSIONS
 from innmart.model.fields import Field, key
 from innmart.model.tables import FACT, MEASURE_FIELDS, Table
 from innmart.operators.frames import run_together, union_all
+from innmart.operators.sizes import tasks_for
 from innmart.operators.star import Members, Star, fact_table_for, has_member
 from innmart.plans.dimensions import import_dimension
 from innmart.quality.constraints import require_sound_keys
@@ -28,6 +29,7 @@ WIDE_BOOKINGS = Table(
         *MEASURE_FIELDS,
     ),
     folders=("arrival_year",),
+    order=("arrival_year", "booking_key"),
 )
 
 
@@ -46,9 +48,12 @@ def reload_fact(warehouse: Warehouse, rows: DataFrame, members: Members) -> Data
 
 
 def export_wide(warehouse: Warehouse, star: Star) -> DataFrame:
-    """Replace the flat extract: each booking once with its members' values, in a folder per arrival year."""
-    flat = star.without_copies().resolve(*DIMENSIONS, how="left")
-    return warehouse.replace(WIDE_BOOKINGS, flat.withColumn("arrival_year", F.year("full_date")))
+    """Replace the flat extract: each booking once with its members' values, in a folder per arrival year.
+
+    Copies are dropped and files are written in tasks whose number follows the bookings, so their size does not.
+    """
+    flat = star.without_copies().resolve(*DIMENSIONS, how="left").withColumn("arrival_year", F.year("full_date"))
+    return warehouse.replace(WIDE_BOOKINGS, flat, ranges=tasks_for(warehouse.spark, star.fact.count()))
 
 
 def write_fact_layout(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from innmart.model.dimensions import BOOKING_ATTR, DATE, DIMENSIONS, HOTEL
 from innmart.model.rules import CLASSIC
 from innmart.model.tables import CORRECTED_COLUMNS, CORRECTIONS, FACT, MEASURES, TRACED_FACT
+from innmart.operators import sizes
 from innmart.operators.bookings import conform, natural_form
 from innmart.operators.members import DAYS_PER_TASK, natural_keys
 from innmart.operators.star import Star
@@ -208,6 +209,18 @@ def test_the_extract_has_a_folder_per_year_and_replaces_the_last(warehouse, mart
     assert years == {"2021", "2022", "2023", "__HIVE_DEFAULT_PARTITION__"}
 
 
+def test_the_tasks_of_an_extract_stay_small_however_few_the_session_has(spark, warehouse, mart, configure, monkeypatch):
+    monkeypatch.setattr(sizes, "ROWS_PER_TASK", 200, raising=False)
+    configure("spark.sql.shuffle.partitions", 2)
+    keys = spark.range(4_400).selectExpr("id % 4000 AS booking_key")
+    star = Star(materialize(keys.crossJoin(mart.fact.drop("booking_key").limit(1))), mart.members)
+    merged = star.without_copies().fact.select(F.spark_partition_id().alias("task")).groupBy("task")
+    written = export_wide(warehouse, star).select(F.input_file_name().alias("file")).groupBy("file")
+    for tasks in (merged, written):
+        counts = [row["count"] for row in tasks.count().collect()]
+        assert sum(counts) == 4_000 and max(counts) <= 400
+
+
 def test_merging_the_feed_twice_changes_nothing_and_strays_are_kept(spark, warehouse, odd):
     bookings, feed = read_staged(spark, odd), read_corrections(spark, odd)
     merged = merge_feed(warehouse, bookings, feed)
