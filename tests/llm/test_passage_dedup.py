@@ -5,7 +5,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from innmart.llm import crowded_windows, passage_dedup
+from innmart.llm import compact_windows, crowded_windows, passage_dedup
 from innmart.llm.arrays import scramble, whole_groups
 from innmart.llm.compact_windows import Sequences, passages_apart, similar_passages
 from innmart.llm.passage_dedup import PassageSimilarity, dedup_passages, find_repeats
@@ -122,6 +122,16 @@ def test_overlapping_windows_do_not_multiply_what_is_shuffled(spark, as_if_large
     assert max(each["bytes"] for each in shuffles) < 12 * sum(map(len, texts))
 
 
+def test_copies_are_not_shuffled_as_a_row_per_word(spark, as_if_large, shuffles):
+    """The texts are made up. All hold one long passage."""
+    passage = prose("passage", 1000)
+    texts = [f"{prose((n, 'a'), 5)} {passage} {prose((n, 'b'), 5)}" for n in range(100)]
+    repeats = find_repeats(documents(spark, list(enumerate(texts)))).collect()
+    assert sorted((row.doc_id, row.source_doc_id) for row in repeats) == [(n, 0) for n in range(1, 100)]
+    assert all(passage in texts[row.doc_id][row.start : row.end] for row in repeats)
+    assert max(each["rows"] for each in shuffles) < 1000 * len(texts) / 3
+
+
 def as_tiles(windows: list[tuple[int, int, int, list[int], bytes]]) -> pa.RecordBatch:
     """Every window (key, document, first word, tokens, open words) as a stray and as a member."""
     rows = [
@@ -163,6 +173,38 @@ def test_windows_that_share_only_a_repeated_word_are_not_compared(monkeypatch):
     assert compare.call_count == 1
 
 
+@pytest.mark.parametrize("percent, max_gap", [(75, 20), (60, 4), (100, 0)])
+def test_near_copies_are_compared_only_if_that_decides_a_word(monkeypatch, percent, max_gap):
+    """Each made-up copy has stretches of the original replaced by longer or shorter ones, and one moved."""
+    similarity = PassageSimilarity(percent=percent, max_gap=max_gap)
+    rng, windows, expected, deciding = random.Random(percent), [], [], set()
+    for n in range(1, 100):
+        tokens = list(range(1, 111))
+        for edit in range(4):
+            at = rng.randrange(100)
+            tokens[at : at + rng.randint(3, 7)] = [1000 * n + 10 * edit + k for k in range(rng.randint(3, 6))]
+        tokens = (tokens[n % 5 :] + tokens[: n % 5])[: 2 * similarity.reach + 1]
+        windows.append((0, n, 0, tokens, b"\1" * (len(tokens) + 4)))
+    for index, (_, doc_id, _, ours, is_open) in enumerate(windows):
+        undecided = set(range(len(is_open)))
+        for _, source, _, theirs, _ in windows[:index]:
+            for here, there in similar_passages(ours, theirs, 46, percent, max_gap):
+                if covered := undecided.intersection(range(here.start, here.stop + 4)):
+                    undecided -= covered
+                    expected.append((doc_id, here.start, here.stop + 4, source, there.start, there.stop + 4))
+                    deciding.add((doc_id, source))
+    monkeypatch.setattr(crowded_windows, "passages_apart", compare := Mock(wraps=passages_apart))
+    assert expected and sorted(crowded_windows.settle(as_tiles(windows), similarity)) == sorted(expected)
+    assert compare.call_count == len(deciding)
+
+
+def test_a_repeated_word_is_not_searched_again_from_every_position(monkeypatch):
+    monkeypatch.setattr(compact_windows, "similar_passages", search := Mock(wraps=similar_passages))
+    ours, theirs = ["la"] * 100, ["ti"] * 60 + ["la"] * 60
+    assert list(passages_apart(ours, theirs, 59, 46, 75, 20)) == [(range(47, 100), range(60, 106))]
+    assert search.call_count == 2
+
+
 @pytest.mark.parametrize("size", [1, 2, 3, 20])
 def test_batches_are_cut_only_between_groups(size):
     rows = pa.table({"key": [1, 1, 2, 3, 3, 3, 3, 3, 4, 5, 5]})
