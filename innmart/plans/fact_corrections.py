@@ -24,6 +24,7 @@ from innmart.sources.warehouse import Warehouse
 RESTATEMENTS = Table("fact_restatements", order=("psa_row_id",))
 MESSAGE_FIELDS = (key("correction_id"), Field("changed_ts", "timestamp"), Field("is_deleted", "boolean"))
 RESTATED = (*(STAR_NAMES.get(name, name) for name in CORRECTED_COLUMNS), "total_nights", "est_room_revenue")
+CHANGED = (*RESTATED, *(field.name for field in MESSAGE_FIELDS))
 
 FEED_BATCHES = 3
 
@@ -33,26 +34,41 @@ def correct_fact(warehouse: Warehouse, messages: DataFrame, batch: str) -> None:
 
     The restated rows are logged first, and the fact then switches in one step to the latest logged row of each of
     those bookings. So an older message changes nothing, in whatever order it comes, and a batch can be run again.
-    What is shuffled follows the size of the batch: the fact's other rows are only copied.
+    One pass over the fact and the log sets aside the rows that the batch may name, and only those are shuffled.
+    A second one copies the fact's other rows.
     """
     table = warehouse.as_stored(FACT)
     if "psa_row_id" not in table.columns:
         raise LoadRefused(f"the rows of {table.name} do not name their staged bookings")
     warehouse.create_empty(replace(RESTATEMENTS, fields=(*table.fields, *MESSAGE_FIELDS)))
-    fact = warehouse.read(table)
+    fact, log = warehouse.read(table), warehouse.read(RESTATEMENTS)
+    stored = fact.withColumn("in_fact", F.lit(True)).unionByName(
+        log.withColumn("in_fact", F.lit(False)), allowMissingColumns=True
+    )
     with Workspace(warehouse.spark) as work:
+        changes = _changes(warehouse, messages, batch, work)
+        suspects, others = split_by_keys(stored, changes, "psa_row_id")
+        matched = work.save(suspects.join(broadcast_if_small(changes), "psa_row_id", "left"))
+        known = matched.where("is_named AND (in_fact OR is_deleted)")
+        restated = known.withColumns({name: F.col(f"new_{name}") for name in CHANGED})
+        warehouse.append(RESTATEMENTS, restated.select(log.columns).distinct(), batch)
+        logged = warehouse.read_batch(RESTATEMENTS, batch)
+        if not logged.isEmpty():
+            touched = broadcast_if_small(logged.select("psa_row_id"))
+            earlier = matched.where("is_named AND NOT in_fact").join(touched, "psa_row_id", "left_semi")
+            current = latest_corrections(earlier.select(log.columns).unionByName(logged))
+            standing = current.where("NOT is_deleted").select(fact.columns)
+            unnamed = matched.where("in_fact AND is_named IS NULL").select(fact.columns)
+            warehouse.rewrite(table, unnamed.unionByName(standing), others.where("in_fact"))
+
+
+def _changes(warehouse: Warehouse, messages: DataFrame, batch: str, work: Workspace) -> DataFrame:
+    """The `new_` values of each booking that the batch names. A batch that is on the log keeps those it had then."""
+    if warehouse.has_batch(RESTATEMENTS, batch):
+        latest = warehouse.read_batch(RESTATEMENTS, batch)
+    else:
         latest = work.save(with_revenue(with_total_nights(latest_corrections(messages))).withColumnsRenamed(STAR_NAMES))
-        withdrawn = warehouse.read(RESTATEMENTS).where("is_deleted")
-        known, _ = split_by_keys(fact.unionByName(withdrawn.select(fact.columns)).drop(*RESTATED), latest, "psa_row_id")
-        warehouse.append(RESTATEMENTS, known.join(broadcast_if_small(latest), "psa_row_id").distinct(), batch)
-    logged = warehouse.read_batch(RESTATEMENTS, batch).select("psa_row_id")
-    if not logged.isEmpty():
-        touched = broadcast_if_small(logged)
-        history, _ = split_by_keys(warehouse.read(RESTATEMENTS), logged, "psa_row_id")
-        current = latest_corrections(history.join(touched, "psa_row_id", "left_semi"))
-        standing = current.where("NOT is_deleted").select(fact.columns)
-        suspects, untouched = split_by_keys(fact, logged, "psa_row_id")
-        warehouse.rewrite(table, suspects.join(touched, "psa_row_id", "left_anti").unionByName(standing), untouched)
+    return latest.selectExpr("psa_row_id", "true AS is_named", *(f"{name} AS new_{name}" for name in CHANGED))
 
 
 def apply_corrections_to_fact(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -68,7 +84,7 @@ def apply_corrections_to_fact(spark: SparkSession, data_dir: str) -> DataFrame:
     corrected = suspects.join(latest_corrections(log).select("psa_row_id", "correction_id"), "psa_row_id", "left")
     described = ("hotel_code", "full_date", "distribution_channel", "country", "agent")
     return (
-        replace(star, fact=corrected.unionByName(uncorrected, allowMissingColumns=True))
+        replace(star, fact=corrected.unionByName(uncorrected, allowMissingColumns=True), sample_from=star.fact)
         .resolve(HOTEL, DATE, MARKET, CUSTOMER, BOOKING_ATTR)
         .select("psa_row_id", "booking_key", "correction_id", *described, *MEASURES)
     )

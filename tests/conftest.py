@@ -1,4 +1,5 @@
 import os
+import re
 from contextlib import contextmanager
 from pathlib import Path
 from unittest.mock import patch
@@ -95,6 +96,21 @@ def shuffles(configure, monkeypatch):
     return measured
 
 
+@pytest.fixture
+def scans(configure, monkeypatch):
+    """A list that gains the location of every scan in the plan of a write of Parquet files."""
+    locations, write = [], DataFrameWriter.parquet
+
+    def note_and_write(writer, *args, **kwargs):
+        plan = writer._df._jdf.queryExecution().sparkPlan().toString()
+        locations.extend(re.findall(r"Location: .*?\[(.*?)\]", plan))
+        write(writer, *args, **kwargs)
+
+    configure("spark.sql.maxMetadataStringLength", 10_000)
+    monkeypatch.setattr(DataFrameWriter, "parquet", note_and_write)
+    return locations
+
+
 @pytest.fixture
 def stop_before():
     """Makes a block fail at a warehouse's first write to a table, and yields the rows that went unwritten."""

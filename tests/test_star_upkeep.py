@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from innmart.model.dimensions import BOOKING_ATTR, DATE, DIMENSIONS, HOTEL
-from innmart.model.rules import CLASSIC
+from innmart.model.rules import CLASSIC, LOSSLESS
 from innmart.model.tables import CORRECTED_COLUMNS, CORRECTIONS, FACT, MEASURES, TRACED_FACT
 from innmart.operators import sizes
 from innmart.operators.bookings import conform, natural_form
@@ -25,7 +25,7 @@ from innmart.plans.corrections import (
     version_history,
     versions_at,
 )
-from innmart.plans.fact_corrections import correct_fact
+from innmart.plans.fact_corrections import RESTATEMENTS, correct_fact
 from innmart.plans.facts import load_star, load_traced_star, stored_star
 from innmart.plans.increments import append_bookings, import_star
 from innmart.plans.publishing import export_wide, reload_fact, valid_bookings
@@ -151,6 +151,37 @@ def test_a_small_batch_of_corrections_shuffles_few_rows_and_keeps_the_layout(spa
         assert "hotel_key=" in name and order == sorted(order)
 
 
+def test_a_batch_of_corrections_reads_the_fact_twice(spark, warehouse, scans):
+    load_traced_star(warehouse, staged(spark, {}, {}))
+    correct_fact(warehouse, frame(spark, CORRECTIONS, [correction(1, 1, stays_in_week_nights=3)]), "a")
+    assert sum(f"/{FACT.name}/" in location for location in scans) == 2
+    assert rows_of(warehouse.read(TRACED_FACT), "psa_row_id", "total_nights") == {(1, 3): 1, (2, 1): 1}
+
+
+def test_corrections_pass_over_null_ids_merge_copies_and_finish_a_batch_as_logged(spark, warehouse, mart, stop_before):
+    def correct(batch, *messages):
+        correct_fact(warehouse, frame(spark, CORRECTIONS, messages), batch)
+        return rows_of(warehouse.read(TRACED_FACT), "psa_row_id", "total_nights")
+
+    ids = spark.sql("SELECT explode(array(NULL, NULL, 1L, 1L, 2L, 2L)) AS psa_row_id, 1 AS total_nights")
+    before = rows_of(ids)
+    warehouse.replace(TRACED_FACT, ids.crossJoin(mart.fact.drop("total_nights").limit(1)))
+    assert correct("empty") == before
+    with stop_before(warehouse, "rewrite", FACT):
+        correct("a", *[correction(1, 1, stays_in_week_nights=3)] * 2, correction(2, None, is_deleted=True))
+    assert correct("a", correction(3, 2, is_deleted=True)) == {(None, 1): 2, (1, 3): 1, (2, 1): 2}
+    assert rows_of(warehouse.read(RESTATEMENTS), "psa_row_id", "correction_id") == {(1, 1): 1}
+
+
+def test_the_small_dimensions_of_a_traced_load_share_one_pass(spark, warehouse, odd, scans):
+    bookings = read_staged(spark, odd)
+    star = load_traced_star(warehouse, bookings)
+    assert sum("staged_bookings" in location for location in scans) == 3
+    for dimension, members in star.members.items():
+        expected = natural_keys(natural_form(conform(bookings)), dimension, LOSSLESS)
+        assert rows_of(members, *dimension.natural) == rows_of(expected)
+
+
 def test_a_compacted_fact_keeps_its_folders_and_its_views(spark, warehouse):
     load_star(warehouse, conform(staged(spark, {}, {"hotel": "Inn"})))
     Dashboard().publish(warehouse)
