@@ -11,13 +11,13 @@ from innmart.model.rules import LOSSLESS
 from innmart.model.tables import FACT, TRACED_FACT
 from innmart.operators.bookings import conform, natural_form
 from innmart.operators.frames import run_together
-from innmart.operators.members import attach_keys, first_members
+from innmart.operators.members import attach_keys, first_members, tally_members
 from innmart.operators.sizes import use_all_cores
 from innmart.operators.star import Star
 from innmart.plans.dimensions import import_dimension, insert_missing_members
 from innmart.plans.facts import stored_star
 from innmart.sources.datasets import read_mart, read_staged
-from innmart.sources.scratch import scratch_warehouse
+from innmart.sources.scratch import Workspace, scratch_warehouse
 from innmart.sources.warehouse import Warehouse
 
 
@@ -45,12 +45,15 @@ def append_bookings(warehouse: Warehouse, staged: DataFrame, batch: str) -> None
         return
     used = warehouse.largest_keys(FACT)
     bookings = natural_form(conform(staged))
-    covering = run_together(
-        warehouse.spark,
-        (partial(insert_missing_members, warehouse, each, bookings, used[each.fact_key]) for each in DIMENSIONS),
-    )
-    firsts = {each: first_members(members, each, LOSSLESS) for each, members in zip(DIMENSIONS, covering)}
-    warehouse.append(FACT, attach_keys(use_all_cores(bookings), firsts, LOSSLESS), batch)
+    with Workspace(warehouse.spark) as work:
+        tallies = tally_members(bookings, work.save)
+        inserts = (
+            partial(insert_missing_members, warehouse, each, tallies.get(each, bookings), used[each.fact_key])
+            for each in DIMENSIONS
+        )
+        covering = run_together(warehouse.spark, inserts)
+        firsts = {each: first_members(members, each, LOSSLESS) for each, members in zip(DIMENSIONS, covering)}
+        warehouse.append(FACT, attach_keys(use_all_cores(bookings), firsts, LOSSLESS), batch)
 
 
 def append_bookings_to_mart(spark: SparkSession, data_dir: str) -> DataFrame:
