op3_near_dedup: rule out texts and pairs before the costly steps

Symptom: Near-duplicate detection spent much of its CPU on texts that end up linked to nothing.
Evidence: On 0.51 GB, comparing tiles by Python sets of word tuples took 126 of 405 task seconds, and shuffling all 256,410 texts to fetch 34,120 took 49.
Fix: Filter first: shingle hashes bound a pair's overlap before its words are compared, and a Bloom filter drops unneeded texts before the shuffle. Links are still confirmed on the words.
Effect: at 0.6 GB of input CPU 466 -> 415 s, shuffle 1.79 -> 1.20 GB, spill 0.00 -> 0.00 GB, read 2.06 -> 2.06 GB, longest task 8 -> 9 s, peak JVM execution memory of a task 168 -> 168 MB; at 6 GB of input CPU 6691 -> 2961 s, shuffle 23.97 -> 18.09 GB, spill 3.37 -> 3.05 GB, read 21.70 -> 21.70 GB, longest task 62 -> 28 s, peak JVM execution memory of a task 437 -> 437 MB; with hot keys, at 0.6 GB of input CPU 3403 -> 1261 s, shuffle 2.94 -> 2.78 GB, spill 0.00 -> 0.00 GB, read 1.02 -> 1.02 GB, longest task 100 -> 27 s, peak JVM execution memory of a task 135 -> 135 MB.

@@ -15,11 +15,12 @@ from innmart.llm.corpus import DOCUMENT_KEY, text_hash, texts_of, with_findings,
 from innmart.llm.hyperminhash import BUCKETS, band_keys, estimate_jaccard, sketch_sets
 from innmart.llm.union_find import find
 from innmart.llm.words import shingle_hashes, shingles_of, split_words
-from innmart.operators.lookup import lookup
+from innmart.operators.lookup import lookup, split_by_keys
 from innmart.operators.sizes import hashed_by_task
 from innmart.sources.scratch import Workspace, materialize
 
 Batches = Iterator[pa.RecordBatch]
+Counts = int | np.ndarray
 PAIRS = "a long, b long"
 
 
@@ -123,9 +124,10 @@ def _banded_nodes(rows: DataFrame, similarity: DocumentSimilarity) -> DataFrame:
 
 
 def _contents(texts: DataFrame, suspects: DataFrame) -> DataFrame:
-    """The `text` of each suspect `node`, from its first document."""
+    """The `text` of each suspect `node`, from its first document. Most other texts are dropped before the shuffle."""
     key = {name: F.col(name) for name in DOCUMENT_KEY}
-    named = with_findings(texts, suspects.select("node", *key), lambda found: {"node": found.node}, key)
+    wanted, _ = split_by_keys(texts, suspects, "doc_id")
+    named = with_findings(wanted, suspects.select("node", *key), lambda found: {"node": found.node}, key)
     return named.where("node IS NOT NULL").select("node", "text").dropDuplicates(["node"])
 
 
@@ -146,9 +148,12 @@ def _shingle_set(text: bytes, similarity: DocumentSimilarity) -> set:
     return set(shingles_of(text, similarity.shingle_words))
 
 
+def _reaches_threshold(shared: Counts, both_sizes: Counts, similarity: DocumentSimilarity) -> bool | np.ndarray:
+    return 100 * shared >= similarity.percent * (both_sizes - shared)
+
+
 def _is_linked(one: set, other: set, similarity: DocumentSimilarity) -> bool:
-    shared = len(one & other)
-    return 100 * shared >= similarity.percent * (len(one) + len(other) - shared)
+    return _reaches_threshold(len(one & other), len(one) + len(other), similarity)
 
 
 def _verify(batches: Batches, similarity: DocumentSimilarity) -> Batches:
@@ -158,24 +163,47 @@ def _verify(batches: Batches, similarity: DocumentSimilarity) -> Batches:
         yield batch.select(["a", "b"]).filter(pa.array(linked, pa.bool_()))
 
 
-def _settle_tiles(batches: Batches, similarity: DocumentSimilarity) -> Batches:
-    """The links between the components of each tile: estimated, and then confirmed once per pair of components."""
+def _shared_at_most(texts: pa.Array, a: np.ndarray, b: np.ndarray, similarity: DocumentSimilarity) -> np.ndarray:
+    """For pairs of places in `texts`: how many shingles of `b`, repeats included, have the hash of one in `a`.
+
+    Equal shingles have equal hashes, so no pair has more in common. A text is hashed once for all its pairs.
+    """
+    wanted = np.union1d(a, b)
+    slices = text_slices([pa.record_batch([texts.take(wanted)], ["text"])])
+    hashes, counts = zip(*(shingle_hashes(split_words(each["text"]), similarity.shingle_words) for each in slices))
+    numbered = pa.array(np.concatenate(hashes)).dictionary_encode()
+    numbers_of = dict(zip(wanted, np.split(numbered.indices.to_numpy(), np.cumsum(np.concatenate(counts)))))
+    shared = np.zeros(len(a), np.int64)
+    for one in np.unique(a):
+        held = np.zeros(len(numbered.dictionary), bool)
+        held[numbers_of[one]] = True
+        shared[a == one] = [np.count_nonzero(held.take(numbers_of[other])) for other in b[a == one]]
+    return shared
 
-    def columns(side: pa.ListScalar) -> dict[str, np.ndarray]:
-        names = ("node", "root", "is_stray", "n_shingles", "text")
-        plain = {name: np.asarray(side.values.field(name)) for name in names}
-        return plain | {"sketch": _registers(side.values.field("sketch"))}
 
+def _settle_tiles(batches: Batches, similarity: DocumentSimilarity) -> Batches:
     for batch in batches:
-        for strays, members in zip(map(columns, batch["strays"]), map(columns, batch["members"])):
-            a, b = np.nonzero(is_open_pair({name: values[:, None] for name, values in strays.items()}, members))
-            sizes = strays["n_shingles"][a], members["n_shingles"][b]
-            likely = _may_be_linked(similarity, strays["sketch"][a], members["sketch"][b], *sizes)
-            set_of, links = cache(lambda text: _shingle_set(text.encode(), similarity)), set()
-            for stray, member in zip(a[likely], b[likely]):
-                roots = strays["root"][stray], members["root"][member]
-                texts = strays["text"][stray], members["text"][member]
-                if roots not in links and _is_linked(*map(set_of, texts), similarity):
-                    links.add(roots)
-            if links:
+        for strays, members in zip(batch["strays"], batch["members"]):
+            if links := _tile_links(strays.values, members.values, similarity):
                 yield pa.record_batch(list(map(list, zip(*links))), ["a", "b"])
+
+
+def _tile_links(strays: pa.StructArray, members: pa.StructArray, similarity: DocumentSimilarity) -> set:
+    """The links between a tile's components: estimated, bounded by hashes, and confirmed once per pair of roots."""
+    tile = pa.concat_arrays([strays, members])
+    nodes = {name: np.asarray(tile.field(name)) for name in ("node", "root", "is_stray")}
+    sizes, registers, texts = np.asarray(tile.field("n_shingles")), _registers(tile.field("sketch")), tile.field("text")
+    rows = {name: values[: len(strays), None] for name, values in nodes.items()}
+    a, b = np.nonzero(is_open_pair(rows, {name: values[len(strays) :] for name, values in nodes.items()}))
+    b = b + len(strays)
+    likely = _may_be_linked(similarity, registers[a], registers[b], sizes[a], sizes[b])
+    if not likely.any():
+        return set()
+    a, b = a[likely], b[likely]
+    close = _reaches_threshold(_shared_at_most(texts, a, b, similarity), sizes[a] + sizes[b], similarity)
+    set_of, links = cache(partial(_shingle_set, similarity=similarity)), set()
+    for pair in zip(a[close], b[close]):
+        roots = tuple(nodes["root"][end] for end in pair)
+        if roots not in links and _is_linked(*(set_of(texts[end].as_py().encode()) for end in pair), similarity):
+            links.add(roots)
+    return links

@@ -1,9 +1,16 @@
+from itertools import combinations
+from unittest.mock import Mock
+
 import numpy as np
+import pyarrow as pa
 import pytest
 
-from innmart.llm import buckets
+from innmart.llm import buckets, near_duplicates
+from innmart.llm.corpus import text_hash
 from innmart.llm.hyperminhash import band_keys, estimate_jaccard, expected_collisions, sketch_sets
-from innmart.llm.near_duplicates import drop_near_duplicates, near_duplicate_groups
+from innmart.llm.near_duplicates import DocumentSimilarity, drop_near_duplicates, near_duplicate_groups
+from innmart.llm.words import shingle_hashes, shingles_of
+from innmart.sources.scratch import materialize
 from tests.compare import rows_of
 from tests.llm.made_up import documents, first_connected, jaccard, prose, reworded, word_shingles
 
@@ -27,6 +34,51 @@ def test_the_correction_is_the_number_of_chance_collisions():
     assert ((one == other) & (one != 0)).sum() == pytest.approx(expected_collisions(*sizes).sum(), rel=0.25)
 
 
+def tile_of(texts: list[str]) -> pa.RecordBatch:
+    """A tile in which every text is a component of its own, and all but the first are strays."""
+    (sketched,) = near_duplicates._sketch([pa.record_batch({"text": texts})], DocumentSimilarity())
+    members = [
+        {"node": n, "root": n, "is_stray": n > 0, "text": texts[n], **row} for n, row in enumerate(sketched.to_pylist())
+    ]
+    return pa.record_batch({"strays": [members[1:]], "members": [members]})
+
+
+def links_in(tile: pa.RecordBatch) -> list[list[int]]:
+    found = near_duplicates._settle_tiles([tile], DocumentSimilarity())
+    return sorted(sorted(link.values()) for batch in found for link in batch.to_pylist())
+
+
+def test_a_tile_compares_words_only_where_the_hashes_allow_a_link(monkeypatch):
+    almost = [f"{prose('passage', 104)} {prose(n, 18)}" for n in range(20)]
+    monkeypatch.setattr(near_duplicates, "shingles_of", split := Mock(wraps=shingles_of))
+    assert links_in(tile_of([*almost, reworded(almost[3], 121)])) == [[3, 20]]
+    assert split.call_count == 2
+
+
+def test_neither_repeats_nor_colliding_hashes_change_the_links_of_a_tile(monkeypatch):
+    def colliding(*arguments):
+        hashes, counts = shingle_hashes(*arguments)
+        return hashes % 7, counts
+
+    words = prose("exact", 44).split()
+    texts = [" ".join(each) for each in (words, words[:34], words[11:], words[:30] * 3, words[:2], words[:2] + [""])]
+    sets, tile = list(map(word_shingles, texts)), tile_of(texts)
+    expected = [[a, b] for a, b in combinations(range(len(sets)), 2) if jaccard(sets[a], sets[b]) >= 0.75]
+    assert [0, 1] in expected and links_in(tile) == expected
+    monkeypatch.setattr(near_duplicates, "shingle_hashes", colliding)
+    assert links_in(tile) == expected
+
+
+def test_only_the_texts_of_suspects_are_shuffled_even_under_null_or_repeated_ids(spark, as_if_large, shuffles):
+    odd = [(None, "no id"), (-1, "twice"), (-1, "twice"), (-1, "same id"), (-2, "")]
+    docs = spark.createDataFrame([*odd, *((n, prose(n, 5)) for n in range(1_000))], "doc_id long, text string")
+    texts = docs.select("*", text_hash())
+    named = spark.createDataFrame([(0, *odd[0]), (1, *odd[1])], "node long, doc_id long, text string")
+    contents = materialize(near_duplicates._contents(texts, named.select("node", "doc_id", text_hash())))
+    assert rows_of(contents) == {(0, "no id"): 1, (1, "twice"): 1}
+    assert sum(each["rows"] for each in shuffles) < 100
+
+
 def test_components_are_those_of_comparing_all_pairs(spark, monkeypatch, as_if_large):
     monkeypatch.setattr(buckets, "TILE_SIDE", 16)
     base, exact = prose("base", 70), prose("exact", 44).split()
